@@ -1,0 +1,207 @@
+"""Districts' folders of wide CSV files, parsed from their lines.
+
+The input has one row per line: ``folder_id, file_name, line_no, line_text``. Every file has its own header, with
+its own zones in its own order, so Spark's CSV reader would need a separate read for each. Here headers are data:
+they are joined to their lines, and any number of folders goes through one plan, however long a single file is.
+
+Empty lines mean nothing. A file's first other line is its header, and the rest are data lines. Cells are separated
+by commas and never quoted, and spaces around them are ignored. Of two columns with one name or zone, the left counts.
+"""
+
+from collections.abc import Sequence
+from functools import cached_property
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from voltfare.feeds import FEEDS
+from voltfare.functions.clock import start_of_hour, wall_clock
+from voltfare.functions.numeric import or_zero
+from voltfare.functions.parsing import parse_integer, parse_number
+from voltfare.operators import graph, resample
+from voltfare.operators.joins import spread
+from voltfare.operators.ranking import with_position
+from voltfare.sources.scratch import materialize
+
+FOLDER = ("folder_id",)
+FILE = ("folder_id", "file_name")
+
+ZONE_FILE = "information.csv"
+TIME_FILE = "time.csv"
+STATION_FILE = "stations.csv"
+ADJACENCY_FILE = "adj.csv"
+DISTANCE_FILE = "distance.csv"
+MEASURE_FILES = tuple(f"{feed.name}.csv" for feed in FEEDS)
+MATRIX_FILES = (ADJACENCY_FILE, DISTANCE_FILE)
+ALL_FILES = (ZONE_FILE, TIME_FILE, *MEASURE_FILES, STATION_FILE, *MATRIX_FILES)
+
+TICK_HEADER = "timestamp"
+MATRIX_ID_HEADER = "node_id"
+# The header in the file, with the name and type of the column it becomes.
+ZONE_HEADERS = {
+    "num": ("num", "bigint"),
+    "count": ("pile_count", "int"),
+    "fast_count": ("fast_count", "int"),
+    "slow_count": ("slow_count", "int"),
+    "area": ("area", "double"),
+    "lon": ("lon", "double"),
+    "la": ("la", "double"),
+    "CBD": ("cbd", "int"),
+    "dynamic_pricing": ("dynamic_pricing", "int"),
+}
+STATION_HEADERS = {
+    "latitude": ("latitude", "double"),
+    "longitude": ("longitude", "double"),
+    "fast": ("fast", "int"),
+    "slow": ("slow", "int"),
+    "count": ("pile_count", "int"),
+}
+
+
+class ExportFolders:
+    """Typed views of the folders in a table of lines. ``files`` limits the work to the files that a job needs."""
+
+    def __init__(self, lines: DataFrame, files: Sequence[str] = ALL_FILES) -> None:
+        self._lines = lines.where(F.col("file_name").isin(*files) & (F.col("line_text") != ""))
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row per file: its ``header`` cells, and under ``grids`` the zone of each column, null if it has none."""
+        first_lines = self._lines.groupBy(*FILE).agg(
+            F.min("line_no").alias("header_line_no"),
+            F.transform(F.split(F.min_by("line_text", "line_no"), ","), lambda cell: F.trim(cell)).alias("header"),
+        )
+        id_index = F.greatest(F.array_position("header", MATRIX_ID_HEADER) - 1, F.lit(0)).cast("int")
+        named = F.transform("header", lambda cell, i: F.when(~F.col("id_index").eqNullSafe(i), parse_integer(cell)))
+        leftmost = F.transform("named", lambda grid, i: F.when(F.array_position("named", grid) == i + 1, grid))
+        described = (
+            first_lines.withColumn("id_index", F.when(F.col("file_name").isin(*MATRIX_FILES), id_index))
+            .withColumn("named", named)
+            .withColumn("grids", leftmost)
+        )
+        return materialize(described.drop("named"), "headers")
+
+    def where_header(self, condition: Column) -> Self:
+        """The same folders, without the files whose row in ``headers`` fails the condition."""
+        chosen = type(self)(self._lines)
+        chosen.headers = self.headers.where(condition)
+        return chosen
+
+    def data_lines(self, *files: str) -> DataFrame:
+        """The data lines of these files, split into ``cells``, each with the columns of its header."""
+        return self._under_headers(self._lines, files)
+
+    def zones(self) -> DataFrame:
+        """Each folder's zones, from the first line that lists them. Their ``line_no`` gives the district's order."""
+        listed = self.data_lines(ZONE_FILE).withColumn("grid", parse_integer(_cell("grid"))).dropna(subset=["grid"])
+        attributes = F.struct("line_no", *_typed_cells(ZONE_HEADERS))
+        first = listed.groupBy(*FOLDER, "grid").agg(F.min_by(attributes, "line_no").alias("zone"))
+        return first.select(*FOLDER, "grid", "zone.*")
+
+    @cached_property
+    def zone_list(self) -> DataFrame:
+        """``folder_id, grid, line_no`` of the zones."""
+        return materialize(self.zones().select(*FOLDER, "grid", "line_no"), "zone-list")
+
+    def stations(self) -> DataFrame:
+        """The charging sites. The line number serves as ``station_id``, so that equal lines stay separate sites."""
+        lines = self.data_lines(STATION_FILE)
+        return lines.select(*FOLDER, F.col("line_no").alias("station_id"), *_typed_cells(STATION_HEADERS))
+
+    def times(self) -> DataFrame:
+        """The ``reading_time`` of each ``tick``: the n-th data line of the time file describes tick n."""
+        parts = (parse_integer(_cell(part)).alias(part) for part in resample.TIME_PARTS)
+        ticks = self._numbered_lines(TIME_FILE).select(*FOLDER, F.col("position").alias("tick"), *parts)
+        return ticks.select(*FOLDER, "tick", wall_clock(*map(F.col, resample.TIME_PARTS)).alias("reading_time"))
+
+    def readings(self) -> DataFrame:
+        """One row per cell of the measure files. Times are attached to whole lines, before the cells are unpivoted."""
+        lines = self.data_lines(*MEASURE_FILES).withColumn("tick", parse_integer(_cell(TICK_HEADER)))
+        lines = lines.select(*FILE, "line_no", "tick", "grids", "line_text").dropna(subset=["tick"])
+        timed = spread(lines, *FOLDER, "tick").join(self.times(), [*FOLDER, "tick"], "left")
+        return _zone_cells(timed).select(
+            *FOLDER,
+            F.substring_index("file_name", ".", 1).alias("measure"),
+            "line_no",
+            "grid",
+            "tick",
+            "reading_time",
+            F.col("value").alias("reading"),
+        )
+
+    def hourly(self) -> DataFrame:
+        """The four measures of each folder's zone-hours."""
+        dated = self.readings().dropna(subset=["reading_time"])
+        dated = dated.withColumn("hour_start", start_of_hour(F.col("reading_time")))
+        return resample.hourly_measures(dated.withColumnsRenamed({"measure": "feed", "reading": "value"}), scope=FOLDER)
+
+    def matrix_cells(self) -> DataFrame:
+        """Every cell of the two matrices as stored, with both the ``position`` and the ``node_id`` of its line."""
+        lines = self._numbered_lines(*MATRIX_FILES).withColumn("node_id", _matrix_id())
+        return _zone_cells(lines).select(*FILE, "line_no", "position", "node_id", F.col("grid").alias("to_grid"), "value")
+
+    def edges(self) -> DataFrame:
+        """The non-zero adjacency cells between listed zones. Lines are matched by label; the first of a label counts."""
+        lines = self.data_lines(ADJACENCY_FILE).withColumn("node_id", _matrix_id()).dropna(subset=["node_id"])
+        first = lines.groupBy(*FOLDER, "node_id").agg(F.min_by(F.struct("grids", "line_text"), "line_no").alias("line"))
+        cells = _zone_cells(first.select(*FOLDER, "node_id", "line.*")).where(F.col("value") != 0)
+        edges = cells.select(*FOLDER, "node_id", F.col("grid").alias("to_grid"), F.col("value").alias("weight"))
+        return graph.between_listed_zones(edges, self.zone_list, FOLDER)
+
+    def distances(self) -> DataFrame:
+        """The dense distance matrix over each folder's zone list, with 0 wherever the file has no number.
+
+        The n-th data line belongs to the n-th listed zone, whatever its label says; columns are matched by label.
+        Each line is unrolled by itself, so no task holds more than a line of the matrix at a time.
+        """
+        headers = self.headers.where(F.col("file_name") == DISTANCE_FILE)
+        columns = headers.select(*FOLDER, F.posexplode("grids").alias("index", "grid")).dropna()
+        zones = self.zone_list.join(headers, list(FOLDER), "semi")
+        layouts = zones.join(columns, [*FOLDER, "grid"], "left").groupBy(*FOLDER)
+        layouts = layouts.agg(F.collect_list(F.struct(F.col("grid").alias("to_grid"), "index")).alias("layout"))
+
+        texts = self._numbered_lines(DISTANCE_FILE).select(*FOLDER, "position", "line_text")
+        lines = with_position(zones, FOLDER, "line_no").join(layouts, list(FOLDER))
+        lines = spread(lines, *FOLDER, "position").join(texts, [*FOLDER, "position"], "left")
+        cells = _with_cells(lines).select(*FOLDER, F.col("grid").alias("node_id"), "cells", F.inline("layout"))
+        distance = or_zero(parse_number(F.get("cells", "index")))
+        return cells.select(*FOLDER, "node_id", "to_grid", distance.alias("distance_km"))
+
+    def _numbered_lines(self, *files: str) -> DataFrame:
+        """Like ``data_lines``, with each line's ``position`` among the data lines of its file, from 1."""
+        numbered = with_position(self._lines.where(F.col("file_name").isin(*files)), FILE, "line_no")
+        return self._under_headers(numbered.withColumn("position", F.col("position") - 1), files)
+
+    def _under_headers(self, lines: DataFrame, files: Sequence[str]) -> DataFrame:
+        joined = lines.join(self.headers, list(FILE)).where(F.col("file_name").isin(*files))
+        return _with_cells(joined.where(F.col("line_no") > F.col("header_line_no")))
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("cells", F.split("line_text", ","))
+
+
+def _cell(name: str) -> Column:
+    """The line's cell under a header; null if the header or the cell is absent."""
+    return F.get("cells", (F.array_position("header", name) - 1).cast("int"))
+
+
+def _matrix_id() -> Column:
+    return parse_integer(F.get("cells", "id_index"))
+
+
+def _typed_cells(headers: dict[str, tuple[str, str]]) -> list[Column]:
+    """The named cells in their declared types. A number that its type cannot hold exactly is null."""
+    columns = []
+    for header, (name, kind) in headers.items():
+        number = parse_number(_cell(header))
+        typed = number if kind == "double" else F.when(number == F.rint(number), number.try_cast(kind))
+        columns.append(typed.alias(name))
+    return columns
+
+
+def _zone_cells(lines: DataFrame) -> DataFrame:
+    """Repeat each line for every zone column, adding its ``grid`` and the ``value`` of the cell."""
+    cells = _with_cells(lines).select("*", F.posexplode("grids").alias("index", "grid")).dropna(subset=["grid"])
+    return cells.withColumn("value", parse_number(F.get("cells", "index")))

@@ -1,5 +1,8 @@
 """Comparing Spark results with plain SQL and with each other."""
 
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame
 from voltfare.queries import definitions
 from voltfare.sources.schemas import INPUT_SCHEMAS
 
+JOBS_AT_ONCE = 4
+
 
 def by_sql(name: str, folder: str) -> pa.Table:
     """The named result as DuckDB computes it from the tables in ``folder``."""
@@ -27,8 +32,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
-    sortable = sorted((f for f in expected.schema if not pa.types.is_list(f.type)), key=lambda f: pa.types.is_floating(f.type))
-    order = [(field.name, "ascending") for field in sortable]
+    sortable = (field for field in expected.schema if not pa.types.is_list(field.type))
+    order = _ascending([field.name for field in sorted(sortable, key=lambda field: pa.types.is_floating(field.type))])
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in expected.column_names:
         _assert_same_values(actual[name], expected[name], name)
@@ -44,3 +49,34 @@ def _assert_same_values(actual: pa.ChunkedArray, expected: pa.ChunkedArray, name
         np.testing.assert_allclose(actual.drop_null(), expected.drop_null(), 1e-9, 1e-9, equal_nan=False, err_msg=name)
     else:
         np.testing.assert_array_equal(actual.drop_null(), expected.drop_null(), err_msg=name)
+
+
+def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples, of all columns or of the given ones, sorted with nulls first."""
+    selected = table.select(*columns or table.columns).toArrow()
+    ordered = selected.sort_by(_ascending(selected.column_names), null_placement="at_start")
+    return [tuple(row.values()) for row in ordered.to_pylist()]
+
+
+def column_of(table: DataFrame, column: str, *order: str) -> list:
+    """One column's values, in the order of other columns."""
+    return [row[-1] for row in rows_of(table, *order, column)]
+
+
+def _ascending(columns: list[str]) -> list[tuple[str, str]]:
+    return [(name, "ascending") for name in columns]
+
+
+@contextmanager
+def computed_ahead(jobs: Mapping[Hashable, Callable[[], DataFrame]]) -> Iterator[Callable[[Hashable], pa.Table]]:
+    """Look up the jobs' results by key. Asking for one also starts the next few, as small jobs mostly wait on Spark."""
+    keys, started = list(jobs), {}
+
+    def result(key: Hashable) -> pa.Table:
+        for upcoming in keys[keys.index(key) :][:JOBS_AT_ONCE]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(lambda job: job().toArrow(), jobs[upcoming])
+        return started[key].result()
+
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield result

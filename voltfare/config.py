@@ -1,7 +1,8 @@
 """The parameters of a run, with the values used unless a caller says otherwise."""
 
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Mapping
+from dataclasses import dataclass, fields, replace
+from typing import Any, Literal, Self
 
 from pyspark.sql import Column
 
@@ -117,3 +118,10 @@ class Settings:
     clustering: Clustering = Clustering()
     boosting: Boosting = Boosting()
     holdout: Holdout = Holdout()
+
+    def updated(self, changes: Mapping[str, Mapping[str, Any]]) -> Self:
+        """A copy with some values replaced, such as ``{"policy": {"flat_tariff": 18.0}}``."""
+        known = {(part.name, field.name) for part in fields(self) for field in fields(getattr(self, part.name))}
+        if unknown := [f"{part}.{name}" for part in changes for name in changes[part] if (part, name) not in known]:
+            raise ValueError(f"there is no setting {', '.join(unknown)}")
+        return replace(self, **{part: replace(getattr(self, part), **values) for part, values in changes.items()})

@@ -11,11 +11,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def clip(value: Column, low: float, high: float | None = None) -> Column:
+def clip(value: Column, low: float | Column, high: float | Column | None = None) -> Column:
     """The value held within its bounds. Unlike ``greatest`` and ``least``, null stays null."""
-    bounded = F.greatest(value, F.lit(float(low)))
+    bounded = F.greatest(value, F.lit(low))
     if high is not None:
-        bounded = F.least(bounded, F.lit(float(high)))
+        bounded = F.least(bounded, F.lit(high))
     return F.when(value.isNotNull(), bounded)
 
 

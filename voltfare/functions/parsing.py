@@ -3,17 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from voltfare.functions.clock import DAY_NAMES, wall_clock
+from voltfare.functions.clock import DAY_NAMES
 from voltfare.functions.numeric import finite
 
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 _INTEGER = r"\A\d{1,18}\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_YEAR = r"(?!0000)\d{4}"
 # Mon, 26 Feb 2024 08:15:03 GMT
-_HTTP_TIME = rf"\A(?:{'|'.join(DAY_NAMES)}), \d\d (?:{'|'.join(MONTH_NAMES)}) \d{{4}} \d\d:\d\d:\d\d GMT\z"
+_HTTP_TIME = rf"\A(?:{'|'.join(DAY_NAMES)}), \d\d (?:{'|'.join(MONTH_NAMES)}) {_YEAR} \d\d:\d\d:\d\d GMT\z"
 # 2024-02-26 08:15:03, with a space or T, and optionally Z or an offset such as +05:30
-_ISO_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+_ISO_LENGTH = len("2024-02-26 08:15:03")
 
 
 def parse_integer(text: Column) -> Column:
@@ -34,19 +36,22 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(text.rlike(_HTTP_TIME), _http_time(text)).when(text.rlike(_ISO_TIME), _iso_time(text))
 
 
-def _http_time(text: Column) -> Column:
-    month = F.find_in_set(F.substring(text, 9, 3), F.lit(",".join(MONTH_NAMES)))
-    day, hour, minute, second = (_digits(text, start) for start in (6, 18, 21, 24))
-    return wall_clock(_digits(text, 13, 4), month, day, hour, minute, second)
+def parsed_once(**columns: Column) -> Column:
+    """A generator that yields these columns, once per row.
 
+    Spark pushes a filter below the projection that computes its input, and would parse the text again for every
+    mention. It does not push filters through a generator.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
-def _iso_time(text: Column) -> Column:
-    local = wall_clock(_digits(text, 1, 4), *(_digits(text, start) for start in (6, 9, 12, 15, 18)))
-    sign = F.substring(text, 20, 1)
-    offset = 60 * _digits(text, 21) + _digits(text, 24)
-    minutes_ahead = F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0)
-    return local - F.make_dt_interval(mins=minutes_ahead)
 
+def _http_time(text: Column) -> Column:
+    day, month_name, year, clock = (text.substr(*place) for place in ((6, 2), (9, 3), (13, 4), (18, 8)))
+    month = F.find_in_set(month_name, F.lit(",".join(MONTH_NAMES)))
+    return F.concat_ws(" ", F.concat_ws("-", year, month.cast("string"), day), clock).try_cast("timestamp_ntz")
 
-def _digits(text: Column, start: int, length: int = 2) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+
+def _iso_time(text: Column) -> Column:
+    local = text.substr(1, _ISO_LENGTH).try_cast("timestamp_ntz")
+    offset = text.substr(_ISO_LENGTH + 1, len("+05:30"))
+    return F.when(offset.isin("", "Z"), local).otherwise(local - offset.try_cast("interval hour to minute"))

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import Holdout
 from voltfare.operators.joins import attach_summary
-from voltfare.operators.ranking import integer_digits, keys_at_ranks
+from voltfare.operators.ranking import key_at_rank
 
 TRAIN, TEST = "train", "test"
 SORT_KEYS = {"zone": ("grid", "hour_start"), "time": ("hour_start", "grid")}
@@ -24,13 +24,9 @@ def with_split(
     with it. ``labelled`` is read several times and should be a stored table.
     """
     keys = SORT_KEYS[holdout.order]
-    digits_of = {"grid": integer_digits("grid"), "hour_start": {"hour_start": F.col("hour_start")}}
-
-    def first_test_rank(rows: Column) -> tuple[Column, Column]:
-        rank = rows - F.ceil(rows * F.lit(Decimal(str(holdout.share)))).cast("long") + 1
-        return rank, rank
-
-    boundary = keys_at_ranks(labelled, {**digits_of[keys[0]], **digits_of[keys[1]]}, first_test_rank, scope)
+    # In binary floating point, a share of the rows can come out just above a whole number and be rounded up.
+    share = F.lit(Decimal(str(holdout.share)))
+    boundary = key_at_rank(labelled, keys, lambda rows: rows - F.ceil(rows * share).cast("long") + 1, scope)
     boundary = boundary.select(*scope, *(F.col(key).alias(f"first_test_{key}") for key in keys))
     is_test = F.struct(*keys) >= F.struct(*(F.col(f"first_test_{key}").alias(key) for key in keys))
     marked = attach_summary(labelled, boundary, scope)

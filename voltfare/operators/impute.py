@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voltfare.feeds import FEEDS, MEASURES
 from voltfare.operators import graph
 from voltfare.operators.joins import attach_summary
-from voltfare.operators.ranking import exact_medians
+from voltfare.operators.medians import exact_medians
 from voltfare.operators.resample import ZONE_HOUR
 from voltfare.sources.scratch import materialize
 
@@ -72,9 +72,11 @@ def neighbor_offers(
     zone_hours: DataFrame, edges: DataFrame, measures: Sequence[str], scope: Sequence[str] = ()
 ) -> DataFrame:
     """For each zone with a gap (``grid``), the rows of the zones (``node_id``) that its positive edges lead to."""
-    needy = zone_hours.where(has_gap(measures)).select(*scope, F.col("grid").alias("node_id")).distinct()
-    asking = edges.where(F.col("weight") > 0).drop("weight").join(needy, [*scope, "node_id"], "semi")
-    return graph.send_along(zone_hours.select(*scope, *ZONE_HOUR, *measures), graph.reverse(asking), scope)
+    needy = zone_hours.where(has_gap(measures)).select(*scope, "grid").distinct()
+    backward = graph.reverse(edges.where(F.col("weight") > 0).drop("weight"))
+    offers = graph.send_along(zone_hours.select(*scope, *ZONE_HOUR, *measures), backward, scope)
+    # Spark applies this restriction to the edges, before any row is copied along them.
+    return offers.join(needy, [*scope, "grid"], "semi")
 
 
 def patch_gaps(

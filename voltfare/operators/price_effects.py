@@ -121,5 +121,8 @@ def _before_after_changes(zone_days: DataFrame) -> DataFrame:
     series = Window.partitionBy("grid", "outcome")
     before = relative.over(series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
     after = relative.over(series.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
-    changes = zone_days.join(F.broadcast(usual), cell).withColumn("change", after - before).dropna(subset=["change"])
-    return changes.where(~F.col("is_pilot") | (F.col("day") == F.col("start"))).select(*cell, "grid", "is_pilot", "change")
+    # A row's change also holds around the days without a value that come just before it.
+    holds_for = F.sequence(F.date_add(F.lag("day").over(series.orderBy("day")), 1), "day")
+    changes = zone_days.join(F.broadcast(usual), cell).withColumns({"change": after - before, "days": holds_for})
+    changes = changes.withColumn("day", F.explode("days")).where(~F.col("is_pilot") | (F.col("day") == F.col("start")))
+    return changes.select(*cell, "grid", "is_pilot", "change")

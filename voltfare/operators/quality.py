@@ -15,8 +15,8 @@ from voltfare.operators.resample import is_late
 def reading_counts(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """For each feed, how many readings are null, negative, undated, unlisted, repeated or late.
 
-    ``readings`` carry their times, null if undated. They are counted per key, then per zone, and only then
-    matched with the zone list, so a zone with very many readings never weighs on one task.
+    ``readings`` carry their times, null if undated. Distinct keys are counted exactly, as the bits of one word per
+    meter and 64 ticks, so the shuffle is a fraction of the input. The zone list is matched only with zone totals.
     """
     conditions = {
         "total_rows": F.lit(True),
@@ -26,10 +26,11 @@ def reading_counts(readings: DataFrame, zones: DataFrame) -> DataFrame:
         "late_rows": is_late(),
     }
     sums = [F.sum(name).alias(name) for name in conditions]
-    per_key = readings.groupBy("feed", "grid", "tick", "meter_no").agg(
-        *(F.count_if(condition).alias(name) for name, condition in conditions.items())
+    per_word = readings.groupBy("feed", "grid", "meter_no", F.shiftright("tick", 6)).agg(
+        *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
+        F.bit_or(F.expr("shiftleft(1L, int(tick & 63))")).alias("ticks_seen"),
     )
-    per_zone = per_key.groupBy("feed", "grid").agg(*sums, F.count("*").alias("keys"))
+    per_zone = per_word.groupBy("feed", "grid").agg(*sums, F.sum(F.bit_count("ticks_seen")).alias("keys"))
     per_zone = per_zone.join(zones.select("grid", F.lit(True).alias("listed")), "grid", "left")
     per_feed = per_zone.groupBy("feed").agg(
         *sums,

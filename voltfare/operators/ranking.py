@@ -1,11 +1,10 @@
-"""Exact medians, ranks and positions without a global sort and without a whole group in one task.
+"""Exact ranks and positions without a global sort.
 
-Spark's ``median`` keeps every distinct value of a group in one task's memory, and a ranking window sorts the
-whole group there. Here a sort key is instead split into *digits*, coarse to fine, each with a few million
-values at most under the one before it. Windows then only ever run over the counts of one digit.
+A ranking window sorts its whole group in one task. Here windows only run over bounded blocks of a group, or over
+the row counts of such blocks.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,77 +12,32 @@ from pyspark.sql import functions as F
 from voltfare.operators.joins import as_lookup
 
 DIGIT_BITS = 21
-# Lifts the base-2 logarithm of the smallest double above 0.
-_EXPONENT_OFFSET = 1075
-_POSITION_BLOCK_BITS = 16
+POSITION_BLOCK_BITS = 16
 
 
-def integer_digits(name: str) -> dict[str, Column]:
-    """The digits of a bigint column; the last is the column itself."""
-    return {
-        f"{name}_coarse": F.shiftright(name, 2 * DIGIT_BITS),
-        f"{name}_fine": F.shiftright(name, DIGIT_BITS),
-        name: F.col(name),
-    }
-
-
-def double_digits(name: str) -> dict[str, Column]:
-    """The digits of a finite double column, on a logarithmic scale; the last is the column itself."""
-    magnitude = F.coalesce(F.signum(name) * (F.log2(F.abs(name)) + _EXPONENT_OFFSET), F.lit(0.0))
-    # A doubling holds 2^52 doubles, so this many steps leave about 2^DIGIT_BITS of them in each.
-    step = F.floor(magnitude * float(2 ** (52 - DIGIT_BITS)))
-    return {f"{name}_coarse": F.shiftright(step, DIGIT_BITS), f"{name}_fine": step, name: F.col(name)}
-
-
-def keys_at_ranks(
-    rows: DataFrame,
-    digits: Mapping[str, Column],
-    ranks: Callable[[Column], tuple[Column, Column]],
-    scope: Sequence[str] = (),
-    series: Sequence[str] = (),
+def key_at_rank(
+    rows: DataFrame, keys: Sequence[str], rank: Callable[[Column], Column], scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Radix selection: the distinct sort keys found at a short range of ranks, one pass per digit.
+    """For each network, the ``keys`` of the row that would stand at a given place if the rows were sorted by them.
 
-    ``ranks`` maps the number of rows to the first and last wanted rank, counted from 1. ``series`` names columns
-    with a handful of values, each of which is ranked on its own. Every pass counts the rows by the next digit,
-    combining on the map side, and keeps only the buckets that hold a wanted rank.
+    ``rank`` maps the number of rows to that place, counted from 1. A key is a bigint id or has few values, as hours
+    do. This is radix selection: the sort key is split into digits with a few million values at most, and each pass
+    counts the remaining rows by the next digit and keeps the one bucket that holds the wanted row.
     """
-    keyed = rows.select(*scope, *series, *(digit.alias(name) for name, digit in digits.items()))
-    prefix = [*scope, *series]
-    wanted = None
+    digits = {name: digit for key in keys for name, digit in _digits(rows, key).items()}
+    keyed = rows.select(*scope, *(digit.alias(name) for name, digit in digits.items()))
+    prefix, chosen = list(scope), None
     for digit in digits:
         siblings = Window.partitionBy(*prefix)
-        if wanted is None:
-            first, last = ranks(F.sum("count").over(siblings))
-            buckets = keyed.groupBy(*prefix, digit).count().withColumns({"first": first, "last": last})
+        if chosen is None:
+            buckets = keyed.groupBy(*prefix, digit).count().withColumn("rank", rank(F.sum("count").over(siblings)))
         else:
-            buckets = keyed.join(as_lookup(wanted, scope), prefix).groupBy(*prefix, digit, "first", "last").count()
+            buckets = keyed.join(as_lookup(chosen, scope), prefix).groupBy(*prefix, digit, "rank").count()
         before = F.sum("count").over(siblings.orderBy(digit)) - F.col("count")
         prefix = [*prefix, digit]
-        wanted = (
-            buckets.withColumns({"first": F.col("first") - before, "last": F.col("last") - before})
-            .where((F.col("first") <= F.col("count")) & (F.col("last") >= 1))
-            .drop("count")
-        )
-    return wanted.select(*prefix)
-
-
-def exact_medians(rows: DataFrame, columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """One row per network with ``<column>_median``: the exact median of each column's non-null values."""
-    values = rows.select(*scope, F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
-    middles = keys_at_ranks(
-        values.where(F.col("value").isNotNull()),
-        double_digits("value"),
-        lambda count: (F.shiftright(count + 1, 1), F.shiftright(count, 1) + 1),
-        scope,
-        series=["column"],
-    )
-    return middles.groupBy(*scope).agg(
-        *(
-            F.avg(F.when(F.col("column") == index, F.col("value"))).alias(f"{name}_median")
-            for index, name in enumerate(columns)
-        )
-    )
+        ranked = buckets.withColumn("rank", F.col("rank") - before)
+        chosen = ranked.where(F.col("rank").between(1, F.col("count"))).drop("count")
+    return chosen.select(*scope, *keys)
 
 
 def with_position(rows: DataFrame, group: Sequence[str], counter: str) -> DataFrame:
@@ -91,9 +45,18 @@ def with_position(rows: DataFrame, group: Sequence[str], counter: str) -> DataFr
 
     A group is numbered in blocks of consecutive counter values, so a long one is shared among many tasks.
     """
-    blocked = rows.withColumn("block", F.shiftright(counter, _POSITION_BLOCK_BITS))
+    blocked = rows.withColumn("block", F.shiftright(counter, POSITION_BLOCK_BITS))
     block = [*group, "block"]
     earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("block")) - F.col("count")
     offsets = blocked.groupBy(*block).count().select(*block, earlier.alias("offset"))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy(counter))
     return blocked.join(offsets, block).select(*rows.columns, (F.col("offset") + in_block).alias("position"))
+
+
+def _digits(rows: DataFrame, key: str) -> dict[str, Column]:
+    """The leading digits in which a key's values differ at all, and then the key itself."""
+    if dict(rows.dtypes)[key] != "bigint":
+        return {key: F.col(key)}
+    low, high = rows.agg(F.min(key), F.max(key)).fillna(0).first()
+    shifts = (shift for shift in (2 * DIGIT_BITS, DIGIT_BITS) if low >> shift != high >> shift)
+    return {**{f"{key}_above_{shift}": F.shiftright(key, shift) for shift in shifts}, key: F.col(key)}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltfare.config import FeatureRules
 from voltfare.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, hours_between, start_of_hour
 from voltfare.functions.numeric import clip, or_zero
-from voltfare.functions.parsing import parse_number, parse_utc_time
+from voltfare.functions.parsing import parse_number, parse_utc_time, parsed_once
 from voltfare.operators.features import week_slot
 from voltfare.operators.joins import as_lookup
 
@@ -24,16 +24,16 @@ def clean_sessions(log: DataFrame, rules: FeatureRules = FeatureRules()) -> Data
     Unreadable energy counts as 0. The connection length is bounded, so that a reversed or forgotten session
     cannot dominate its hour. Repeated rows stay.
     """
-    times = ("connection_time", "disconnect_time", "done_charging_time")
-    parsed = F.struct(
-        *(parse_utc_time(F.col(name)).alias(name) for name in times),
+    span = {name: parse_utc_time(F.col(name)) for name in ("connection_time", "disconnect_time")}
+    typed = log.select(
+        "session_id",
+        "station_code",
+        parsed_once(**span),
+        parse_utc_time(F.col("done_charging_time")).alias("done_charging_time"),
         or_zero(parse_number(F.col("kwh_delivered"))).alias("kwh_delivered"),
     )
-    # A filter is not pushed through a generator, so each text is parsed once and not again for the filter.
-    typed = log.select("session_id", "station_code", F.inline(F.array(parsed)))
-    length = hours_between(F.col("connection_time"), F.col("disconnect_time"))
-    complete = typed.dropna(subset=["connection_time", "disconnect_time"])
-    return complete.withColumn("connection_duration_hours", clip(length, 0, rules.max_session_hours))
+    length = clip(hours_between(*map(F.col, span)), 0, rules.max_session_hours)
+    return typed.dropna(subset=list(span)).withColumn("connection_duration_hours", length)
 
 
 def station_hours(sessions: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.numeric import or_zero
 from voltfare.operators.joins import attach_summary
+from voltfare.operators.medians import exact_medians
 from voltfare.operators.nearest import nearest_zone
-from voltfare.operators.ranking import exact_medians
 from voltfare.sources.scratch import materialize
 
 STATION_FIELDS = ("latitude", "longitude", "fast", "slow", "pile_count")

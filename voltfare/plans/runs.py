@@ -16,6 +16,7 @@ from voltfare.plans import panel
 from voltfare.plans.learning import learn
 from voltfare.plans.network import Network
 from voltfare.session import run_together
+from voltfare.sources.exports import FOLDER
 from voltfare.sources.results import HOURLY_FEATURES, METRICS, RESULT_TABLES, TARIFFS, WHAT_IF, ZONE_INDICES
 from voltfare.sources.scratch import materialize, temporary_tables
 
@@ -36,6 +37,12 @@ def read_results(spark: SparkSession, folder: str, scope: Sequence[str] = ()) ->
     return RunResults(**{table.name: table.read(spark, folder, scope) for table in RESULT_TABLES})
 
 
+def read_district(spark: SparkSession, folder: str, folder_id: int) -> RunResults:
+    """Open one district's share of a run for districts."""
+    tables = vars(read_results(spark, folder, FOLDER))
+    return RunResults(**{name: rows.where(rows.folder_id == folder_id).drop(*FOLDER) for name, rows in tables.items()})
+
+
 def run_tariffs(network: Network, output: str, settings: Settings = Settings()) -> RunResults:
     """Train once, price every zone-hour from the learned forecasts, and judge the tariffs on the holdout."""
     scope = network.scope

@@ -1,10 +1,8 @@
 """Forecasts of the next hour, learned and naive, and how well they hold up."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.config import FALLBACK_BOOSTING, Boosting, Holdout, Settings
+from voltfare.config import FALLBACK_BOOSTING, Boosting, Settings
 from voltfare.feeds import VOLUME
 from voltfare.operators import metrics, naive, pricing, resample
 from voltfare.plans import learning, serving
@@ -43,7 +41,7 @@ def demand_forecast_holdout(spark: SparkSession, folder: str, settings: Settings
 
 def demand_forecast_future_hours(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Learned forecasts for the latest hours, from models that were trained on the earlier ones."""
-    return demand_forecast_holdout(spark, folder, replace(settings, holdout=Holdout(settings.holdout.share, "time")))
+    return demand_forecast_holdout(spark, folder, settings.updated({"holdout": {"order": "time"}}))
 
 
 def latest_hour_tariffs(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:

@@ -1,10 +1,8 @@
 """The streaming jobs, each run until it has caught up with the input tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.config import Holdout, Settings
+from voltfare.config import Settings
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.serving import train_and_save
 from voltfare.sources.scratch import new_folder
@@ -46,5 +44,5 @@ def stream_session_profile(spark: SparkSession, folder: str) -> DataFrame:
 def stream_forecast_tariffs(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Save forecasters trained on the earlier hours, then publish their tariffs for every hour that the feeds close."""
     network, model_folder = FeedNetwork(spark, folder), new_folder(spark, "model")
-    train_and_save(network, model_folder, replace(settings, holdout=Holdout(settings.holdout.share, "time")))
+    train_and_save(network, model_folder, settings.updated({"holdout": {"order": "time"}}))
     return ForecastTariffs(network, new_folder(spark, "forecast-tariffs"), model_folder, settings).run()

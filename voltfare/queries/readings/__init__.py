@@ -1,13 +1,12 @@
 """The reading feeds: checking them, resampling them to hours and filling their gaps."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltfare.config import FeatureRules, Settings
 from voltfare.feeds import FEEDS, MEASURES, VOLUME
 from voltfare.operators import impute, quality, resample, sketches
 from voltfare.operators.resample import ZONE_HOUR
-from voltfare.plans.incremental import CurrentReadings, ZoneHourTable, load_date, load_dates
+from voltfare.plans.incremental import CurrentReadings, ZoneHourTable, in_loads, load_dates
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import complete_measures
 from voltfare.plans.validation import validate_readings
@@ -66,8 +65,7 @@ def corrected_readings_merge(spark: SparkSession, folder: str) -> DataFrame:
     """How far resent readings inflate each zone's energy, after merging the earlier and the later deliveries."""
     delivered = FeedNetwork(spark, folder).readings(VOLUME)
     loads = load_dates(delivered)
-    earlier = load_date().isin(loads[: len(loads) // 2])
     table = CurrentReadings(spark, new_folder(spark, "current-readings"))
-    table.add(delivered.where(earlier), "earlier")
-    table.add(delivered.where(~earlier), "later")
+    table.add(in_loads(delivered, loads[: len(loads) // 2]), "earlier")
+    table.add(in_loads(delivered, loads[len(loads) // 2 :]), "later")
     return table.inflation(delivered)

@@ -1,4 +1,5 @@
 -- The headline figures of each variant, over all rows (part is null) and over each part of the zone-order split.
+-- It presupposes at least one labelled row.
 -- uses: policy_projections, holdout_split
 SELECT surge_threshold, discount_threshold, elasticity, is_default, zone_order_split AS part,
        count(*) FILTER (pricing_signal = 'SURGE') AS surge_hours,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from voltfare.feeds import FEEDS
 from voltfare.functions.clock import start_of_hour, wall_clock
 from voltfare.functions.numeric import or_zero
-from voltfare.functions.parsing import parse_integer, parse_number
+from voltfare.functions.parsing import parse_integer, parse_number, parsed_once
 from voltfare.operators import graph, resample
 from voltfare.operators.joins import spread
 from voltfare.operators.ranking import with_position
@@ -111,13 +111,13 @@ class ExportFolders:
 
     def times(self) -> DataFrame:
         """The ``reading_time`` of each ``tick``: the n-th data line of the time file describes tick n."""
-        parts = (parse_integer(_cell(part)).alias(part) for part in resample.TIME_PARTS)
-        ticks = self._numbered_lines(TIME_FILE).select(*FOLDER, F.col("position").alias("tick"), *parts)
+        parts = parsed_once(**{part: parse_integer(_cell(part)) for part in resample.TIME_PARTS})
+        ticks = self._numbered_lines(TIME_FILE).select(*FOLDER, F.col("position").alias("tick"), parts)
         return ticks.select(*FOLDER, "tick", wall_clock(*map(F.col, resample.TIME_PARTS)).alias("reading_time"))
 
     def readings(self) -> DataFrame:
         """One row per cell of the measure files. Times are attached to whole lines, before the cells are unpivoted."""
-        lines = self.data_lines(*MEASURE_FILES).withColumn("tick", parse_integer(_cell(TICK_HEADER)))
+        lines = self.data_lines(*MEASURE_FILES).select("*", parsed_once(tick=parse_integer(_cell(TICK_HEADER))))
         lines = lines.select(*FILE, "line_no", "tick", "grids", "line_text").dropna(subset=["tick"])
         timed = spread(lines, *FOLDER, "tick").join(self.times(), [*FOLDER, "tick"], "left")
         return _zone_cells(timed).select(
@@ -179,7 +179,7 @@ class ExportFolders:
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("cells", F.split("line_text", ","))
+    return lines.drop("cells").select("*", parsed_once(cells=F.split("line_text", ",")))
 
 
 def _cell(name: str) -> Column:

@@ -26,6 +26,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(path)
 
 
+def publish_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Write a table and return it as read back from the files."""
+    write_csv(rows, path)
+    return read_csv(rows.sparkSession, path, rows.schema)
+
+
 @dataclass(frozen=True)
 class ResultTable:
     """A result table: its place in the output folder, its declared columns and the order of its rows.

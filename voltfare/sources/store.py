@@ -62,18 +62,15 @@ class MergedTable:
         """Merge the changes that make up the named batches, unless that has been done; return their partitions.
 
         ``combine`` gets the stored rows and the changes as one table, and reduces them to one row per key.
+        ``changes`` is read twice.
         """
         outstanding = self.unapplied(batches)
         if outstanding and len(outstanding) < len(batches):
             raise ValueError(f"of these batches only {outstanding} are new; merge those on their own")
-        changes = changes.persist()
-        try:
-            touched = calendar_values(changes, F.col(self._partition))
-            if outstanding:
-                self._stage(combine(self.read(touched).unionByName(changes, allowMissingColumns=True)), batches)
-                self._publish_staged()
-        finally:
-            changes.unpersist()
+        touched = calendar_values(changes, F.col(self._partition))
+        if outstanding:
+            self._stage(combine(self.read(touched).unionByName(changes, allowMissingColumns=True)), batches)
+            self._publish_staged()
         return touched
 
     def _stage(self, merged: DataFrame, batches: Sequence[str]) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from voltfare.functions.clock import start_of_week
 from voltfare.operators import sessions
+from voltfare.sources.scratch import cached
 from voltfare.sources.store import MergedTable, read_or_empty, replace_partitions
 from voltfare.sources.tables import stream_table
 from voltfare.streaming.job import StreamJob
@@ -40,8 +41,8 @@ class SessionProfile(StreamJob):
         return read_or_empty(self.spark, f"{self.folder}/profile", _PROFILE)
 
     def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        changes = _with_week(sessions.station_hours(arrived, self.settings.features))
-        weeks = self._station_hours.merge(changes, _combine, [str(batch_id)])
+        with cached(_with_week(sessions.station_hours(arrived, self.settings.features))) as changes:
+            weeks = self._station_hours.merge(changes, _combine, [str(batch_id)])
 
         hours_path = f"{self.folder}/hours"
         replace_partitions(_with_week(sessions.hourly_totals(self._station_hours.read(weeks))), hours_path, "week")

@@ -62,7 +62,9 @@ def clock(hours: int, ticks_per_hour: int = 1) -> list[tuple]:
     return [(tick, *at(tick / ticks_per_hour).timetuple()[:6]) for tick in range(hours * ticks_per_hour)]
 
 
-def zone(grid: int, piles: int | None = 10, lon: float | None = 10.0, la: float | None = 50.0, varies: int = 0) -> tuple:
+def zone(
+    grid: int, piles: int | None = 10, lon: float | None = 10.0, la: float | None = 50.0, varies: int = 0
+) -> tuple:
     """A row of the zone table with plain values wherever none is given."""
     return grid, 1, piles, 0, piles, 1.0, lon, la, 0, varies
 
@@ -118,7 +120,9 @@ def district_files(grids: list[int], level: float, hours: int = 6) -> dict[str,
         ),
         "time.csv": table("year,month,day,hour,minute,second", (row[1:] for row in clock(hours, 2))),
         **{f"{feed.name}.csv": readings for feed in FEEDS},
-        "stations.csv": table("latitude,longitude,fast,slow,count", ([50, 10 + grid / 99, 1, 2, 3] for grid in grids[1:])),
+        "stations.csv": table(
+            "latitude,longitude,fast,slow,count", ([50, 10 + grid / 99, 1, 2, 3] for grid in grids[1:])
+        ),
         "adj.csv": table(f"node_id,{columns}", ([a, *(int(abs(a - b) <= 1) for b in grids)] for a in grids)),
         "distance.csv": table(f",{columns}", ([0, *(abs(a - b) for b in grids)] for a in grids)),
     }
@@ -145,10 +149,15 @@ def odd_network() -> Tables:
     def cells(values: list[float | None]) -> list[tuple]:
         return [(a, b, rng.choice(values)) for a in grids for b in grids if 10 not in (a, b) and rng.random() < 0.3]
 
+    impossible_times = [(900, 2024, 2, 30, 0, 0, 0), (901, 2024, 3, 9, 24, 0, 0), (902, 2024, 3, 9, 1, 0, 60)]
     tables = {
-        "zones": [(g, rng.choice([g, None]), count(), count(), count(), spoil(2.5), *place(), flag(), flag()) for g in listed],
-        "tick_clock": [*clock(hours, 2), (900, 2024, 2, 30, 0, 0, 0), (901, 2024, 3, 9, 24, 0, 0), (902, 2024, 3, 9, 1, 0, 60)],
-        "stations": [(n, spoil(rng.uniform(-1, 1)), spoil(rng.uniform(-170, 3)), count(), count(), count()) for n in range(60)],
+        "zones": [
+            (g, rng.choice([g, None]), count(), count(), count(), spoil(2.5), *place(), flag(), flag()) for g in listed
+        ],
+        "tick_clock": clock(hours, 2) + impossible_times,
+        "stations": [
+            (n, spoil(rng.uniform(-1, 1)), spoil(rng.uniform(-170, 3)), count(), count(), count()) for n in range(60)
+        ],
         "zone_adjacency": cells([1.0, 1.0, 1.0, 2.5, -1.0, 0.0, None, NAN, INF]),
         "zone_distances": cells([1.0, 1.0, 2.5, 4.0, -1.0, 0.0, None, NAN, INF]),
         "charge_sessions": list(_odd_sessions(rng)),
@@ -190,8 +199,14 @@ def _odd_sessions(rng: random.Random) -> Iterator[tuple]:
 def _odd_folders() -> list[tuple]:
     untidy = {
         "information.csv": "\ngrid , count,grid\n30,4,1\n 010 ,x\nzone,1\n20,2.5\n30,9\n40",
-        "time.csv": "second,minute,hour,day,month,year\n0,0,2,10,3,2024\n\n0, 30 ,2,10,3,2024,9\n0,0,0,30,2,2024\n0,0\n0,0,3,10,3,2024",
-        "volume.csv": "10,timestamp,note,20,010,99\n1.5,1,ok,NaN,8,1\n1.5,1,ok,NaN,8,1\n-2e0, 2 \n1,3,,1,1,1\n1,x,,1\n4,5,,,,,7\n1,6,,1",
+        "time.csv": (
+            "second,minute,hour,day,month,year\n"
+            "0,0,2,10,3,2024\n\n0, 30 ,2,10,3,2024,9\n0,0,0,30,2,2024\n0,0\n0,0,3,10,3,2024"
+        ),
+        "volume.csv": (
+            "10,timestamp,note,20,010,99\n"
+            "1.5,1,ok,NaN,8,1\n1.5,1,ok,NaN,8,1\n-2e0, 2 \n1,3,,1,1,1\n1,x,,1\n4,5,,,,,7\n1,6,,1"
+        ),
         "duration.csv": "timestamp,20,timestamp\ntimestamp,20,timestamp\n1,#REF!,2\n0,1,1\n99999999999999999999,1,1",
         "occupancy.csv": "Timestamp,10\n1,5",
         "price.csv": "timestamp\n1",

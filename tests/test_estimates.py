@@ -55,7 +55,9 @@ def test_active_stations(spark, folder):
     estimates = rows_of(sessions.approx_active_stations(spark, folder))
     assert [row[:3] for row in estimates] == sorted((*period, len(rows)) for period, rows in exact.items())
     for grain, start, _, *distinct in estimates:
-        assert distinct == pytest.approx(list(exact[grain, start][["station_code", "session_id"]].nunique()), rel=0.05, abs=2)
+        assert distinct == pytest.approx(
+            list(exact[grain, start][["station_code", "session_id"]].nunique()), rel=0.05, abs=2
+        )
 
 
 def test_the_plot_sample_is_uniform_and_repeatable(spark, sample_folder):

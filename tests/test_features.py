@@ -26,7 +26,9 @@ def test_capacity_is_repaired_with_the_median_of_all_rows_zeros_included(spark):
 
 
 def test_load_and_queue_of_an_overfull_zone(spark):
-    rows = frame(spark, "charger_count double, charging_duration_hours double, busy_piles double", [(10, 20, 12), (None, 1, 1)])
+    rows = frame(
+        spark, "charger_count double, charging_duration_hours double, busy_piles double", [(10, 20, 12), (None, 1, 1)]
+    )
     derived = features.with_queueing(features.with_utilization(rows))
     unknown, overfull = rows_of(derived, "utilization_rate", "occupancy_density", "queue_length_proxy")
     assert overfull == pytest.approx((1.5, 1.2, 2.875))
@@ -45,7 +47,10 @@ def test_targets_come_from_the_next_row_of_the_same_zone(spark):
     schema = "grid bigint, hour_start timestamp_ntz, volume_kwh double, utilization_rate double"
     rows = frame(spark, schema, [(1, at(0), 1, 0.1), (1, at(1), 2, 0.2), (1, at(5), 3, 0.3), (2, at(6), 4, 0.4)])
     labelled = features.labelled(features.with_targets(rows))
-    assert rows_of(labelled, "hour_start", "target_hour_start", "target_volume_kwh") == [(at(0), at(1), 2), (at(1), at(5), 3)]
+    assert rows_of(labelled, "hour_start", "target_hour_start", "target_volume_kwh") == [
+        (at(0), at(1), 2),
+        (at(1), at(5), 3),
+    ]
 
 
 def test_session_lengths_are_bounded_and_open_sessions_dropped(spark):
@@ -67,7 +72,8 @@ def test_the_profile_can_follow_a_local_clock(spark):
 def test_missing_slots_take_the_median_over_rows_not_over_slots(spark):
     profile = sessions.profile_of_log(session_log(spark, [(1, 2)] + [(2, 3)] * 2 + [(3, 4)] * 9))
     zone_hours = frame(spark, "hour_start timestamp_ntz", [(at(hour),) for hour in (1, 2, 3, 3, 3, 4)])
-    week = {(day, hour): n for day, hour, n in rows_of(sessions.complete_week(profile, zone_hours), *sessions.SLOT, "profile_sessions")}
+    slots = rows_of(sessions.complete_week(profile, zone_hours), *sessions.SLOT, "profile_sessions")
+    week = {(day, hour): count for day, hour, count in slots}
     assert len(week) == 168
     assert (week[5, 1], week[5, 4], week[0, 0]) == (1, 9, 9)
 

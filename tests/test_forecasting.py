@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, by_sql, computed_ahead, rows_of
 from tests.networks import FEW_TREES, at
 from voltfare.config import FALLBACK_BOOSTING, Boosting
+from voltfare.errors import InputError
 from voltfare.operators import features, naive
 from voltfare.operators.forecast import FEATURE_COLUMNS, Forecaster, boosted_trees, train
 from voltfare.plans import learning
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.queries import forecasts
-from voltfare.sources.schemas import InputError
 from voltfare.sources.scratch import materialize
 
 ONE_TREE = Boosting(trees=1)
@@ -37,7 +37,8 @@ def result_of(spark, seasonal_folder):
         "backtest": forecasts.rolling_origin_backtest,
         "weekly": forecasts.weekly_model_recalibration,
     }
-    with computed_ahead({key: partial(query, spark, seasonal_folder, FEW_TREES) for key, query in queries.items()}) as result:
+    jobs = {key: partial(query, spark, seasonal_folder, FEW_TREES) for key, query in queries.items()}
+    with computed_ahead(jobs) as result:
         yield result
 
 
@@ -65,7 +66,8 @@ def rms(errors):
 
 @pytest.mark.parametrize("order", ["zone", "time"])
 def test_forecasts_beat_the_naive_ones_on_the_holdout(result_of, seasonal_folder, order):
-    rows = by_sql("next_hour_targets", seasonal_folder).to_pandas().merge(by_sql("holdout_split", seasonal_folder).to_pandas())
+    rows = by_sql("next_hour_targets", seasonal_folder).to_pandas()
+    rows = rows.merge(by_sql("holdout_split", seasonal_folder).to_pandas())
     is_test = rows[f"{order}_order_split"] == "test"
     predicted = result_of(order).to_pandas()
     test = rows[is_test].merge(predicted, validate="1:1")

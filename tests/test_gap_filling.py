@@ -25,8 +25,13 @@ def chain(spark, values):
 
 def test_null_readings_sum_to_zero_but_absent_ones_to_null(spark):
     delivered = [("volume", 1, None), ("occupancy", 1, None), ("price", 2, 1.0), ("price", 2, 2.0), ("price", 2, None)]
-    rows = frame(spark, "feed string, grid bigint, value double, hour_start timestamp_ntz", ((*r, at(0)) for r in delivered))
-    assert rows_of(resample.hourly_measures(rows), "grid", *MEASURES) == [(1, 0, None, None, None), (2, None, None, None, 1.5)]
+    rows = frame(
+        spark, "feed string, grid bigint, value double, hour_start timestamp_ntz", ((*r, at(0)) for r in delivered)
+    )
+    assert rows_of(resample.hourly_measures(rows), "grid", *MEASURES) == [
+        (1, 0, None, None, None),
+        (2, None, None, None, 1.5),
+    ]
 
 
 def test_time_fill_goes_forward_then_backward_within_a_zone(spark):
@@ -78,4 +83,6 @@ def test_cascading_imputation_equals_a_cell_by_cell_loop(spark, request, data):
         for key, row in rows.items():
             row[measure] = known.get(key, middle)
 
-    assert_same_rows(readings.cascading_imputation(spark, folder), pa.Table.from_pylist([*rows.values()], before.schema))
+    assert_same_rows(
+        readings.cascading_imputation(spark, folder), pa.Table.from_pylist([*rows.values()], before.schema)
+    )

@@ -57,7 +57,9 @@ def test_a_tie_goes_to_the_lowest_zone(spark):
 
 def test_a_zone_without_stations_gets_the_median_distance_of_all_stations(spark):
     stations = stations_at(spark, [(0, km / KM_PER_DEGREE) for km in (1, 2, 9)] + [(None, 50)])
-    served, unserved = rows_of(with_station_supply(zones_at(spark, [(0, 0), (0, 50)]), stations), "grid", *SUPPLY_COLUMNS)
+    served, unserved = rows_of(
+        with_station_supply(zones_at(spark, [(0, 0), (0, 50)]), stations), "grid", *SUPPLY_COLUMNS
+    )
     assert served == pytest.approx((1, 9, 3, 6, 1))
     assert unserved == pytest.approx((2, 0, 0, 0, 2))
 
@@ -101,7 +103,9 @@ def test_cluster_profile_adds_up_to_the_whole_network(spark, odd_folder):
     profile = queries.cluster_load_profile(spark, odd_folder).toPandas()
     energy = by_sql("hourly_measures", odd_folder).to_pandas().dropna(subset="volume_kwh")
     expected = energy.groupby(energy["hour_start"].dt.hour).agg({"grid": ["nunique", "size"], "volume_kwh": "sum"})
-    np.testing.assert_allclose(profile.groupby("hour")[["zone_count", "zone_hours", "total_volume_kwh"]].sum(), expected)
+    np.testing.assert_allclose(
+        profile.groupby("hour")[["zone_count", "zone_hours", "total_volume_kwh"]].sum(), expected
+    )
     np.testing.assert_allclose(profile["avg_volume_kwh"] * profile["zone_hours"], profile["total_volume_kwh"])
     assert -1 in set(profile["spatial_cluster"])
 

@@ -17,7 +17,9 @@ def test_fan_out_join_shares_a_hub_among_tasks(spark):
     edges = frame(spark, "node bigint, target bigint", [(1, n) for n in range(400)] + [(2, 5), (9, 5)])
     joined = joins.fan_out_join(rows, edges, ["node"], matches_per_shard=10)
     assert_same_rows(joined, rows.join(edges, "node"))
-    per_task = [count for _, count in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())]
+    per_task = [
+        count for _, count in rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    ]
     assert max(per_task) < sum(per_task) / 3
 
 

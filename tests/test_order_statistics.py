@@ -15,6 +15,8 @@ from voltfare.operators.holdout import held_out_rows, with_split
 from voltfare.operators.medians import exact_medians
 from voltfare.operators.ranking import with_position
 
+SMALL_SAMPLES = st.lists(st.none() | st.floats(-1e150, 1e150, allow_subnormal=False), min_size=1, max_size=9)
+
 
 def median_of(values):
     known = [value for value in values if value is not None]
@@ -27,7 +29,7 @@ def medians_by_network(spark, samples, **options):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(st.lists(st.lists(st.none() | st.floats(-1e150, 1e150, allow_subnormal=False), min_size=1, max_size=9), min_size=10, max_size=30))
+@given(st.lists(SMALL_SAMPLES, min_size=10, max_size=30))
 def test_medians_of_any_small_samples(spark, samples):
     assert medians_by_network(spark, samples) == [median_of(sample) for sample in samples]
 
@@ -63,7 +65,9 @@ def test_split_holds_out_the_last_fifth_of_each_network(spark, order):
         expected += [(size, *row) for row in ordered[-math.ceil(size / 5) :]]
 
     rows = [(size, *row) for size, rows in networks.items() for row in rows]
-    split = with_split(frame(spark, "net int, grid bigint, hour_start timestamp_ntz", rows), Holdout(order=order), ["net"])
+    split = with_split(
+        frame(spark, "net int, grid bigint, hour_start timestamp_ntz", rows), Holdout(order=order), ["net"]
+    )
     assert rows_of(held_out_rows(split).drop("split")) == sorted(expected)
     assert split.count() == len(rows)
 

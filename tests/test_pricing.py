@@ -5,8 +5,8 @@ import pytest
 from tests.comparing import column_of, rows_of
 from tests.networks import at, frame
 from voltfare.config import TariffPolicy
+from voltfare.errors import InputError
 from voltfare.operators import impact, metrics, pricing, reports, scenario
-from voltfare.sources.schemas import InputError
 
 # Utilization: signal, congestion, tariff, projected energy, projected utilization, waiting before and after.
 WORKED_EXAMPLES = {
@@ -45,7 +45,9 @@ def test_tariffs_and_their_projection(spark):
         assert actual == pytest.approx(WORKED_EXAMPLES[utilization], abs=1e-6)
 
 
-@pytest.mark.parametrize("policy", [TariffPolicy(), TariffPolicy(20.0, 0.5, 0.5, min_multiplier=0.95, max_multiplier=1.2)])
+@pytest.mark.parametrize(
+    "policy", [TariffPolicy(), TariffPolicy(20.0, 0.5, 0.5, min_multiplier=0.95, max_multiplier=1.2)]
+)
 def test_the_multiplier_is_bounded_and_never_falls(spark, policy):
     multipliers = column_of(tariffs(spark, [n / 200 for n in range(301)], policy), "tariff_multiplier", "hour_start")
     assert multipliers == sorted(multipliers)
@@ -53,7 +55,8 @@ def test_the_multiplier_is_bounded_and_never_falls(spark, policy):
 
 
 def test_metrics_when_every_hour_is_flat(spark):
-    assert metric_values(metrics.run_metrics(scenario.project(tariffs(spark, [0.5, 0.5])))) == (0, 0, 1, 0, 0, 0, -100, 0, 15)
+    what_if = scenario.project(tariffs(spark, [0.5, 0.5]))
+    assert metric_values(metrics.run_metrics(what_if)) == (0, 0, 1, 0, 0, 0, -100, 0, 15)
 
 
 def test_a_row_on_the_discount_threshold_is_flat_but_off_peak(spark):
@@ -76,7 +79,9 @@ def test_r2_is_not_a_squared_correlation(spark):
         "grid bigint, target_volume_kwh double, predicted_volume_kwh double, "
         "target_utilization_rate double, predicted_utilization_rate double"
     )
-    errors = metrics.error_by_zone(frame(spark, schema, ((grid, *pair, 0, 0) for grid in pairs for pair in pairs[grid])))
+    errors = metrics.error_by_zone(
+        frame(spark, schema, ((grid, *pair, 0, 0) for grid in pairs for pair in pairs[grid]))
+    )
     assert rows_of(errors, "grid", "rmse", "mae")[0] == pytest.approx((1, 2.160247, 2))
     assert column_of(errors, "r2_score", "grid") == pytest.approx([-6, None, 1, 0])
 

@@ -1,27 +1,13 @@
 """Every query that has a SQL statement returns exactly what that statement says."""
 
-import importlib
-import inspect
-import pkgutil
 from functools import partial
 
 import pytest
 
 from tests.comparing import assert_same_rows, by_sql, computed_ahead
-from voltfare import queries
-from voltfare.queries import definitions
-
-SUBJECTS = [
-    importlib.import_module(f"{queries.__name__}.{module.name}")
-    for module in pkgutil.iter_modules(queries.__path__)
-    if module.ispkg
-]
-STATED = {
-    name: query
-    for subject in SUBJECTS
-    for name, query in inspect.getmembers(subject, inspect.isfunction)
-    if name in definitions.names() and query.__module__ == subject.__name__
-}
+from voltfare.queries import catalog, definitions
+
+STATED = {name: query for name, query in catalog.all_queries().items() if name in definitions.names()}
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 

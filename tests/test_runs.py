@@ -4,19 +4,21 @@ import csv
 from functools import partial
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by_sql, computed_ahead, rows_of
-from tests.networks import FEW_TREES, district_files, file_lines, frame
+from tests.networks import FEW_TREES, at, clock, district_files, empty_network, file_lines, frame, write_tables, zone
 from voltfare.config import Settings, TariffPolicy
+from voltfare.errors import InputError
 from voltfare.operators import metrics
 from voltfare.plans import reporting, runs
 from voltfare.plans.network import DistrictNetworks, FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.queries import districts as district_queries
 from voltfare.queries import runs as queries
-from voltfare.sources.schemas import INPUT_SCHEMAS, InputError
+from voltfare.sources.schemas import INPUT_SCHEMAS
 
 LABELLED_ROWS = 10 * 239 + 1
 HELD_OUT_ROWS = 479
@@ -50,7 +52,8 @@ def test_a_run_writes_five_tables_that_agree(results):
 @pytest.mark.usefixtures("results")
 @pytest.mark.parametrize("table", ["hourly_features", "tariffs", "what_if"])
 def test_files_have_a_header_and_are_in_zone_order(output, table):
-    rows = [row for part in sorted(Path(output, table).glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+    parts = sorted(Path(output, table).glob("*.csv"))
+    rows = [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
     keys = [(int(row["grid"]), row["hour_start"]) for row in rows]
     assert keys == sorted(set(keys))
     assert (10, "2024-03-10 02:00:00") in keys
@@ -62,7 +65,8 @@ def test_the_single_table_queries_equal_the_run(spark, seasonal_folder, results)
         "tariffs": queries.forecast_tariff_table,
         "what_if": queries.holdout_what_if_table,
     }
-    with computed_ahead({name: partial(query, spark, seasonal_folder, FEW_TREES) for name, query in tables.items()}) as result_of:
+    jobs = {name: partial(query, spark, seasonal_folder, FEW_TREES) for name, query in tables.items()}
+    with computed_ahead(jobs) as result_of:
         for name in tables:
             assert_same_rows(result_of(name), getattr(results, name))
 
@@ -77,7 +81,8 @@ def test_a_rerun_replaces_earlier_and_half_written_output(spark, seasonal_folder
     results = runs.run_full_baseline(network, str(tmp_path), Settings(policy=TariffPolicy(flat_tariff=30.0)))
     after = dict(rows_of(results.metrics, "metric", "value"))
     assert after == pytest.approx({**before, "Pricing Efficiency Score": 2 * before["Pricing Efficiency Score"]})
-    assert (results.tariffs.count(), results.what_if.count(), results.metrics.count()) == (LABELLED_ROWS, HELD_OUT_ROWS, 9)
+    sizes = [table.count() for table in (results.tariffs, results.what_if, results.metrics)]
+    assert sizes == [LABELLED_ROWS, HELD_OUT_ROWS, 9]
 
 
 def test_a_network_without_rows_still_gets_its_reports(spark, empty_folder):
@@ -88,7 +93,8 @@ def test_a_network_without_rows_still_gets_its_reports(spark, empty_folder):
 
 def test_a_district_gets_the_same_features_alone_as_among_others(spark, seasonal_folder):
     # Zone 3 reports no charging time and has no neighbour or station; zone 4 declares no piles.
-    own = {**district_files([1, 3, 4], 2.0), **{name: district_files([1, 4], 2.0)[name] for name in ("duration.csv", "adj.csv")}}
+    own = district_files([1, 3, 4], 2.0)
+    own.update({name: district_files([1, 4], 2.0)[name] for name in ("duration.csv", "adj.csv")})
     own["information.csv"] = own["information.csv"].replace("4,4,10,", "4,4,0,")
     own["stations.csv"] = "latitude,longitude,fast,slow,count\n50.2,9,1,1,2"
     other = district_files(list(range(1, 13)), 9.0)
@@ -112,3 +118,17 @@ def test_every_district_with_readings_gets_its_own_metrics(spark, sample_folder)
     assert set(figures.columns) == set(metrics.METRIC_NAMES)
     assert (figures["RMSE"] >= figures["MAE"]).all()
     assert figures["Pricing Efficiency Score"].between(13.2, 21.75).all()
+
+
+def test_a_district_scores_the_same_from_its_csv_folder_as_from_feeds(spark, tmp_path):
+    grids = [1, 2, 3]
+    lines = file_lines(1, district_files(grids, 3.75)) + file_lines(2, district_files([2, 3, 4, 5], 1.0))
+    folder = write_tables(tmp_path, {"export_lines": lines, "charge_sessions": []})
+    feeds = {**empty_network(), "zones": [zone(grid) for grid in grids], "tick_clock": clock(6, 2)}
+    for row in by_sql("wide_readings_unpivot", folder).filter(pc.field("folder_id") == 1).to_pylist():
+        meter = [1] if row["measure"] in ("volume", "duration") else []
+        feeds[f"{row['measure']}_readings"].append((row["grid"], row["tick"] - 1, *meter, row["reading"], at(9)))
+    write_tables(tmp_path, feeds, part=1)
+
+    from_files = district_queries.export_folder_baseline_run(spark, folder).where("folder_id = 1").drop("folder_id")
+    assert_same_rows(from_files, by_sql("baseline_run_end_to_end", folder))

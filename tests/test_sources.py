@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import column_of, rows_of
 from tests.networks import NAN, arrow_table, district_files, file_lines, frame
+from voltfare.errors import InputError
 from voltfare.plans import ingest
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.validation import validate_readings
@@ -18,7 +19,7 @@ from voltfare.session import run_together
 from voltfare.sources import scratch
 from voltfare.sources.csv_files import read_folder_lines, read_session_log
 from voltfare.sources.results import METRICS
-from voltfare.sources.schemas import INPUT_SCHEMAS, InputError
+from voltfare.sources.schemas import INPUT_SCHEMAS
 from voltfare.sources.tables import read_table
 
 
@@ -70,7 +71,9 @@ def test_the_session_log_may_quote_commas_and_line_breaks(spark, tmp_path):
     log = tmp_path / "sessions.csv"
     header = "kWhDelivered,note,sessionID,stationID,connectionTime,disconnectTime,doneChargingTime"
     log.write_text(f'{header}\n7.5,"two\n""lines""",s1,A,"Sat, 09 Mar 2024 08:00:00 GMT",later,\n')
-    assert rows_of(read_session_log(spark, str(log))) == [("s1", "A", "Sat, 09 Mar 2024 08:00:00 GMT", "later", None, "7.5")]
+    assert rows_of(read_session_log(spark, str(log))) == [
+        ("s1", "A", "Sat, 09 Mar 2024 08:00:00 GMT", "later", None, "7.5")
+    ]
     log.write_text("sessionID\ns1\n")
     with pytest.raises(InputError, match="lacks stationID"):
         read_session_log(spark, str(log))
@@ -88,7 +91,9 @@ def test_loading_a_folder_again_replaces_its_rows_everywhere(spark, tmp_path, mo
     flawed = {**clean, "stations.csv": "lat,longitude\n1,2", "volume.csv": "timestamp,1,2\n1,oops,4\n2,5"}
     load(file_lines(1, flawed) + file_lines(2, clean))
     assert loaded("quarantine", "folder_id", "line_text") == [(1, "1,2"), (1, "lat,longitude")]
-    issues = ingest.read_loaded(spark, str(tmp_path), "line_issues").withColumn("bad", F.array_join("bad_cells.text", "|"))
+    issues = ingest.read_loaded(spark, str(tmp_path), "line_issues").withColumn(
+        "bad", F.array_join("bad_cells.text", "|")
+    )
     assert rows_of(issues, "line_no", "ragged", "bad") == [(6, False, "oops"), (9, True, "")]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -16,6 +16,7 @@ from voltfare.plans.ingest import ingest_folders
 from voltfare.plans.network import DistrictNetworks, FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.plans.validation import validate_readings
+from voltfare.queries.catalog import all_queries
 from voltfare.session import start_session
 from voltfare.sources.csv_files import read_folder_lines, read_session_log
 from voltfare.streaming.readings import HourlyMeasures, ReadingIngest, ZoneStatus
@@ -91,20 +92,29 @@ def stream(spark: SparkSession, job: str, inputs: str, output: str, every: str |
     return STREAMS[job](FeedNetwork(spark, inputs), output, settings).run(every)
 
 
-def serve(spark: SparkSession, inputs: str, model: str, output: str, every: str | None, settings: Settings) -> DataFrame:
+def serve(
+    spark: SparkSession, inputs: str, model: str, output: str, every: str | None, settings: Settings
+) -> DataFrame:
     """Publish learned tariffs from a saved model as each hour closes."""
     return ForecastTariffs(FeedNetwork(spark, inputs), output, model, settings).run(every)
 
 
+def query(spark: SparkSession, name: str, inputs: str, output: str) -> DataFrame:
+    """Run one of the ready-made queries and write its result as Parquet."""
+    all_queries()[name](spark, inputs).write.mode("overwrite").parquet(f"{output}/{name}")
+    return spark.read.parquet(f"{output}/{name}")
+
+
 COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     *(run, baseline, districts, report),
     *(ingest, validate, upsert),
     *(train, price, recalibrate),
-    *(stream, serve),
+    *(stream, serve, query),
 )
 # How each parameter of a command is given on the command line.
 OPTIONS = {
     "job": ("--job", {"required": True, "choices": STREAMS}),
+    "name": ("--name", {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"}),
     "inputs": ("--inputs", {"required": True, "help": "folder with the Parquet input tables"}),
     "folders": ("--folders", {"required": True, "help": "a district's CSV folder, or a folder of such folders"}),
     "sessions": ("--sessions", {"required": True, "help": "the session log as CSV"}),

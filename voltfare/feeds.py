@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The key of every hourly table: the zone, and the wall-clock time at which the hour starts.
+ZONE_HOUR = ("grid", "hour_start")
+
 
 @dataclass(frozen=True)
 class Feed:

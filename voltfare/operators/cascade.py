@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from voltfare.feeds import MEASURES
+from voltfare.feeds import MEASURES, ZONE_HOUR
 from voltfare.functions.numeric import or_zero
 from voltfare.operators import kernels
 from voltfare.operators.impute import has_gap, neighbor_offers, patch_gaps
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.sources.scratch import materialize
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import TariffPolicy
+from voltfare.feeds import ZONE_HOUR
 from voltfare.operators import graph
 from voltfare.operators.components import component_roots
 from voltfare.operators.pricing import DISCOUNT, SURGE, TARIFF, has_signal
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.operators.stretches import adjoining_stretches, consecutive_hours
 from voltfare.sources.scratch import materialize
 
@@ -18,9 +18,9 @@ def hotspots(tariffs: DataFrame, edges: DataFrame) -> DataFrame:
     """Hour by hour, the connected areas of surge-priced zones, each named after its lowest ``grid``."""
     surges = tariffs.where(has_signal(SURGE)).select(*ZONE_HOUR, "predicted_volume_kwh", "predicted_utilization_rate")
     surges = materialize(surges, "surges")
-    borders = edges.where((F.col("weight") > 0) & (F.col("node_id") != F.col("to_grid")))
-    upward = borders.select(F.least("node_id", "to_grid").alias("node_id"), F.greatest("node_id", "to_grid").alias("to_grid"))
-    links = graph.send_along(surges.select(*ZONE_HOUR), upward.distinct()).join(surges, list(ZONE_HOUR), "semi")
+    ends = [F.least("node_id", "to_grid").alias("node_id"), F.greatest("node_id", "to_grid").alias("to_grid")]
+    upward = graph.links(edges).select(*ends).distinct()
+    links = graph.send_along(surges.select(*ZONE_HOUR), upward).join(surges, list(ZONE_HOUR), "semi")
     roots = component_roots(links.withColumnsRenamed({"grid": "high", "node_id": "low"}), ["hour_start"])
 
     members = surges.join(roots.withColumnRenamed("node", "grid"), list(ZONE_HOUR), "left")

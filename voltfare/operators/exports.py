@@ -20,7 +20,7 @@ from voltfare.functions.clock import start_of_hour, wall_clock
 from voltfare.functions.numeric import or_zero
 from voltfare.functions.parsing import parse_integer, parse_number, parsed_once
 from voltfare.operators import graph, resample
-from voltfare.operators.joins import spread
+from voltfare.operators.joins import spread, use_all_cores
 from voltfare.operators.ranking import with_position
 from voltfare.sources.scratch import materialize
 
@@ -90,7 +90,7 @@ class ExportFolders:
 
     def data_lines(self, *files: str) -> DataFrame:
         """The data lines of these files, split into ``cells``, each with the columns of its header."""
-        return self._under_headers(self._lines, files)
+        return self._under_headers(use_all_cores(self._lines), files)
 
     def zones(self) -> DataFrame:
         """Each folder's zones, from the first line that lists them. Their ``line_no`` gives the district's order."""
@@ -119,7 +119,7 @@ class ExportFolders:
         """One row per cell of the measure files. Times are attached to whole lines, before the cells are unpivoted."""
         lines = self.data_lines(*MEASURE_FILES).select("*", parsed_once(tick=parse_integer(_cell(TICK_HEADER))))
         lines = lines.select(*FILE, "line_no", "tick", "grids", "line_text").dropna(subset=["tick"])
-        timed = spread(lines, *FOLDER, "tick").join(self.times(), [*FOLDER, "tick"], "left")
+        timed = lines.join(self.times(), [*FOLDER, "tick"], "left")
         return _zone_cells(timed).select(
             *FOLDER,
             F.substring_index("file_name", ".", 1).alias("measure"),
@@ -139,10 +139,12 @@ class ExportFolders:
     def matrix_cells(self) -> DataFrame:
         """Every cell of the two matrices as stored, with both the ``position`` and the ``node_id`` of its line."""
         lines = self._numbered_lines(*MATRIX_FILES).withColumn("node_id", _matrix_id())
-        return _zone_cells(lines).select(*FILE, "line_no", "position", "node_id", F.col("grid").alias("to_grid"), "value")
+        return _zone_cells(lines).select(
+            *FILE, "line_no", "position", "node_id", F.col("grid").alias("to_grid"), "value"
+        )
 
     def edges(self) -> DataFrame:
-        """The non-zero adjacency cells between listed zones. Lines are matched by label; the first of a label counts."""
+        """The non-zero adjacency cells between listed zones. Of lines with one label, the first counts."""
         lines = self.data_lines(ADJACENCY_FILE).withColumn("node_id", _matrix_id()).dropna(subset=["node_id"])
         first = lines.groupBy(*FOLDER, "node_id").agg(F.min_by(F.struct("grids", "line_text"), "line_no").alias("line"))
         cells = _zone_cells(first.select(*FOLDER, "node_id", "line.*")).where(F.col("value") != 0)

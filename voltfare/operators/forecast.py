@@ -17,17 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import Boosting
-from voltfare.feeds import MEASURES
+from voltfare.errors import InputError
+from voltfare.feeds import MEASURES, ZONE_HOUR
 from voltfare.functions.numeric import clip, finite, or_zero
 from voltfare.operators.features import CALENDAR_COLUMNS
 from voltfare.operators.graph import NEIGHBOR_COLUMNS
 from voltfare.operators.naive import QUANTITIES, with_forecasts
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.operators.sessions import PROFILE_COLUMNS
 from voltfare.operators.supply import SUPPLY_COLUMNS
 from voltfare.session import run_together
 from voltfare.sources import files
-from voltfare.sources.schemas import InputError
 from voltfare.sources.scratch import ensure_checkpoint_dir
 
 FEATURE_COLUMNS = (

@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.numeric import or_zero, weighted_mean
 from voltfare.operators.joins import fan_out_join
-from voltfare.operators.resample import ZONE_HOUR
 
 NEIGHBOR_COLUMNS = ("volume_kwh", "utilization_rate", "occupancy_density", "queue_length_proxy")
 
@@ -22,6 +22,11 @@ def between_listed_zones(edges: DataFrame, zones: DataFrame, scope: Sequence[str
     return edges
 
 
+def links(edges: DataFrame) -> DataFrame:
+    """The edges with a positive weight that lead to another zone."""
+    return edges.where((F.col("weight") > 0) & (F.col("node_id") != F.col("to_grid")))
+
+
 def reverse(edges: DataFrame) -> DataFrame:
     """The same edges, pointing the other way."""
     return edges.withColumns({"node_id": F.col("to_grid"), "to_grid": F.col("node_id")})

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import FeatureRules, TariffPolicy
+from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.clock import hours
 from voltfare.functions.numeric import or_zero, percent_change
 from voltfare.operators import features, pricing
 from voltfare.operators.pricing import BASELINE, TARIFF, has_signal, priced_hour
-from voltfare.operators.resample import ZONE_HOUR, is_late
+from voltfare.operators.resample import is_late
 from voltfare.operators.scenario import signal_counts
 from voltfare.operators.stretches import consecutive_hours
 from voltfare.sources.scratch import materialize
@@ -93,7 +94,8 @@ def daily_revenue(tariffs: DataFrame, policy: TariffPolicy = TariffPolicy()) ->
     """
     history = Window.partitionBy("grid").orderBy("hour_start")
     set_for_now = F.lag(priced_hour()).over(history) == F.col("hour_start")
-    billed = tariffs.withColumn("in_force", F.when(set_for_now, F.lag(TARIFF).over(history)).otherwise(policy.flat_tariff))
+    in_force = F.when(set_for_now, F.lag(TARIFF).over(history)).otherwise(policy.flat_tariff)
+    billed = tariffs.withColumn("in_force", in_force)
     return billed.groupBy(F.col("hour_start").cast("date").alias("revenue_date")).agg(
         F.count("*").alias("zone_hours"),
         *(F.sum(name).alias(name) for name in ("volume_kwh", "baseline_revenue_rupee", "historical_revenue_rupee")),

@@ -10,11 +10,10 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltfare.feeds import FEEDS, MEASURES
+from voltfare.feeds import FEEDS, MEASURES, ZONE_HOUR
 from voltfare.operators import graph
 from voltfare.operators.joins import attach_summary
 from voltfare.operators.medians import exact_medians
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.sources.scratch import materialize
 
 SOURCE_COLUMNS = {feed.measure: f"{feed.name}_source" for feed in FEEDS}

@@ -77,3 +77,9 @@ def fan_out_join(
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows that are about to multiply over all shuffle partitions, which Spark then will not coalesce."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process if they come from fewer files than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

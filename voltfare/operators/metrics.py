@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import TariffPolicy
+from voltfare.errors import InputError
 from voltfare.operators import pricing, scenario
 from voltfare.operators.categories import with_all_categories
-from voltfare.sources.schemas import InputError
 
 # Group, published name and source column of each metric, in the order of the metrics table.
 PREDICTION_METRICS = (

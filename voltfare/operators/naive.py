@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import MAX_UTILIZATION
+from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.clock import hour_number
 from voltfare.functions.numeric import clip
 from voltfare.operators.features import TARGET_COLUMNS
 from voltfare.operators.joins import attach_summary
 from voltfare.operators.metrics import mae, rmse
-from voltfare.operators.resample import ZONE_HOUR
 
 # The quantities that are forecast, with the highest value that a forecast may take. None may be negative.
 UPPER_BOUNDS = {"volume_kwh": None, "utilization_rate": MAX_UTILIZATION}
@@ -41,8 +41,8 @@ def mean_forecast(rows: DataFrame, training: DataFrame) -> DataFrame:
 
 def hours_earlier(column: str, lag_hours: int) -> Column:
     """The zone's value exactly so many wall-clock hours before the row; null if it has no row then."""
-    that_hour = Window.partitionBy("grid").orderBy(hour_number(F.col("hour_start"))).rangeBetween(-lag_hours, -lag_hours)
-    return F.max(column).over(that_hour)
+    history = Window.partitionBy("grid").orderBy(hour_number(F.col("hour_start")))
+    return F.max(column).over(history.rangeBetween(-lag_hours, -lag_hours))
 
 
 def seasonal_backtest(energy: DataFrame, lags: Sequence[int] = SEASONAL_LAGS) -> DataFrame:
@@ -52,8 +52,8 @@ def seasonal_backtest(energy: DataFrame, lags: Sequence[int] = SEASONAL_LAGS) ->
         F.struct(F.lit(lag).alias("lag_hours"), (clip(F.col(f"lag_{lag}"), 0) - F.col("volume_kwh")).alias("error"))
         for lag in lags
     )
-    forecasts = lagged.select(F.col("hour_start").cast("date").alias("target_date"), F.inline(F.array(*errors))).dropna()
+    forecasts = lagged.select(F.col("hour_start").cast("date").alias("target_date"), F.inline(F.array(*errors)))
     error = F.col("error")
-    return forecasts.groupBy("lag_hours", "target_date").agg(
+    return forecasts.dropna().groupBy("lag_hours", "target_date").agg(
         F.count("*").alias("forecasts"), rmse(error).alias("rmse"), mae(error).alias("mae"), F.avg(error).alias("bias")
     )

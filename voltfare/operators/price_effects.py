@@ -38,7 +38,9 @@ def elasticity_by_segment(hourly: DataFrame, zones: DataFrame) -> DataFrame:
     totals = (
         cells.withColumn("segment", F.explode(segments))
         .groupBy("segment")
-        .agg(F.count_distinct("grid").alias("zone_count"), F.sum("hours").alias("zone_hours"), slope.alias("elasticity"))
+        .agg(
+            F.count_distinct("grid").alias("zone_count"), F.sum("hours").alias("zone_hours"), slope.alias("elasticity")
+        )
     )
     listed = [{"segment": name} for name in ("all", "cbd", "other")]
     return with_all_categories(totals, listed, ["segment"], zeros=["zone_count", "zone_hours"])

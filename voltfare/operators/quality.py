@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltfare.feeds import FEEDS, Feed
 from voltfare.functions.clock import hour_number, hours
 from voltfare.functions.numeric import or_zero
+from voltfare.operators import graph
 from voltfare.operators.categories import with_all_categories
 from voltfare.operators.resample import is_late
 
@@ -37,7 +38,15 @@ def reading_counts(readings: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("listed").isNull(), F.col("total_rows"))).alias("unlisted_rows"),
         F.sum(F.col("total_rows") - F.col("keys")).alias("repeated_keys"),
     )
-    counts = ["total_rows", "null_values", "negative_values", "undated_rows", "unlisted_rows", "repeated_keys", "late_rows"]
+    counts = [
+        "total_rows",
+        "null_values",
+        "negative_values",
+        "undated_rows",
+        "unlisted_rows",
+        "repeated_keys",
+        "late_rows",
+    ]
     feeds = [{"feed": feed.name} for feed in FEEDS]
     return with_all_categories(per_feed, feeds, ["feed"], zeros=counts).select("feed", *counts)
 
@@ -51,11 +60,12 @@ def outages(observed: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     history = Window.partitionBy("grid").orderBy("hour_start")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     hour = F.col("hour_start")
+    valued_hours = {feed.name: F.when(F.col(feed.measure).isNotNull(), hour) for feed in feeds}
     marked = observed.withColumns(
         {
             "span_start": F.first(hour).over(history.rowsBetween(Window.unboundedPreceding, 0)),
             "ends_span": F.lead(hour).over(history).isNull(),
-            **{f"{feed.name}_seen": F.max(F.when(F.col(feed.measure).isNotNull(), hour)).over(earlier) for feed in feeds},
+            **{f"{name}_seen": F.max(valued).over(earlier) for name, valued in valued_hours.items()},
         }
     )
 
@@ -77,10 +87,10 @@ def outages(observed: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def zone_issues(zones: DataFrame, edges: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per zone and flaw in its capacity, position or links that will force a fallback in the features."""
-    first_there = zones.groupBy("lon", "la").agg(F.min("grid").alias("grid")).select("grid", F.lit(True).alias("first_there"))
+    first_there = zones.groupBy("lon", "la").agg(F.min("grid").alias("grid"))
     facts = (
         zones.withColumn("listed", F.lit(True))
-        .join(first_there, "grid", "left")
+        .join(first_there.select("grid", F.lit(True).alias("first_there")), "grid", "left")
         .join(_link_facts(edges), "grid", "left")
         .join(readings.groupBy("grid").agg(F.count("*").alias("readings")), "grid", "full")
     )
@@ -101,8 +111,7 @@ def zone_issues(zones: DataFrame, edges: DataFrame, readings: DataFrame) -> Data
 
 def _link_facts(edges: DataFrame) -> DataFrame:
     """A row for each zone with a link to another, saying whether any link leaves it with no way back."""
-    links = edges.where((F.col("weight") > 0) & (F.col("node_id") != F.col("to_grid")))
-    borders = links.groupBy(F.least("node_id", "to_grid").alias("low"), F.greatest("node_id", "to_grid").alias("high"))
-    borders = borders.agg(F.when(F.count("*") == 1, F.min("node_id")).alias("only_from"))
+    pair = [F.least("node_id", "to_grid").alias("low"), F.greatest("node_id", "to_grid").alias("high")]
+    borders = graph.links(edges).groupBy(*pair).agg(F.when(F.count("*") == 1, F.min("node_id")).alias("only_from"))
     ends = borders.select(F.explode(F.array("low", "high")).alias("grid"), "only_from")
     return ends.groupBy("grid").agg(F.max(F.col("grid").eqNullSafe(F.col("only_from"))).alias("has_one_way_exit"))

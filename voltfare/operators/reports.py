@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import SEED
+from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.clock import DAY_NAMES, HOURS_PER_DAY
 from voltfare.functions.numeric import clip
 from voltfare.operators.categories import with_all_categories
 from voltfare.operators.features import week_slot, with_zone_columns
 from voltfare.operators.pricing import SIGNALS, TARIFF
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.sources.scratch import materialize
 
 KWH_PER_MWH = 1000

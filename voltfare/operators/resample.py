@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import ON_TIME_MINUTES
-from voltfare.feeds import FEEDS, Feed
+from voltfare.feeds import FEEDS, ZONE_HOUR, Feed
 from voltfare.functions.clock import minutes, start_of_hour, wall_clock
 from voltfare.functions.numeric import or_zero
 
 TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
-ZONE_HOUR = ("grid", "hour_start")
 
 
 def tick_times(tick_clock: DataFrame) -> DataFrame:

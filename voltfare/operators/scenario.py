@@ -104,7 +104,10 @@ def headline_figures() -> list[Column]:
 
 def signal_counts() -> list[Column]:
     """Aggregates: ``surge_hours`` and ``discount_hours``."""
-    return [F.count_if(has_signal(SURGE)).alias("surge_hours"), F.count_if(has_signal(DISCOUNT)).alias("discount_hours")]
+    return [
+        F.count_if(has_signal(SURGE)).alias("surge_hours"),
+        F.count_if(has_signal(DISCOUNT)).alias("discount_hours"),
+    ]
 
 
 def elasticity_sensitivity(

@@ -12,12 +12,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltfare.errors import InputError
 from voltfare.functions.parsing import parse_number
+from voltfare.operators import exports
+from voltfare.operators.exports import ALL_FILES, FILE, FOLDER, ExportFolders
 from voltfare.operators.resample import TIME_PARTS
 from voltfare.session import run_together
-from voltfare.sources import exports, files
-from voltfare.sources.exports import ALL_FILES, FILE, FOLDER, ExportFolders
-from voltfare.sources.schemas import InputError
+from voltfare.sources import files
 from voltfare.sources.scratch import temporary_tables
 
 OK, BAD_HEADER, MISSING = "ok", "bad_header", "missing"
@@ -77,7 +78,10 @@ def _load_path(warehouse: str, table: str, load_id: int) -> str:
 
 
 def _finished_loads(spark: SparkSession, warehouse: str) -> list[int]:
-    return list(takewhile(lambda load_id: files.exists(spark, f"{_load_path(warehouse, 'manifest', load_id)}/_SUCCESS"), count(1)))
+    def is_finished(load_id: int) -> bool:
+        return files.exists(spark, f"{_load_path(warehouse, 'manifest', load_id)}/_SUCCESS")
+
+    return list(takewhile(is_finished, count(1)))
 
 
 def _is_usable() -> Column:

@@ -73,7 +73,9 @@ def compare_forecasters(rows: DataFrame, candidates: Mapping[str, Boosting]) ->
     forecasts["persistence"] = naive.persistence_forecast(test)
     forecasts["training_mean"] = naive.mean_forecast(test, training)
     sizes = [F.lit(training.count()).cast("long").alias("train_rows"), F.count("*").alias("test_rows")]
-    scores = (forecast.agg(F.lit(name).alias("model"), *sizes, *prediction_errors()) for name, forecast in forecasts.items())
+    scores = (
+        forecast.agg(F.lit(name).alias("model"), *sizes, *prediction_errors()) for name, forecast in forecasts.items()
+    )
     return reduce(DataFrame.unionByName, scores)
 
 

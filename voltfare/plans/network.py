@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.feeds import FEEDS, Feed
 from voltfare.operators import graph, resample
+from voltfare.operators.exports import FOLDER, ExportFolders
 from voltfare.operators.joins import broadcast_if_small
 from voltfare.session import run_together
-from voltfare.sources.exports import FOLDER, ExportFolders
 from voltfare.sources.scratch import materialize
 from voltfare.sources.tables import read_readings, read_table
 
@@ -100,7 +100,12 @@ class DistrictNetworks:
         folders = ExportFolders(lines)
         self.spark = lines.sparkSession
         self.session_log = session_log
-        tables = {"hourly": folders.hourly(), "zones": folders.zones(), "edges": folders.edges(), "stations": folders.stations()}
+        tables = {
+            "hourly": folders.hourly(),
+            "zones": folders.zones(),
+            "edges": folders.edges(),
+            "stations": folders.stations(),
+        }
         self.hourly, self.zones, self.edges, self.stations = run_together(
             self.spark, [partial(materialize, table, label) for label, table in tables.items()]
         )

@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from voltfare.config import Settings
-from voltfare.feeds import DURATION, MEASURES, VOLUME
+from voltfare.feeds import DURATION, MEASURES, VOLUME, ZONE_HOUR
 from voltfare.operators import features, graph, impute, sessions
 from voltfare.operators.cascade import cascade_from_neighbors
 from voltfare.operators.clusters import with_clusters
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.operators.supply import SUPPLY_COLUMNS, with_station_supply
 from voltfare.plans.network import Network
 from voltfare.session import run_together

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.config import Settings
 from voltfare.operators import features, metrics, naive, pricing, reports, scenario
+from voltfare.operators.exports import FOLDER
 from voltfare.operators.holdout import held_out_rows, with_split
 from voltfare.plans import panel
 from voltfare.plans.learning import learn
 from voltfare.plans.network import Network
 from voltfare.session import run_together
-from voltfare.sources.exports import FOLDER
 from voltfare.sources.results import HOURLY_FEATURES, METRICS, RESULT_TABLES, TARIFFS, WHAT_IF, ZONE_INDICES
 from voltfare.sources.scratch import materialize, temporary_tables
 

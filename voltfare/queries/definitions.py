@@ -2,7 +2,8 @@
 
 These statements favour clarity over speed and share no code with the Spark jobs, so comparing the two checks both.
 A file may build on others, which it names in a line ``-- uses: a, b``. A file named after a query states all of its
-result. Where some columns are open, such as learned forecasts and cluster labels, a file of another name states the rest.
+result. Where some columns are open, such as learned forecasts and cluster labels, a file of another name states
+the rest.
 """
 
 import re

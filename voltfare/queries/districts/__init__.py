@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.config import Settings
+from voltfare.operators import exports
+from voltfare.operators.exports import MEASURE_FILES, TIME_FILE, ZONE_FILE, ExportFolders
 from voltfare.operators.sheets import hourly_sheet
 from voltfare.plans.ingest import ingest_folders
 from voltfare.plans.network import DistrictNetworks
-from voltfare.plans.runs import run_tariffs
-from voltfare.sources import exports
-from voltfare.sources.exports import MEASURE_FILES, TIME_FILE, ZONE_FILE, ExportFolders
+from voltfare.plans.runs import run_baseline, run_tariffs
 from voltfare.sources.scratch import new_folder
 from voltfare.sources.tables import read_table
 
@@ -50,8 +50,16 @@ def distance_matrix_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_folder_tariff_run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Write the five result tables of a tariff run for every district, and return each district's metrics."""
-    districts = DistrictNetworks(read_table(spark, folder, "export_lines"), read_table(spark, folder, "charge_sessions"))
-    return run_tariffs(districts, new_folder(spark, "district-results"), settings).metrics
+    return run_tariffs(_districts(spark, folder), new_folder(spark, "district-results"), settings).metrics
+
+
+def export_folder_baseline_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's metrics for the no-change forecast: the yardstick that shows where the shared models help."""
+    return run_baseline(_districts(spark, folder), new_folder(spark, "district-results"))
+
+
+def _districts(spark: SparkSession, folder: str) -> DistrictNetworks:
+    return DistrictNetworks(read_table(spark, folder, "export_lines"), read_table(spark, folder, "charge_sessions"))
 
 
 def _open(spark: SparkSession, folder: str, *files: str) -> ExportFolders:

@@ -2,7 +2,8 @@
 -- uses: file_lines
 WITH headed AS (
     SELECT folder_id, file_name, unnest(cells) AS header, generate_subscripts(cells, 1) AS place,
-           CASE WHEN file_name IN ('adj.csv', 'distance.csv') THEN coalesce(list_position(cells, 'node_id'), 1) END AS id_place
+           CASE WHEN file_name IN ('adj.csv', 'distance.csv') THEN coalesce(list_position(cells, 'node_id'), 1) END
+               AS id_place
     FROM file_lines
     WHERE position = 0
 ), zoned AS (

@@ -5,13 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.config import Holdout
-from voltfare.feeds import FEEDS
+from voltfare.feeds import FEEDS, ZONE_HOUR
 from voltfare.operators import features, graph, reports, sessions
 from voltfare.operators.clusters import with_clusters
 from voltfare.operators.features import CALENDAR_COLUMNS, TARGET_COLUMNS
 from voltfare.operators.forecast import FEATURE_COLUMNS
 from voltfare.operators.holdout import with_split
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.plans import panel
 from voltfare.plans.network import FeedNetwork
 from voltfare.session import run_together
@@ -67,7 +66,9 @@ def feature_panel(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     """The compact audit view of the labelled rows, written as CSV and read back."""
     network = FeedNetwork(spark, folder)
-    activity, zones = run_together(spark, [partial(panel.zone_activity, network), partial(with_clusters, network.zones)])
+    activity, zones = run_together(
+        spark, [partial(panel.zone_activity, network), partial(with_clusters, network.zones)]
+    )
     rows = features.with_zone_columns(panel.label(activity), zones, ["spatial_cluster"])
     return HOURLY_FEATURES.write(rows, new_folder(spark, "results"))
 
@@ -75,5 +76,7 @@ def hourly_feature_export(spark: SparkSession, folder: str) -> DataFrame:
 def zone_utilization_indices(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per zone, written as CSV and read back."""
     network = FeedNetwork(spark, folder)
-    activity, zones = run_together(spark, [partial(panel.zone_activity, network), partial(panel.describe_zones, network)])
+    activity, zones = run_together(
+        spark, [partial(panel.zone_activity, network), partial(panel.describe_zones, network)]
+    )
     return ZONE_INDICES.write(reports.zone_indices(panel.label(activity), zones), new_folder(spark, "results"))

@@ -9,6 +9,7 @@ WITH actual AS (
     FROM (SELECT *, unnest([1, 24, 168]) AS lag_hours FROM actual) a
     JOIN actual past ON past.grid = a.grid AND past.hour_start = a.hour_start - to_hours(lag_hours)
 )
-SELECT lag_hours, target_date, count(*) AS forecasts, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae, avg(miss) AS bias
+SELECT lag_hours, target_date, count(*) AS forecasts, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae,
+       avg(miss) AS bias
 FROM errors
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- uses: timed_readings
 WITH latest AS (
     SELECT grid, max(reading_time) AS last_seen, max(reading_time) FILTER (value IS NOT NULL) AS reading_time,
-           first(value ORDER BY reading_time DESC, received_at DESC, value DESC) FILTER (value IS NOT NULL) AS busy_piles
+           first(value ORDER BY reading_time DESC, received_at DESC, value DESC) FILTER (value IS NOT NULL)
+               AS busy_piles
     FROM timed_readings
     WHERE feed = 'occupancy' AND hour_start IS NOT NULL
     GROUP BY grid

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.config import FeatureRules, Settings
-from voltfare.feeds import FEEDS, MEASURES, VOLUME
+from voltfare.feeds import FEEDS, MEASURES, VOLUME, ZONE_HOUR
 from voltfare.operators import impute, quality, resample, sketches
-from voltfare.operators.resample import ZONE_HOUR
+from voltfare.operators.fill_errors import leave_one_out_errors
 from voltfare.plans.incremental import CurrentReadings, ZoneHourTable, in_loads, load_dates
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import complete_measures
 from voltfare.plans.validation import validate_readings
-from voltfare.sources.scratch import new_folder
+from voltfare.sources.scratch import materialize, new_folder
 
 
 def reading_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +46,13 @@ def cascading_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return complete_measures(network.hourly, network, Settings(features=FeatureRules(cascade_fill=True)))
 
 
+def imputation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far off filling from time, from neighbours and from the median would be for the values that are known."""
+    network = FeedNetwork(spark, folder)
+    observed = materialize(resample.observed_measures(network.dated_readings(*FEEDS)), "observed")
+    return leave_one_out_errors(observed, network.edges)
+
+
 def approx_fill_medians(spark: SparkSession, folder: str) -> DataFrame:
     """A one-pass estimate of each measure's last-resort fill value, and how many cells would need it."""
     return sketches.fill_medians(impute.fill_in_time(hourly_measures(spark, folder)))

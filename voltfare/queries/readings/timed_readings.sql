@@ -6,7 +6,8 @@ WITH delivered AS (
     UNION ALL SELECT 'price', grid, tick, NULL, price_multiplier, received_at FROM price_readings
 ), clock AS (
     SELECT tick,
-           try(make_timestamp(clock_year, clock_month, clock_day, clock_hour, clock_minute, clock_second)) AS reading_time
+           try(make_timestamp(clock_year, clock_month, clock_day, clock_hour, clock_minute, clock_second))
+               AS reading_time
     FROM tick_clock
     WHERE clock_year BETWEEN 1 AND 9999 AND clock_hour BETWEEN 0 AND 23
       AND clock_minute BETWEEN 0 AND 59 AND clock_second BETWEEN 0 AND 59

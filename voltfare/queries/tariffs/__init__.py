@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.feeds import DURATION, PRICE, VOLUME
+from voltfare.feeds import DURATION, PRICE, VOLUME, ZONE_HOUR
 from voltfare.operators import congestion, impact, metrics, price_effects, pricing, resample, scenario
-from voltfare.operators.resample import ZONE_HOUR
 from voltfare.plans import panel
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.runs import baseline_tariffs

@@ -14,5 +14,6 @@ WITH versions AS (
 SELECT *, 1 / (1 + exp(-12 * (u - 0.8))) AS c,
        CASE WHEN u > 0.8 THEN 'SURGE' WHEN u < 0.3 THEN 'DISCOUNT' ELSE 'BASELINE' END AS signal,
        15 * least(1.45, greatest(0.85, CASE signal WHEN 'SURGE' THEN 1 + 0.75 * (u - 0.8) + 0.28 * c
-                                                   WHEN 'DISCOUNT' THEN 1 - 0.12 * (0.3 - u) / 0.3 ELSE 1 END)) AS tariff
+                                                   WHEN 'DISCOUNT' THEN 1 - 0.12 * (0.3 - u) / 0.3 ELSE 1 END))
+                                                       AS tariff
 FROM loads

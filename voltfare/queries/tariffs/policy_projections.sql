@@ -18,7 +18,8 @@ WITH varied AS (
     FROM varied
 )
 SELECT *, (surge_threshold, discount_threshold, elasticity) = (0.8, 0.3, -0.28) AS is_default,
-       least(1.22, greatest(0.72, 1 + elasticity * (tariff - 15) / 15)) + if(pricing_signal = 'DISCOUNT', 0.18, 0) AS factor,
+       least(1.22, greatest(0.72, 1 + elasticity * (tariff - 15) / 15)) + if(pricing_signal = 'DISCOUNT', 0.18, 0)
+           AS factor,
        v * factor AS simulated_volume_kwh,
        least(1.5, greatest(0, u * (0.72 + 0.28 * factor))) AS simulated_utilization_rate,
        15 * v AS flat_revenue_rupee, simulated_volume_kwh * tariff AS dynamic_revenue_rupee,

@@ -10,11 +10,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These make the jobs faster. Results are the same in any session.
+# These save time and working storage. Results are the same in any session.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltfare.errors import InputError
 from voltfare.functions.parsing import parse_integer
-from voltfare.sources.schemas import InputError
 from voltfare.sources.scratch import materialize
 
 # The headers of a session export, with the names of the columns they become.

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
-from voltfare.operators.resample import ZONE_HOUR
+from voltfare.errors import InputError
+from voltfare.feeds import ZONE_HOUR
 from voltfare.sources import files
-from voltfare.sources.schemas import InputError
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 

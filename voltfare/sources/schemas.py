@@ -2,6 +2,8 @@
 
 from pyspark.sql.types import StructType
 
+from voltfare.errors import InputError
+
 INPUT_SCHEMAS = {
     "zones": (
         "grid bigint, num bigint, pile_count int, fast_count int, slow_count int, "
@@ -34,10 +36,6 @@ _READABLE_AS = {
 }
 
 
-class InputError(ValueError):
-    """A table, column or metric that a job needs is absent or has the wrong type."""
-
-
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
     """Raise an ``InputError`` that names every declared column which ``found`` lacks or stores as another type."""
     stored = {field.name: field.dataType.simpleString() for field in found}

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from voltfare.errors import InputError
 from voltfare.feeds import FEEDS, Feed
 from voltfare.functions.numeric import finite
 from voltfare.session import run_together
 from voltfare.sources import files
-from voltfare.sources.schemas import INPUT_SCHEMAS, InputError, check_schema
+from voltfare.sources.schemas import INPUT_SCHEMAS, check_schema
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,16 +3,18 @@
 The network's daily cycle is simple, so a few trees learn it.
 """
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, by_sql, computed_ahead, rows_of
+from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead, rows_of
 from tests.networks import FEW_TREES, at
 from voltfare.config import FALLBACK_BOOSTING, Boosting
 from voltfare.errors import InputError
@@ -159,8 +161,18 @@ def test_without_training_rows_the_forecast_is_no_change(panel_rows):
 
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
-    ("config", "expected"), [(Boosting(), (260, 0.055, 6, "0.9", 42)), (FALLBACK_BOOSTING, (220, 0.06, 5, "all", 42))]
+    ("config", "expected"), [(Boosting(), (260, 6, "0.9", 42)), (FALLBACK_BOOSTING, (220, 5, "all", 42))]
 )
 def test_default_parameters_reach_the_regressor(config, expected):
-    names = ("maxIter", "stepSize", "maxDepth", "featureSubsetStrategy", "seed")
+    names = ("maxIter", "maxDepth", "featureSubsetStrategy", "seed")
     assert tuple(map(boosted_trees(config).getOrDefault, names)) == expected
+
+
+@pytest.mark.parametrize(("config", "rate"), [(Boosting(), 0.055), (FALLBACK_BOOSTING, 0.06)])
+def test_a_tree_removes_the_learning_rate_times_the_residual(spark, config, rate):
+    # The first stump splits on a and leaves residuals of 1 either way; the second splits on b.
+    rows = frame(spark, "a double, b double, label double", [(0, 0, 0), (0, 1, 2), (1, 0, 10), (1, 1, 12)])
+    examples = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    stumps = boosted_trees(replace(config, trees=2, depth=1, min_leaf_rows=1)).fit(examples)
+    predictions = column_of(stumps.transform(examples), "prediction", "label")
+    assert predictions == pytest.approx([1 - rate, 1 + rate, 11 - rate, 11 + rate])

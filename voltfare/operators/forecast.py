@@ -85,11 +85,15 @@ class Forecaster:
 
 
 def boosted_trees(config: Boosting = Boosting()) -> GBTRegressor:
-    """The MLlib regressor with these parameters."""
+    """The MLlib regressor with these parameters.
+
+    MLlib fits each tree to the gradient of the squared error, which is twice the residual. Half the step therefore
+    removes ``learning_rate`` times the residual, as the term is usually meant.
+    """
     return GBTRegressor(
         lossType="squared",
         maxIter=config.trees,
-        stepSize=config.learning_rate,
+        stepSize=config.learning_rate / 2,
         maxDepth=config.depth,
         featureSubsetStrategy=str(config.feature_fraction) if config.feature_fraction < 1 else "all",
         minInstancesPerNode=config.min_leaf_rows,

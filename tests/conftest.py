@@ -16,6 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     conf = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",

@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead, rows_of
-from tests.networks import FEW_TREES, at
+from tests.networks import FEW_TREES, at, frame
 from voltfare.config import FALLBACK_BOOSTING, Boosting
 from voltfare.errors import InputError
 from voltfare.operators import features, naive

@@ -43,45 +43,45 @@ FEATURE_COLUMNS = (
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
-_SAVED_MARKER = "_SAVED"
+_SAVED_MARKER = "description/_SAVED"
 
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Trained models by quantity, and the training medians that stand in for null features."""
+    """One trained model per quantity, and the training medians that stand in for null features."""
 
-    models: Mapping[str, PipelineModel]
+    quantities: Sequence[str]
+    models: PipelineModel
     fill_values: Mapping[str, float]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_<quantity>`` for each model. Forecasts are never null, whatever the row lacks."""
-        scored = _with_features(rows, self.fill_values)
-        for model in self.models.values():
-            scored = model.transform(scored)
-        estimates = {name: _starting_point(name) + F.col(f"{name}_change") for name in self.models}
-        return with_forecasts(scored, estimates).select(*rows.columns, *(f"predicted_{name}" for name in self.models))
+        """Add ``predicted_<quantity>`` for each quantity. Forecasts are never null, whatever the row lacks."""
+        scored = self.models.transform(_with_features(rows, self.fill_values))
+        estimates = {name: _starting_point(name) + F.col(f"{name}_change") for name in self.quantities}
+        return with_forecasts(scored, estimates).select(*rows.columns, *(f"predicted_{name}" for name in estimates))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the forecaster, replacing an earlier one. It counts as saved only once everything is written."""
-        fill_values = (F.lit(value).alias(name) for name, value in self.fill_values.items())
-        spark.range(1, numPartitions=1).select(*fill_values).write.mode("overwrite").parquet(f"{folder}/fill_values")
-        for name, model in self.models.items():
-            model.write().overwrite().save(f"{folder}/models/{name}")
-        files.touch(spark, f"{folder}/fill_values/{_SAVED_MARKER}")
+        description = spark.range(1, numPartitions=1).select(
+            F.lit(list(self.quantities)).alias("quantities"),
+            F.struct(*(F.lit(value).alias(name) for name, value in self.fill_values.items())).alias("fill_values"),
+        )
+        description.write.mode("overwrite").parquet(f"{folder}/description")
+        self.models.write().overwrite().save(f"{folder}/models")
+        files.touch(spark, f"{folder}/{_SAVED_MARKER}")
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
         """Whether the folder holds a completely written forecaster."""
-        return files.exists(spark, f"{folder}/fill_values/{_SAVED_MARKER}")
+        return files.exists(spark, f"{folder}/{_SAVED_MARKER}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a forecaster that ``save`` wrote."""
         if not cls.is_saved(spark, folder):
             raise InputError(f"there is no complete forecaster at {folder}")
-        names = files.list_names(spark, f"{folder}/models")
-        models = {name: PipelineModel.load(f"{folder}/models/{name}") for name in QUANTITIES if name in names}
-        return cls(models, spark.read.parquet(f"{folder}/fill_values").first().asDict())
+        quantities, fill_values = spark.read.parquet(f"{folder}/description").first()
+        return cls(quantities, PipelineModel.load(f"{folder}/models"), fill_values.asDict())
 
 
 def boosted_trees(config: Boosting = Boosting()) -> GBTRegressor:
@@ -112,7 +112,7 @@ def train(rows: DataFrame, regressor: Predictor, quantities: Sequence[str] = QUA
     count, *values = rows.agg(F.count("*"), *map(or_zero, medians)).first()
     fill_values = dict(zip(FEATURE_COLUMNS, values))
     if count == 0:
-        return Forecaster({name: _no_change(name) for name in quantities}, fill_values)
+        return Forecaster(quantities, PipelineModel([_no_change(name) for name in quantities]), fill_values)
 
     # A fixed row order makes the fit repeatable, and the checkpoint spares thousands of jobs the lineage.
     ensure_checkpoint_dir(spark)
@@ -120,12 +120,9 @@ def train(rows: DataFrame, regressor: Predictor, quantities: Sequence[str] = QUA
     changes = ((F.col(f"target_{name}") - _starting_point(name)).alias(name) for name in quantities)
     examples = _with_features(ordered, fill_values).select("features", *changes).checkpoint()
 
-    def fit(name: str) -> PipelineModel:
-        model = regressor.copy().setLabelCol(name).setPredictionCol(f"{name}_change").fit(examples)
-        return PipelineModel([model])
-
-    models = run_together(spark, [partial(fit, name) for name in quantities])
-    return Forecaster(dict(zip(quantities, models)), fill_values)
+    learners = [regressor.copy().setLabelCol(name).setPredictionCol(f"{name}_change") for name in quantities]
+    models = run_together(spark, [partial(learner.fit, examples) for learner in learners])
+    return Forecaster(quantities, PipelineModel(models), fill_values)
 
 
 def _as_number(name: str) -> Column:
@@ -141,8 +138,8 @@ def _starting_point(quantity: str) -> Column:
     return clip(F.col(f"filled_{quantity}"), 0)
 
 
-def _no_change(quantity: str) -> PipelineModel:
-    return PipelineModel([SQLTransformer(statement=f"SELECT *, 0D AS {quantity}_change FROM __THIS__")])
+def _no_change(quantity: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, 0D AS {quantity}_change FROM __THIS__")
 
 
 def _task_count(spark: SparkSession, rows: int) -> int:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltfare.session import full_width
 from voltfare.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
@@ -75,8 +76,8 @@ def fan_out_join(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash rows that are about to multiply over all shuffle partitions, which Spark then will not coalesce."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Hash rows that are about to multiply over many partitions, which Spark then will not coalesce."""
+    return rows.repartition(full_width(rows.sparkSession), *keys)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.numeric import clip
 from voltfare.operators.joins import attach_summary
+from voltfare.session import full_width
 
 MAX_DISTINCT_VALUES = 1_000_000
 # The sketch cuts the values into this many slices, and misplaces a cut by half a slice at most.
@@ -32,8 +33,8 @@ def exact_medians(
     """
     values = rows.select(*scope, *(F.col(name).cast("double") for name in columns))
     undecided = values.count()
-    # One sketch per core, not one per file split, has to be merged in the end.
-    values = values.coalesce(rows.sparkSession.sparkContext.defaultParallelism).withColumns(
+    # Each task leaves a sketch to be merged in the end, so their number must not grow with the data.
+    values = values.coalesce(full_width(rows.sparkSession)).withColumns(
         {f"{name}_{end}": F.lit(limit) for name in columns for end, limit in (("low", -math.inf), ("high", math.inf))}
     )
     while True:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import Boosting, Holdout, Settings
@@ -19,6 +19,7 @@ from voltfare.plans.network import Network
 from voltfare.plans.panel import Panel, build_panel
 from voltfare.session import run_together
 from voltfare.sources.scratch import materialize
+from voltfare.sources.store import no_rows
 
 BACKTEST_DAYS = 3
 _BACKTEST_COLUMNS = (
@@ -104,7 +105,7 @@ def rolling_origin_backtest(rows: DataFrame, boosting: Boosting = Boosting(), da
         )
 
     folds = [partial(fold, *origin) for origin in _origins(rows, day)[-days:]]
-    return _stack(spark, run_together(spark, folds), _BACKTEST_COLUMNS)
+    return reduce(DataFrame.unionByName, run_together(spark, folds), no_rows(spark, _BACKTEST_COLUMNS))
 
 
 def recalibrate_weekly(rows: DataFrame, model_folder: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -132,7 +133,7 @@ def recalibrate_weekly(rows: DataFrame, model_folder: str, boosting: Boosting =
         )
 
     versions = [partial(track, version, *origin) for version, origin in enumerate(_origins(rows, week), start=1)]
-    return _stack(spark, run_together(spark, versions), _RECALIBRATION_COLUMNS)
+    return reduce(DataFrame.unionByName, run_together(spark, versions), no_rows(spark, _RECALIBRATION_COLUMNS))
 
 
 def _origins(rows: DataFrame, period: Column) -> list[tuple[date, int]]:
@@ -140,7 +141,3 @@ def _origins(rows: DataFrame, period: Column) -> list[tuple[date, int]]:
     tally = rows.groupBy(period.alias("period")).count()
     earlier = F.sum("count").over(Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1))
     return sorted(map(tuple, tally.select("period", earlier.alias("earlier")).dropna().collect()))
-
-
-def _stack(spark: SparkSession, tables: list[DataFrame], columns: str) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables, spark.createDataFrame([], columns).limit(0))

@@ -26,6 +26,11 @@ class Network(Protocol):
     session_log: DataFrame
 
 
+def open_inputs(network: Network, *names: str) -> None:
+    """Open these inputs side by side, so that a missing table or column stops a job before its first long step."""
+    run_together(network.spark, [partial(getattr, network, name) for name in names])
+
+
 class FeedNetwork:
     """One network whose feeds and lookup tables are Parquet tables in a folder, opened as they are needed."""
 

@@ -12,7 +12,7 @@ from voltfare.operators import features, graph, impute, sessions
 from voltfare.operators.cascade import cascade_from_neighbors
 from voltfare.operators.clusters import with_clusters
 from voltfare.operators.supply import SUPPLY_COLUMNS, with_station_supply
-from voltfare.plans.network import Network
+from voltfare.plans.network import Network, open_inputs
 from voltfare.session import run_together
 from voltfare.sources.scratch import materialize
 
@@ -39,11 +39,12 @@ def complete_measures(
 
     ``medians_of`` names further columns whose ``<column>_median`` is wanted; they share the measures' passes.
     """
+    edges, scope = network.edges, network.scope
     measures = [name for name in MEASURES if name in hourly.columns]
     from_neighbors = cascade_from_neighbors if settings.features.cascade_fill else impute.fill_from_neighbors
-    rows = materialize(impute.fill_in_time(hourly, measures, network.scope), "hourly")
-    rows = from_neighbors(rows, network.edges, measures, network.scope)
-    return impute.fill_from_medians(impute.with_medians(rows, [*measures, *medians_of], network.scope), measures)
+    rows = materialize(impute.fill_in_time(hourly, measures, scope), "hourly")
+    rows = from_neighbors(rows, edges, measures, scope)
+    return impute.fill_from_medians(impute.with_medians(rows, [*measures, *medians_of], scope), measures)
 
 
 def zone_load(
@@ -53,6 +54,7 @@ def zone_load(
 
     The default measures are all that pricing needs; the values of the other feeds are then never read.
     """
+    open_inputs(network, "hourly", "edges")
     hourly = network.hourly.select(*network.scope, *ZONE_HOUR, *measures)
     hourly = features.with_zone_columns(hourly, network.zones, ["pile_count"], network.scope)
     complete = complete_measures(hourly, network, settings, medians_of=["pile_count"])
@@ -97,6 +99,7 @@ def build_panel(network: Network, settings: Settings = Settings()) -> Panel:
 
     The wide zone and calendar columns are attached last, so that the shuffles before carry narrow rows.
     """
+    open_inputs(network, "hourly", "edges", "stations", "session_log")
     scope = network.scope
     activity, zones, profile = run_together(
         network.spark,

@@ -29,6 +29,11 @@ def start_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps the whole cluster busy, whatever the size of the data."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once and return their results in order.
 

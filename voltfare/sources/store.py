@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltfare.sources import files
 
@@ -16,9 +17,15 @@ def calendar_values(rows: DataFrame, period: Column) -> list[PartitionValue]:
     return sorted(rows.select(period.alias("period")).distinct().agg(F.collect_list("period")).first()[0])
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with these columns."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or no rows if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
@@ -42,9 +49,13 @@ class MergedTable:
         self._rows, self._staged, self._applied = (f"{folder}/{part}" for part in ("rows", "staged", "applied"))
 
     def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        rows = read_or_empty(self._spark, self._rows, self._schema)
-        return rows if partitions is None else rows.where(F.col(self._partition).isin(list(partitions)))
+        """The current rows, of all partitions or of the given ones. The files of the others are not even listed."""
+        stored = set(self.partition_names())
+        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
+        if not wanted:
+            return no_rows(self._spark, self._schema)
+        folders = (f"{self._rows}/{self._partition}={name}" for name in sorted(wanted))
+        return self._spark.read.schema(self._schema).option("basePath", self._rows).parquet(*folders)
 
     def partition_names(self) -> list[str]:
         """The stored partitions as text, from their folder names."""

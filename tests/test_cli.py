@@ -25,6 +25,9 @@ def test_a_district_goes_from_csv_files_to_reports(spark, tmp_path, capsys):
     tariffs = runs.read_district(spark, f"{tmp_path}/results", 7).tariffs
     flat = tariffs.selectExpr("dynamic_tariff_rupee_per_kwh / tariff_multiplier")
     assert rows_of(flat) == [pytest.approx((20,))] * 3 * 5
+    parts = sorted((tmp_path / "results" / "tariffs" / "folder_id=7").glob("*.csv"))
+    lines = [line for part in parts for line in part.read_text().splitlines()[1:]]
+    assert lines == sorted(lines)
 
     capsys.readouterr()
     main(f"report --results {tmp_path}/results --district 8 --output {tmp_path}/reports".split())
@@ -33,7 +36,10 @@ def test_a_district_goes_from_csv_files_to_reports(spark, tmp_path, capsys):
 
 
 @pytest.mark.usefixtures("spark")
-@pytest.mark.parametrize(("command", "shown"), [("validate", "late_rows"), ("stream --job status", "last_seen")])
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [("validate", "late_rows"), ("stream --job status", "last_seen"), ("query --name reading_gaps", "whole_span")],
+)
 def test_feed_commands_show_their_result(seasonal_folder, tmp_path, capsys, command, shown):
     main(f"{command} --inputs {seasonal_folder} --output {tmp_path}".split())
     assert shown in capsys.readouterr().out

@@ -43,6 +43,12 @@ def test_integers_are_up_to_eighteen_plain_digits(spark):
     assert applied(spark, parsing.parse_integer, "string", texts) == [7, 10**18 - 1, None, None, None, None]
 
 
+@pytest.mark.usefixtures("either_mode")
+def test_counts_are_whole_numbers_in_any_spelling(spark):
+    texts = ["12", "12.0", "-3", "2.5", "3e9"]
+    assert applied(spark, parsing.parse_count, "string", texts) == [12, 12, -3, None, None]
+
+
 @pytest.mark.usefixtures("either_mode")
 def test_times_in_every_form_become_utc(spark):
     same_moment = [

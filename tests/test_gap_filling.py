@@ -28,7 +28,7 @@ def test_null_readings_sum_to_zero_but_absent_ones_to_null(spark):
     rows = frame(
         spark, "feed string, grid bigint, value double, hour_start timestamp_ntz", ((*r, at(0)) for r in delivered)
     )
-    assert rows_of(resample.hourly_measures(rows), "grid", *MEASURES) == [
+    assert rows_of(resample.hourly_measures(resample.with_feed_columns(rows)), "grid", *MEASURES) == [
         (1, 0, None, None, None),
         (2, None, None, None, 1.5),
     ]

@@ -32,12 +32,13 @@ def test_nearest_zone_equals_brute_force_all_over_the_globe(spark, tmp_path):
     rng = random.Random(11)
 
     def scattered(count):
-        # The whole globe, a dense town, both sides of the date line, and the pole.
+        # The whole globe, a dense town, a clump a metre wide, both sides of the date line, and the pole.
         world = [(rng.uniform(-90, 90), rng.uniform(-180, 180)) for _ in range(count // 4)]
         town = [(rng.gauss(22, 0.05), rng.gauss(114, 0.05)) for _ in range(count)]
+        clump = [(rng.gauss(-30, 1e-5), rng.gauss(20, 1e-5)) for _ in range(count // 4)]
         date_line = [(rng.uniform(-1, 1), rng.choice([-1, 1]) * rng.uniform(179, 180)) for _ in range(count // 4)]
         pole = [(rng.uniform(89, 90), rng.uniform(-180, 180)) for _ in range(count // 4)]
-        return world + town + date_line + pole
+        return world + town + clump + date_line + pole
 
     centres = scattered(300)
     sites = scattered(500) + centres[::9] + [(0, 0)] * 300 + [(114.1, 22.1), (-400, 1000)]

@@ -27,7 +27,7 @@ def test_fan_out_join_shares_a_hub_among_tasks(spark):
 def test_skewed_lookup_is_a_left_join(spark, max_rows):
     rows = frame(spark, "grid bigint, tick bigint", [(1, tick) for tick in range(100)] + [(2, 1), (7, 1)])
     lookup = frame(spark, "grid bigint, name string", [(1, "hub"), (2, "other"), (3, "unused")])
-    assert_same_rows(joins.look_up_skewed(rows, lookup, "grid", ["tick"], max_rows), rows.join(lookup, "grid", "left"))
+    assert_same_rows(joins.look_up_skewed(rows, lookup, ["grid"], max_rows), rows.join(lookup, "grid", "left"))
 
 
 def test_only_a_small_lookup_is_broadcast(spark):

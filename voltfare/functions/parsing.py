@@ -30,6 +30,12 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
 
 
+def parse_count(text: Column) -> Column:
+    """A whole number as an int, also where a spreadsheet has written it as '12.0'."""
+    number = parse_number(text)
+    return F.when(number == F.rint(number), number.try_cast("int"))
+
+
 def parse_utc_time(text: Column) -> Column:
     """An HTTP-style or ISO time as UTC wall-clock time. Text without a zone is taken to be UTC."""
     text = F.trim(text)

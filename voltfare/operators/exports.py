@@ -8,7 +8,7 @@ Empty lines mean nothing. A file's first other line is its header, and the rest
 by commas and never quoted, and spaces around them are ignored. Of two columns with one name or zone, the left counts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Self
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from voltfare.feeds import FEEDS
 from voltfare.functions.clock import start_of_hour, wall_clock
 from voltfare.functions.numeric import or_zero
-from voltfare.functions.parsing import parse_integer, parse_number, parsed_once
+from voltfare.functions.parsing import parse_count, parse_integer, parse_number, parsed_once
 from voltfare.operators import graph, resample
 from voltfare.operators.joins import spread, use_all_cores
 from voltfare.operators.ranking import with_position
@@ -38,24 +38,24 @@ ALL_FILES = (ZONE_FILE, TIME_FILE, *MEASURE_FILES, STATION_FILE, *MATRIX_FILES)
 
 TICK_HEADER = "timestamp"
 MATRIX_ID_HEADER = "node_id"
-# The header in the file, with the name and type of the column it becomes.
+# The header in the file, with the name and the parser of the column it becomes.
 ZONE_HEADERS = {
-    "num": ("num", "bigint"),
-    "count": ("pile_count", "int"),
-    "fast_count": ("fast_count", "int"),
-    "slow_count": ("slow_count", "int"),
-    "area": ("area", "double"),
-    "lon": ("lon", "double"),
-    "la": ("la", "double"),
-    "CBD": ("cbd", "int"),
-    "dynamic_pricing": ("dynamic_pricing", "int"),
+    "num": ("num", parse_integer),
+    "count": ("pile_count", parse_count),
+    "fast_count": ("fast_count", parse_count),
+    "slow_count": ("slow_count", parse_count),
+    "area": ("area", parse_number),
+    "lon": ("lon", parse_number),
+    "la": ("la", parse_number),
+    "CBD": ("cbd", parse_count),
+    "dynamic_pricing": ("dynamic_pricing", parse_count),
 }
 STATION_HEADERS = {
-    "latitude": ("latitude", "double"),
-    "longitude": ("longitude", "double"),
-    "fast": ("fast", "int"),
-    "slow": ("slow", "int"),
-    "count": ("pile_count", "int"),
+    "latitude": ("latitude", parse_number),
+    "longitude": ("longitude", parse_number),
+    "fast": ("fast", parse_count),
+    "slow": ("slow", parse_count),
+    "count": ("pile_count", parse_count),
 }
 
 
@@ -92,17 +92,13 @@ class ExportFolders:
         """The data lines of these files, split into ``cells``, each with the columns of its header."""
         return self._under_headers(use_all_cores(self._lines), files)
 
+    @cached_property
     def zones(self) -> DataFrame:
         """Each folder's zones, from the first line that lists them. Their ``line_no`` gives the district's order."""
         listed = self.data_lines(ZONE_FILE).withColumn("grid", parse_integer(_cell("grid"))).dropna(subset=["grid"])
         attributes = F.struct("line_no", *_typed_cells(ZONE_HEADERS))
         first = listed.groupBy(*FOLDER, "grid").agg(F.min_by(attributes, "line_no").alias("zone"))
-        return first.select(*FOLDER, "grid", "zone.*")
-
-    @cached_property
-    def zone_list(self) -> DataFrame:
-        """``folder_id, grid, line_no`` of the zones."""
-        return materialize(self.zones().select(*FOLDER, "grid", "line_no"), "zone-list")
+        return materialize(first.select(*FOLDER, "grid", "zone.*"), "listed-zones")
 
     def stations(self) -> DataFrame:
         """The charging sites. The line number serves as ``station_id``, so that equal lines stay separate sites."""
@@ -134,7 +130,8 @@ class ExportFolders:
         """The four measures of each folder's zone-hours."""
         dated = self.readings().dropna(subset=["reading_time"])
         dated = dated.withColumn("hour_start", start_of_hour(F.col("reading_time")))
-        return resample.hourly_measures(dated.withColumnsRenamed({"measure": "feed", "reading": "value"}), scope=FOLDER)
+        dated = resample.with_feed_columns(dated.withColumnsRenamed({"measure": "feed", "reading": "value"}))
+        return resample.hourly_measures(dated, scope=FOLDER)
 
     def matrix_cells(self) -> DataFrame:
         """Every cell of the two matrices as stored, with both the ``position`` and the ``node_id`` of its line."""
@@ -149,7 +146,7 @@ class ExportFolders:
         first = lines.groupBy(*FOLDER, "node_id").agg(F.min_by(F.struct("grids", "line_text"), "line_no").alias("line"))
         cells = _zone_cells(first.select(*FOLDER, "node_id", "line.*")).where(F.col("value") != 0)
         edges = cells.select(*FOLDER, "node_id", F.col("grid").alias("to_grid"), F.col("value").alias("weight"))
-        return graph.between_listed_zones(edges, self.zone_list, FOLDER)
+        return graph.between_listed_zones(edges, self.zones, FOLDER)
 
     def distances(self) -> DataFrame:
         """The dense distance matrix over each folder's zone list, with 0 wherever the file has no number.
@@ -159,7 +156,7 @@ class ExportFolders:
         """
         headers = self.headers.where(F.col("file_name") == DISTANCE_FILE)
         columns = headers.select(*FOLDER, F.posexplode("grids").alias("index", "grid")).dropna()
-        zones = self.zone_list.join(headers, list(FOLDER), "semi")
+        zones = self.zones.select(*FOLDER, "grid", "line_no").join(headers, list(FOLDER), "semi")
         layouts = zones.join(columns, [*FOLDER, "grid"], "left").groupBy(*FOLDER)
         layouts = layouts.agg(F.collect_list(F.struct(F.col("grid").alias("to_grid"), "index")).alias("layout"))
 
@@ -176,6 +173,7 @@ class ExportFolders:
         return self._under_headers(numbered.withColumn("position", F.col("position") - 1), files)
 
     def _under_headers(self, lines: DataFrame, files: Sequence[str]) -> DataFrame:
+        # Headers are wide, so their size in bytes decides on a broadcast. In a shuffle, Spark splits a long file.
         joined = lines.join(self.headers, list(FILE)).where(F.col("file_name").isin(*files))
         return _with_cells(joined.where(F.col("line_no") > F.col("header_line_no")))
 
@@ -193,14 +191,8 @@ def _matrix_id() -> Column:
     return parse_integer(F.get("cells", "id_index"))
 
 
-def _typed_cells(headers: dict[str, tuple[str, str]]) -> list[Column]:
-    """The named cells in their declared types. A number that its type cannot hold exactly is null."""
-    columns = []
-    for header, (name, kind) in headers.items():
-        number = parse_number(_cell(header))
-        typed = number if kind == "double" else F.when(number == F.rint(number), number.try_cast(kind))
-        columns.append(typed.alias(name))
-    return columns
+def _typed_cells(headers: dict[str, tuple[str, Callable[[Column], Column]]]) -> list[Column]:
+    return [parse(_cell(header)).alias(name) for header, (name, parse) in headers.items()]
 
 
 def _zone_cells(lines: DataFrame) -> DataFrame:

@@ -19,17 +19,18 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def look_up_skewed(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """A left join for raw rows, also streaming ones, of which any key may hold a large share.
+    """A left join for rows, also streaming ones, of which any key may hold a large share.
 
-    A lookup table with few enough rows is broadcast. A larger one is repeated under several salts, and each row
-    picks one by its ``spread_by`` columns.
+    A narrow lookup table with few enough rows is broadcast. A larger one is repeated under several salts, and each
+    row picks one by a hash of its content.
     """
     if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), key, "left")
-    salted = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", F.pmod(F.hash(*spread_by), SALTS)).join(salted, [key, "salt"], "left").drop("salt")
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
 
 
 def as_lookup(summary: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -44,7 +45,7 @@ def as_lookup(summary: DataFrame, scope: Sequence[str]) -> DataFrame:
 def attach_summary(rows: DataFrame, summary: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``summary``, which has at most one row per network, to every row of that network."""
     if scope:
-        return rows.join(as_lookup(summary, scope), list(scope), "left")
+        return look_up_skewed(rows, materialize(summary, "summary"), scope)
     # The one row becomes constants. As text it is exact, and wall-clock times stay clear of Python's time zone.
     texts = summary.select(*(F.col(name).cast("string") for name in summary.columns)).first()
     return rows.withColumns(

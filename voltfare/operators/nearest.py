@@ -29,9 +29,7 @@ MAX_ZONES_PER_LEAF = 32
 SLACK = 1e-12
 
 
-def nearest_zone(
-    stations: DataFrame, zones: DataFrame, scope: Sequence[str] = (), zones_per_leaf: int = MAX_ZONES_PER_LEAF
-) -> DataFrame:
+def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``grid`` and ``distance_km`` of the closest zone centre to each station; ties go to the lowest ``grid``.
 
     ``station_id`` must be unique within a network. A network without any zone position gives no rows.
@@ -39,7 +37,7 @@ def nearest_zone(
     centres = zones.dropna(subset=["la", "lon"]).groupBy(*scope, "la", "lon").agg(F.min("grid").alias("grid"))
     centres = materialize(centres.withColumns(unit_vector(F.col("la"), F.col("lon"))), "zone-centres")
     sites = stations.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
-    cells = [_cell(F.lit(level)) for level in _useful_levels(centres, scope, zones_per_leaf)]
+    cells = [_cell(F.lit(level)) for level in _useful_levels(centres, scope)]
 
     every_octant = F.explode(F.sequence(F.lit(0), F.lit(OCTANTS - 1)))
     pairs = _balls(sites, "site", cells[0], cells[0], scope).drop("parent").withColumn("zone_cell", every_octant)
@@ -56,17 +54,24 @@ def nearest_zone(
     return finalists.where(F.col("closeness") == 1).select(*stations.columns, "grid", "distance_km")
 
 
-def _useful_levels(centres: DataFrame, scope: Sequence[str], zones_per_leaf: int) -> range:
-    """From the finest level that still has few cells to the first at which every cell has few zones."""
+def _useful_levels(centres: DataFrame, scope: Sequence[str]) -> list[int]:
+    """From the finest level with few cells to the first with few zones per cell, skipping those that split nothing."""
     at_levels = centres.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_LEVEL))))
     populations = at_levels.groupBy(*scope, "level", _cell(F.col("level"))).count()
     per_network = populations.groupBy(*scope, "level").agg(F.count("*").alias("cells"), F.max("count").alias("zones"))
-    too_fine, too_coarse = per_network.agg(
-        F.coalesce(F.min(F.when(F.col("cells") > MAX_TOP_CELLS, F.col("level"))), F.lit(DEEPEST_LEVEL + 1)),
-        F.coalesce(F.max(F.when(F.col("zones") > zones_per_leaf, F.col("level"))), F.lit(-1)),
-    ).first()
-    last = min(too_coarse + 1, DEEPEST_LEVEL)
-    return range(min(too_fine - 1, last), last + 1)
+    per_level = per_network.groupBy("level").agg(
+        F.sum("cells").alias("all_cells"), F.max("cells").alias("most_cells"), F.max("zones").alias("most_zones")
+    )
+    levels, cells_so_far = [0], 0
+    for level, all_cells, most_cells, most_zones in sorted(per_level.collect()):
+        if most_cells <= MAX_TOP_CELLS:
+            levels = [level]
+        elif all_cells > cells_so_far:
+            levels.append(level)
+        if most_zones <= MAX_ZONES_PER_LEAF:
+            break
+        cells_so_far = all_cells
+    return levels
 
 
 def _cell(level: Column) -> Column:

@@ -34,6 +34,13 @@ def dated(readings: DataFrame, times: DataFrame) -> DataFrame:
     return readings.join(times, "tick")
 
 
+def with_feed_columns(readings: DataFrame) -> DataFrame:
+    """Give readings that have only ``feed`` and ``value`` the value column of each feed, as the totals need them."""
+    return readings.withColumns(
+        {feed.value_column: F.when(F.col("feed") == feed.name, F.col("value")) for feed in FEEDS}
+    )
+
+
 def is_late() -> Column:
     """Whether a dated reading arrived after its hour was closed for pricing."""
     return F.col("received_at") > F.col("hour_start") + minutes(ON_TIME_MINUTES)
@@ -47,9 +54,9 @@ def running_totals(feeds: Sequence[Feed] = FEEDS) -> dict[str, Column]:
     """
     totals = {"readings": F.count("*")}
     for feed in feeds:
-        of_feed = F.col("feed") == feed.name
-        totals[f"{feed.name}_total"] = F.sum(F.when(of_feed, or_zero(F.col("value"))))
-        totals[f"{feed.name}_values"] = F.count(F.when(of_feed, F.col("value")))
+        value = F.col(feed.value_column)
+        totals[f"{feed.name}_total"] = F.sum(F.when(F.col("feed") == feed.name, or_zero(value)))
+        totals[f"{feed.name}_values"] = F.count(value)
     return totals
 
 

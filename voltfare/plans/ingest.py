@@ -49,7 +49,7 @@ def ingest_folders(lines: DataFrame, warehouse: str) -> DataFrame:
         tables = {
             "line_issues": _line_issues(folders),
             "quarantine": lines.join(folders.headers.where(~_is_usable()), list(FILE), "semi"),
-            "zones": usable.zones(),
+            "zones": usable.zones,
             "times": usable.times(),
             "stations": usable.stations(),
             "readings": usable.readings(),

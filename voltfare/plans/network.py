@@ -96,7 +96,7 @@ class DistrictNetworks:
 
     Gap filling, station supply, clusters, the holdout and the metrics are per district. The session profile and the
     forecasters are shared: a district sends a few hundred zone-hours, too few to learn from alone. A district with
-    a missing file runs on the files it has.
+    a missing file runs on the files it has; without times it has no zone-hours, and so no results.
     """
 
     scope: tuple[str, ...] = FOLDER
@@ -105,12 +105,8 @@ class DistrictNetworks:
         folders = ExportFolders(lines)
         self.spark = lines.sparkSession
         self.session_log = session_log
-        tables = {
-            "hourly": folders.hourly(),
-            "zones": folders.zones(),
-            "edges": folders.edges(),
-            "stations": folders.stations(),
-        }
-        self.hourly, self.zones, self.edges, self.stations = run_together(
+        self.zones = folders.zones
+        tables = {"hourly": folders.hourly(), "edges": folders.edges(), "stations": folders.stations()}
+        self.hourly, self.edges, self.stations = run_together(
             self.spark, [partial(materialize, table, label) for label, table in tables.items()]
         )

@@ -9,6 +9,6 @@ from voltfare.plans.network import FeedNetwork
 
 def validate_readings(network: FeedNetwork, output: str) -> DataFrame:
     """Check each feed's schema, write undated readings to ``quarantine``, and return the counts of flawed rows."""
-    readings = network.readings(*FEEDS)
+    readings = network.readings(*FEEDS).drop(*(feed.value_column for feed in FEEDS))
     readings.join(network.times, "tick", "anti").write.mode("overwrite").parquet(f"{output}/quarantine")
     return quality.reading_counts(resample.with_times(readings, network.times), network.zones)

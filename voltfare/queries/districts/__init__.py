@@ -33,7 +33,7 @@ def wide_to_hourly(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_energy_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's hourly energy as an hour-by-zone sheet, in the district's own order of zones."""
     folders = _open(spark, folder, ZONE_FILE, TIME_FILE, *MEASURE_FILES)
-    return hourly_sheet(folders.hourly(), folders.zone_list, "volume_kwh", exports.FOLDER)
+    return hourly_sheet(folders.hourly(), folders.zones, "volume_kwh", exports.FOLDER)
 
 
 def adjacency_matrix_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from voltfare.errors import InputError
 from voltfare.feeds import ZONE_HOUR
+from voltfare.session import full_width
 from voltfare.sources import files
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -49,8 +50,13 @@ class ResultTable:
 
     def write(self, rows: DataFrame, folder: str, scope: Sequence[str] = ()) -> DataFrame:
         """Replace the table, and return it as read back from the files."""
-        selected = self.select(rows, scope)
-        write_csv(selected.orderBy(*scope, *self.order) if self.order else selected, f"{folder}/{self.name}", scope)
+        rows, order = self.select(rows, scope), [*scope, *self.order]
+        if scope:
+            # Sized by bytes, thousands of small files would all be left to one task.
+            rows = rows.repartitionByRange(full_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+        elif order:
+            rows = rows.orderBy(*order)
+        write_csv(rows, f"{folder}/{self.name}", scope)
         return self.read(rows.sparkSession, folder, scope)
 
     def read(self, spark: SparkSession, folder: str, scope: Sequence[str] = ()) -> DataFrame:

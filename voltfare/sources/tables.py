@@ -37,7 +37,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
 
 
 def read_readings(spark: SparkSession, folder: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The feeds as one table of ``feed, grid, tick, meter_no, value, received_at``."""
+    """The feeds as one table of ``feed, grid, tick, meter_no, value, received_at``.
+
+    Each feed's own value column comes along too, null in the rows of the others. A job that uses those instead of
+    ``value`` reads only the values that it needs.
+    """
     return _stack_feeds(spark, partial(read_table, spark, folder), feeds)
 
 
@@ -57,10 +61,11 @@ def _stack_feeds(spark: SparkSession, open_table: Callable[[str], DataFrame], fe
             "meter_no" if feed.metered else F.lit(None).cast("long").alias("meter_no"),
             F.col(feed.value_column).alias("value"),
             "received_at",
+            feed.value_column,
         )
 
     opened = run_together(spark, [partial(open_feed, feed) for feed in feeds])
-    return reduce(DataFrame.unionByName, opened)
+    return reduce(lambda stacked, feed: stacked.unionByName(feed, allowMissingColumns=True), opened)
 
 
 def _checked(spark: SparkSession, folder: str, name: str) -> tuple[str, StructType]:

@@ -78,34 +78,36 @@ def test_missing_slots_take_the_median_over_rows_not_over_slots(spark):
     assert (week[5, 1], week[5, 4], week[0, 0]) == (1, 9, 9)
 
 
-class TestPublishedFeatures:
-    """The tables with a cluster label: the label follows the clustering, and the rest its SQL."""
-
-    @pytest.fixture(scope="class", params=["sample_folder", "odd_folder"])
-    def folder(self, request):
-        return request.getfixturevalue(request.param)
-
-    @pytest.fixture(scope="class")
-    def result_of(self, spark, folder):
-        wanted = [queries.feature_panel, queries.hourly_feature_export, queries.zone_utilization_indices, zone_clusters]
-        with computed_ahead({query.__name__: partial(query, spark, folder) for query in wanted}) as result:
-            yield result
-
-    def test_panel(self, result_of, folder):
-        panel = result_of("feature_panel")
-        assert (panel.num_columns, len(FEATURE_COLUMNS)) == (43, 36)
-        assert_same_rows(panel.drop_columns("spatial_cluster"), by_sql("panel_without_clusters", folder))
-
-    def test_export_survives_the_trip_through_csv(self, result_of):
-        export = result_of("hourly_feature_export")
-        assert_same_rows(export, result_of("feature_panel").select(export.column_names))
-
-    def test_zone_indices(self, result_of, folder):
-        indices = result_of("zone_utilization_indices").drop_columns("spatial_cluster")
-        assert_same_rows(indices, by_sql("zone_indices_without_clusters", folder))
-
-    @pytest.mark.parametrize("table", ["feature_panel", "zone_utilization_indices"])
-    def test_cluster_labels_are_the_same_in_every_run(self, result_of, table):
-        labels = {row["grid"]: row["spatial_cluster"] for row in result_of("zone_clusters").to_pylist()}
-        rows = result_of(table).select(["grid", "spatial_cluster"]).to_pylist()
-        assert all(row["spatial_cluster"] == labels.get(row["grid"]) for row in rows)
+@pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    wanted = [queries.feature_panel, queries.hourly_feature_export, queries.zone_utilization_indices, zone_clusters]
+    with computed_ahead({query.__name__: partial(query, spark, folder) for query in wanted}) as result:
+        yield result
+
+
+def test_the_panel_equals_its_sql_apart_from_the_clusters(result_of, folder):
+    panel = result_of("feature_panel")
+    assert (panel.num_columns, len(FEATURE_COLUMNS)) == (43, 36)
+    assert_same_rows(panel.drop_columns("spatial_cluster"), by_sql("panel_without_clusters", folder))
+
+
+def test_export_survives_the_trip_through_csv(result_of):
+    export = result_of("hourly_feature_export")
+    assert_same_rows(export, result_of("feature_panel").select(export.column_names))
+
+
+def test_the_zone_indices_equal_their_sql_apart_from_the_clusters(result_of, folder):
+    indices = result_of("zone_utilization_indices").drop_columns("spatial_cluster")
+    assert_same_rows(indices, by_sql("zone_indices_without_clusters", folder))
+
+
+@pytest.mark.parametrize("table", ["feature_panel", "zone_utilization_indices"])
+def test_cluster_labels_are_the_same_in_every_run(result_of, table):
+    labels = {row["grid"]: row["spatial_cluster"] for row in result_of("zone_clusters").to_pylist()}
+    rows = result_of(table).select(["grid", "spatial_cluster"]).to_pylist()
+    assert all(row["spatial_cluster"] == labels.get(row["grid"]) for row in rows)

@@ -24,15 +24,30 @@ def test_fan_out_join_shares_a_hub_among_tasks(spark):
 
 
 @pytest.mark.parametrize("max_rows", [0, 10], ids=["salted", "broadcast"])
-def test_skewed_lookup_is_a_left_join(spark, max_rows):
+def test_skewed_lookup_is_a_left_join(spark, set_conf, max_rows):
+    set_conf(joins.BROADCAST_SETTING, max_rows)
     rows = frame(spark, "grid bigint, tick bigint", [(1, tick) for tick in range(100)] + [(2, 1), (7, 1)])
     lookup = frame(spark, "grid bigint, name string", [(1, "hub"), (2, "other"), (3, "unused")])
-    assert_same_rows(joins.look_up_skewed(rows, lookup, ["grid"], max_rows), rows.join(lookup, "grid", "left"))
+    assert_same_rows(joins.look_up_skewed(rows, lookup, ["grid"]), rows.join(lookup, "grid", "left"))
+    assert_same_rows(joins.join_skewed(rows, lookup, ["grid"], "left"), rows.join(lookup, "grid", "left"))
 
 
-def test_only_a_small_lookup_is_broadcast(spark):
-    assert is_broadcast(joins.broadcast_if_small(spark.range(5), max_rows=5))
-    assert not is_broadcast(joins.broadcast_if_small(spark.range(6), max_rows=5))
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_join_shares_a_hot_key_among_tasks(spark, set_conf, how):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = frame(spark, "grid bigint, tick bigint", [(grid, tick) for grid in (1, 7) for tick in range(200)] + [(2, 1)])
+    lookup = frame(spark, "grid bigint, name string", [(1, "hub"), (2, "other"), (3, "unused")])
+    joined = joins.salted_join(rows, lookup, ["grid"], how, rows_per_salt=10)
+    assert_same_rows(joined, rows.join(lookup, "grid", how))
+    assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())) < 150
+
+
+def test_only_a_small_lookup_is_broadcast(spark, set_conf):
+    set_conf(joins.BROADCAST_SETTING, "5")
+    assert is_broadcast(joins.broadcast_if_small(spark.range(5)))
+    assert not is_broadcast(joins.broadcast_if_small(spark.range(6)))
+    assert not is_broadcast(joins.broadcast_if_small(spark.range(5), weight=F.col("id")))
 
 
 def test_a_summary_becomes_exact_constants(spark):

@@ -120,6 +120,15 @@ def test_only_the_tables_made_inside_a_block_are_removed(spark):
     assert not any(path.exists() for path in inside)
 
 
+def test_a_kept_table_outlasts_its_block_until_it_is_discarded(spark):
+    with scratch.temporary_tables(spark) as keep:
+        kept = keep(scratch.materialize(spark.range(3), "numbers"), "result")
+    path = Path(urlparse(kept.inputFiles()[0]).path)
+    assert kept.count() == 3
+    scratch.discard(kept)
+    assert not path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

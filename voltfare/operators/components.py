@@ -4,46 +4,66 @@ The number of passes grows with the logarithm of a component's size, not with it
 and none gathers a node's neighbours: each is a minimum per node followed by a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltfare.sources.scratch import materialize
+from voltfare.operators.joins import broadcast_limit, salted_join
+from voltfare.sources.scratch import discard, materialize
+
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
 
 def component_roots(links: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
     """``node, root`` for every linked node but the lowest of its component, which is that ``root``.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Rows that differ in ``graph_keys`` belong
-    to separate graphs.
+    to separate graphs, and a graph that has settled takes no part in later passes.
     """
-    edge = [*graph_keys, "high", "low"]
+    graph, limit = list(graph_keys), broadcast_limit(links.sparkSession)
+    edge = [*graph, "high", "low"]
     edges = materialize(links.select(*edge), "links")
+    join = _broadcast_join if edges.count() <= limit else salted_join
+    settled, spent = [], [edges]
     while True:
-        rewired = _small_star(_large_star(edges, graph_keys), graph_keys)
+        rewired = _small_star(_large_star(edges, graph, join), graph, join)
         edges = materialize(rewired.groupBy(*edge).agg(F.max("moved").alias("moved")), "stars")
-        if edges.where("moved").isEmpty():
-            return edges.select(*graph_keys, F.col("high").alias("node"), F.col("low").alias("root"))
+        discard(*spent)
+        graphs = edges.groupBy(*graph).agg(F.max("moved").alias("moving"))
+        moving, still = graphs.agg(F.count_if("moving"), F.count_if(~F.col("moving"))).first()
+        if not moving:
+            stars = reduce(DataFrame.unionByName, settled, edges)
+            return stars.select(*graph, F.col("high").alias("node"), F.col("low").alias("root"))
+        spent = [] if still else [edges]
+        if still:
+            settled.append(join(edges, graphs.where("moving"), graph, "anti"))
+            edges = join(edges, graphs.where("moving"), graph, "semi")
+
+
+def _broadcast_join(edges: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """For few edges; no lookup table here has more rows than there are edges."""
+    return edges.join(F.broadcast(lookup), keys, how)
 
 
-def _lowest_neighbors(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
-    return edges.groupBy(*graph_keys, "high").agg(F.min("low").alias("lowest"))
+def _lowest_neighbors(edges: DataFrame, graph: list[str]) -> DataFrame:
+    return edges.groupBy(*graph, "high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame, graph: list[str], join: Join) -> DataFrame:
     """Move the low end of each edge on to that end's own lowest neighbour."""
-    onward = _lowest_neighbors(edges, graph_keys).withColumnRenamed("high", "low")
-    return edges.join(onward, [*graph_keys, "low"], "left").select(
-        *graph_keys, "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+    onward = _lowest_neighbors(edges, graph).withColumnRenamed("high", "low")
+    return join(edges, onward, [*graph, "low"], "left").select(
+        *graph, "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
     )
 
 
-def _small_star(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame, graph: list[str], join: Join) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and hang its other lower neighbours on that one too."""
     other = F.col("low") != F.col("lowest")
-    return edges.join(_lowest_neighbors(edges, graph_keys), [*graph_keys, "high"]).select(
-        *graph_keys,
+    return join(edges, _lowest_neighbors(edges, graph), [*graph, "high"], "inner").select(
+        *graph,
         F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         (F.col("moved") | other).alias("moved"),

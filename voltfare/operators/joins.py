@@ -2,35 +2,74 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.session import full_width
+from voltfare.sources import files
 from voltfare.sources.scratch import materialize
 
-MAX_BROADCAST_ROWS = 2_000_000
+BROADCAST_SETTING = "spark.voltfare.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 500_000
+BYTES_PER_CORE = 64 * 2**20
 MATCHES_PER_SHARD = 256
+ROWS_PER_SALT = 10_000
 SALTS = 32
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow lookup table for broadcast if it has few enough rows; a larger one joins by shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many narrow rows may be broadcast. The limit chooses between plans and never changes a result."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
-def look_up_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """A left join for rows, also streaming ones, of which any key may hold a large share.
+def fits_broadcast(lookup: DataFrame, weight: Column | None = None) -> bool:
+    """Whether a table is small enough to broadcast. A row of varying length counts as ``weight`` narrow ones."""
+    rows = lookup.count() if weight is None else lookup.agg(F.sum(weight)).first()[0] or 0
+    return rows <= broadcast_limit(lookup.sparkSession)
+
+
+def broadcast_if_small(lookup: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Mark a lookup table for broadcast if it is small enough; a larger one joins by shuffle."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, weight) else lookup
+
+
+def look_up_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A join for rows that can be read only once, such as a stream, and of which any key may hold a large share.
 
     A narrow lookup table with few enough rows is broadcast. A larger one is repeated under several salts, and each
     row picks one by a hash of its content.
     """
-    if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), list(keys), "left")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns), SALTS))
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", weight: Column | None = None
+) -> DataFrame:
+    """A join in which any key may hold a large share of ``rows``, and the lookup table may be large too."""
+    if fits_broadcast(lookup, weight):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """A shuffle join that spreads the most frequent keys of ``rows``, and repeats only their lookup rows.
+
+    As many keys are salted as there are partitions, so no other key holds more than one partition's share.
+    """
+    keys, width = list(keys), full_width(rows.sparkSession)
+    hot_keys = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(width))
+    hot_keys = F.broadcast(hot_keys.limit(width).select(*keys, salts.alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copies = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 
 
 def as_lookup(summary: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -82,6 +121,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out rows that are costly to process if they come from fewer files than there are cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Deal out rows that are costly to process if their files are too few and too small to occupy every core."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    scant = 0 < len(paths) < cores and sum(files.size(spark, path) for path in paths) < cores * BYTES_PER_CORE
+    return rows.repartition(cores) if scant else rows

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.operators.joins import as_lookup
+from voltfare.sources.scratch import materialize
 
 DIGIT_BITS = 21
 POSITION_BLOCK_BITS = 16
@@ -53,6 +54,24 @@ def with_position(rows: DataFrame, group: Sequence[str], counter: str) -> DataFr
     return blocked.join(offsets, block).select(*rows.columns, (F.col("offset") + in_block).alias("position"))
 
 
+def with_running_total(
+    rows: DataFrame, amount: Column, order: Sequence[Column | str], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over the earlier rows of the same group, 0 for the first.
+
+    The rows are cut into sorted ranges, so a large group is shared among many tasks, and each range starts from the
+    totals of those before it. With an integer or decimal amount the cuts do not show. Null is a group like any other.
+    """
+    ranges = rows.repartitionByRange(*group, *order).withColumn("range_no", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges").withColumn("piece", F.struct("range_no", *group))
+    totals = ranges.groupBy("range_no", *group).agg(F.sum(amount).alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(*group).orderBy("range_no")) - F.col("total")
+    offsets = totals.select(F.struct("range_no", *group).alias("piece"), earlier.alias("offset"))
+    so_far = Window.partitionBy("piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.col("offset") + F.sum(amount).over(so_far) - amount
+    return ranges.join(offsets, "piece").select(*rows.columns, before.alias("before"))
+
+
 def _digits(rows: DataFrame, key: str) -> dict[str, Column]:
     """The leading digits in which a key's values differ at all, and then the key itself."""
     if dict(rows.dtypes)[key] != "bigint":

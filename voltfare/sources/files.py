@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given as ``DataFrame.inputFiles`` names it."""
+    file_system, hadoop_path = locate(spark, unquote(uri))
+    return file_system.getFileStatus(hadoop_path).getLen()
+
+
 def is_empty_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder with nothing in it, such as that of a feed which has yet to deliver."""
     file_system, hadoop_path = locate(spark, path)

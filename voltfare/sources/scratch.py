@@ -8,9 +8,11 @@ chooses between a broadcast and a shuffle.
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _root_lock = threading.Lock()
 _tables_in_block: ContextVar[list[str] | None] = ContextVar("tables_in_block", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -30,7 +33,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="voltfare-"))
+            context.setCheckpointDir(configured or _removed_on_exit(spark, tempfile.mkdtemp(prefix="voltfare-")))
     return configured or context.getCheckpointDir()
 
 
@@ -44,14 +47,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
     The table lasts until the enclosing ``temporary_tables`` block ends, or else until the application does.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, label)
-    frame.write.parquet(path)
-    file_system, table = files.locate(spark, path)
-    file_system.deleteOnExit(table)
-    if (made := _tables_in_block.get()) is not None:
-        made.append(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _store(frame, label, _tables_in_block.get())
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, as soon as nothing will read them again."""
+    for table in tables:
+        _remove(table.sparkSession, _paths.pop(table))
 
 
 @contextmanager
@@ -64,15 +66,40 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that ``materialize`` made inside it."""
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """On leaving the block, remove the tables that ``materialize`` made inside it.
+
+    The block is handed a function like ``materialize`` for the results that must outlast it.
+    """
+    keep = partial(_store, made=_tables_in_block.get())
     made: list[str] = []
     token = _tables_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_block.reset(token)
         for path in made:
-            file_system, table = files.locate(spark, path)
-            file_system.delete(table, True)
-            file_system.cancelDeleteOnExit(table)
+            _remove(spark, path)
+
+
+def _store(frame: DataFrame, label: str, made: list[str] | None) -> DataFrame:
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    frame.write.parquet(path)
+    if made is not None:
+        made.append(path)
+    table = spark.read.schema(frame.schema).parquet(_removed_on_exit(spark, path))
+    _paths[table] = path
+    return table
+
+
+def _removed_on_exit(spark: SparkSession, path: str) -> str:
+    file_system, folder = files.locate(spark, path)
+    file_system.deleteOnExit(folder)
+    return path
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    file_system, table = files.locate(spark, path)
+    file_system.delete(table, True)
+    file_system.cancelDeleteOnExit(table)

@@ -66,7 +66,7 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding = Shardi
     sized = docs.withColumns({node: F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), "size": size})
     with temporary_tables(docs.sparkSession) as keep:
         nodes = sized.select(F.col(node).alias("node"), "size").groupBy("node")
-        nodes = materialize(nodes.agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "nodes")
+        nodes = nodes.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         order = [F.xxhash64(F.lit(sharding.seed), "shard", "node"), "node"]
         placed = with_running_total(_place(nodes, links, sharding), F.col("rows"), order, ["shard"])
         places = keep(placed.select(F.col("node").alias(node), "shard", F.col("before").alias("slot")), "shards")
@@ -96,13 +96,16 @@ def _place(nodes: DataFrame, links: DataFrame, sharding: Sharding) -> DataFrame:
     both_ways = (F.struct(one.alias("node"), other.alias("neighbor")) for one, other in (ends, ends[::-1]))
     edges = links.select(F.inline(F.array(*both_ways))).where(F.col("node") != F.col("neighbor"))
     edges = materialize(edges.distinct(), "edges")
-    linked = edges.select("node").distinct()
+    linked = edges.select("node", F.lit(True).alias("linked")).distinct()
+    nodes = materialize(nodes.join(linked, "node", "left").fillna(False), "nodes")
 
-    capacity = (1 + sharding.slack) * (nodes.agg(F.sum("size")).first()[0] or 0) / sharding.shards
-    labels = _fill(nodes.join(linked, "node", "semi"), np.zeros(sharding.shards), sharding)
-    labels = _propagate(materialize(labels, "labels"), edges, capacity, sharding)
-    loose = _fill(nodes.join(linked, "node", "anti"), _loads(labels, sharding), sharding)
-    return materialize(labels.unionByName(loose), "placed")
+    sums = nodes.agg(F.sum("size"), F.sum(F.when(~F.col("linked"), F.col("size")))).first()
+    share, loose_share = ((size or 0) / sharding.shards for size in sums)
+    # An unlinked document that might not fit into the room left at the end takes its place from the start.
+    early = F.col("linked") | (F.col("size") > max(loose_share / 2, sharding.slack * share))
+    labels = materialize(_fill(nodes.where(early), np.zeros(sharding.shards), sharding), "labels")
+    labels = _propagate(labels, edges, (1 + sharding.slack) * share, sharding)
+    return materialize(labels.unionByName(_fill(nodes.where(~early), _loads(labels, sharding), sharding)), "placed")
 
 
 def _propagate(labels: DataFrame, edges: DataFrame, capacity: float, sharding: Sharding) -> DataFrame:
@@ -172,8 +175,7 @@ def _fill(nodes: DataFrame, loads: np.ndarray, sharding: Sharding) -> DataFrame:
     Bulky nodes go one by one to the lightest shard. The rest are lined up at random, and the line is cut into
     stretches as long as what each shard lacks.
     """
-    nodes, loads = materialize(nodes, "unplaced"), loads.copy()
-    total = nodes.agg(F.sum("size")).first()[0] or 0
+    total, loads = nodes.agg(F.sum("size")).first()[0] or 0, loads.copy()
     is_bulky = F.col("size") > total / sharding.shards / BULKY_PER_SHARD
     bulky = nodes.where(is_bulky).toArrow().sort_by([("size", "descending"), ("node", "ascending")])
     shards = []

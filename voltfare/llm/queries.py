@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltfare.llm import boilerplate, decontamination, jaccard, language, mixing, quality, sharding, surrogates, toxicity
+from voltfare.llm import (
+    boilerplate,
+    decontamination,
+    jaccard,
+    language,
+    mixing,
+    quality,
+    sharding,
+    surrogates,
+    toxicity,
+)
 from voltfare.llm.rows import attach
 
 SURROGATE_KEY_SETTING = "spark.voltfare.surrogates.secret"
@@ -92,7 +102,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_fold(number: int, of: int) -> Column:
-    """Whether a checksum of the id puts a row into this fold. A row without an id is in every fold, so never learned."""
+    """Whether a checksum of the id puts a row into this fold. A row without an id is in every fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == number, F.lit(True))
 
 

@@ -5,6 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A summand is split into whole ten-thousandths, and a rest in hundred-millionths of those.
+COARSE_UNITS, FINE_UNITS = 1e4, 1e8
+
 
 def finite(value: Column) -> Column:
     """The value, or null for NaN and infinities. Spark sorts NaN above every number, so it must not get far."""
@@ -32,3 +35,23 @@ def percent_change(new: Column, old: Column) -> Column:
 def weighted_mean(value: Column, weight: Column) -> Column:
     """Aggregate: the weighted mean of the non-null values; null if their weights add up to 0."""
     return F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
+def summand_parts(value: Column) -> tuple[Column, Column]:
+    """A value to twelve decimals, as two whole numbers whose sums do not depend on the order of the rows.
+
+    Doubles add whole numbers exactly up to 2^53, which here means totals of 10^11 over 10^8 rows at the least. Beyond
+    that they only lose their last digits, where a decimal would overflow, and they are several times as fast.
+    """
+    scaled = value * COARSE_UNITS
+    return F.rint(scaled), F.nanvl(F.rint((scaled - F.rint(scaled)) * FINE_UNITS), F.lit(0.0))
+
+
+def from_parts(coarse: Column, fine: Column) -> Column:
+    """The number that the sums of ``summand_parts`` stand for."""
+    return (coarse + fine / FINE_UNITS) / COARSE_UNITS
+
+
+def steady_sum(value: Column) -> Column:
+    """Aggregate: the sum to twelve decimals, the same to the last bit in whatever order the rows come."""
+    return from_parts(*map(F.sum, summand_parts(value)))

@@ -1,12 +1,12 @@
 """What the tariffs mean for customers, zones and the books."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import FeatureRules, TariffPolicy
 from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.clock import hours
-from voltfare.functions.numeric import or_zero, percent_change
+from voltfare.functions.numeric import or_zero, percent_change, steady_sum
 from voltfare.operators import features, pricing
 from voltfare.operators.pricing import BASELINE, TARIFF, has_signal, priced_hour
 from voltfare.operators.resample import is_late
@@ -33,6 +33,15 @@ def tariff_windows(tariffs: DataFrame) -> DataFrame:
     )
 
 
+def zone_classes() -> dict[str, Column]:
+    """A zone's ``district_type`` and ``charger_class``, by which zones count as alike."""
+    cbd, fast = F.col("cbd"), F.col("fast_count")
+    return {
+        "district_type": F.when(cbd == 1, "cbd").when(cbd == 0, "other").otherwise("unknown"),
+        "charger_class": F.when(fast > 0, "fast").when(fast == 0, "slow_only").otherwise("unknown"),
+    }
+
+
 def fairness_audit(tariffs: DataFrame, zones: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
     """Surges, discounts and bills by district type, charger class and time of day, with every subtotal.
 
@@ -46,13 +55,7 @@ def fairness_audit(tariffs: DataFrame, zones: DataFrame, rules: FeatureRules = F
         F.sum("expected_dynamic_revenue_rupee").alias("dynamic_bill"),
         F.sum("expected_flat_revenue_rupee").alias("flat_bill"),
     )
-    cbd, fast = F.col("cbd"), F.col("fast_count")
-    classed = features.with_zone_columns(per_zone, zones, ["cbd", "fast_count"]).withColumns(
-        {
-            "district_type": F.when(cbd == 1, "cbd").when(cbd == 0, "other").otherwise("unknown"),
-            "charger_class": F.when(fast > 0, "fast").when(fast == 0, "slow_only").otherwise("unknown"),
-        }
-    )
+    classed = features.with_zone_columns(per_zone, zones, ["cbd", "fast_count"]).withColumns(zone_classes())
     classes = ["district_type", "charger_class", "day_period"]
     audit = classed.cube(*classes).agg(
         F.count_distinct("grid").alias("zone_count"),
@@ -108,8 +111,8 @@ def restatements(durations: DataFrame, zones: DataFrame, policy: TariffPolicy =
     charging = or_zero(F.col("value"))
     hourly = durations.groupBy(*ZONE_HOUR).agg(
         F.count_if(is_late()).alias("late_readings"),
-        F.sum(F.when(~is_late(), charging)).alias("published_hours"),
-        F.sum(charging).alias("final_hours"),
+        steady_sum(F.when(~is_late(), charging)).alias("published_hours"),
+        steady_sum(charging).alias("final_hours"),
     )
     prices = []
     for version in ("published", "final"):

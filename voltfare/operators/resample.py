@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voltfare.config import ON_TIME_MINUTES
 from voltfare.feeds import FEEDS, ZONE_HOUR, Feed
 from voltfare.functions.clock import minutes, start_of_hour, wall_clock
-from voltfare.functions.numeric import or_zero
+from voltfare.functions.numeric import from_parts, or_zero, summand_parts
 
 TIME_PARTS = ("year", "month", "day", "hour", "minute", "second")
 
@@ -49,13 +49,15 @@ def is_late() -> Column:
 def running_totals(feeds: Sequence[Feed] = FEEDS) -> dict[str, Column]:
     """Aggregates over readings that can be added up across batches and give the measures in the end.
 
-    ``<feed>_total`` is 0 where the feed delivered nothing but nulls, and null where it delivered nothing at all.
-    ``<feed>_values`` counts its non-null values, and ``readings`` counts all rows.
+    ``<feed>_coarse`` and ``<feed>_fine`` are the parts of the feed's sum, so that neither row order nor batching can
+    move an hour across a tariff threshold. They are 0 where the feed delivered nothing but nulls, and null where it
+    delivered nothing at all. ``<feed>_values`` counts its non-null values, and ``readings`` counts all rows.
     """
     totals = {"readings": F.count("*")}
     for feed in feeds:
         value = F.col(feed.value_column)
-        totals[f"{feed.name}_total"] = F.sum(F.when(F.col("feed") == feed.name, or_zero(value)))
+        for part, summand in zip(("coarse", "fine"), summand_parts(or_zero(value))):
+            totals[f"{feed.name}_{part}"] = F.sum(F.when(F.col("feed") == feed.name, summand))
         totals[f"{feed.name}_values"] = F.count(value)
     return totals
 
@@ -74,7 +76,7 @@ def with_measures(totals: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     """Add each feed's measure to its running totals: the sum for a metered feed, else the mean."""
     measures = {}
     for feed in feeds:
-        total = F.col(f"{feed.name}_total")
+        total = from_parts(F.col(f"{feed.name}_coarse"), F.col(f"{feed.name}_fine"))
         measures[feed.measure] = total if feed.metered else F.try_divide(total, f"{feed.name}_values")
     return totals.withColumns(measures)
 

@@ -57,6 +57,12 @@ def test_only_the_cascade_lets_filled_zones_feed_others(spark):
     assert column_of(cascade_from_neighbors(rows, edges, ["x"]), "x", "grid") == [10, 10, 25, 40]
 
 
+def test_gaps_that_wait_for_no_other_are_settled_without_a_sweep(spark, monkeypatch):
+    monkeypatch.delattr("voltfare.operators.cascade._sweep")
+    rows, edges = chain(spark, [10, None, 30, None])
+    assert column_of(cascade_from_neighbors(rows, edges, ["x"]), "x", "grid") == [10, 20, 30, 30]
+
+
 def test_cascade_follows_a_long_chain_across_partitions_and_only_upward(spark, set_conf):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_conf("spark.sql.shuffle.partitions", "4")

@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by_sql, column_of, rows_of
 from tests.networks import frame, write_tables, zone
 from voltfare.config import Clustering
+from voltfare.operators import clusters
 from voltfare.operators.clusters import with_clusters
 from voltfare.operators.components import component_roots
 from voltfare.operators.nearest import nearest_zone
@@ -87,7 +89,30 @@ def test_few_positions_are_a_cluster_each(spark):
     assert column_of(clustered, "spatial_cluster", "grid") == [2, 0, 2, 1, None]
 
 
-def test_networks_of_any_size_are_clustered_separately(spark):
+def test_a_tight_town_with_outliers_uses_every_label_alone_and_as_a_district(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "SAMPLED_POSITIONS", 290)
+    rng, config = random.Random(3), Clustering(starts=2)
+    town = zones_at(spark, [(rng.gauss(22, 0.003), rng.gauss(114, 0.003)) for _ in range(300)] + [(25, 114), (0, 0)])
+    other = zones_at(spark, [(n, n * n) for n in range(12)])
+    districts = town.withColumn("net", F.lit(1)).union(other.withColumn("net", F.lit(2))).repartition(3)
+    alone = column_of(with_clusters(town, config), "spatial_cluster", "grid")
+    assert set(alone) == set(range(8))
+    assert column_of(with_clusters(districts, config, ["net"]).where("net = 1"), "spatial_cluster", "grid") == alone
+
+
+def test_a_centre_that_attracts_nothing_is_moved(spark, monkeypatch):
+    stray = F.array(*(F.struct(F.lit(lon).alias("lon"), F.lit(0.0).alias("la")) for lon in (0.0, 500.0, 600.0)))
+
+    def bad_start(positions, _config):
+        return positions.select("network", F.lit(0).alias("start"), stray.alias("centres")).limit(1)
+
+    monkeypatch.setattr(clusters, "_starts", bad_start)
+    clustered = with_clusters(zones_at(spark, [(0, 1), (0, 2), (0, 10), (0, 30)]), Clustering(clusters=3))
+    assert column_of(clustered, "spatial_cluster", "grid") == [0, 0, 1, 2]
+
+
+def test_networks_of_any_size_are_clustered_separately(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "SAMPLED_POSITIONS", 30)
     rng, zones_per_town = random.Random(2), {1: 1, 2: 4, 3: 20}
     rows = [
         (net, town, 10 * town + net + rng.random(), rng.random())
@@ -96,7 +121,7 @@ def test_networks_of_any_size_are_clustered_separately(spark):
         for _ in range(count)
     ]
     zones = frame(spark, "net bigint, town int, lon double, la double", rows)
-    clustered = with_clusters(zones, Clustering(clusters=3, starts=3), ["net"], positions_per_task=30)
+    clustered = with_clusters(zones, Clustering(clusters=3, starts=3), ["net"])
     assert rows_of(clustered, "net", "town", "spatial_cluster") == [(net, town, town) for net, town, *_ in rows]
 
 

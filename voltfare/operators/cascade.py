@@ -1,9 +1,10 @@
 """Neighbour fill that spreads through strips of silent zones.
 
 Within one hour and measure (a *layer*), gaps are settled in ascending ``grid`` order, and a gap that has been
-filled feeds its higher-numbered neighbours. A join per link would make long chains very slow. Instead the gaps
-are range-partitioned in that same order and every task settles what it can in one sweep. Only a chain that
-crosses into another partition has to wait for the next pass, and a large layer is shared among many tasks.
+filled feeds its higher-numbered neighbours. Most gaps wait for no other, and one aggregation settles them. For the
+chains that remain, a join per link would be very slow. Instead they are range-partitioned in that same order and
+every task settles what it can in one sweep. Only a chain that crosses into another partition has to wait for the
+next pass, and a large layer is shared among many tasks.
 
 A gap is described by *terms*: the ``total`` and number of the neighbour ``values`` known so far, and one row for
 each ``upstream`` gap that it still waits for.
@@ -14,7 +15,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from voltfare.feeds import MEASURES, ZONE_HOUR
 from voltfare.functions.numeric import or_zero
@@ -29,14 +29,14 @@ def cascade_from_neighbors(
     """Like ``fill_from_neighbors``, but lower-numbered neighbours count with the values they have just been given."""
     layer = [*scope, "hour_start", "measure"]
     terms = _terms(zone_hours, edges, measures, scope, layer)
-    finished = []
-    while True:
-        swept = materialize(_sweep(terms, layer), "cascade")
-        settled, waiting = swept.where("settled"), swept.where(~F.col("settled"))
-        finished.append(settled.select(*layer, "grid", F.try_divide("total", "values").alias("mean")))
-        if waiting.isEmpty():
-            break
-        terms = _hand_down(waiting.drop("settled"), finished[-1], layer)
+    sums = [F.try_divide(F.sum("total"), F.sum("values")).alias("mean"), F.count("upstream").alias("waits")]
+    cells = materialize(terms.groupBy(*layer, "grid").agg(*sums), "cascade-cells")
+    finished = [cells.where("waits = 0").drop("waits")]
+    waiting = terms.join(cells.where("waits > 0"), [*layer, "grid"], "semi")
+    while not waiting.isEmpty():
+        swept = materialize(_sweep(_hand_down(waiting, finished[-1], layer), layer), "cascade")
+        finished.append(swept.where("settled").select(*layer, "grid", F.try_divide("total", "values").alias("mean")))
+        waiting = swept.where(~F.col("settled")).drop("settled")
 
     means = reduce(DataFrame.unionByName, finished)
     patches = means.groupBy(*scope, *ZONE_HOUR).agg(
@@ -63,7 +63,7 @@ def _terms(
 def _sweep(terms: DataFrame, layer: Sequence[str]) -> DataFrame:
     schema = terms.withColumn("settled", F.lit(False)).schema.toNullable()
     in_order = terms.repartitionByRange(*layer, "grid").sortWithinPartitions(*layer, "grid", "upstream")
-    return in_order.mapInArrow(partial(kernels.sweep_cells, layer=layer, schema=to_arrow_schema(schema)), schema)
+    return in_order.mapInArrow(partial(kernels.sweep_cells, layer=layer), schema)
 
 
 def _hand_down(waiting: DataFrame, settled: DataFrame, layer: Sequence[str]) -> DataFrame:

@@ -1,84 +1,114 @@
-"""Spatial clusters of zones, by k-means on longitude and latitude in plain degrees."""
+"""Spatial clusters of zones, by k-means on longitude and latitude in plain degrees.
+
+One algorithm serves any number of networks of any size. Each start takes its first centres from a bounded sample of
+the network's positions. Lloyd's passes then run as joins and aggregations over all positions, for all networks and
+starts at once, until no centre moves. A network's result depends on nothing but its own positions.
+"""
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import and_
+from functools import reduce
 
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import Clustering
-from voltfare.functions.numeric import weighted_mean
+from voltfare.functions.numeric import steady_sum
 from voltfare.operators import kernels
-from voltfare.operators.joins import as_lookup
-from voltfare.session import run_together
+from voltfare.operators.joins import join_skewed
 from voltfare.sources.scratch import materialize
 
 POSITION = ("lon", "la")
-# A fit has converged once no centre moves by more than about a metre.
-TOLERANCE_DEGREES = 1e-5
-MAX_POSITIONS_PER_TASK = 100_000
+# A fit has converged once no centre moves by more than about a millimetre.
+TOLERANCE_DEGREES = 1e-8
+# Up to this limit, Spark trims the sample within each task, so a large network is never gathered in one.
+SAMPLED_POSITIONS = 1_000
 
 
-def with_clusters(
-    zones: DataFrame,
-    config: Clustering = Clustering(),
-    scope: Sequence[str] = (),
-    positions_per_task: int = MAX_POSITIONS_PER_TASK,
-) -> DataFrame:
+def with_clusters(zones: DataFrame, config: Clustering = Clustering(), scope: Sequence[str] = ()) -> DataFrame:
     """Add ``spatial_cluster``, ``center_lon`` and ``center_la``; all are null for a zone without a position.
 
     Clusters are numbered from west to east, so that the label means the same from run to run and makes sense as
-    a numeric feature. Zones that share a position are fitted as one weighted point.
+    a numeric feature. Every label is used. Zones that share a position are fitted as one weighted point.
     """
-    place, group = [*scope, *POSITION], [*scope, "group"]
+    place = [*scope, *POSITION]
     positions = zones.dropna(subset=POSITION).groupBy(*place).agg(F.count("*").alias("weight"))
-    positions = materialize(positions.sortWithinPartitions(*place), "positions")
-    grouped = _group_each(positions, config, scope, positions_per_task) if scope else _group(positions, config)
-    grouped = materialize(grouped, "grouped-positions")
+    positions = materialize(positions.withColumn("network", F.struct(F.lit(0).alias("any"), *scope)), "positions")
 
-    centres = grouped.groupBy(*group).agg(
-        *(weighted_mean(F.col(axis), F.col("weight")).alias(f"center_{axis}") for axis in POSITION)
-    )
-    west_to_east = Window.partitionBy(*scope).orderBy("center_lon", "center_la")
-    centres = centres.withColumn("spatial_cluster", F.row_number().over(west_to_east) - 1)
-    labels = grouped.join(as_lookup(centres, scope), group)
+    moving, finished = materialize(_starts(positions, config), "centres"), []
+    for _ in range(config.max_iterations):
+        fits = materialize(_lloyd_pass(positions, moving), "centres")
+        finished.append(fits.where("settled"))
+        moving = fits.where(~F.col("settled"))
+        if moving.isEmpty():
+            break
+
+    fits = reduce(DataFrame.unionByName, finished, moving).groupBy("network")
+    best = fits.agg(F.min_by(F.struct("used", "means"), F.struct(-F.size("means"), "cost", "start")).alias("fit"))
+    labelled = join_skewed(positions, best, ["network"], weight=F.size("fit.used"))
+    own = F.filter("fit.means", lambda mean: mean["group"] == _nearest(F.col("fit.used"))["group"])[0]
+    number = (F.array_position("fit.means", own) - 1).cast("int").alias("spatial_cluster")
+    labels = labelled.select(*place, number, *(own[axis].alias(f"center_{axis}") for axis in POSITION))
     return zones.join(labels, place, "left").select(*zones.columns, "spatial_cluster", "center_lon", "center_la")
 
 
-def _group(positions: DataFrame, config: Clustering) -> DataFrame:
-    """Add ``group`` to the positions of one network, with a distributed fit per start."""
-    if config.clusters == 1:
-        return positions.withColumn("group", F.lit(0).cast("long"))
-    if positions.count() <= config.clusters:
-        return positions.withColumn("group", F.xxhash64(*POSITION))
-
-    points = VectorAssembler(inputCols=list(POSITION), outputCol="features").transform(positions)
-    attempts = [
-        KMeans(k=config.clusters, maxIter=config.max_iterations, tol=TOLERANCE_DEGREES, weightCol="weight", seed=seed)
-        for seed in range(config.seed, config.seed + config.starts)
-    ]
-    models = run_together(positions.sparkSession, [partial(attempt.fit, points) for attempt in attempts])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*positions.columns, F.col("prediction").cast("long").alias("group"))
-
-
-def _group_each(positions: DataFrame, config: Clustering, scope: Sequence[str], per_task: int) -> DataFrame:
-    """Add ``group`` to the positions of many networks: small ones inside a task each, large ones as above."""
-    large = positions.groupBy(*scope).count().where(F.col("count") > per_task).drop("count")
-    fit = partial(
-        kernels.kmeans_labels, k=config.clusters, starts=config.starts, steps=config.max_iterations, seed=config.seed
+def _starts(positions: DataFrame, config: Clustering) -> DataFrame:
+    """``network, start, centres``, from the positions with the lowest seeded hashes."""
+    k, starts, steps, seed = config.clusters, range(config.starts), config.max_iterations, config.seed
+
+    def draw(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("rank")
+        points, weights = sample["lon"].to_numpy() + 1j * sample["la"].to_numpy(), sample["weight"].to_numpy()
+        drawn = (kernels.starting_centres(points, weights, k, steps, [seed, start]) for start in starts)
+        point = pa.struct(dict.fromkeys(POSITION, pa.float64()))
+        centres = pa.array([list(zip(own.real, own.imag)) for own in drawn], pa.list_(point))
+        return pa.table({"network": sample["network"].take([0] * len(starts)), "start": starts, "centres": centres})
+
+    rank = F.row_number().over(Window.partitionBy("network").orderBy(F.xxhash64(F.lit(seed), *POSITION), *POSITION))
+    sample = positions.withColumn("rank", rank).where(F.col("rank") <= max(SAMPLED_POSITIONS, k))
+    key = positions.schema["network"].dataType.simpleString()
+    schema = f"network {key}, start bigint, centres array<struct<lon: double, la: double>>"
+    return sample.groupBy("network").applyInArrow(draw, schema)
+
+
+def _lloyd_pass(positions: DataFrame, fits: DataFrame) -> DataFrame:
+    """For each fit, the centres ``used``, the ``means`` and ``cost`` of their groups, and the next ``centres``.
+
+    A centre that attracted nothing moves to the position that is farthest from its own centre.
+    """
+    used = fits.select("network", "start", F.col("centres").alias("used"))
+    assigned = join_skewed(positions, used, ["network"], weight=F.size("used"))
+    assigned = assigned.select("*", F.inline(F.array(_nearest(F.col("used")))))
+    mean = ((steady_sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in POSITION)
+    groups = assigned.groupBy("network", "start", "used", "group").agg(
+        F.struct(*mean, "group").alias("mean"),
+        steady_sum(F.col("gap") * F.col("weight")).alias("cost"),
+        F.max(F.struct("gap", *POSITION)).alias("farthest"),
+    )
+    shift = F.max(_gap(F.col("mean"), F.col("used")[F.col("group")]))
+    passed = groups.groupBy("network", "start", "used").agg(
+        F.sort_array(F.collect_list("mean")).alias("means"),
+        steady_sum(F.col("cost")).alias("cost"),
+        F.max("farthest").alias("farthest"),
+        ((F.count("*") == F.size("used")) & (shift <= TOLERANCE_DEGREES**2)).alias("settled"),
     )
+    vacant = F.array_repeat(_point(F.col("farthest")), F.size("used") - F.size("means"))
+    return passed.withColumn("centres", F.concat(F.transform("means", _point), vacant)).drop("farthest")
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared ``gap`` from the row's position to the nearest centre, and that centre's number as ``group``."""
+
+    def offer(centre: Column, number: Column) -> Column:
+        return F.struct(_gap(F.struct(*POSITION), centre).alias("gap"), number.alias("group"))
+
+    return F.array_min(F.transform(centres, offer))
+
+
+def _gap(one: Column, other: Column) -> Column:
+    east, north = (one[axis] - other[axis] for axis in POSITION)
+    return east * east + north * north
 
-    def group_small(network: pd.DataFrame) -> pd.DataFrame:
-        network = network.sort_values(list(POSITION))
-        return network.assign(group=fit(network[list(POSITION)].to_numpy(), network["weight"].to_numpy()))
 
-    schema = positions.withColumn("group", F.lit(0).cast("long")).schema
-    parts = [positions.join(large, list(scope), "anti").groupBy(*scope).applyInPandas(group_small, schema)]
-    for network in large.collect():
-        parts.append(_group(positions.where(reduce(and_, (F.col(key) == network[key] for key in scope))), config))
-    return reduce(DataFrame.unionByName, parts)
+def _point(located: Column) -> Column:
+    return F.struct(*(located[axis].alias(axis) for axis in POSITION))

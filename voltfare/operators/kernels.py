@@ -1,9 +1,7 @@
-"""The two sequential steps that run as Python inside tasks, each on a bounded share of the rows."""
+"""The two sequential steps that run as NumPy inside tasks, each on a bounded share of the rows."""
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,56 +10,54 @@ from pyspark import cloudpickle
 # Tasks get this module's code with their closure, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_BATCH = 10_000
 
-
-def kmeans_labels(points: np.ndarray, weights: np.ndarray, k: int, starts: int, steps: int, seed: int) -> np.ndarray:
-    """The labels of the best of several k-means++ starts over distinct, weighted points."""
-    if len(points) <= k:
-        return np.arange(len(points))
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> tuple[float, np.ndarray]:
-        centres, odds = points[:0], weights
-        for _ in range(k):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(steps):
-            shares = np.eye(k)[squared_distances(centres).argmin(axis=1)].T * weights
-            mass = shares.sum(axis=1, keepdims=True)
-            centres, before = np.divide(shares @ points, mass, out=centres.copy(), where=mass > 0), centres
-            if np.array_equal(centres, before):
-                break
-        distances = squared_distances(centres)
-        return weights @ distances.min(axis=1), distances.argmin(axis=1)
-
-    return min((attempt() for _ in range(starts)), key=itemgetter(0))[1]
-
-
-def sweep_cells(batches: Iterable[pa.RecordBatch], layer: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Settle the gaps of one sorted partition in order; see ``cascade`` for the meaning of the rows."""
-    terms = (term for batch in batches for term in batch.to_pylist())
-    swept = (term for _, of_layer in groupby(terms, itemgetter(*layer)) for term in _sweep_layer(of_layer))
-    while chunk := list(islice(swept, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
-
-
-def _sweep_layer(terms: Iterable[dict]) -> Iterator[dict]:
-    means: dict[int, float | None] = {}
-    for grid, of_cell in groupby(terms, itemgetter("grid")):
-        total, values, settled = 0.0, 0, True
-        for term in of_cell:
-            upstream = term["upstream"]
-            if upstream is None:
-                total, values = total + term["total"], values + term["values"]
-            elif upstream not in means:
-                settled = False
-                yield {**term, "settled": False}
-            elif means[upstream] is not None:
-                total, values = total + means[upstream], values + 1
-        if settled:
-            means[grid] = total / values if values else None
-        yield {**term, "upstream": None, "total": total, "values": values, "settled": settled}
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, steps: int, seed: Sequence[int]) -> np.ndarray:
+    """Up to k centres for a sample of distinct points, given as complex numbers: drawn by k-means++, then settled."""
+    random, chosen, gaps = np.random.default_rng(seed), [], np.ones(len(points))
+    for _ in range(min(k, len(points))):
+        odds = weights * np.clip(gaps, 1e-100, 1e100) ** 2
+        odds[chosen] = 0
+        chosen.append(random.choice(len(points), p=odds / odds.sum()))
+        gaps = np.abs(points[:, None] - points[chosen]).min(axis=1)
+    centres = points[chosen]
+    for _ in range(steps if len(points) > k else 0):
+        shares = np.eye(k)[np.abs(points[:, None] - centres).argmin(axis=1)].T * weights
+        mass = shares.sum(axis=1)
+        centres, before = np.divide((shares * points).sum(axis=1), mass, out=centres.copy(), where=mass > 0), centres
+        if np.array_equal(centres, before):
+            break
+    return centres
+
+
+def sweep_cells(batches: Iterable[pa.RecordBatch], layer: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Settle the gaps of one sorted partition, a wave at a time; see ``cascade`` for the meaning of the rows."""
+    if not (batches := list(batches)):
+        return
+    terms = pa.Table.from_batches(batches)
+    keys = [terms[name].to_numpy() for name in layer]
+    layers = np.cumsum([0, *np.any([key[1:] != key[:-1] for key in keys], axis=0)])
+    grids, ranks = np.unique([terms["grid"], terms["upstream"].fill_null(0)], return_inverse=True)
+    own, wanted = layers * len(grids) + ranks.reshape(2, -1)
+    cells, first_rows, cell_of = np.unique(own, return_index=True, return_inverse=True)
+
+    waits = np.array(terms["upstream"].is_valid())
+    total, values, pending = (np.bincount(cell_of, amount) for amount in (terms["total"], terms["values"], waits))
+    source = np.searchsorted(cells, wanted)
+    links = np.flatnonzero(waits & (cells.take(source, mode="clip") == wanted))
+    links = links[np.argsort(source[links], kind="stable")]
+    bounds = np.searchsorted(source[links], np.arange(len(cells) + 1))
+    ready = np.flatnonzero(pending == 0)
+    while len(ready):
+        counts = bounds[ready + 1] - bounds[ready]
+        passed = links[np.repeat(bounds[ready + 1] - counts.cumsum(), counts) + np.arange(counts.sum())]
+        giver, taker = source[passed], cell_of[passed]
+        np.add.at(total, taker, total[giver] / np.maximum(values[giver], 1))
+        np.add.at(values, taker, values[giver] > 0)
+        np.subtract.at(pending, taker, 1)
+        waits[passed] = False
+        ready = np.unique(taker[pending[taker] == 0])
+
+    names = {name: terms[name].take(first_rows) for name in (*layer, "grid")}
+    sums = {"upstream": pa.nulls(len(cells), pa.int64()), "total": total, "values": values.astype(np.int64)}
+    yield from pa.table({**names, **sums, "settled": pending == 0}).to_batches()
+    yield from terms.append_column("settled", pa.array(~waits)).filter(waits).to_batches()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.geo import haversine_km, unit_vector
+from voltfare.operators.joins import fits_broadcast, salted_join
 from voltfare.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -32,11 +33,14 @@ SLACK = 1e-12
 def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``grid`` and ``distance_km`` of the closest zone centre to each station; ties go to the lowest ``grid``.
 
-    ``station_id`` must be unique within a network. A network without any zone position gives no rows.
+    ``station_id`` must be unique within a network. A network without any zone position gives no rows. Stations that
+    share a position, such as the many entered as (0, 0), are searched for once.
     """
     centres = zones.dropna(subset=["la", "lon"]).groupBy(*scope, "la", "lon").agg(F.min("grid").alias("grid"))
     centres = materialize(centres.withColumns(unit_vector(F.col("la"), F.col("lon"))), "zone-centres")
-    sites = stations.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
+    place = [*scope, "latitude", "longitude"]
+    sites = stations.groupBy(*place).agg(F.min("station_id").alias("station_id"))
+    sites = materialize(sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude"))), "sites")
     cells = [_cell(F.lit(level)) for level in _useful_levels(centres, scope)]
 
     every_octant = F.explode(F.sequence(F.lit(0), F.lit(OCTANTS - 1)))
@@ -51,7 +55,11 @@ def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = (
     distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("la"), F.col("lon"))
     closeness = F.row_number().over(Window.partitionBy(*scope, "site_cell").orderBy("distance_km", "grid"))
     finalists = pairs.withColumn("distance_km", distance).withColumn("closeness", closeness)
-    return finalists.where(F.col("closeness") == 1).select(*stations.columns, "grid", "distance_km")
+    nearest = finalists.where(F.col("closeness") == 1).select(*place, "grid", "distance_km")
+    # There is one row per site, so the sites tell whether it may be broadcast.
+    few = fits_broadcast(sites)
+    found = stations.join(F.broadcast(nearest), place) if few else salted_join(stations, nearest, place)
+    return found.select(*stations.columns, "grid", "distance_km")
 
 
 def _useful_levels(centres: DataFrame, scope: Sequence[str]) -> list[int]:

@@ -7,13 +7,14 @@ import statistics
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import column_of, rows_of
 from tests.networks import at, frame
 from voltfare.config import Holdout
 from voltfare.operators.holdout import held_out_rows, with_split
 from voltfare.operators.medians import exact_medians
-from voltfare.operators.ranking import with_position
+from voltfare.operators.ranking import with_position, with_running_total
 
 SMALL_SAMPLES = st.lists(st.none() | st.floats(-1e150, 1e150, allow_subnormal=False), min_size=1, max_size=9)
 
@@ -31,10 +32,11 @@ def medians_by_network(spark, samples, **options):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(st.lists(SMALL_SAMPLES, min_size=10, max_size=30))
 def test_medians_of_any_small_samples(spark, samples):
-    assert medians_by_network(spark, samples) == [median_of(sample) for sample in samples]
+    one_pass = sum(map(len, samples)) - 1
+    assert medians_by_network(spark, samples, max_distinct=one_pass) == [median_of(sample) for sample in samples]
 
 
-@pytest.mark.parametrize("max_distinct", [1_000_000, 1], ids=["one pass", "three passes"])
+@pytest.mark.parametrize("max_distinct", [1_000_000, 10_000, 1], ids=["no pass", "one pass", "three passes"])
 def test_medians_of_awkward_distributions_are_exact(spark, max_distinct):
     rng = random.Random(3)
     samples = [
@@ -81,3 +83,11 @@ def test_positions_run_on_across_blocks(spark):
     counters = [-4, 3, 65_535, 65_536, 70_000, 2**40]
     rows = frame(spark, "file string, line_no bigint", [("a", n) for n in reversed(counters)] + [("b", 70_000)])
     assert column_of(with_position(rows, ["file"], "line_no"), "position", "file", "line_no") == [1, 2, 3, 4, 5, 6, 1]
+
+
+def test_running_totals_continue_across_ranges(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(("hot", "hot", "hot", None, "cold")[n % 5], n, n % 7) for n in range(300)]
+    summed = with_running_total(frame(spark, "key string, n int, amount int", rows), F.col("amount"), ["n"], ["key"])
+    expected = [sum(amount for other, _, amount in rows[:n] if other == key) for key, n, _ in rows]
+    assert column_of(summed, "before", "n") == expected

@@ -6,16 +6,29 @@ import pytest
 
 from tests.comparing import assert_same_rows, by_sql, computed_ahead
 from voltfare.queries import catalog, definitions
+from voltfare.sources import scratch
 
 STATED = {name: query for name, query in catalog.all_queries().items() if name in definitions.names()}
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def checked_for_scale(query, spark, folder):
-    result = query(spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def scalable(table):
+    plan = table._jdf.queryExecution().sparkPlan().toString()
     assert not [node for node in UNSCALABLE_NODES if node in plan]
-    return result
+    return table
+
+
+def checked_for_scale(query, spark, folder):
+    return scalable(query(spark, folder))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def check_every_stored_step():
+    """A stored table hides the plan that made it, so that plan is looked at as the table is stored."""
+    store = scratch._store
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_store", lambda table, *more, **named: store(scalable(table), *more, **named))
+        yield
 
 
 @pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])

@@ -39,6 +39,12 @@ def has_gap(measures: Sequence[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in measures))
 
 
+def measures_with_gaps(zone_hours: DataFrame, measures: Sequence[str]) -> list[str]:
+    """Those of the measures that are null somewhere. Parquet skips the blocks of a stored table that have no null."""
+    gaps = zone_hours.where(has_gap(measures)).agg(*(F.count_if(F.col(name).isNull()) for name in measures)).first()
+    return [name for name, count in zip(measures, gaps) if count]
+
+
 def fill_nulls(zone_hours: DataFrame, candidates: Mapping[str, Column], step: str) -> DataFrame:
     """Put each measure's candidate into its null cells, naming ``step`` as their source where that is tracked."""
     updates = {}

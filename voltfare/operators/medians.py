@@ -1,7 +1,7 @@
 """Exact medians of columns with any number of rows.
 
 Spark's ``median`` is exact, but keeps every distinct value of a group in the memory of one task. Clipping a column to
-a bracket around its middle values leaves the median as it is, and leaves few distinct values. So each column is first
+a bracket around its middle values leaves the median as it is, and leaves few distinct values. So a long column is first
 bracketed with a quantile sketch, whose error has a guaranteed bound, and ``median`` sees only the clipped values.
 A pass makes the bracket seventy times narrower: one suffices for 70 million rows, four for 10^13.
 """
@@ -37,12 +37,10 @@ def exact_medians(
     values = values.coalesce(full_width(rows.sparkSession)).withColumns(
         {f"{name}_{end}": F.lit(limit) for name in columns for end, limit in (("low", -math.inf), ("high", math.inf))}
     )
-    while True:
+    while undecided > max_distinct:
         brackets = _narrower_brackets(values, columns, scope)
         values = attach_summary(values.select(*scope, *columns), brackets, scope)
         undecided = undecided * BRACKET_SLICES / SLICES
-        if undecided <= max_distinct:
-            break
     clipped = {name: clip(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high")) for name in columns}
     return values.groupBy(*scope).agg(*(F.median(value).alias(f"{name}_median") for name, value in clipped.items()))
 

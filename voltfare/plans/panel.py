@@ -23,10 +23,11 @@ ZONE_COLUMNS = ("num", "fast_count", "slow_count", "area", "lon", "la", "cbd", "
 class Panel:
     """Every zone-hour with all features and its targets, and the lookup tables that went into it.
 
-    Each zone's last row is included, with null targets.
+    Each zone's last row is included, with null targets. ``activity`` has the same rows with only their own figures.
     """
 
     rows: DataFrame
+    activity: DataFrame
     zones: DataFrame
     profile: DataFrame
     scope: tuple[str, ...]
@@ -37,14 +38,19 @@ def complete_measures(
 ) -> DataFrame:
     """Fill the gaps in whichever measures ``hourly`` has: from time, then neighbours, then the median.
 
-    ``medians_of`` names further columns whose ``<column>_median`` is wanted; they share the measures' passes.
+    ``medians_of`` names further columns whose ``<column>_median`` is wanted; they share the measures' passes. A step
+    is left out for the measures that have no gap left by then.
     """
     edges, scope = network.edges, network.scope
     measures = [name for name in MEASURES if name in hourly.columns]
     from_neighbors = cascade_from_neighbors if settings.features.cascade_fill else impute.fill_from_neighbors
     rows = materialize(impute.fill_in_time(hourly, measures, scope), "hourly")
-    rows = from_neighbors(rows, edges, measures, scope)
-    return impute.fill_from_medians(impute.with_medians(rows, [*measures, *medians_of], scope), measures)
+    if gappy := impute.measures_with_gaps(rows, measures):
+        rows = from_neighbors(rows, edges, gappy, scope)
+        gappy = impute.measures_with_gaps(rows, gappy)
+    if not gappy and not medians_of:
+        return rows
+    return impute.fill_from_medians(impute.with_medians(rows, [*gappy, *medians_of], scope), gappy)
 
 
 def zone_load(
@@ -111,4 +117,4 @@ def build_panel(network: Network, settings: Settings = Settings()) -> Panel:
     )
     rows = features.with_targets(graph.with_neighbor_means(activity, network.edges, scope=scope), scope)
     week = sessions.complete_week(profile, activity, scope)
-    return Panel(with_context(rows, zones, week, settings, scope), zones, week, scope)
+    return Panel(with_context(rows, zones, week, settings, scope), activity, zones, week, scope)

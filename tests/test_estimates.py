@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import by_sql, rows_of
 from tests.networks import at, frame, zone
-from voltfare.operators.price_effects import pilot_effects
+from voltfare.operators.pilots import draw_pilot, pilot_effects
 from voltfare.operators.reports import forecast_sample
 from voltfare.queries import readings, reports, sessions, tariffs
 from voltfare.sources.results import TARIFFS
@@ -80,17 +80,21 @@ def test_the_plot_sample_is_uniform_and_repeatable(spark, sample_folder):
 def test_pilot_estimate_finds_a_planted_effect_despite_trend_and_zone_size(spark):
     rng, zones, rows = random.Random(6), [], []
     for grid in range(80):
-        # Two cohorts, zones whose prices always varied, and controls.
+        # Two cohorts, zones whose prices always varied, and controls. All prices spike once, which starts nothing.
         start = {0: 3, 1: 6, 2: 0}.get(grid % 5)
         size = rng.uniform(10, 500)
         zones.append(zone(grid, varies=int(start is not None)))
         for hour in range(9 * 24):
             day, piloting = hour // 24, start is not None and hour // 24 >= start
-            price = 1 + 0.2 * (piloting and hour % 24 > 15) + 0.5 * (hour == 30)
+            price = 1 + 0.3 * (piloting and 8 <= hour % 24 <= 10) + 0.5 * (hour == 30)
             energy = size * math.exp(0.05 * day - 0.1 * piloting + rng.gauss(0, 0.1))
             charging = 5 + 0.2 * day - 0.5 * piloting + rng.gauss(0, 0.3)
             if (grid + day) % 11 or day == start:
                 rows.append((grid, at(hour), energy, charging, price))
+    # Flagged zones that never start, have no readings, or are the only business district.
+    zones += [zone(100, varies=1), zone(101, varies=1), (*zone(102)[:-2], 1, 1)]
+    rows += [(100, *row[1:]) for row in rows if row[0] == 3]
+    rows += [new for row in rows if row[0] == 5 for new in [(101, row[1], None, None, row[4]), (102, *row[1:])]]
     schema = (
         "grid bigint, hour_start timestamp_ntz, volume_kwh double, "
         "charging_duration_hours double, historical_price_multiplier double"
@@ -99,6 +103,10 @@ def test_pilot_estimate_finds_a_planted_effect_despite_trend_and_zone_size(spark
 
     planted = {"log_energy": -0.1, "peak_utilization": -0.05}
     sizes = {"2024-03-12": 16, "2024-03-15": 16, "all": 32}
+    reasons = {"no_before": 16, "no_start": 1, "no_readings": 1, "no_control": 1}
+    excluded = {(row.outcome, row.cohort): row.pilot_zones for row in effects if row.effect is None}
+    assert excluded == {(outcome, f"excluded: {why}"): count for outcome in planted for why, count in reasons.items()}
+    effects = [row for row in effects if row.effect is not None]
     assert len(effects) == len(planted) * len(sizes)
     for row in effects:
         assert (row.pilot_zones, row.control_zones) == (sizes[row.cohort], 32)
@@ -110,3 +118,28 @@ def test_pilot_estimate_on_a_realistic_network(spark, sample_folder):
     overall = tariffs.pilot_effect_estimate(spark, sample_folder).where("cohort = 'all'").collect()
     assert {row.outcome for row in overall} == {"log_energy", "peak_utilization"}
     assert all(row.pilot_zones > 0 and abs(row.effect) < 0.5 for row in overall)
+    usage = tariffs.pilot_zone_usage(spark, sample_folder).toPandas()
+    roles = by_sql("pilot_start_dates", sample_folder).to_pandas()
+    for row in overall:
+        own = usage[usage["outcome"] == row.outcome]
+        assert sorted(own["grid"]) == sorted(roles.loc[roles["role"].isin(["pilot", "no_start", "no_before"]), "grid"])
+        assert (own["usage"] == "used").sum() == row.pilot_zones
+
+
+def test_a_pilot_is_drawn_fairly_from_each_pair_of_similar_zones(spark):
+    zones = frame(spark, INPUT_SCHEMAS["zones"], [zone(grid, varies=int(grid > 600)) for grid in range(650)])
+    near_ties = [(grid, grid % 7 + 1e-9 / (grid + 1)) for grid in range(700)]
+    portfolio = frame(spark, "grid bigint, avg_utilization_rate double", near_ties)
+    drawn = draw_pilot(portfolio, zones)
+    assert rows_of(drawn) == rows_of(draw_pilot(portfolio.repartition(5), zones))
+    ordered = sorted(drawn.collect(), key=lambda row: (row.grid % 7, row.grid))
+    assert [row.pair_no for row in ordered] == [place // 2 + 1 for place in range(601)]
+    assert all({one.arm, other.arm} == {"pilot", "control"} for one, other in zip(ordered[::2], ordered[1::2]))
+    assert 120 < sum(row.arm == "pilot" for row in ordered[::2]) < 180
+
+
+def test_pairs_are_formed_within_strata_from_the_portfolio(spark, sample_folder):
+    drawn = tariffs.pilot_assignment(spark, sample_folder).toPandas().sort_values(["avg_utilization_rate", "grid"])
+    portfolio = by_sql("zone_portfolio", sample_folder).to_pandas().set_index("grid").loc[drawn["grid"]]
+    assert list(drawn["avg_utilization_rate"]) == pytest.approx(list(portfolio["avg_utilization_rate"]))
+    assert (drawn["pair_no"] == drawn.groupby(["district_type", "charger_class"]).cumcount() // 2 + 1).all()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.feeds import DURATION, PRICE, VOLUME, ZONE_HOUR
-from voltfare.operators import congestion, impact, metrics, price_effects, pricing, resample, scenario
+from voltfare.operators import congestion, impact, metrics, pilots, price_effects, pricing, reports, resample, scenario
 from voltfare.plans import panel
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.runs import baseline_tariffs
@@ -84,7 +84,28 @@ def elasticity_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return price_effects.elasticity_by_segment(hourly, network.zones)
 
 
+def pilot_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """A randomized trial of the tariffs: similar fixed-price zones in pairs, of which one is drawn as the pilot."""
+    network = FeedNetwork(spark, folder)
+    return pilots.draw_pilot(reports.zone_totals(panel.label(panel.zone_load(network))), network.zones)
+
+
+def pilot_start_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """When each zone's prices began to vary, and whether it can serve as a pilot or a control, or why not."""
+    network = FeedNetwork(spark, folder)
+    return pilots.pilot_roles(network.hourly_of(PRICE), network.zones)
+
+
 def pilot_effect_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """What the switch to varying prices did to energy and peak utilization, with a 95 % interval."""
+    return pilots.pilot_effects(*_pilot_inputs(spark, folder))
+
+
+def pilot_zone_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """For every zone with varying prices and each outcome, whether that estimate uses it, or why it cannot."""
+    return pilots.pilot_usage(*_pilot_inputs(spark, folder))
+
+
+def _pilot_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     network, feeds = FeedNetwork(spark, folder), [VOLUME, DURATION, PRICE]
-    return price_effects.pilot_effects(resample.observed_measures(network.dated_readings(*feeds), feeds), network.zones)
+    return resample.observed_measures(network.dated_readings(*feeds), feeds), network.zones

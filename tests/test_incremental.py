@@ -1,7 +1,7 @@
 """Stored tables come out the same however their input is batched, repeated or interrupted."""
 
 from datetime import date
-from unittest.mock import DEFAULT, Mock
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,48 +11,58 @@ from tests.networks import at, frame
 from voltfare.feeds import FEEDS
 from voltfare.plans.incremental import CurrentReadings, ZoneHourTable, load_dates
 from voltfare.plans.network import FeedNetwork
-from voltfare.sources import files
+from voltfare.sources import files, store
 from voltfare.sources.store import MergedTable
 
 COUNTERS = "name string, total bigint, day date"
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
 
-def add(table, spark, batches, *rows):
-    def combine(old_and_new):
-        return old_and_new.groupBy("name", "day").agg(F.sum("total").alias("total"))
+class Counters(MergedTable):
+    def combine(self, rows):
+        return rows.groupBy("name", "day").agg(F.sum("total").alias("total"))
+
 
-    return table.merge(frame(spark, COUNTERS, rows), combine, batches)
+def add(table, spark, batches, *rows):
+    return table.merge(frame(spark, COUNTERS, rows), batches)
 
 
 @pytest.fixture
 def counters(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COUNTERS, "day")
+    table = Counters(spark, str(tmp_path), COUNTERS, F.col("day"))
     assert table.read().isEmpty()
     add(table, spark, ["one"], ("a", 1, FIRST), ("a", 1, SECOND))
     return table
 
 
-def test_a_merge_rewrites_only_its_own_partitions_and_happens_once(spark, counters, tmp_path):
-    untouched = set((tmp_path / "rows" / f"day={FIRST}").iterdir())
-    for _ in range(2):
-        assert add(counters, spark, ["two"], ("a", 2, SECOND), ("b", 5, SECOND)) == [SECOND]
+def test_a_merge_rewrites_nothing_and_happens_once(spark, counters, tmp_path):
+    stored, opened_earlier = set(tmp_path.rglob("*.parquet")), counters.read()
+    for batch in ("two", "two", "one"):
+        assert add(counters, spark, [batch], ("a", 2, SECOND), ("b", 5, SECOND)) == [SECOND]
     assert rows_of(counters.read()) == [("a", 1, FIRST), ("a", 3, SECOND), ("b", 5, SECOND)]
-    assert set((tmp_path / "rows" / f"day={FIRST}").iterdir()) == untouched
+    assert rows_of(opened_earlier) == [("a", 1, FIRST), ("a", 1, SECOND)]
+    assert stored < set(tmp_path.rglob("*.parquet"))
     with pytest.raises(ValueError, match="three"):
         add(counters, spark, ["two", "three"], ("a", 1, FIRST))
 
 
-@pytest.mark.parametrize("fails_at", ["_batches/three", "_READY", "applied/two", "applied/three"])
-def test_a_merge_that_was_stopped_can_be_repeated(spark, counters, monkeypatch, fails_at):
-    def stop_there(_spark, path):
-        if path.endswith(fails_at):
-            raise InterruptedError
-        return DEFAULT
+def test_small_segments_are_folded_without_rewriting_a_large_one(spark, counters, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_SEGMENTS", 2)
+    monkeypatch.setattr(store, "READER_GRACE_SECONDS", 0)
+    add(counters, spark, ["large"], *((f"n{number}", 1, FIRST) for number in range(100)))
+    stored = set(tmp_path.rglob("*.parquet"))
+    for number in range(7):
+        add(counters, spark, [f"small-{number}"], ("a", 1, FIRST))
+    assert rows_of(counters.read([FIRST], frame(spark, "name string", [("a",)]))) == [("a", 8, FIRST)]
+    assert stored < set(tmp_path.rglob("*.parquet")) and len(set(tmp_path.rglob("*.parquet")) - stored) <= 2
+
 
+@pytest.mark.parametrize("step", ["touch", "publish_text"])
+def test_a_merge_that_was_stopped_can_be_repeated(spark, counters, monkeypatch, step):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "touch", Mock(side_effect=stop_there, wraps=files.touch))
+        patch.setattr(files, step, Mock(side_effect=InterruptedError))
         add(counters, spark, ["two", "three"], ("a", 2, SECOND))
+    assert rows_of(counters.read()) == [("a", 1, FIRST), ("a", 1, SECOND)]
     add(counters, spark, ["two", "three"], ("a", 2, SECOND))
     assert rows_of(counters.read()) == [("a", 1, FIRST), ("a", 3, SECOND)]
 

@@ -67,6 +67,22 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, set_conf,
         assert rows_of(lines.where(of_folder), "line_no", "line_text") == list(enumerate(texts, start=1))
 
 
+def test_folders_of_one_name_stay_apart_and_those_of_one_id_are_refused(spark, tmp_path):
+    def add(folder):
+        (tmp_path / "sent in" / folder).mkdir(parents=True)
+        (tmp_path / "sent in" / folder / "time.csv").write_text(f"header\n{folder}")
+
+    for folder in ("north/march", "south/march", "north/7", "7"):
+        add(folder)
+    lines = read_folder_lines(spark, f"{tmp_path}/sent in/").where("line_no = 2")
+    ids = dict(rows_of(lines, "line_text", "folder_id"))
+    assert len(set(ids.values())) == 4 and ids["7"] == 7
+    assert set(rows_of(read_folder_lines(spark, f"{tmp_path}/sent in/north/7"), "folder_id")) == {(7,)}
+    add("007")
+    with pytest.raises(InputError, match="007 and 7"):
+        read_folder_lines(spark, f"{tmp_path}/sent in")
+
+
 def test_the_session_log_may_quote_commas_and_line_breaks(spark, tmp_path):
     log = tmp_path / "sessions.csv"
     header = "kWhDelivered,note,sessionID,stationID,connectionTime,disconnectTime,doneChargingTime"

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from voltfare.config import Settings
 from voltfare.feeds import FEEDS
 from voltfare.plans import learning, reporting, runs, serving
+from voltfare.plans.districts import run_districts
 from voltfare.plans.incremental import ZoneHourTable, load_dates
 from voltfare.plans.ingest import ingest_folders
-from voltfare.plans.network import DistrictNetworks, FeedNetwork
+from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.plans.validation import validate_readings
 from voltfare.queries.catalog import all_queries
@@ -45,9 +46,9 @@ def baseline(spark: SparkSession, inputs: str, output: str, settings: Settings)
 
 
 def districts(spark: SparkSession, folders: str, sessions: str, output: str, settings: Settings) -> DataFrame:
-    """Do the same as 'run' for every district, straight from CSV files."""
-    network = DistrictNetworks(read_folder_lines(spark, folders), read_session_log(spark, sessions))
-    return runs.run_tariffs(network, output, settings).metrics
+    """Do the same as 'run' for every district whose CSV files are complete, and show how each folder fared."""
+    log = read_session_log(spark, sessions)
+    return run_districts(read_folder_lines(spark, folders), log, output, settings)
 
 
 def report(spark: SparkSession, results: str, output: str, district: int | None) -> DataFrame:
@@ -70,9 +71,12 @@ def train(spark: SparkSession, inputs: str, model: str, settings: Settings) -> N
     serving.train_and_save(FeedNetwork(spark, inputs), model, settings)
 
 
-def price(spark: SparkSession, inputs: str, model: str, output: str, settings: Settings) -> DataFrame:
+def price(
+    spark: SparkSession, inputs: str, zone_hours: str | None, model: str, output: str, settings: Settings
+) -> DataFrame:
     """Price every zone's coming hour with a saved model."""
-    return serving.publish_latest_hour(FeedNetwork(spark, inputs), model, output, settings)
+    stored = ZoneHourTable(spark, zone_hours).read() if zone_hours else None
+    return serving.publish_latest_hour(FeedNetwork(spark, inputs, stored), model, output, settings)
 
 
 def recalibrate(spark: SparkSession, inputs: str, model: str, settings: Settings) -> DataFrame:
@@ -116,6 +120,7 @@ OPTIONS = {
     "job": ("--job", {"required": True, "choices": STREAMS}),
     "name": ("--name", {"required": True, "choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"}),
     "inputs": ("--inputs", {"required": True, "help": "folder with the Parquet input tables"}),
+    "zone_hours": ("--zone-hours", {"help": "output folder of 'upsert', to use instead of the reading feeds"}),
     "folders": ("--folders", {"required": True, "help": "a district's CSV folder, or a folder of such folders"}),
     "sessions": ("--sessions", {"required": True, "help": "the session log as CSV"}),
     "results": ("--results", {"required": True, "help": "output folder of a finished run"}),

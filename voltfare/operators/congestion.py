@@ -8,7 +8,7 @@ from voltfare.feeds import ZONE_HOUR
 from voltfare.operators import graph
 from voltfare.operators.components import component_roots
 from voltfare.operators.pricing import DISCOUNT, SURGE, TARIFF, has_signal
-from voltfare.operators.stretches import adjoining_stretches, consecutive_hours
+from voltfare.operators.stretches import consecutive_hours
 from voltfare.sources.scratch import materialize
 
 MIN_ALERT_HOURS = 3
@@ -54,24 +54,12 @@ def redirect_targets(tariffs: DataFrame, distances: DataFrame) -> DataFrame:
     )
 
 
-def congested_stretches(zone_hours: DataFrame, policy: TariffPolicy = TariffPolicy()) -> DataFrame:
-    """The stretches in which a zone stays above the surge threshold, cut at midnight so that each has one ``day``."""
-    congested = zone_hours.where(F.col("utilization_rate") > policy.surge_threshold)
-    stretches = consecutive_hours(congested.withColumn("day", F.col("hour_start").cast("date")), ["grid", "day"]).agg(
+def alerts(zone_hours: DataFrame, policy: TariffPolicy = TariffPolicy(), min_hours: int = MIN_ALERT_HOURS) -> DataFrame:
+    """The stretches in which a zone stays above the surge threshold for ``min_hours`` or more."""
+    stretches = consecutive_hours(zone_hours.where(F.col("utilization_rate") > policy.surge_threshold), ["grid"]).agg(
         F.min("hour_start").alias("first_hour"),
         F.max("hour_start").alias("last_hour"),
         F.count("*").alias("congested_hours"),
         F.max("utilization_rate").alias("peak_utilization"),
     )
-    return stretches.drop("stretch")
-
-
-def alerts(stretches: DataFrame, min_hours: int = MIN_ALERT_HOURS) -> DataFrame:
-    """Rejoin congested stretches across midnight, and keep the long ones."""
-    whole = adjoining_stretches(stretches, ["grid"]).agg(
-        F.min("first_hour").alias("first_hour"),
-        F.max("last_hour").alias("last_hour"),
-        F.sum("congested_hours").alias("congested_hours"),
-        F.max("peak_utilization").alias("peak_utilization"),
-    )
-    return whole.where(F.col("congested_hours") >= min_hours).drop("stretch")
+    return stretches.where(F.col("congested_hours") >= min_hours).drop("stretch")

@@ -41,7 +41,7 @@ MATRIX_ID_HEADER = "node_id"
 # The header in the file, with the name and the parser of the column it becomes.
 ZONE_HEADERS = {
     "num": ("num", parse_integer),
-    "count": ("pile_count", parse_count),
+    "count": ("pile_count", parse_number),
     "fast_count": ("fast_count", parse_count),
     "slow_count": ("slow_count", parse_count),
     "area": ("area", parse_number),
@@ -88,6 +88,12 @@ class ExportFolders:
         chosen.headers = self.headers.where(condition)
         return chosen
 
+    def only(self, folders: DataFrame) -> Self:
+        """Those of the folders that have a row in the given table."""
+        chosen = type(self)(self._lines)
+        chosen.headers = materialize(self.headers.join(folders, list(FOLDER), "semi"), "headers")
+        return chosen
+
     def data_lines(self, *files: str) -> DataFrame:
         """The data lines of these files, split into ``cells``, each with the columns of its header."""
         return self._under_headers(use_all_cores(self._lines), files)

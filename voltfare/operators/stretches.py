@@ -15,10 +15,3 @@ def consecutive_hours(zone_hours: DataFrame, keys: Sequence[str]) -> GroupedData
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("hour_start"))
     return zone_hours.withColumn("stretch", hour_number(F.col("hour_start")) - place).groupBy(*keys, "stretch")
-
-
-def adjoining_stretches(stretches: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group disjoint ``first_hour`` to ``last_hour`` stretches that follow each other without a break."""
-    first, last = hour_number(F.col("first_hour")), hour_number(F.col("last_hour"))
-    covered = F.sum(last - first + 1).over(Window.partitionBy(*keys).orderBy("first_hour"))
-    return stretches.withColumn("stretch", last - covered).groupBy(*keys, "stretch")

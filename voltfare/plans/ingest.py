@@ -73,6 +73,15 @@ def read_loaded(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return read(name).join(current, [*FOLDER, "load_id"], "semi").drop("load_id")
 
 
+def file_statuses(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """For every folder and each of its nine expected files, the ``status`` and the number of ``header_columns``."""
+    expected = lines.select(*FOLDER).distinct().withColumn("file_name", F.explode(F.lit(list(ALL_FILES))))
+    found = headers.select(
+        *FILE, F.when(_is_usable(), OK).otherwise(BAD_HEADER).alias("status"), F.size("header").alias("header_columns")
+    )
+    return expected.join(found, list(FILE), "left").fillna({"status": MISSING, "header_columns": 0})
+
+
 def _load_path(warehouse: str, table: str, load_id: int) -> str:
     return f"{warehouse}/{table}/load_id={load_id}"
 
@@ -111,16 +120,10 @@ def _line_issues(folders: ExportFolders) -> DataFrame:
 
 
 def _manifest(lines: DataFrame, headers: DataFrame, issues: DataFrame) -> DataFrame:
-    expected = lines.select(*FOLDER).distinct().withColumn("file_name", F.explode(F.lit(list(ALL_FILES))))
-    found = headers.select(
-        *FILE, F.when(_is_usable(), OK).otherwise(BAD_HEADER).alias("status"), F.size("header").alias("header_columns")
-    )
     sizes = lines.where(F.col("line_text") != "").groupBy(*FILE).agg((F.count("*") - 1).alias("data_lines"))
     flaws = issues.groupBy(*FILE).agg(
         F.count_if("ragged").alias("ragged_lines"), F.sum(F.size("bad_cells")).alias("bad_cells")
     )
-    manifest = expected
-    for facts in (found, sizes, flaws):
-        manifest = manifest.join(facts, list(FILE), "left")
+    manifest = file_statuses(lines, headers).join(sizes, list(FILE), "left").join(flaws, list(FILE), "left")
     complete = F.bool_and(F.col("status") == OK).over(Window.partitionBy(*FOLDER))
-    return manifest.fillna({"status": MISSING}).fillna(0).withColumn("folder_complete", complete)
+    return manifest.fillna(0).withColumn("folder_complete", complete)

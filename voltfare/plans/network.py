@@ -5,7 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.feeds import FEEDS, Feed
+from voltfare.feeds import FEEDS, MEASURES, ZONE_HOUR, Feed
 from voltfare.operators import graph, resample
 from voltfare.operators.exports import FOLDER, ExportFolders
 from voltfare.operators.joins import broadcast_if_small
@@ -32,13 +32,18 @@ def open_inputs(network: Network, *names: str) -> None:
 
 
 class FeedNetwork:
-    """One network whose feeds and lookup tables are Parquet tables in a folder, opened as they are needed."""
+    """One network whose feeds and lookup tables are Parquet tables in a folder, opened as they are needed.
+
+    ``zone_hours`` is a stored table of its hourly measures, if there is one. It spares resampling the feeds.
+    """
 
     scope: tuple[str, ...] = ()
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, zone_hours: DataFrame | None = None) -> None:
         self.spark = spark
         self.folder = folder
+        if zone_hours is not None:
+            self.hourly = zone_hours.select(*ZONE_HOUR, *MEASURES)
 
     @cached_property
     def times(self) -> DataFrame:
@@ -95,15 +100,13 @@ class DistrictNetworks:
     """Every district's CSV folder as a network of its own, all handled in the same Spark jobs.
 
     Gap filling, station supply, clusters, the holdout and the metrics are per district. The session profile and the
-    forecasters are shared: a district sends a few hundred zone-hours, too few to learn from alone. A district with
-    a missing file runs on the files it has; without times it has no zone-hours, and so no results.
+    forecasters are shared: a district sends a few hundred zone-hours, too few to learn from alone.
     """
 
     scope: tuple[str, ...] = FOLDER
 
-    def __init__(self, lines: DataFrame, session_log: DataFrame) -> None:
-        folders = ExportFolders(lines)
-        self.spark = lines.sparkSession
+    def __init__(self, folders: ExportFolders, session_log: DataFrame) -> None:
+        self.spark = session_log.sparkSession
         self.session_log = session_log
         self.zones = folders.zones
         tables = {"hourly": folders.hourly(), "edges": folders.edges(), "stations": folders.stations()}

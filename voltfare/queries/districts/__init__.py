@@ -6,9 +6,9 @@ from voltfare.config import Settings
 from voltfare.operators import exports
 from voltfare.operators.exports import MEASURE_FILES, TIME_FILE, ZONE_FILE, ExportFolders
 from voltfare.operators.sheets import hourly_sheet
+from voltfare.plans.districts import run_districts, with_metrics, with_result_summary
 from voltfare.plans.ingest import ingest_folders
-from voltfare.plans.network import DistrictNetworks
-from voltfare.plans.runs import run_baseline, run_tariffs
+from voltfare.plans.runs import run_baseline
 from voltfare.sources.scratch import new_folder
 from voltfare.sources.tables import read_table
 
@@ -49,17 +49,25 @@ def distance_matrix_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_folder_tariff_run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
-    """Write the five result tables of a tariff run for every district, and return each district's metrics."""
-    return run_tariffs(_districts(spark, folder), new_folder(spark, "district-results"), settings).metrics
+    """Write the five result tables of a tariff run for every district, and return each one's metrics and status."""
+    output = new_folder(spark, "district-results")
+    return with_metrics(run_districts(*_inputs(spark, folder), output, settings), output)
+
+
+def export_folder_run_status(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Do the same run, and return how each folder fared: the files that stopped it, or a summary of its results."""
+    output = new_folder(spark, "district-results")
+    return with_result_summary(run_districts(*_inputs(spark, folder), output, settings), output)
 
 
 def export_folder_baseline_run(spark: SparkSession, folder: str) -> DataFrame:
     """Each district's metrics for the no-change forecast: the yardstick that shows where the shared models help."""
-    return run_baseline(_districts(spark, folder), new_folder(spark, "district-results"))
+    output = new_folder(spark, "district-results")
+    return with_metrics(run_districts(*_inputs(spark, folder), output, run=run_baseline), output)
 
 
-def _districts(spark: SparkSession, folder: str) -> DistrictNetworks:
-    return DistrictNetworks(read_table(spark, folder, "export_lines"), read_table(spark, folder, "charge_sessions"))
+def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "export_lines"), read_table(spark, folder, "charge_sessions")
 
 
 def _open(spark: SparkSession, folder: str, *files: str) -> ExportFolders:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltfare.errors import InputError
 from voltfare.functions.parsing import parse_integer
+from voltfare.sources import files
 from voltfare.sources.scratch import materialize
 
 # The headers of a session export, with the names of the columns they become.
@@ -21,22 +22,30 @@ SESSION_HEADERS = {
 def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
     """``folder_id, file_name, line_no, line_text`` for every CSV file at or below ``root``.
 
-    A folder's id is its name if that is an integer, and else a hash of the name. Large files are read in splits:
-    lines are numbered within their split, and moved up by the number of lines in the splits before.
+    A folder goes by its path below ``root``, or by its name if it is the root. Its id is that text if it is an integer,
+    and else a hash of it; two folders with one id are an error. Large files are read in splits: lines are numbered
+    within their split, and moved up by the number of lines in the splits before.
     """
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    folders = F.split(F.regexp_replace("_metadata.file_path", r"^\w[\w+.-]*:(?://[^/]*)?/|/[^/]*$", ""), "/")
+    first = F.least(F.lit(files.depth(spark, root) + 1), F.size(folders))
+    folder = F.array_join(F.slice(folders, first, F.size(folders)), "/")
     lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
-        F.coalesce(parse_integer(folder_name), F.xxhash64(folder_name)).alias("folder_id"),
+        folder.alias("folder"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
     lines = materialize(lines, "lines")
-    split = ["folder_id", "file_name", "split"]
+    folder_id = F.coalesce(parse_integer(F.col("folder")), F.xxhash64("folder")).alias("folder_id")
+    names = lines.select("folder").distinct().groupBy(folder_id).agg(F.collect_list("folder").alias("folders"))
+    if clash := names.where(F.size("folders") > 1).first():
+        raise InputError(f"the folders {' and '.join(sorted(clash.folders))} under {root} have the same id")
+
+    split = ["folder", "file_name", "split"]
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("folder_id", "file_name").orderBy("split"))
-    shifts = splits.select(*split, (last_line_no - F.col("last_serial")).alias("shift"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("folder", "file_name").orderBy("split"))
+    shifts = splits.select(*split, folder_id, (last_line_no - F.col("last_serial")).alias("shift"))
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
     return lines.join(shifts, split).select("folder_id", "file_name", line_no, "line_text")
 

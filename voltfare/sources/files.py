@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from contextlib import closing
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).depth()
+
+
 def size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, given as ``DataFrame.inputFiles`` names it."""
     file_system, hadoop_path = locate(spark, unquote(uri))
@@ -42,3 +49,20 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
     file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file such that readers find either all of it or nothing."""
+    file_system, final = locate(spark, path)
+    _, draft = locate(spark, f"{final.getParent().toString()}/.{final.getName()}")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(final) or not file_system.rename(draft, final):
+        raise FileExistsError(f"{path} could not be created; is another job writing there?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()

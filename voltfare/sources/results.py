@@ -15,8 +15,8 @@ _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table in place of the earlier one. A partitioned table has only the partitions in ``rows`` replaced."""
-    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="dynamic")
+    """Write a table in place of the earlier one, all partitions of which go, whatever the session's settings."""
+    writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path)
 
 

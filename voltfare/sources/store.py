@@ -1,15 +1,26 @@
 """Parquet tables that batches of changes are merged into, each batch exactly once."""
 
-from collections.abc import Callable, Collection, Sequence
+import json
+import time
+import uuid
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltfare.sources import files
+from voltfare.sources.scratch import cached
 
 PartitionValue = date | int
+# For each partition, the names and row counts of its segments, from the oldest.
+Segments = Mapping[str, Sequence[tuple[str, int]]]
+
+MAX_SEGMENTS = 8
+# A reader has so long to finish before the files that it found may be gone.
+READER_GRACE_SECONDS = 3600
 
 
 def calendar_values(rows: DataFrame, period: Column) -> list[PartitionValue]:
@@ -28,75 +39,142 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Overwrite the partitions that ``rows`` has and leave the others. A large one is written by several tasks."""
-    writer = rows.hint("rebalance", partition).write.partitionBy(partition)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+class _Version(NamedTuple):
+    number: int
+    batches: Sequence[str]
+    segments: Segments
 
 
 class MergedTable:
-    """A table with one current row per key, laid out by a column that follows time.
+    """A table that batches of changes are added to, laid out by a ``partition`` value that follows time.
 
-    A merge rewrites only the partitions that its changes touch. Replacing them is not atomic, so the merged rows
-    are first staged in full, together with the names of their batches. From then on the merge can always be
-    finished by copying them again, and before then it has changed nothing. Only one writer may run at a time.
+    A merge costs what it changes. It writes its rows as a new segment of each partition that it touches, and then a
+    small version file that lists the segments. Readers thus see every batch whole or not at all, and ``combine`` the
+    segments. Once a partition has many, a merge folds in the newest, but none that is much larger than all after it.
+    Only one writer may run at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str) -> None:
-        self._spark = spark
-        self._schema = schema
-        self._partition = partition
-        self._rows, self._staged, self._applied = (f"{folder}/{part}" for part in ("rows", "staged", "applied"))
-
-    def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones. The files of the others are not even listed."""
-        stored = set(self.partition_names())
-        wanted = stored if partitions is None else stored.intersection(map(str, partitions))
-        if not wanted:
-            return no_rows(self._spark, self._schema)
-        folders = (f"{self._rows}/{self._partition}={name}" for name in sorted(wanted))
-        return self._spark.read.schema(self._schema).option("basePath", self._rows).parquet(*folders)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partition: Column | None = None) -> None:
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._columns = StructType.fromDDL(schema).names
+        self._partition = F.lit(0) if partition is None else partition
+        # The files that this very object wrote, each with the time at which a version last listed it.
+        self._written: dict[str, float] = {}
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows from any number of batches to one per key. As it stands, the table only collects rows."""
+        return rows
+
+    def read(self, partitions: Collection[PartitionValue] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all partitions or the given ones, and only those that match ``keys`` if given."""
+        stored = self._latest().segments
+        names = stored.keys() if partitions is None else stored.keys() & set(map(str, partitions))
+
+        def scan(chosen: Collection[str]) -> DataFrame:
+            rows = self._scan({name: stored[name] for name in chosen})
+            return rows if keys is None else rows.join(keys, keys.columns, "semi").select(self._columns)
+
+        if scattered := {name for name in names if len(stored[name]) > 1}:
+            return scan(names - scattered).union(self.combine(scan(scattered)).select(self._columns))
+        return scan(names)
 
     def partition_names(self) -> list[str]:
-        """The stored partitions as text, from their folder names."""
-        folders = files.list_names(self._spark, self._rows)
-        return [name.partition("=")[2] for name in folders if name.startswith(f"{self._partition}=")]
+        """The stored partitions as text, in order."""
+        return sorted(self._latest().segments)
 
     def unapplied(self, batches: Sequence[str]) -> list[str]:
-        """Those of the batches that the table does not hold yet, once any interrupted merge is finished."""
-        self._publish_staged()
-        return self._unrecorded(batches)
+        """Those of the batches that the table does not hold yet."""
+        newest = self._latest().batches
+        return [batch for batch in batches if batch not in newest and not files.exists(self._spark, self._mark(batch))]
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batches: Sequence[str]
-    ) -> list[PartitionValue]:
-        """Merge the changes that make up the named batches, unless that has been done; return their partitions.
+    def merge(self, changes: DataFrame, batches: Sequence[str]) -> list[PartitionValue]:
+        """Add the changes that make up the named batches, unless that has been done; return their partitions.
 
-        ``combine`` gets the stored rows and the changes as one table, and reduces them to one row per key.
-        ``changes`` is read twice.
+        ``changes`` is read twice. A merge that is stopped midway has changed nothing, and can be repeated.
         """
         outstanding = self.unapplied(batches)
         if outstanding and len(outstanding) < len(batches):
             raise ValueError(f"of these batches only {outstanding} are new; merge those on their own")
-        touched = calendar_values(changes, F.col(self._partition))
+        sizes = dict(changes.groupBy(self._partition.alias("part")).count().collect())
         if outstanding:
-            self._stage(combine(self.read(touched).unionByName(changes, allowMissingColumns=True)), batches)
-            self._publish_staged()
-        return touched
-
-    def _stage(self, merged: DataFrame, batches: Sequence[str]) -> None:
-        merged.write.mode("overwrite").parquet(self._staged)
-        for batch in batches:
-            files.touch(self._spark, f"{self._staged}/_batches/{batch}")
-        files.touch(self._spark, f"{self._staged}/_READY")
-
-    def _publish_staged(self) -> None:
-        if not files.exists(self._spark, f"{self._staged}/_READY"):
-            return
-        if batches := self._unrecorded(files.list_names(self._spark, f"{self._staged}/_batches")):
-            replace_partitions(self._spark.read.schema(self._schema).parquet(self._staged), self._rows, self._partition)
-            for batch in batches:
-                files.touch(self._spark, f"{self._applied}/{batch}")
-
-    def _unrecorded(self, batches: Sequence[str]) -> list[str]:
-        return [batch for batch in batches if not files.exists(self._spark, f"{self._applied}/{batch}")]
+            self._append(changes, {str(value): rows for value, rows in sizes.items()}, batches)
+        return sorted(sizes)
+
+    def _append(self, changes: DataFrame, sizes: Mapping[str, int], batches: Sequence[str]) -> None:
+        before, segment = self._latest(), uuid.uuid4().hex
+        segments, folded = dict(before.segments), {name: [] for name in sizes}
+        for name, rows in sizes.items():
+            staying = list(segments.get(name, []))
+            crowded = len(staying) >= MAX_SEGMENTS
+            while crowded and staying and staying[-1][1] <= 2 * rows:
+                folded[name].append(staying.pop())
+                rows += folded[name][-1][1]
+            segments[name] = [*staying, (segment, rows)]
+
+        if sizes:
+            merged = self.combine(self._scan(folded).unionByName(changes, allowMissingColumns=True))
+            merged = merged.select(*self._columns, self._partition.alias("part")).hint("rebalance", "part")
+            merged.write.partitionBy("part").parquet(f"{self._folder}/rows/{segment}")
+        # A version names only its own batches, so those of the one before get a lasting mark.
+        for batch in before.batches:
+            files.touch(self._spark, self._mark(batch))
+        version = _Version(before.number + 1, batches, segments)
+        files.publish_text(self._spark, self._version_path(version), json.dumps(version._asdict()))
+        self._tidy(before, version)
+
+    def _tidy(self, before: _Version, after: _Version) -> None:
+        """Remove what this object wrote and no reader can still need. The files of earlier runs are left alone."""
+        old, new, now = self._paths_of(before), self._paths_of(after), time.monotonic()
+        self._written |= dict.fromkeys((new - old) | (old & self._written.keys()), now)
+        for path, listed in list(self._written.items()):
+            if path not in new and now - listed >= READER_GRACE_SECONDS:
+                file_system, hadoop_path = files.locate(self._spark, path)
+                file_system.delete(hadoop_path, True)
+                del self._written[path]
+
+    def _latest(self) -> _Version:
+        names = [name for name in files.list_names(self._spark, f"{self._folder}/versions") if name[0].isdigit()]
+        if not names:
+            return _Version(0, [], {})
+        return _Version(**json.loads(files.read_text(self._spark, f"{self._folder}/versions/{names[-1]}")))
+
+    def _scan(self, segments: Segments) -> DataFrame:
+        paths = self._folders(segments)
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
+    def _folders(self, segments: Segments) -> list[str]:
+        return [f"{self._folder}/rows/{segment}/part={name}" for name in segments for segment, _ in segments[name]]
+
+    def _paths_of(self, version: _Version) -> set[str]:
+        folders = self._folders(version.segments)
+        return {self._version_path(version), *folders, *(folder.rpartition("/")[0] for folder in folders)}
+
+    def _version_path(self, version: _Version) -> str:
+        return f"{self._folder}/versions/{version.number:012d}.json"
+
+    def _mark(self, batch: str) -> str:
+        return f"{self._folder}/applied/{batch}"
+
+
+class RevisedTable(MergedTable):
+    """A merged table whose current row for each ``key`` is that with the highest value in the column ``revision``."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], partition: Column | None = None
+    ) -> None:
+        super().__init__(spark, folder, f"{schema}, revision bigint", partition)
+        self._key = list(key)
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """The latest revision of each key."""
+        others = F.struct(*(name for name in self._columns if name not in self._key))
+        return rows.groupBy(*self._key).agg(F.max_by(others, "revision").alias("latest")).select(*self._key, "latest.*")
+
+    def revise(self, rows: DataFrame, batch_id: int) -> None:
+        """Replace the rows with these keys by those of a later batch."""
+        with cached(rows.withColumn("revision", F.lit(batch_id)).select(self._columns)) as changes:
+            self.merge(changes, [str(batch_id)])
+
+    def current(self) -> DataFrame:
+        """One row per key."""
+        return self.read().drop("revision")

@@ -2,5 +2,5 @@
 
 A reading may come days late and still has to count, so no watermark could ever close an hour, and a state store
 would grow for ever. The jobs that aggregate by hour therefore keep their state in the result table itself, laid out
-by day: each micro-batch is aggregated on its own and merged into the days that it touches, exactly once.
+by day: each micro-batch is aggregated on its own and appended to the days that it touches, exactly once.
 """

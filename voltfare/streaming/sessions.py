@@ -2,14 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from voltfare.functions.clock import start_of_week
 from voltfare.operators import sessions
 from voltfare.sources.scratch import cached
-from voltfare.sources.store import MergedTable, read_or_empty, replace_partitions
+from voltfare.sources.store import MergedTable, RevisedTable
 from voltfare.sources.tables import stream_table
 from voltfare.streaming.job import StreamJob
 
@@ -20,17 +20,30 @@ _PROFILE = (
 )
 
 
+class _StationHours(MergedTable):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """The totals of each station and hour."""
+        return rows.groupBy("hour_start", "station_code").agg(*sessions.summed_figures())
+
+
 class SessionProfile(StreamJob):
     """Keeps the weekly profile.
 
     Totals are stored per station and hour, so a station that turns up in several batches of an hour counts once.
-    A batch refreshes the hourly totals of its own weeks, and the profile is averaged from those small totals.
+    A batch refreshes the totals of its own hours, and the profile is averaged from those, one row per hour.
     """
 
     @cached_property
     def _station_hours(self) -> MergedTable:
-        schema = f"station_code string, {_FIGURES}, week date"
-        return MergedTable(self.spark, f"{self.folder}/station_hours", schema, partition="week")
+        return _StationHours(self.spark, f"{self.folder}/station_hours", f"station_code string, {_FIGURES}", _week())
+
+    @cached_property
+    def _hours(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.folder}/hours", f"{_FIGURES}, unique_stations bigint", ["hour_start"])
+
+    @cached_property
+    def _profile(self) -> RevisedTable:
+        return RevisedTable(self.spark, f"{self.folder}/profile", _PROFILE, sessions.SLOT)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         log = stream_table(self.spark, self.network.folder, "charge_sessions", self.files_per_batch)
@@ -38,21 +51,16 @@ class SessionProfile(StreamJob):
 
     def current(self) -> DataFrame:
         """The profile, and for each slot the number of calendar hours that it is averaged over."""
-        return read_or_empty(self.spark, f"{self.folder}/profile", _PROFILE)
+        return self._profile.current()
 
     def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        with cached(_with_week(sessions.station_hours(arrived, self.settings.features))) as changes:
-            weeks = self._station_hours.merge(changes, _combine, [str(batch_id)])
-
-        hours_path = f"{self.folder}/hours"
-        replace_partitions(_with_week(sessions.hourly_totals(self._station_hours.read(weeks))), hours_path, "week")
-        hourly = read_or_empty(self.spark, hours_path, f"{_FIGURES}, unique_stations bigint, week date")
-        sessions.weekly_profile(hourly).write.mode("overwrite").parquet(f"{self.folder}/profile")
-
-
-def _with_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("week", start_of_week(F.col("hour_start")))
+        with cached(sessions.station_hours(arrived, self.settings.features)) as changes:
+            weeks = self._station_hours.merge(changes, [str(batch_id)])
+            # The calendar bounds the number of hours.
+            touched = self._station_hours.read(weeks, F.broadcast(changes.select("hour_start").distinct()))
+            self._hours.revise(sessions.hourly_totals(touched), batch_id)
+        self._profile.revise(sessions.weekly_profile(self._hours.current()), batch_id)
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", "hour_start", "station_code").agg(*sessions.summed_figures())
+def _week() -> Column:
+    return start_of_week(F.col("hour_start"))

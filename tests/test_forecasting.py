@@ -18,8 +18,9 @@ from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead,
 from tests.networks import FEW_TREES, at, frame
 from voltfare.config import FALLBACK_BOOSTING, Boosting
 from voltfare.errors import InputError
-from voltfare.operators import features, naive
+from voltfare.operators import features, forecast, naive
 from voltfare.operators.forecast import FEATURE_COLUMNS, Forecaster, boosted_trees, train
+from voltfare.operators.importance import with_donors
 from voltfare.plans import learning
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
@@ -38,6 +39,7 @@ def result_of(spark, seasonal_folder):
         "latest": forecasts.latest_hour_tariffs,
         "backtest": forecasts.rolling_origin_backtest,
         "weekly": forecasts.weekly_model_recalibration,
+        "importance": forecasts.forecast_feature_importance,
     }
     jobs = {key: partial(query, spark, seasonal_folder, FEW_TREES) for key, query in queries.items()}
     with computed_ahead(jobs) as result:
@@ -72,8 +74,11 @@ def test_forecasts_beat_the_naive_ones_on_the_holdout(result_of, seasonal_folder
     rows = rows.merge(by_sql("holdout_split", seasonal_folder).to_pandas())
     is_test = rows[f"{order}_order_split"] == "test"
     predicted = result_of(order).to_pandas()
-    test = rows[is_test].merge(predicted, validate="1:1")
+    test = rows[is_test].merge(predicted, on=["grid", "hour_start"], suffixes=("", "_given"), validate="1:1")
     assert len(test) == len(predicted) == is_test.sum()
+    for target in features.TARGET_COLUMNS:
+        # Hourly sums are kept to twelve decimals.
+        np.testing.assert_allclose(test[f"{target}_given"], test[target], rtol=0, atol=1e-12)
 
     utilization, energy = test["predicted_utilization_rate"], test["predicted_volume_kwh"]
     assert utilization.between(0, 1.5).all() and (energy >= 0).all()
@@ -104,6 +109,35 @@ def test_backtest_folds(result_of, seasonal_folder):
     assert all(0 < fold["model_mae"] <= fold["model_rmse"] < 10 for fold in folds.to_pylist())
 
 
+def test_the_backtest_beats_yesterday_where_days_differ(panel_rows):
+    """On a perfect daily cycle yesterday is hard to beat, so here every zone gets a different offset each day."""
+
+    def shifted(energy, hour):
+        return F.col(energy) + F.pmod(F.xxhash64("grid", F.col(hour).cast("date")), 40)
+
+    energies = {"volume_kwh": "hour_start", "target_volume_kwh": "target_hour_start"}
+    rows = panel_rows.withColumns({energy: shifted(energy, hour) for energy, hour in energies.items()})
+    folds = learning.rolling_origin_backtest(rows, FEW_TREES.boosting).collect()
+    assert len(folds) == 3 and all(fold.model_mae < fold.naive_mae for fold in folds)
+
+
+def test_shuffling_hurts_only_the_features_that_matter(result_of):
+    groups = {row["feature_group"]: row for row in result_of("importance").to_pylist()}
+    assert [groups[name]["feature_count"] for name in (*forecast.FEATURE_GROUPS, "none")] == [4, 7, 6, 5, 6, 4, 4, 0]
+    held_out = result_of("zone").to_pandas()
+    assert {row["test_rows"] for row in groups.values()} == {len(held_out)}
+    errors = held_out["predicted_volume_kwh"] - held_out["target_volume_kwh"]
+    assert groups["none"]["rmse"] == pytest.approx(rms(errors))
+    assert groups["none"]["rmse_increase"] == 0 and groups["measures"]["rmse_increase"] > 10
+    assert groups["ratios"]["utilization_rmse_increase"] > 0.1 > 10 * groups["zone"]["utilization_rmse_increase"]
+
+
+def test_donors_are_a_permutation_of_the_rows(panel_rows):
+    paired = with_donors(panel_rows)
+    assert_same_rows(paired.select("donor.*"), panel_rows.select(*FEATURE_COLUMNS))
+    assert abs(paired.select(F.corr("volume_kwh", "donor.volume_kwh")).first()[0]) < 0.1
+
+
 def test_weekly_versions_beat_persistence(result_of, seasonal_folder):
     weeks = result_of("weekly")
     assert_same_rows(weeks.drop_columns(["rmse", "utilization_rmse"]), by_sql("naive_weekly_errors", seasonal_folder))
@@ -147,6 +181,19 @@ def test_training_does_not_depend_on_row_order(panel_rows):
     assert_same_rows(one.predict(complete), other.predict(complete))
 
 
+def test_training_does_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    drawn = ((F.rand(seed) ** (1 + seed % 3)).alias(name) for seed, name in enumerate(FEATURE_COLUMNS))
+    rows = spark.range(30_000).select(F.col("id").alias("grid"), F.lit(0).alias("hour_start"), *drawn)
+    rows = materialize(rows.withColumn("target_volume_kwh", F.col("lon") * F.col("hour") + F.rand(99)), "examples")
+
+    def forecasts_with(partitions):
+        monkeypatch.setattr(forecast, "_task_count", lambda *_: partitions)
+        forecaster = train(rows.repartition(partitions), boosted_trees(FEW_TREES.boosting), ["volume_kwh"])
+        return forecaster.predict(rows).select("grid", "predicted_volume_kwh")
+
+    assert_same_rows(forecasts_with(2), forecasts_with(4))
+
+
 def test_any_regressor_will_do_and_no_feature_is_required(panel_rows):
     forecaster = train(features.labelled(panel_rows), LinearRegression(regParam=0.01))
     blank = panel_rows.limit(1).withColumns({name: F.lit(None).cast("double") for name in FEATURE_COLUMNS})

@@ -4,6 +4,7 @@ import csv
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tests.networks import FEW_TREES, at, clock, district_files, empty_network,
 from voltfare.config import Settings, TariffPolicy
 from voltfare.errors import InputError
 from voltfare.operators import metrics
-from voltfare.plans import reporting, runs
+from voltfare.operators.exports import ExportFolders
+from voltfare.plans import districts, reporting, runs
 from voltfare.plans.network import DistrictNetworks, FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.queries import districts as district_queries
@@ -71,6 +73,15 @@ def test_the_single_table_queries_equal_the_run(spark, seasonal_folder, results)
             assert_same_rows(result_of(name), getattr(results, name))
 
 
+def test_learned_reports_show_the_run_s_own_forecasts(spark, seasonal_folder, results):
+    figures = queries.learned_report_run(spark, seasonal_folder, FEW_TREES).toPandas().set_index(["report", "label"])
+    tariffs = rows_of(results.tariffs, "grid", "hour_start", "predicted_volume_kwh", "target_volume_kwh")
+    labels = [f"{grid} {hour:%Y-%m-%d %H}" for grid, hour, *_ in tariffs]
+    np.testing.assert_allclose(figures.loc["forecast_sample"].loc[labels], [row[2:] for row in tariffs])
+    assert figures["actual_kwh"].count() == figures.loc["tariff_histogram", "value"].sum() == LABELLED_ROWS
+    assert dict(figures.loc["headline", "value"]) == pytest.approx(dict(rows_of(results.metrics, "metric", "value")))
+
+
 def test_a_rerun_replaces_earlier_and_half_written_output(spark, seasonal_folder, tmp_path):
     network = FeedNetwork(spark, seasonal_folder)
     before = dict(rows_of(runs.run_baseline(network, str(tmp_path)), "metric", "value"))
@@ -102,7 +113,7 @@ def test_a_district_gets_the_same_features_alone_as_among_others(spark, seasonal
 
     def features_of_own(lines):
         log = FeedNetwork(spark, seasonal_folder).session_log
-        panel = build_panel(DistrictNetworks(frame(spark, INPUT_SCHEMAS["export_lines"], lines), log))
+        panel = build_panel(DistrictNetworks(ExportFolders(frame(spark, INPUT_SCHEMAS["export_lines"], lines)), log))
         return panel.rows.where(F.col("folder_id") == 1)
 
     inputs = {"alone": file_lines(1, own), "among others": file_lines(1, own) + file_lines(2, other)}
@@ -111,10 +122,37 @@ def test_a_district_gets_the_same_features_alone_as_among_others(spark, seasonal
         assert_same_rows(result_of("among others"), result_of("alone"))
 
 
-def test_every_district_with_readings_gets_its_own_metrics(spark, sample_folder):
+def test_a_rerun_leaves_no_stale_district_and_names_what_stopped_each(spark, tmp_path):
+    def run(folders, flat_tariff):
+        lines = [line for folder_id, files in folders.items() for line in file_lines(folder_id, files)]
+        inputs = frame(spark, INPUT_SCHEMAS["export_lines"], lines), frame(spark, INPUT_SCHEMAS["charge_sessions"], [])
+        settings = Settings(policy=TariffPolicy(flat_tariff=flat_tariff))
+        return districts.run_districts(*inputs, str(tmp_path), settings, runs.run_full_baseline)
+
+    clean = district_files([4, 8], 2.0)
+    run({1: clean, 2: clean, 3: clean, 4: clean}, 15.0)
+    broken = {**clean, "time.csv": "", "adj.csv": "", "price.csv": "tick,4\n1,1"}
+    statuses = run({1: clean, 2: broken, 3: district_files([4, 8], 2.0, hours=1)}, 30.0)
+    assert sorted(map(tuple, districts.with_result_summary(statuses, str(tmp_path)).collect())) == [
+        (1, "done", [], [], 2, 10, 2, pytest.approx(0.4), 8),
+        (2, "stopped", ["adj.csv", "time.csv"], ["price.csv"], 0, 0, 0, None, None),
+        (3, "too_small", [], [], 0, 0, 0, None, None),
+    ]
+    assert {path.name for path in tmp_path.rglob("folder_id=*")} == {"folder_id=1"}
+
+
+def test_a_run_in_which_every_district_is_stopped_still_reports_them(spark, tmp_path):
+    folder = write_tables(tmp_path, {"export_lines": file_lines(5, {"notes.txt": "x"}), "charge_sessions": []})
+    (row,) = district_queries.export_folder_run_status(spark, folder).collect()
+    assert (row.status, len(row.missing_files), row.tariff_rows) == ("stopped", 9, 0)
+
+
+def test_every_complete_district_gets_its_own_metrics(spark, sample_folder):
     table = district_queries.export_folder_tariff_run(spark, sample_folder, FEW_TREES).toPandas()
-    figures = table.pivot(index="folder_id", columns="metric", values="value")
-    assert set(figures.index) == set(by_sql("wide_to_hourly", sample_folder)["folder_id"].to_pylist())
+    figures = table[table["status"] == "done"].pivot(index="folder_id", columns="metric", values="value")
+    manifest = by_sql("export_folder_ingest", sample_folder).to_pandas()
+    assert set(table["folder_id"]) == set(manifest["folder_id"])
+    assert set(figures.index) == set(manifest.loc[manifest["folder_complete"], "folder_id"])
     assert set(figures.columns) == set(metrics.METRIC_NAMES)
     assert (figures["RMSE"] >= figures["MAE"]).all()
     assert figures["Pricing Efficiency Score"].between(13.2, 21.75).all()
@@ -130,5 +168,5 @@ def test_a_district_scores_the_same_from_its_csv_folder_as_from_feeds(spark, tmp
         feeds[f"{row['measure']}_readings"].append((row["grid"], row["tick"] - 1, *meter, row["reading"], at(9)))
     write_tables(tmp_path, feeds, part=1)
 
-    from_files = district_queries.export_folder_baseline_run(spark, folder).where("folder_id = 1").drop("folder_id")
-    assert_same_rows(from_files, by_sql("baseline_run_end_to_end", folder))
+    from_files = district_queries.export_folder_baseline_run(spark, folder).where("folder_id = 1")
+    assert_same_rows(from_files.drop("folder_id", "status"), by_sql("baseline_run_end_to_end", folder))

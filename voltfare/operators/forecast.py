@@ -2,6 +2,9 @@
 
 Boosting starts from the no-change forecast, so the trees learn the change from this hour to the next. Zones differ
 in size by a factor of hundreds, and binned trees would otherwise spend their splits on retracing the level.
+
+MLlib would draw its bin edges from a sample of each partition, so that the model changed with the number of cores.
+The features are therefore binned beforehand, once for all models, at edges that depend on the rows alone.
 """
 
 import math
@@ -10,8 +13,10 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel, Predictor
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +34,21 @@ from voltfare.session import run_together
 from voltfare.sources import files
 from voltfare.sources.scratch import ensure_checkpoint_dir
 
-FEATURE_COLUMNS = (
-    *MEASURES,
-    *("charger_count", "fast_count", "slow_count"),
-    *SUPPLY_COLUMNS,
-    *("area", "lon", "la", "cbd", "dynamic_pricing", "spatial_cluster"),
-    *("fast_share", "slow_share", "utilization_rate", "occupancy_density", "queue_length_proxy"),
-    *CALENDAR_COLUMNS,
-    *(f"neighbor_{name}" for name in NEIGHBOR_COLUMNS),
-    *PROFILE_COLUMNS,
-)
-
+FEATURE_GROUPS = {
+    "measures": MEASURES,
+    "supply": ("charger_count", "fast_count", "slow_count", *SUPPLY_COLUMNS),
+    "zone": ("area", "lon", "la", "cbd", "dynamic_pricing", "spatial_cluster"),
+    "ratios": ("fast_share", "slow_share", "utilization_rate", "occupancy_density", "queue_length_proxy"),
+    "calendar": CALENDAR_COLUMNS,
+    "neighbors": tuple(f"neighbor_{name}" for name in NEIGHBOR_COLUMNS),
+    "session_profile": PROFILE_COLUMNS,
+}
+FEATURE_COLUMNS = tuple(name for group in FEATURE_GROUPS.values() for name in group)
+
+# Bin edges and stand-ins for nulls come from about so many rows, drawn by a hash of their key.
+SKETCH_ROWS = 100_000
+# No bin holds a smaller share of the rows, so MLlib's own sample of 10,000 meets every bin and keeps its edges.
+MIN_BIN_SHARE = 1 / 400
 # Every level of every tree is a Spark job, so tasks must be large enough to be worth starting.
 MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -48,7 +57,7 @@ _SAVED_MARKER = "description/_SAVED"
 
 @dataclass(frozen=True)
 class Forecaster:
-    """One trained model per quantity, and the training medians that stand in for null features."""
+    """The binning and one trained model per quantity, and the training medians that stand in for null features."""
 
     quantities: Sequence[str]
     models: PipelineModel
@@ -56,7 +65,7 @@ class Forecaster:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<quantity>`` for each quantity. Forecasts are never null, whatever the row lacks."""
-        scored = self.models.transform(_with_features(rows, self.fill_values))
+        scored = self.models.transform(_filled(rows, self.fill_values))
         estimates = {name: _starting_point(name) + F.col(f"{name}_change") for name in self.quantities}
         return with_forecasts(scored, estimates).select(*rows.columns, *(f"predicted_{name}" for name in estimates))
 
@@ -108,30 +117,62 @@ def train(rows: DataFrame, regressor: Predictor, quantities: Sequence[str] = QUA
     Without any rows there is nothing to learn, and the result forecasts no change.
     """
     spark = rows.sparkSession
-    medians = (F.percentile_approx(_as_number(name), 0.5, 1000) for name in FEATURE_COLUMNS)
-    count, *values = rows.agg(F.count("*"), *map(or_zero, medians)).first()
-    fill_values = dict(zip(FEATURE_COLUMNS, values))
+    count = rows.count()
     if count == 0:
-        return Forecaster(quantities, PipelineModel([_no_change(name) for name in quantities]), fill_values)
+        no_change = PipelineModel([_no_change(name) for name in quantities])
+        return Forecaster(quantities, no_change, dict.fromkeys(FEATURE_COLUMNS, 0.0))
+    bins = regressor.getOrDefault("maxBins") if regressor.hasParam("maxBins") else Boosting().bins
+    fill_values, edges = _sketch(rows, count, bins)
+    filled, binned = ([f"{step}_{name}" for name in FEATURE_COLUMNS] for step in ("filled", "binned"))
+    binning = [
+        Bucketizer(splitsArray=edges, inputCols=filled, outputCols=binned),
+        VectorAssembler(inputCols=binned, outputCol="features"),
+    ]
 
     # A fixed row order makes the fit repeatable, and the checkpoint spares thousands of jobs the lineage.
     ensure_checkpoint_dir(spark)
     ordered = rows.repartition(_task_count(spark, count), *ZONE_HOUR).sortWithinPartitions(*ZONE_HOUR)
     changes = ((F.col(f"target_{name}") - _starting_point(name)).alias(name) for name in quantities)
-    examples = _with_features(ordered, fill_values).select("features", *changes).checkpoint()
+    # With the binning's metadata, MLlib would take bin numbers for categories without an order.
+    vectors = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(binned)}})
+    examples = PipelineModel(binning).transform(_filled(ordered, fill_values)).select(vectors, *changes).checkpoint()
 
     learners = [regressor.copy().setLabelCol(name).setPredictionCol(f"{name}_change") for name in quantities]
     models = run_together(spark, [partial(learner.fit, examples) for learner in learners])
-    return Forecaster(quantities, PipelineModel(models), fill_values)
+    return Forecaster(quantities, PipelineModel([*binning, *models]), fill_values)
+
+
+def trainings_at_once(rows: DataFrame) -> int:
+    """How many trainings on up to these rows may run side by side, given that each model caches its own copy."""
+    room = rows.sparkSession.sparkContext.defaultParallelism * MAX_ROWS_PER_TASK
+    return max(1, room // (len(QUANTITIES) * max(rows.count(), 1)))
+
+
+def _sketch(rows: DataFrame, count: int, bins: int) -> tuple[dict[str, float], list[list[float]]]:
+    """Each feature's median and bin edges. Single precision hides the last digits, which row order can change."""
+    drawn = rows.where(F.pmod(F.xxhash64(*ZONE_HOUR), count) < SKETCH_ROWS)
+    sample = drawn.select(*(finite(F.col(name).cast("float")).alias(name) for name in FEATURE_COLUMNS)).toArrow()
+    fill_values = {name: pc.quantile(sample[name], 0.5)[0].as_py() or 0.0 for name in FEATURE_COLUMNS}
+    columns = (np.sort(sample[name].fill_null(fill_values[name])).astype(float) for name in FEATURE_COLUMNS)
+    return fill_values, [[-math.inf, *(_bin_edges(values, bins) or [0.0]), math.inf] for values in columns]
 
 
-def _as_number(name: str) -> Column:
-    return finite(F.col(name).cast("double"))
+def _bin_edges(ordered: np.ndarray, bins: int) -> list[float]:
+    """Edges between distinct values, such that each bin takes an equal share of the rows that are left."""
+    least = math.ceil(MIN_BIN_SHARE * len(ordered))
+    steps = np.flatnonzero(np.diff(ordered)) + 1
+    edges, start = [], 0
+    while len(edges) < bins - 1 and len(steps := steps[(steps >= start + least) & (steps <= len(ordered) - least)]):
+        bins_left = bins - len(edges)
+        wanted = start + (len(ordered) - start) / bins_left if len(steps) >= bins_left else start
+        start = steps[np.abs(steps - wanted).argmin()]
+        edges.append(float(ordered[start - 1] + ordered[start]) / 2)
+    return edges
 
 
-def _with_features(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
-    filled = {f"filled_{name}": F.coalesce(_as_number(name), F.lit(fill_values[name])) for name in FEATURE_COLUMNS}
-    return VectorAssembler(inputCols=list(filled), outputCol="features").transform(rows.withColumns(filled))
+def _filled(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
+    numbers = {name: finite(F.col(name).cast("double")) for name in FEATURE_COLUMNS}
+    return rows.withColumns({f"filled_{name}": F.coalesce(numbers[name], F.lit(fill_values[name])) for name in numbers})
 
 
 def _starting_point(quantity: str) -> Column:

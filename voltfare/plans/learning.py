@@ -12,7 +12,7 @@ from voltfare.config import Boosting, Holdout, Settings
 from voltfare.functions.clock import HOURS_PER_DAY, start_of_week
 from voltfare.functions.numeric import clip
 from voltfare.operators import features, naive
-from voltfare.operators.forecast import Forecaster, boosted_trees, train
+from voltfare.operators.forecast import Forecaster, boosted_trees, train, trainings_at_once
 from voltfare.operators.holdout import held_out_rows, training_rows, with_split
 from voltfare.operators.metrics import forecast_error, mae, prediction_errors, rmse
 from voltfare.plans.network import Network
@@ -70,7 +70,8 @@ def compare_forecasters(rows: DataFrame, candidates: Mapping[str, Boosting]) ->
     """The holdout errors of each candidate, of the no-change forecast and of the training mean."""
     training, test = training_rows(rows), held_out_rows(rows)
     fits = [partial(train, training, boosted_trees(config)) for config in candidates.values()]
-    forecasts = {name: fitted.predict(test) for name, fitted in zip(candidates, run_together(rows.sparkSession, fits))}
+    fitted = run_together(rows.sparkSession, fits, trainings_at_once(rows))
+    forecasts = {name: forecaster.predict(test) for name, forecaster in zip(candidates, fitted)}
     forecasts["persistence"] = naive.persistence_forecast(test)
     forecasts["training_mean"] = naive.mean_forecast(test, training)
     sizes = [F.lit(training.count()).cast("long").alias("train_rows"), F.count("*").alias("test_rows")]
@@ -105,7 +106,8 @@ def rolling_origin_backtest(rows: DataFrame, boosting: Boosting = Boosting(), da
         )
 
     folds = [partial(fold, *origin) for origin in _origins(rows, day)[-days:]]
-    return reduce(DataFrame.unionByName, run_together(spark, folds), no_rows(spark, _BACKTEST_COLUMNS))
+    scores = run_together(spark, folds, trainings_at_once(rows))
+    return reduce(DataFrame.unionByName, scores, no_rows(spark, _BACKTEST_COLUMNS))
 
 
 def recalibrate_weekly(rows: DataFrame, model_folder: str, boosting: Boosting = Boosting()) -> DataFrame:
@@ -133,7 +135,8 @@ def recalibrate_weekly(rows: DataFrame, model_folder: str, boosting: Boosting =
         )
 
     versions = [partial(track, version, *origin) for version, origin in enumerate(_origins(rows, week), start=1)]
-    return reduce(DataFrame.unionByName, run_together(spark, versions), no_rows(spark, _RECALIBRATION_COLUMNS))
+    scores = run_together(spark, versions, trainings_at_once(rows))
+    return reduce(DataFrame.unionByName, scores, no_rows(spark, _RECALIBRATION_COLUMNS))
 
 
 def _origins(rows: DataFrame, period: Column) -> list[tuple[date, int]]:

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from voltfare.config import FALLBACK_BOOSTING, Boosting, Settings
 from voltfare.feeds import VOLUME
 from voltfare.operators import metrics, naive, pricing, resample
+from voltfare.operators.holdout import held_out_rows
+from voltfare.operators.importance import permutation_importance
 from voltfare.plans import learning, serving
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.plans.runs import baseline_tariffs
-from voltfare.sources.scratch import new_folder
+from voltfare.sources.scratch import materialize, new_folder
 
 
 def seasonal_naive_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,9 +46,16 @@ def demand_forecast_future_hours(spark: SparkSession, folder: str, settings: Set
     return demand_forecast_holdout(spark, folder, settings.updated({"holdout": {"order": "time"}}))
 
 
+def forecast_feature_importance(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """How much worse the held-out forecasts get when each group of features is shuffled among the rows."""
+    learned = learning.learn(FeedNetwork(spark, folder), settings)
+    return permutation_importance(held_out_rows(learned.rows), learned.forecaster)
+
+
 def latest_hour_tariffs(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every zone's tariff for the coming hour, from forecasters that were trained, saved and loaded again."""
-    network, model_folder = FeedNetwork(spark, folder), new_folder(spark, "model")
+    zone_hours = materialize(FeedNetwork(spark, folder).hourly, "zone-hours")
+    network, model_folder = FeedNetwork(spark, folder, zone_hours), new_folder(spark, "model")
     serving.train_and_save(network, model_folder, settings)
     return serving.price_latest_hour(network, model_folder, settings)
 

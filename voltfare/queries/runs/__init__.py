@@ -38,3 +38,11 @@ def report_tables_run(spark: SparkSession, folder: str) -> DataFrame:
     result_folder = new_folder(spark, "results")
     runs.run_full_baseline(FeedNetwork(spark, folder), result_folder)
     return reporting.key_figures(reporting.write_reports(spark, result_folder, new_folder(spark, "reports")))
+
+
+def learned_report_run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """Write the main job's results, then all reports from those files, and return their figures and plotted points."""
+    result_folder = new_folder(spark, "results")
+    runs.run_tariffs(FeedNetwork(spark, folder), result_folder, settings)
+    reports = reporting.write_reports(spark, result_folder, new_folder(spark, "reports"))
+    return reporting.key_figures_with_sample(reports)

@@ -34,12 +34,12 @@ def full_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs at once and return their results in order.
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Submit independent Spark jobs side by side and return their results in order.
 
     Iterative jobs such as model fits leave most executors idle between their short stages; overlapping them
     fills those pauses. Each job keeps the caller's job group, so cancelling the caller cancels them all.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -46,7 +46,8 @@ def test_feed_commands_show_their_result(seasonal_folder, tmp_path, capsys, comm
 
 
 def test_upsert_stops_at_the_last_complete_day(spark, seasonal_folder, tmp_path):
-    main(f"upsert --through 2024-03-10 --inputs {seasonal_folder} --output {tmp_path}".split())
+    for day in ("2024-03-09", "2024-03-10"):
+        main(f"upsert --through {day} --inputs {seasonal_folder} --output {tmp_path}".split())
     loads = ZoneHourTable(spark, str(tmp_path)).load_history().select("last_load").distinct()
     assert rows_of(loads) == [(date(2024, 3, 9),), (date(2024, 3, 10),)]
 

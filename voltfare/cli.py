@@ -12,7 +12,7 @@ from voltfare.config import Settings
 from voltfare.feeds import FEEDS
 from voltfare.plans import learning, reporting, runs, serving
 from voltfare.plans.districts import run_districts
-from voltfare.plans.incremental import ZoneHourTable, load_dates
+from voltfare.plans.incremental import ZoneHourTable
 from voltfare.plans.ingest import ingest_folders
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
@@ -87,7 +87,7 @@ def recalibrate(spark: SparkSession, inputs: str, model: str, settings: Settings
 def upsert(spark: SparkSession, inputs: str, output: str, through: date) -> DataFrame:
     """Merge the daily loads that are not yet applied into the stored zone-hour table."""
     readings, table = FeedNetwork(spark, inputs).dated_readings(*FEEDS), ZoneHourTable(spark, output)
-    table.apply_loads(readings, [load for load in load_dates(readings) if load <= through])
+    table.catch_up(readings, through)
     return table.load_history()
 
 

@@ -20,7 +20,7 @@ from voltfare.functions.clock import start_of_hour, wall_clock
 from voltfare.functions.numeric import or_zero
 from voltfare.functions.parsing import parse_count, parse_integer, parse_number, parsed_once
 from voltfare.operators import graph, resample
-from voltfare.operators.joins import spread, use_all_cores
+from voltfare.operators.joins import fits_broadcast, salted_join, spread, use_all_cores
 from voltfare.operators.ranking import with_position
 from voltfare.sources.scratch import materialize
 
@@ -178,9 +178,14 @@ class ExportFolders:
         numbered = with_position(self._lines.where(F.col("file_name").isin(*files)), FILE, "line_no")
         return self._under_headers(numbered.withColumn("position", F.col("position") - 1), files)
 
+    @cached_property
+    def _few_headers(self) -> bool:
+        return fits_broadcast(self.headers, weight=1 + F.size("header") / 2)
+
     def _under_headers(self, lines: DataFrame, files: Sequence[str]) -> DataFrame:
-        # Headers are wide, so their size in bytes decides on a broadcast. In a shuffle, Spark splits a long file.
-        joined = lines.join(self.headers, list(FILE)).where(F.col("file_name").isin(*files))
+        lines, headers = (table.where(F.col("file_name").isin(*files)) for table in (lines, self.headers))
+        few = self._few_headers
+        joined = lines.join(F.broadcast(headers), list(FILE)) if few else salted_join(lines, headers, FILE)
         return _with_cells(joined.where(F.col("line_no") > F.col("header_line_no")))
 
 

@@ -31,7 +31,8 @@ def shingles(text):
 
 def leaks_in(text, percent=80):
     have, wanted = shingles(text), {item_id: shingles(item) for item_id, item in ITEMS}
-    return {key: len(have & own) / len(own) for key, own in wanted.items() if 100 * len(have & own) >= percent * len(own) > 0}
+    counts = {key: (len(have & own), len(own)) for key, own in wanted.items()}
+    return {key: found / size for key, (found, size) in counts.items() if 100 * found >= percent * size > 0}
 
 
 @pytest.mark.parametrize("percent", [50, 80])

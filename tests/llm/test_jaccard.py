@@ -34,7 +34,7 @@ def all_pairs(rows, percent=80):
 
 
 def tangled_rows():
-    """Families of near copies around the threshold, a long chain, growing texts, copies, and a passage they all share."""
+    """Families of near copies around the threshold, a long chain, growing texts, copies, and a shared passage."""
     passage, chain = prose(0, 60), prose(1, 400).split()
     texts = [edited(prose(size, size), n, n % 7) for size in (12, 45, 130, 600) for n in range(25)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
@@ -72,5 +72,6 @@ def test_no_documents(spark):
 
 def test_query_equals_all_pairs(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in by_sql("FROM documents", sample_folder).to_pylist()]
-    found = queries.near_duplicate_groups(spark, sample_folder).select("doc_id", "n_shingles", "n_links", "component_id")
-    assert Counter(map(tuple, found.collect())) == Counter(all_pairs(rows))
+    found = queries.near_duplicate_groups(spark, sample_folder)
+    found = found.select("doc_id", "n_shingles", "n_links", "component_id").collect()
+    assert Counter(map(tuple, found)) == Counter(all_pairs(rows))

@@ -17,7 +17,8 @@ FILES = "doc_id bigint, path string, text string"
 
 def header(license_id):
     wording = textwrap.fill(" ".join(WORDINGS[license_id].split()), 76)
-    return textwrap.indent(f"Copyright (c) 2019 Example Corp.\nAll rights reserved.\n\n{wording}", "# ") + "\n\nimport os"
+    comment = textwrap.indent(f"Copyright (c) 2019 Example Corp.\nAll rights reserved.\n\n{wording}", "# ")
+    return f"{comment}\n\nimport os"
 
 
 def test_files_state_a_licence_or_inherit_the_nearest(spark, without_broadcasts):
@@ -28,13 +29,14 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, without_broadcasts)
         "// SPDX-License-Identifier: GPL-2.0": "GPL-2.0",
         "Copyright 2020 Example Corp. All rights reserved.": "LicenseRef-All-Rights-Reserved",
     }
+    titled = "Apache License\nVersion 2.0, January 2004\n\n" + prose(2, 300)
     cases = [
         ("app/LICENSE", WORDINGS["MIT"], "MIT", "stated"),
         ("app/main.py", "print(1)", "MIT", "inherited"),
         ("./app//a/b/c/deep.py", prose(1, 60_000), "MIT", "inherited"),
         ("app/license.py", "def check_license(): pass", "MIT", "inherited"),
         ("app/notes.txt", "You need a driving licence and the owner's permission.", "MIT", "inherited"),
-        ("app/vendor/COPYING.txt", "Apache License\nVersion 2.0, January 2004\n\n" + prose(2, 300), "Apache-2.0", "stated"),
+        ("app/vendor/COPYING.txt", titled, "Apache-2.0", "stated"),
         ("app/vendor/lib/empty.c", "", "Apache-2.0", "inherited"),
         ("app/vendor2/null.c", None, "MIT", "inherited"),
         ("app/custom/LICENSE.md", "Ask us first.", "NOASSERTION", "stated"),

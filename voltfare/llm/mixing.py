@@ -82,7 +82,7 @@ def source_targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """``origin, source_size, target``: shares by weight, with what capped sources cannot take reshared to the rest.
 
     Every target is ``min(level * weight, cap)``. Each pass raises the level by sharing out what the sources capped so
-    far leave, so only one row of sums reaches the driver however many sources there are.
+    far leave, so only one row of sums is ever collected, however many sources there are.
     """
     weights = weights.where(F.col("weight").between(0, 1e300))
     weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))

@@ -39,7 +39,7 @@ class Training:
     max_examples: int = 40_000
     features: int = 4_096
     penalty: float = 1.0
-    iterations: int = 40
+    iterations: int = 60
     seed: int = SEED
 
 
@@ -99,7 +99,9 @@ def train_classifier(
         def vector(text: bytes | None) -> SparseVector:
             return SparseVector(len(buckets), *prior.features(text or b""))
 
-        vectors = materialize(examples.select(vector("text").alias("features"), "label"), "vectors")
+        vectors = examples.select(vector("text").alias("features"), "label", F.xxhash64("text", "label").alias("place"))
+        # The sample's sparse vectors are a few megabytes. Summed in one fixed order, they give the same fit every time.
+        vectors = materialize(vectors, "vectors").coalesce(1).sortWithinPartitions("place")
         penalty = training.penalty / rows
         fitted = LogisticRegression(regParam=penalty, maxIter=training.iterations, standardization=False).fit(vectors)
         return replace(prior, weights=fitted.coefficients.toArray(), intercept=fitted.intercept)

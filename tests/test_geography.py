@@ -12,6 +12,7 @@ from voltfare.config import Clustering
 from voltfare.operators import clusters
 from voltfare.operators.clusters import with_clusters
 from voltfare.operators.components import component_roots
+from voltfare.operators.joins import BROADCAST_SETTING
 from voltfare.operators.nearest import nearest_zone
 from voltfare.operators.supply import SUPPLY_COLUMNS, with_station_supply
 from voltfare.plans.network import FeedNetwork
@@ -145,3 +146,10 @@ def test_components_of_long_paths_and_a_star(spark):
     roots = component_roots(frame(spark, "graph int, high bigint, low bigint", links), ["graph"])
     expected = [(graph, node, min(nodes)) for graph, nodes in parts for node in nodes if node != min(nodes)]
     assert rows_of(roots) == sorted(expected)
+
+
+def test_settled_graphs_are_retired_where_edges_are_many(spark, set_conf):
+    set_conf(BROADCAST_SETTING, "0")
+    links = [(1, node + 1, node) for node in range(6)] + [(2, 9, 8)]
+    roots = component_roots(frame(spark, "graph int, high bigint, low bigint", links), ["graph"])
+    assert rows_of(roots) == [*((1, node, 0) for node in range(1, 7)), (2, 9, 8)]

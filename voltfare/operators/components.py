@@ -20,26 +20,26 @@ def component_roots(links: DataFrame, graph_keys: Sequence[str] = ()) -> DataFra
     """``node, root`` for every linked node but the lowest of its component, which is that ``root``.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Rows that differ in ``graph_keys`` belong
-    to separate graphs, and a graph that has settled takes no part in later passes.
+    to separate graphs. Where there are many edges, a graph that has settled takes no part in later passes.
     """
     graph, limit = list(graph_keys), broadcast_limit(links.sparkSession)
     edge = [*graph, "high", "low"]
     edges = materialize(links.select(*edge), "links")
-    join = _broadcast_join if edges.count() <= limit else salted_join
+    many = edges.count() > limit
+    join = salted_join if many else _broadcast_join
     settled, spent = [], [edges]
     while True:
         rewired = _small_star(_large_star(edges, graph, join), graph, join)
         edges = materialize(rewired.groupBy(*edge).agg(F.max("moved").alias("moved")), "stars")
         discard(*spent)
-        graphs = edges.groupBy(*graph).agg(F.max("moved").alias("moving"))
-        moving, still = graphs.agg(F.count_if("moving"), F.count_if(~F.col("moving"))).first()
-        if not moving:
+        if edges.where("moved").isEmpty():
             stars = reduce(DataFrame.unionByName, settled, edges)
             return stars.select(*graph, F.col("high").alias("node"), F.col("low").alias("root"))
-        spent = [] if still else [edges]
-        if still:
-            settled.append(join(edges, graphs.where("moving"), graph, "anti"))
-            edges = join(edges, graphs.where("moving"), graph, "semi")
+        spent = [edges]
+        if many and graph:
+            moving = materialize(edges.where("moved").select(*graph).distinct(), "moving")
+            settled.append(materialize(join(edges, moving, graph, "anti"), "settled"))
+            edges, spent = join(edges, moving, graph, "semi"), [edges, moving]
 
 
 def _broadcast_join(edges: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

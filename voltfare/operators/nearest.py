@@ -8,7 +8,7 @@ memory, and a station on the other side of the globe is treated like any other.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from operator import add
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltfare.functions.geo import haversine_km, unit_vector
 from voltfare.operators.joins import fits_broadcast, salted_join
+from voltfare.session import run_together
 from voltfare.sources.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -37,10 +38,12 @@ def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = (
     share a position, such as the many entered as (0, 0), are searched for once.
     """
     centres = zones.dropna(subset=["la", "lon"]).groupBy(*scope, "la", "lon").agg(F.min("grid").alias("grid"))
-    centres = materialize(centres.withColumns(unit_vector(F.col("la"), F.col("lon"))), "zone-centres")
+    centres = centres.withColumns(unit_vector(F.col("la"), F.col("lon")))
     place = [*scope, "latitude", "longitude"]
     sites = stations.groupBy(*place).agg(F.min("station_id").alias("station_id"))
-    sites = materialize(sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude"))), "sites")
+    sites = sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
+    stores = [partial(materialize, centres, "zone-centres"), partial(materialize, sites, "sites")]
+    centres, sites = run_together(zones.sparkSession, stores)
     cells = [_cell(F.lit(level)) for level in _useful_levels(centres, scope)]
 
     every_octant = F.explode(F.sequence(F.lit(0), F.lit(OCTANTS - 1)))

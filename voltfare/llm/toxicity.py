@@ -88,7 +88,7 @@ def train_classifier(
     with temporary_tables(docs.sparkSession):
         examples = docs.select("doc_id", F.col("text").cast("binary")).join(drawn, "doc_id").drop("doc_id")
         tasks = min(docs.sparkSession.sparkContext.defaultParallelism, MAX_TRAINING_TASKS)
-        examples = materialize(examples.repartition(tasks, "text").distinct(), "examples").coalesce(tasks)
+        examples = materialize(examples.distinct().repartition(tasks), "examples").coalesce(tasks)
         rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         buckets, ratios = _log_count_ratios(examples, training.features)
         prior = Classifier(buckets, ratios, np.zeros(len(buckets)), math.log((toxic + 0.1) / (rows - toxic + 0.9)))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, records, tally
 from tests.networks import frame
@@ -62,6 +63,19 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark)
     assert tally(mixed, "doc_id", "text") == Counter(expected * 2)
 
 
+def test_a_source_that_is_mostly_one_repeated_row_still_reaches_its_target(spark, set_conf, without_broadcasts):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(0, prose(0, 10), f"lang{n % 7}", "web") for n in range(400)]
+    rows += [(n, prose(n, 10), "en", "web" if n <= 20 else "books") for n in range(1, 201)]
+    docs, weights = documents(spark, rows), frame(spark, WEIGHTS, [("web", 1.0), ("books", 1.0)])
+
+    planned = plan_mix(docs, weights).groupBy("source").agg(F.sum("copies")).collect()
+    mixed = records(mix_sources(docs, weights))
+    assert dict(planned) == Counter(row["source"] for row in mixed) == {"web": 300, "books": 300}
+    again = records(mix_sources(docs.repartition(5), weights))
+    assert tally(again, "doc_id", "lang") == tally(mixed, "doc_id", "lang")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "", "en", "web")]], ids=["no documents", "no words"])
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voltfare.config import SEED
 from voltfare.llm import text
-from voltfare.llm.rows import attach, row_key, working_name
+from voltfare.llm.rows import attach, numbered, row_key, working_name
 from voltfare.operators.joins import join_skewed
 from voltfare.operators.ranking import with_running_total
 from voltfare.sources.scratch import materialize, temporary_tables
@@ -49,33 +49,40 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
 
     ``weights`` has the columns ``source`` and ``weight``. Null is a source like any other. Nothing is taken from a
     source without a positive weight, nor is a document without words. Equal sizes are ordered by a seeded hash.
-    Repeated rows all count, and are drawn together: each gets the same number of copies.
+    Repeated rows all count, and each is drawn by itself.
     """
     with temporary_tables(docs.sparkSession) as keep:
         sized = docs.select(row_key(CONTENT), F.struct("source").alias("origin"), text.word_count(F.col("text")))
-        sized = sized.toDF("row", "origin", "size").groupBy("row", "origin", "size").agg(F.count("*").alias("repeats"))
+        sized = sized.toDF("row", "origin", "size").withColumn("serial", F.monotonically_increasing_id())
         sized = materialize(sized, "sizes")
         targets = source_targets(sized, weights, mix)
         rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
         rated = join_skewed(sized, targets, ["origin"], weight=1 + F.length(F.col("origin").cast("string")) / 64)
         rated = rated.withColumn("expected", rate.cast(FIXED_POINT))
 
-        order = [F.desc("size"), F.xxhash64(F.lit(mix.seed), "row"), "row"]
+        order = [F.desc("size"), F.xxhash64(F.lit(mix.seed), "row"), "row", "serial"]
         summed = with_running_total(rated, F.col("expected"), order, ["origin"])
         offset = (F.pmod(F.xxhash64(F.lit(mix.seed), "origin"), 10**9) / 10**9).cast(FIXED_POINT)
         start = F.col("before") + offset
         copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
-        every_repeat = summed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-        plan = every_repeat.select("row", "origin.source", "size", "source_size", "target", copies.alias("copies"))
+        plan = summed.select("row", "origin.source", "size", "source_size", "target", copies.alias("copies"))
         return keep(plan, "mix")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The mix itself: each row, with its columns unchanged, as often as ``plan_mix`` says."""
-    copies = working_name()
-    taken = plan_mix(docs, weights, mix).where("copies > 0").groupBy("row").agg(F.max("copies").alias(copies))
-    drawn = attach(docs, taken, "inner", CONTENT)
-    return drawn.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
+    copies, extras, number = (working_name() for _ in range(3))
+    fewest = F.min("copies")
+    taken = plan_mix(docs, weights, mix).groupBy("row")
+    taken = taken.agg(fewest.alias(copies), (F.sum("copies") - fewest * F.count("*")).alias(extras))
+    taken = materialize(taken.where(F.col(copies) + F.col(extras) > 0), "taken")
+    drawn, uneven = attach(docs, taken, "inner", CONTENT), F.col(extras) > 0
+    if not taken.where(uneven).isEmpty():
+        # Of these rows' repeats, only some get one copy more.
+        repeats = numbered(drawn.where(uneven), row_key(CONTENT), number)
+        repeats = repeats.withColumn(copies, F.col(copies) + (F.col(number) < F.col(extras)).cast("int"))
+        drawn = drawn.where(~uneven).union(repeats.drop(number))
+    return drawn.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies))).drop(copies, extras)
 
 
 def source_targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
@@ -86,7 +93,7 @@ def source_targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """
     weights = weights.where(F.col("weight").between(0, 1e300))
     weights = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").cast("double").alias("weight"))
-    sources = sized.groupBy("origin").agg(F.sum(F.col("size") * F.col("repeats")).alias("source_size"))
+    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size"))
     sources = materialize(sources.join(weights, "origin", "left").fillna({"weight": 0.0}), "sources")
 
     cap, level = F.col("source_size") * mix.max_repeats, 0.0

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.operators.joins import broadcast_if_small
+from voltfare.operators.ranking import with_running_total
+from voltfare.sources.scratch import materialize
 
 
 def row_key(content: Sequence[str] = ("text",)) -> Column:
@@ -23,6 +25,17 @@ def working_name() -> str:
     return f"working_{uuid.uuid4().hex}"
 
 
+def numbered(docs: DataFrame, key: Column, name: str) -> DataFrame:
+    """Add the column ``name``: 0, 1, 2 ... among the rows with the same ``key``, however many tasks those fill.
+
+    Rows go by a hash of all their columns, so the partitioning decides only between rows that are wholly alike.
+    """
+    whole = docs.select(key.alias("key"), F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("serial"))
+    whole = materialize(whole.withColumn("draw", F.xxhash64(F.col("doc").cast("string"))), "repeats")
+    counted = with_running_total(whole, F.lit(1), ["draw", "serial"], ["key"])
+    return counted.select("doc.*", F.col("before").alias(name))
+
+
 def attach(
     docs: DataFrame,
     facts: DataFrame,

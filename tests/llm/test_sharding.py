@@ -47,6 +47,18 @@ def test_a_group_too_large_for_a_shard_is_cut_and_odd_rows_are_placed(spark):
     assert max(Counter(row["shard"] for row in placed if row["text"] == rows[0][1]).values()) > 50
 
 
+def test_an_id_with_a_third_of_the_rows_is_spread_and_a_smaller_one_stays_together(spark, without_broadcasts):
+    rows = [(n, prose(n, 10), "en", "web") for n in range(2, 1_200)]
+    rows += [(0, prose(0, 10), "en", "web")] * 1_000 + [(None, prose(1, 10), None, None)] * 800
+    rows += [(1, prose(-n, 10), "en", "web") for n in range(20)]
+    no_links = frame(spark, "doc_id bigint, other_id bigint", [])
+    placed = records(assign_shards(documents(spark, rows), no_links, Sharding(shards=6)), *RESULTS)
+    sizes = loads(placed)
+    assert tally(placed, "doc_id", "text") == Counter(row[:2] for row in rows)
+    assert len(sizes) == 6 and sizes.max() <= 1.02 * sizes.mean()
+    assert len({row["shard"] for row in placed if row["doc_id"] == 1}) == 1
+
+
 @given(arrays(np.int64, (3, 3, 4), elements=st.integers(0, 9)), arrays(np.int64, 3, elements=st.integers(0, 20)))
 def test_quotas_never_overfill_a_shard(demand, room):
     moved = np.array([demand[to, :, :steps].sum(axis=1) for to, steps in enumerate(admitted_steps(demand, room))])

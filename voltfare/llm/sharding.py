@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import SEED
-from voltfare.llm.rows import working_name
-from voltfare.operators.joins import join_skewed
+from voltfare.llm.rows import numbered, working_name
+from voltfare.operators.joins import broadcast_if_small, join_skewed
 from voltfare.operators.ranking import with_running_total
 from voltfare.sources.scratch import discard, materialize, temporary_tables
 
@@ -25,6 +25,8 @@ GAIN_CLASSES = 8
 QUOTA_CELLS = 2**18
 # A document is bulky if fewer than so many like it make up one shard's share. That bounds their number.
 BULKY_PER_SHARD = 100
+# So many rows with one id move as one. More are split into linked pieces, so that no id overfills a task or a shard.
+REPEATS_TOGETHER = 8
 
 
 @dataclass(frozen=True)
@@ -58,15 +60,21 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding = Shardi
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard``, and ``slot``: 0, 1, 2 ... in a seeded order per shard.
 
     ``links`` has the columns ``doc_id`` and ``other_id``. Their direction, repeats, self-links and unknown or null ends
-    mean nothing. Rows that repeat an id stay together, in consecutive slots; rows without an id are placed by their
-    text. A group too large for one shard fills it and is cut. Ties are broken by seeded hashes, so reruns agree.
+    mean nothing. Rows that repeat an id get consecutive slots, eight at a time, and those pieces count as linked. Rows
+    without an id are placed by their text. A group too large for one shard fills it and is cut. Ties are broken by
+    seeded hashes, so reruns agree.
     """
-    node = working_name()
+    node, whole = working_name(), working_name()
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
     sized = docs.withColumns({node: F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")), "size": size})
     with temporary_tables(docs.sparkSession) as keep:
-        nodes = sized.select(F.col(node).alias("node"), "size").groupBy("node")
-        nodes = nodes.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+        nodes, is_crowded = materialize(_nodes(sized, node), "ids"), F.col("rows") > REPEATS_TOGETHER
+        if not nodes.where(is_crowded).isEmpty():
+            crowded = broadcast_if_small(keep(nodes.where(is_crowded).select(F.col("node").alias(node)), "crowded"))
+            pieces = keep(_in_pieces(sized.join(crowded, node, "semi"), node, whole), "pieces")
+            sized = sized.join(crowded, node, "anti").union(pieces.drop(whole))
+            nodes = nodes.where(~is_crowded).union(_nodes(pieces, node))
+            links = links.select("doc_id", "other_id").union(pieces.select(node, whole))
         order = [F.xxhash64(F.lit(sharding.seed), "shard", "node"), "node"]
         placed = with_running_total(_place(nodes, links, sharding), F.col("rows"), order, ["shard"])
         places = keep(placed.select(F.col("node").alias(node), "shard", F.col("before").alias("slot")), "shards")
@@ -90,6 +98,19 @@ def admitted_steps(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
         steps = np.minimum(steps, fitting)
 
 
+def _nodes(sized: DataFrame, node: str) -> DataFrame:
+    """``node, size, rows`` for each set of rows that move as one."""
+    together = sized.select(F.col(node).alias("node"), "size").groupBy("node")
+    return together.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+
+
+def _in_pieces(sized: DataFrame, node: str, whole: str) -> DataFrame:
+    """Give every piece but the first a ``node`` of its own, and add the node that it was cut from as ``whole``."""
+    piece = F.floor(F.col(whole) / REPEATS_TOGETHER)
+    own = F.when(piece == 0, F.col(node)).otherwise(F.xxhash64(node, piece))
+    return numbered(sized, F.col(node), whole).withColumns({node: own, whole: F.col(node)})
+
+
 def _place(nodes: DataFrame, links: DataFrame, sharding: Sharding) -> DataFrame:
     """The nodes with their ``shard``."""
     ends = [F.col(name).cast("long") for name in ("doc_id", "other_id")]

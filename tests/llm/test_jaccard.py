@@ -53,6 +53,30 @@ def test_links_and_components_equal_those_of_all_pairs(spark, without_broadcasts
     assert Counter(map(tuple, found)) == Counter(all_pairs(rows, percent))
 
 
+@pytest.mark.parametrize(("percent", "block_sets"), [(80, 2), (50, 4)])
+def test_groups_are_the_same_without_counting_links(spark, without_broadcasts, percent, block_sets):
+    rows, similarity = tangled_rows(), Similarity(min_percent=percent)
+    groups = jaccard.similarity_groups(documents(spark, rows), similarity, block_sets, count_links=False)
+    found = groups.select("row.doc_id", "component_id").collect()
+    assert "n_links" not in groups.columns
+    assert Counter(map(tuple, found)) == Counter((row[0], row[3]) for row in all_pairs(rows, percent))
+
+
+def test_grouping_near_copies_takes_work_in_proportion_to_their_number(spark, monkeypatch):
+    compare, placed = jaccard._compare, Counter()
+
+    def counting(sets, texts, similarity, tiled):
+        placed[texts.count()] += tiled.count()
+        return compare(sets, texts, similarity, tiled)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    for copies in (300, 1_200):
+        docs = documents(spark, [(n, f"{prose(1, 100)} page{n}", "en", "web") for n in range(copies)])
+        groups = jaccard.similarity_groups(docs, block_sets=20, count_links=False)
+        assert groups.where("component_id = 0").count() == copies
+    assert placed[1_200] < 5 * placed[300]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = tangled_rows()
     kept = records(jaccard.drop_near_duplicates(documents(spark, rows)))

@@ -10,7 +10,8 @@
 5. A tile reports one row per linked set, never its pairs, and connected components join up the tiles.
 
 Nothing is sampled or capped. Counting the links among g *different* near copies takes g squared comparisons, which
-are spread over as many tiles as it takes.
+are spread over as many tiles as it takes. The groups alone cost far less: tiles of adjacent blocks already connect
+nearly all of them, and only the sets that this leaves outside a band's main group are compared with all the others.
 """
 
 import math
@@ -19,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.llm import tiles
@@ -37,18 +38,20 @@ BLOCK_SHINGLES = 1_000_000
 MAX_COMMON_SHINGLES = 500_000
 TALLY_SHINGLES = 2_000_000
 MIN_TALLY = 3
-TILE = ("family", "band", "low_block", "high_block")
+BAND = ("family", "band")
+TILE = (*BAND, "low_block", "high_block")
 
 
 def similarity_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS, count_links: bool = True
 ) -> DataFrame:
     """``row, n_shingles, n_links, component_id, is_first`` for every row.
 
     Words are split at ASCII white space, with A to Z in lower case. ``n_links`` counts the other rows that a row links
     with, copies and repeated rows included. ``component_id`` is the smallest id reachable by links, and ``is_first``
     marks the row that has it. A text without words links with nothing. Rows without an id link like any other, and a
-    group of only such rows has a null ``component_id``.
+    group of only such rows has a null ``component_id``. Without ``count_links`` the groups are the same, and
+    ``n_links`` is left out.
     """
     texts = docs.select("doc_id", "text")
     with temporary_tables(docs.sparkSession) as keep:
@@ -59,9 +62,11 @@ def similarity_groups(
         sets = materialize(sets, "sets")
 
         families = materialize(_families(worded.dropDuplicates(["set"]), similarity), "families")
-        placed = _tiled(families, similarity, block_sets).join(sets.select("set", "bitmap"), "set")
-        screened = _by_tile(placed, lambda tile: tiles.screen(tile, similarity), placed.schema.toDDL())
-        links = materialize(_links(materialize(screened, "screened"), sets, texts, similarity), "links")
+        banded, compare = _banded(families, similarity, block_sets), partial(_compare, sets, texts, similarity)
+        if count_links:
+            links = compare(_tiled(banded, F.lit(0), F.col("blocks") - 1))
+        else:
+            links = _connecting_links(banded, compare, block_sets)
 
         rows = join_skewed(signed.select("row", "set"), materialize(_groups(links, sets), "groups"), ["set"], "left")
         first_row = F.coalesce("first.row", "row")
@@ -72,12 +77,12 @@ def similarity_groups(
             first_row["doc_id"].alias("component_id"),
             (first_row == F.col("row")).alias("is_first"),
         )
-        return keep(described, "similar")
+        return keep(described if count_links else described.drop("n_links"), "similar")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group, that with the smallest id, and one of each repeated row. Empty texts all stay."""
-    fates = similarity_groups(docs, similarity).groupBy("row", "is_first").count()
+    fates = similarity_groups(docs, similarity, count_links=False).groupBy("row", "is_first").count()
     affected = materialize(fates.where(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
     repeated = attach(docs, affected.where("is_first").select("row"), "semi")
     return attach(docs, affected.select("row"), "anti").union(repeated.dropDuplicates(["doc_id", "text"]))
@@ -157,25 +162,67 @@ def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.select(F.col("leader.digest").alias("family"), both).distinct()
 
 
-def _tiled(families: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """One row per set and tile. A set is at home in its own size band, and a guest in the band below."""
+def _banded(families: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Each set with its ``block`` among a band's ``blocks``. It is ``home`` in its own band, and a guest one below."""
     size = F.col("set.size").cast("long")
     own_band = F.floor(F.log(size) / math.log(101 / similarity.min_percent))
     banded = families.withColumn("band", F.explode(F.array(own_band, own_band - 1)))
     banded = banded.withColumn("home", F.col("band") == own_band)
-    blocks = F.least(F.ceil(F.greatest(F.count("*") / block_sets, F.sum(size) / BLOCK_SHINGLES)), F.count("*"))
-    bands = banded.groupBy("family", "band").agg(
-        F.count("*").alias("sets"), F.max(F.when(F.col("home"), size)).alias("largest"), blocks.alias("blocks")
+    bands = banded.groupBy(*BAND).agg(
+        F.count("*").alias("sets"),
+        F.max(F.when(F.col("home"), size)).alias("largest"),
+        _blocks_for(F.count("*"), F.sum(size), block_sets).alias("blocks"),
     )
     bands = materialize(bands.where((F.col("sets") > 1) & F.col("largest").isNotNull()), "bands")
+    placed = join_skewed(banded, bands, BAND).where(size * similarity.min_percent <= 100 * F.col("largest"))
+    return placed.select("set", *BAND, "home", "blocks", F.pmod("set.digest", "blocks").alias("block"))
+
+
+def _blocks_for(sets: Column, shingles: Column, block_sets: int) -> Column:
+    return F.least(F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)), sets)
+
+
+def _tiled(banded: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per set and tile, for the tiles of its own block with each block from ``first`` to ``last``."""
+    placed = banded.withColumn("other", F.explode(F.sequence(first, last)))
+    ends = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
+    side = F.signum(F.col("block") - F.col("other")).cast("int").alias("side")
+    return placed.select("set", *BAND, *ends, "home", side)
+
+
+def _connecting_links(banded: DataFrame, compare: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+    """Enough links to give the same components as all of them."""
+    block, blocks = F.col("block"), F.col("blocks")
+    links = compare(_tiled(banded, F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1)))
+    unfinished = banded.where(blocks > 2)
+    if unfinished.isEmpty():
+        return links
+    rooted = unfinished.join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
+    remaining = _stray_tiles(materialize(rooted, "unfinished"), block_sets)
+    return links if remaining.isEmpty() else links.union(compare(remaining))
+
+
+def _stray_tiles(rooted: DataFrame, block_sets: int) -> DataFrame:
+    """The tiles of all pairs but those within a band's main component. The first blocks hold the sets outside it."""
+    components = rooted.groupBy(*BAND, "root").agg(F.count("*").alias("sets"), F.sum("set.size").alias("shingles"))
+    main = F.max(F.struct("sets", "shingles", "root"))
+    bands = components.groupBy(*BAND).agg(
+        main["root"].alias("main"),
+        _blocks_for(main["sets"], main["shingles"], block_sets).alias("main_blocks"),
+        _blocks_for(F.sum("sets") - main["sets"], F.sum("shingles") - main["shingles"], block_sets).alias("strays"),
+    )
+    placed = join_skewed(rooted, materialize(bands.where("strays > 0"), "strays"), BAND)
+    stray, strays = F.col("root") != F.col("main"), F.col("strays")
+    block = F.when(stray, F.pmod("set.digest", strays)).otherwise(strays + F.pmod("set.digest", "main_blocks"))
+    partners = F.when(stray, strays + F.col("main_blocks")).otherwise(strays)
+    return _tiled(placed.withColumn("block", block), F.lit(0), partners - 1)
+
 
-    placed = join_skewed(banded, bands, ["family", "band"])
-    placed = placed.where(size * similarity.min_percent <= 100 * F.col("largest"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    own = F.pmod("set.digest", "blocks")
-    ends = [F.least(own, "other").alias("low_block"), F.greatest(own, "other").alias("high_block")]
-    side = F.signum(own - F.col("other")).cast("int").alias("side")
-    return placed.select("set", "family", "band", *ends, "home", side)
+def _compare(sets: DataFrame, texts: DataFrame, similarity: Similarity, tiled: DataFrame) -> DataFrame:
+    """The links within these tiles, screened by bitmap and then verified."""
+    placed = tiled.join(sets.select("set", "bitmap"), "set")
+    screened = _by_tile(placed, lambda tile: tiles.screen(tile, similarity), placed.schema.toDDL())
+    return materialize(_links(materialize(screened, "screened"), sets, texts, similarity), "links")
 
 
 def _by_tile(placed: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -195,13 +242,18 @@ def _links(screened: DataFrame, sets: DataFrame, texts: DataFrame, similarity: S
     return _by_tile(placed, lambda tile: tiles.link(tile, similarity), f"set {name}, root {name}, links bigint")
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """``set, root`` for every linked set but the one that names its component."""
+    edges = links.where(F.col("set") != F.col("root"))
+    edges = edges.select(F.greatest("set", "root").alias("high"), F.least("set", "root").alias("low"))
+    return component_roots(edges).withColumnRenamed("node", "set")
+
+
 def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
     """``set, n_links, first`` for the sets that have copies or links, with the first row of the whole component."""
-    edges = links.where(F.col("set") != F.col("root"))
-    roots = component_roots(edges.select(F.greatest("set", "root").alias("high"), F.least("set", "root").alias("low")))
     counted = sets.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
     counted = counted.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
-    rooted = counted.join(roots.withColumnRenamed("node", "set"), "set", "left")
+    rooted = counted.join(_roots(links), "set", "left")
     rooted = materialize(rooted.select("set", "n_links", "first", F.coalesce("root", "set").alias("root")), "rooted")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return join_skewed(rooted.drop("first"), firsts, ["root"]).drop("root")

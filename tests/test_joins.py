@@ -43,6 +43,15 @@ def test_salted_join_shares_a_hot_key_among_tasks(spark, set_conf, how):
     assert max(count for _, count in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())) < 150
 
 
+def test_salted_join_shares_identical_rows_among_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(640, numPartitions=32).select(F.least("id", F.lit(1)).alias("grid"))
+    joined = joins.salted_join(rows, frame(spark, "grid bigint, name string", [(1, "hub")]), ["grid"], rows_per_salt=10)
+    per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert sum(per_task) == 639 and max(per_task) < 400
+
+
 def test_only_a_small_lookup_is_broadcast(spark, set_conf):
     set_conf(joins.BROADCAST_SETTING, "5")
     assert is_broadcast(joins.broadcast_if_small(spark.range(5)))

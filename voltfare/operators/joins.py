@@ -56,18 +56,26 @@ def join_skewed(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the most frequent keys of ``rows``, and repeats only their lookup rows.
 
-    As many keys are salted as there are partitions, so no other key holds more than one partition's share.
+    As many keys are salted as there are partitions, so no other key holds more than one partition's share. A row's
+    salt is a hash of the columns ``salt_by``, by default all, and of its input partition. So rows that are wholly
+    alike are spread too, and a task that runs again picks the same salts in whatever order its rows arrive.
     """
     keys, width = list(keys), full_width(rows.sparkSession)
     hot_keys = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(width))
     hot_keys = F.broadcast(hot_keys.limit(width).select(*keys, salts.alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    draw = F.xxhash64(F.spark_partition_id(), *(rows.columns if salt_by is None else salt_by))
+    salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(draw, salts))
     copies = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
 

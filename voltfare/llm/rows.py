@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltfare.operators.joins import broadcast_if_small
+from voltfare.operators.joins import ROWS_PER_SALT, fits_broadcast, salted_join
 from voltfare.operators.ranking import with_running_total
 from voltfare.sources.scratch import materialize
 
@@ -43,8 +43,18 @@ def attach(
     content: Sequence[str] = ("text",),
     weight: Column | None = None,
 ) -> DataFrame:
-    """Join ``facts``, which has at most one row per ``row``, to the documents, replacing columns of the same names."""
+    """Join ``facts``, which has at most one row per ``row``, to the documents, replacing columns of the same names.
+
+    Few facts are broadcast. Otherwise the documents are shuffled, and a much-repeated row is shared among tasks.
+    """
     key = working_name()
-    added = [name for name in facts.columns if name != "row"]
-    lookup = broadcast_if_small(facts.withColumnRenamed("row", key), weight)
-    return docs.withColumn(key, row_key(content)).drop(*added).join(lookup, key, how).drop(key)
+    added = [] if how in ("semi", "anti") else [name for name in facts.columns if name != "row"]
+    keyed, lookup = docs.withColumn(key, row_key(content)).drop(*added), facts.withColumnRenamed("row", key)
+    if fits_broadcast(lookup, weight):
+        return keyed.join(F.broadcast(lookup), key, how).drop(key)
+    # The ids alone show that no row is much repeated, and spare a pass over the texts.
+    if docs.groupBy("doc_id").count().where(F.col("count") > ROWS_PER_SALT).isEmpty():
+        return keyed.join(lookup, key, how).drop(key)
+    doc = working_name()
+    joined = salted_join(keyed.select(key, F.struct("*").alias(doc)), lookup, [key], how, ROWS_PER_SALT, salt_by=())
+    return joined.select(f"{doc}.*", *(name for name in added if name in joined.columns)).drop(key)

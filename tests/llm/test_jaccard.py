@@ -62,14 +62,31 @@ def test_groups_are_the_same_without_counting_links(spark, without_broadcasts, p
     assert Counter(map(tuple, found)) == Counter((row[0], row[3]) for row in all_pairs(rows, percent))
 
 
-def test_grouping_near_copies_takes_work_in_proportion_to_their_number(spark, monkeypatch):
-    compare, placed = jaccard._compare, Counter()
+@pytest.fixture
+def placed(monkeypatch):
+    """How many rows went to tiles, by the size of the corpus."""
+    compare, counts = jaccard._compare, Counter()
 
     def counting(sets, texts, similarity, tiled):
-        placed[texts.count()] += tiled.count()
+        counts[texts.count()] += tiled.count()
         return compare(sets, texts, similarity, tiled)
 
     monkeypatch.setattr(jaccard, "_compare", counting)
+    return counts
+
+
+def test_links_of_a_crowd_are_counted_exactly_without_tiling_its_pairs(spark, placed):
+    page = prose(1, 100)
+    texts = [f"{page} page{n % 900}" for n in range(1_000)] + [edited(page, n, 1 + n % 4) for n in range(6)]
+    rows = [(n, text, "en", "web") for n, text in enumerate(texts)]
+    groups = jaccard.similarity_groups(documents(spark, rows), block_sets=10)
+    found = groups.select("row.doc_id", "n_shingles", "n_links", "component_id").collect()
+    assert Counter(map(tuple, found)) == Counter(all_pairs(rows))
+    # All pairs of blocks would send each of the 900 sets to 90 tiles in every family.
+    assert placed[len(rows)] < 10 * 900
+
+
+def test_grouping_near_copies_takes_work_in_proportion_to_their_number(spark, placed):
     for copies in (300, 1_200):
         docs = documents(spark, [(n, f"{prose(1, 100)} page{n}", "en", "web") for n in range(copies)])
         groups = jaccard.similarity_groups(docs, block_sets=20, count_links=False)

@@ -9,9 +9,10 @@
    sets still in question send their sorted shingles, for exact intersection.
 5. A tile reports one row per linked set, never its pairs, and connected components join up the tiles.
 
-Nothing is sampled or capped. Counting the links among g *different* near copies takes g squared comparisons, which
-are spread over as many tiles as it takes. The groups alone cost far less: tiles of adjacent blocks already connect
-nearly all of them, and only the sets that this leaves outside a band's main group are compared with all the others.
+No link is lost, yet a crowded band does not have all its pairs compared. Sets that lie close enough to a common centre
+all link with each other, by the triangle inequality. They form a *clique*, whose links are counted by a sum, and only
+the sets outside it are compared with all the others. Where only the groups are wanted, loose crowds are cheap too:
+tiles of adjacent blocks already connect nearly all their sets, and that main group takes the place of the clique.
 """
 
 import math
@@ -34,6 +35,10 @@ from voltfare.sources.scratch import materialize, temporary_tables
 # A block holds about so many sets or shingles at most, and a tile two blocks.
 BLOCK_SETS = 1_024
 BLOCK_SHINGLES = 1_000_000
+# A band with more blocks than this is crowded. Up to here, all its blocks are adjacent.
+FEW_BLOCKS = 2
+# About so many of a crowd's sets vote on its centre. Which ones do affects the work, never the result.
+CENTRE_VOTERS = 64
 # Every task holds the list of common shingles. Its length affects the work, never the result.
 MAX_COMMON_SHINGLES = 500_000
 TALLY_SHINGLES = 2_000_000
@@ -62,11 +67,11 @@ def similarity_groups(
         sets = materialize(sets, "sets")
 
         families = materialize(_families(worded.dropDuplicates(["set"]), similarity), "families")
-        banded, compare = _banded(families, similarity, block_sets), partial(_compare, sets, texts, similarity)
+        banded = _banded(families, similarity, block_sets)
         if count_links:
-            links = compare(_tiled(banded, F.lit(0), F.col("blocks") - 1))
+            links = _counted_links(banded, sets, texts, similarity, block_sets)
         else:
-            links = _connecting_links(banded, compare, block_sets)
+            links = _connecting_links(banded, partial(_compare, sets, texts, similarity), block_sets)
 
         rows = join_skewed(signed.select("row", "set"), materialize(_groups(links, sets), "groups"), ["set"], "left")
         first_row = F.coalesce("first.row", "row")
@@ -190,20 +195,57 @@ def _tiled(banded: DataFrame, first: Column, last: Column) -> DataFrame:
     return placed.select("set", *BAND, *ends, "home", side)
 
 
+def _counted_links(
+    banded: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
+) -> DataFrame:
+    """Every link exactly once: those within a clique by a sum, and all others in tiles."""
+    crowded = banded.where(F.col("blocks") > FEW_BLOCKS)
+    tiled = _tiled(banded.where(F.col("blocks") <= FEW_BLOCKS), F.lit(0), F.col("blocks") - 1)
+    if crowded.isEmpty():
+        return _compare(sets, texts, similarity, tiled)
+    cliques = materialize(_cliques(crowded, sets, texts, similarity), "cliques")
+    tiled = tiled.union(_stray_tiles(crowded, cliques.select("set", "root"), block_sets))
+    tiled = tiled.join(cliques.select("set", "clique"), "set", "left")
+    return _compare(sets, texts, similarity, tiled).union(cliques.drop("clique"))
+
+
+def _cliques(crowded: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``set, root, links, clique`` for the sets near the centre of their most crowded band.
+
+    Two sets differ by no more than their deviations from a centre add up to, and the condition for a link is linear in
+    sizes and difference. So if each meets it alone, with its own size and deviation, the two meet it together.
+    """
+    size = F.col("set.size").cast("long")
+    members = crowded.groupBy("set").agg(F.xxhash64(F.max(F.struct("blocks", *BAND))).alias("crowd")).join(sets, "set")
+    members = materialize(members.select("first.row", "set", "copies", "crowd"), "crowds")
+    shingled = materialize(_shingled(attach(texts, members, "inner"), similarity), "shingled")
+
+    lots = members.groupBy("crowd").agg(_blocks_for(F.count("*"), F.sum(size), CENTRE_VOTERS).alias("lots"))
+    voters = join_skewed(shingled, lots, ["crowd"]).where(F.pmod("set.digest", "lots") == 0).select("crowd", "shingles")
+    centres = voters.groupBy("crowd").applyInArrow(tiles.centre, "crowd bigint, clique bigint, centre array<bigint>")
+    centred = join_skewed(shingled, materialize(centres, "centres"), ["crowd"], weight=1 + F.size("centre") / 8)
+    deviation = size + F.size("centre") - 2 * F.size(F.array_intersect("shingles", "centre"))
+    near = materialize(centred.where(similarity.holds(size, deviation)).select("set", "copies", "clique"), "near")
+
+    totals = near.groupBy("clique").agg(F.min("set").alias("root"), F.sum("copies").alias("rows"))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    return join_skewed(near, totals, ["clique"]).select("set", "root", links, "clique")
+
+
 def _connecting_links(banded: DataFrame, compare: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
     """Enough links to give the same components as all of them."""
     block, blocks = F.col("block"), F.col("blocks")
     links = compare(_tiled(banded, F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1)))
-    unfinished = banded.where(blocks > 2)
+    unfinished = banded.where(blocks > FEW_BLOCKS)
     if unfinished.isEmpty():
         return links
-    rooted = unfinished.join(_roots(links), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    remaining = _stray_tiles(materialize(rooted, "unfinished"), block_sets)
+    remaining = _stray_tiles(unfinished, _roots(links), block_sets)
     return links if remaining.isEmpty() else links.union(compare(remaining))
 
 
-def _stray_tiles(rooted: DataFrame, block_sets: int) -> DataFrame:
-    """The tiles of all pairs but those within a band's main component. The first blocks hold the sets outside it."""
+def _stray_tiles(banded: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
+    """The tiles of all pairs but those that have a band's most frequent root. The first blocks hold the other sets."""
+    rooted = materialize(banded.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "unfinished")
     components = rooted.groupBy(*BAND, "root").agg(F.count("*").alias("sets"), F.sum("set.size").alias("shingles"))
     main = F.max(F.struct("sets", "shingles", "root"))
     bands = components.groupBy(*BAND).agg(
@@ -233,15 +275,19 @@ def _links(screened: DataFrame, sets: DataFrame, texts: DataFrame, similarity: S
     """``set, root, links`` from every tile. Shingles are made again for the sets that need them, not stored for all."""
     wanted = screened.groupBy("set").agg(F.collect_set("family").alias("families")).join(sets, "set")
     wanted = materialize(wanted.select("first.row", "set", "copies", "families"), "wanted")
-    suspects = attach(texts, wanted, "inner", weight=1 + F.size("families") / 8)
-    suspects = spread(suspects, "set").dropDuplicates(["set"])
-    shingled = suspects.withColumn("shingles", per_text(similarity.shingles, "array<bigint>")).drop("doc_id", "text")
+    shingled = _shingled(attach(texts, wanted, "inner", weight=1 + F.size("families") / 8), similarity)
     earlier = F.filter("families", lambda family: family < F.col("family"))
     placed = screened.join(shingled, "set").withColumn("earlier", earlier).drop("families")
     name = screened.schema["set"].dataType.simpleString()
     return _by_tile(placed, lambda tile: tiles.link(tile, similarity), f"set {name}, root {name}, links bigint")
 
 
+def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """One row per ``set``, with its sorted ``shingles`` in place of the document."""
+    distinct = spread(texts, "set").dropDuplicates(["set"])
+    return distinct.withColumn("shingles", per_text(similarity.shingles, "array<bigint>")).drop("doc_id", "text")
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """``set, root`` for every linked set but the one that names its component."""
     edges = links.where(F.col("set") != F.col("root"))

@@ -2,20 +2,23 @@
 
 A tile is a bounded table with the columns ``set`` (``size, digest``), ``bitmap``, ``home`` and ``side``. Two of its
 sets are compared if at least one is at home in the tile's size band, and unless they lie on the same side of a tile
-that has two.
+that has two. If the tile has a column ``clique``, sets with the same value there are known to link and are left out.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from voltfare.llm.per_text import MIXER, run_starts, spans
 
 ONLY_SIDE = 0
+Values = TypeVar("Values", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ class Similarity:
         """One more than the shingles that a set can have and its partner lack."""
         return size * (100 - self.min_percent) // 100 + 1
 
-    def holds(self, both_sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+    def holds(self, both_sizes: Values, differing: Values) -> Values:
         """Whether two sets link, given the sum of their sizes and how many shingles only one of them has."""
-        return 100 * (both_sizes - differing) >= self.min_percent * (both_sizes + differing)
+        return (100 - self.min_percent) * both_sizes >= (100 + self.min_percent) * differing
 
 
 def digest(shingles: np.ndarray) -> int:
@@ -62,6 +65,12 @@ def parity_bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).tobytes()
 
 
+def centre(voters: pa.Table) -> pa.Table:
+    """``crowd, clique, centre``: the shingles that most of a crowd's voters have. Equal centres name one clique."""
+    usual = _majority([shingles.values.to_numpy() for shingles in voters["shingles"]])
+    return pa.table({"crowd": voters["crowd"][:1], "clique": [digest(usual)], "centre": [usual]})
+
+
 def screen(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """The rows whose bitmap leaves room for a link within the tile."""
     pairs = promising_pairs(tile, similarity)
@@ -104,18 +113,26 @@ def promising_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
         bits = np.bitwise_count(folded[rest] ^ folded[one]).sum(axis=1, dtype=np.int64)
         possible = similarity.holds(sizes[rest] + sizes[one], np.maximum(bits, np.abs(sizes[rest] - sizes[one])))
         pairs[one, rest] = possible & (home[rest] | home[one]) & ((side[rest] != side[one]) | (side[one] == ONLY_SIDE))
+    if "clique" in tile.column_names and tile["clique"].null_count < len(tile):
+        members, cliques = np.flatnonzero(tile["clique"].is_valid()), tile["clique"].drop_null().to_numpy()
+        pairs[np.ix_(members, members)] &= cliques[:, None] != cliques
     return pairs
 
 
+def _majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets have, in ascending order."""
+    every = np.sort(np.concatenate(sets))
+    starts = run_starts(every)
+    return every[starts[2 * np.diff(starts, append=len(every)) > len(sets)]]
+
+
 def _keep_exact(pairs: np.ndarray, sets: list[np.ndarray], similarity: Similarity) -> None:
     """Strike out the pairs that do not link, by intersecting sorted arrays.
 
     Each set is first reduced to where it deviates from the tile's majority. That leaves the difference between any
     two sets as it is, and makes the arrays of near copies short.
     """
-    every = np.sort(np.concatenate(sets))
-    starts = run_starts(every)
-    usual = every[starts[2 * np.diff(starts, append=len(every)) > len(sets)]]
+    usual = _majority(sets)
     deviations = [np.setxor1d(shingles, usual, assume_unique=True) for shingles in sets]
     sizes, lengths = np.array(list(map(len, sets))), np.array(list(map(len, deviations)))
     flat, offsets = np.concatenate(deviations), np.cumsum(lengths) - lengths

@@ -47,12 +47,17 @@ def look_up_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", weight: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: Column | None = None,
+    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """A join in which any key may hold a large share of ``rows``, and the lookup table may be large too."""
     if fits_broadcast(lookup, weight):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, salt_by=salt_by)
 
 
 def salted_join(

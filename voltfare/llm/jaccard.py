@@ -12,7 +12,7 @@
 No link is lost, yet a crowded band does not have all its pairs compared. Sets that lie close enough to a common centre
 all link with each other, by the triangle inequality. They form a *clique*, whose links are counted by a sum, and only
 the sets outside it are compared with all the others. Where only the groups are wanted, loose crowds are cheap too:
-tiles of adjacent blocks already connect nearly all their sets, and that main group takes the place of the clique.
+tiles of adjacent blocks already connect most of their sets, and ``crowds`` compares only those that are left.
 """
 
 import math
@@ -24,17 +24,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltfare.llm import tiles
+from voltfare.llm import crowds, tiles
+from voltfare.llm.crowds import BLOCK_SETS, blocks_for
 from voltfare.llm.per_text import per_text, run_starts
-from voltfare.llm.rows import attach, row_key
-from voltfare.llm.tiles import Similarity
-from voltfare.operators.components import component_roots
+from voltfare.llm.rows import attach, earliest_row, keep_firsts, row_key
+from voltfare.llm.shingles import Similarity, digest, shingled
 from voltfare.operators.joins import join_skewed, spread, use_all_cores
 from voltfare.sources.scratch import materialize, temporary_tables
 
-# A block holds about so many sets or shingles at most, and a tile two blocks.
-BLOCK_SETS = 1_024
-BLOCK_SHINGLES = 1_000_000
 # A band with more blocks than this is crowded. Up to here, all its blocks are adjacent.
 FEW_BLOCKS = 2
 # About so many of a crowd's sets vote on its centre. Which ones do affects the work, never the result.
@@ -44,7 +41,7 @@ MAX_COMMON_SHINGLES = 500_000
 TALLY_SHINGLES = 2_000_000
 MIN_TALLY = 3
 BAND = ("family", "band")
-TILE = (*BAND, "low_block", "high_block")
+TILE = (*BAND, *crowds.TILE_ENDS)
 
 
 def similarity_groups(
@@ -62,18 +59,20 @@ def similarity_groups(
     with temporary_tables(docs.sparkSession) as keep:
         signed = materialize(_signatures(use_all_cores(texts), similarity), "signatures")
         worded = signed.where(F.col("set.size") > 0)
-        first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row")).alias("first")
-        sets = worded.groupBy("set").agg(F.count("*").alias("copies"), first, F.any_value("bitmap").alias("bitmap"))
-        sets = materialize(sets, "sets")
+        copies, bitmap = F.count("*").alias("copies"), F.any_value("bitmap").alias("bitmap")
+        sets = materialize(worded.groupBy("set").agg(copies, earliest_row(), bitmap), "sets")
 
         families = materialize(_families(worded.dropDuplicates(["set"]), similarity), "families")
         banded = _banded(families, similarity, block_sets)
         if count_links:
             links = _counted_links(banded, sets, texts, similarity, block_sets)
+            roots = crowds.roots_of(links)
         else:
-            links = _connecting_links(banded, partial(_compare, sets, texts, similarity), block_sets)
+            roots = _connected(banded, partial(_compare, sets, texts, similarity), block_sets)
+            links = roots.select(F.explode(F.array("set", "root")).alias("set"), F.lit(1).alias("links"))
 
-        rows = join_skewed(signed.select("row", "set"), materialize(_groups(links, sets), "groups"), ["set"], "left")
+        groups = materialize(_groups(links, roots, sets), "groups")
+        rows = join_skewed(signed.select("row", "set"), groups, ["set"], "left")
         first_row = F.coalesce("first.row", "row")
         described = rows.select(
             "row",
@@ -87,10 +86,7 @@ def similarity_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each group, that with the smallest id, and one of each repeated row. Empty texts all stay."""
-    fates = similarity_groups(docs, similarity, count_links=False).groupBy("row", "is_first").count()
-    affected = materialize(fates.where(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
-    repeated = attach(docs, affected.where("is_first").select("row"), "semi")
-    return attach(docs, affected.select("row"), "anti").union(repeated.dropDuplicates(["doc_id", "text"]))
+    return keep_firsts(docs, similarity_groups(docs, similarity, count_links=False))
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +116,7 @@ def _recurring(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Ite
 
     for text in (text for batch in batches for text in batch["text"]):
         shingles = similarity.shingles(text.as_py() or b"")
-        sets[tiles.digest(shingles)] = shingles
+        sets[digest(shingles)] = shingles
         if (held := held + len(shingles) + 32) >= TALLY_SHINGLES:
             yield tally()
             sets, held = {}, 0
@@ -139,7 +135,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
         seen = np.where(listed[place] == shingles, counts[place], 0)
         prefix = shingles[np.argsort(seen, kind="stable")[: similarity.prefix_length(len(shingles))]]
         rare = len(seen) - np.count_nonzero(seen)
-        return (len(shingles), tiles.digest(shingles)), tiles.parity_bitmap(shingles), prefix[:rare], prefix[rare:]
+        return (len(shingles), digest(shingles)), tiles.parity_bitmap(shingles), prefix[:rare], prefix[rare:]
 
     fields = "set struct<size: int, digest: bigint>, bitmap binary, rare array<bigint>, common array<bigint>"
     return texts.select(row_key(), per_text(sign, fields).alias("signed")).select("row", "signed.*")
@@ -176,35 +172,24 @@ def _banded(families: DataFrame, similarity: Similarity, block_sets: int) -> Dat
     bands = banded.groupBy(*BAND).agg(
         F.count("*").alias("sets"),
         F.max(F.when(F.col("home"), size)).alias("largest"),
-        _blocks_for(F.count("*"), F.sum(size), block_sets).alias("blocks"),
+        blocks_for(F.count("*"), F.sum(size), block_sets).alias("blocks"),
     )
     bands = materialize(bands.where((F.col("sets") > 1) & F.col("largest").isNotNull()), "bands")
     placed = join_skewed(banded, bands, BAND).where(size * similarity.min_percent <= 100 * F.col("largest"))
     return placed.select("set", *BAND, "home", "blocks", F.pmod("set.digest", "blocks").alias("block"))
 
 
-def _blocks_for(sets: Column, shingles: Column, block_sets: int) -> Column:
-    return F.least(F.ceil(F.greatest(sets / block_sets, shingles / BLOCK_SHINGLES)), sets)
-
-
-def _tiled(banded: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per set and tile, for the tiles of its own block with each block from ``first`` to ``last``."""
-    placed = banded.withColumn("other", F.explode(F.sequence(first, last)))
-    ends = [F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")]
-    side = F.signum(F.col("block") - F.col("other")).cast("int").alias("side")
-    return placed.select("set", *BAND, *ends, "home", side)
-
-
 def _counted_links(
     banded: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity, block_sets: int
 ) -> DataFrame:
     """Every link exactly once: those within a clique by a sum, and all others in tiles."""
     crowded = banded.where(F.col("blocks") > FEW_BLOCKS)
-    tiled = _tiled(banded.where(F.col("blocks") <= FEW_BLOCKS), F.lit(0), F.col("blocks") - 1)
+    tiled = crowds.tiled(banded.where(F.col("blocks") <= FEW_BLOCKS), F.sequence(F.lit(0), F.col("blocks") - 1))
     if crowded.isEmpty():
         return _compare(sets, texts, similarity, tiled)
     cliques = materialize(_cliques(crowded, sets, texts, similarity), "cliques")
-    tiled = tiled.union(_stray_tiles(crowded, cliques.select("set", "root"), block_sets))
+    placed = crowds.with_stray_blocks(crowded.drop("block", "blocks"), BAND, cliques.select("set", "root"), block_sets)
+    tiled = tiled.unionByName(crowds.stray_tiles(placed, reach=F.col("blocks")).drop("root"))
     tiled = tiled.join(cliques.select("set", "clique"), "set", "left")
     return _compare(sets, texts, similarity, tiled).union(cliques.drop("clique"))
 
@@ -218,12 +203,12 @@ def _cliques(crowded: DataFrame, sets: DataFrame, texts: DataFrame, similarity:
     size = F.col("set.size").cast("long")
     members = crowded.groupBy("set").agg(F.xxhash64(F.max(F.struct("blocks", *BAND))).alias("crowd")).join(sets, "set")
     members = materialize(members.select("first.row", "set", "copies", "crowd"), "crowds")
-    shingled = materialize(_shingled(attach(texts, members, "inner"), similarity), "shingled")
+    shingles = materialize(shingled(attach(texts, members, "inner"), similarity), "shingles")
 
-    lots = members.groupBy("crowd").agg(_blocks_for(F.count("*"), F.sum(size), CENTRE_VOTERS).alias("lots"))
-    voters = join_skewed(shingled, lots, ["crowd"]).where(F.pmod("set.digest", "lots") == 0).select("crowd", "shingles")
+    lots = members.groupBy("crowd").agg(blocks_for(F.count("*"), F.sum(size), CENTRE_VOTERS).alias("lots"))
+    voters = join_skewed(shingles, lots, ["crowd"]).where(F.pmod("set.digest", "lots") == 0).select("crowd", "shingles")
     centres = voters.groupBy("crowd").applyInArrow(tiles.centre, "crowd bigint, clique bigint, centre array<bigint>")
-    centred = join_skewed(shingled, materialize(centres, "centres"), ["crowd"], weight=1 + F.size("centre") / 8)
+    centred = join_skewed(shingles, materialize(centres, "centres"), ["crowd"], weight=1 + F.size("centre") / 8)
     deviation = size + F.size("centre") - 2 * F.size(F.array_intersect("shingles", "centre"))
     near = materialize(centred.where(similarity.holds(size, deviation)).select("set", "copies", "clique"), "near")
 
@@ -232,32 +217,17 @@ def _cliques(crowded: DataFrame, sets: DataFrame, texts: DataFrame, similarity:
     return join_skewed(near, totals, ["clique"]).select("set", "root", links, "clique")
 
 
-def _connecting_links(banded: DataFrame, compare: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
-    """Enough links to give the same components as all of them."""
+def _connected(banded: DataFrame, compare: Callable[[DataFrame], DataFrame], block_sets: int) -> DataFrame:
+    """``set, root``, from just enough links to give the same components as all of them."""
+
+    def compare_unconnected(tiled: DataFrame) -> DataFrame:
+        return compare(tiled.withColumn("clique", F.xxhash64("root")).drop("root"))
+
     block, blocks = F.col("block"), F.col("blocks")
-    links = compare(_tiled(banded, F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1)))
-    unfinished = banded.where(blocks > FEW_BLOCKS)
-    if unfinished.isEmpty():
-        return links
-    remaining = _stray_tiles(unfinished, _roots(links), block_sets)
-    return links if remaining.isEmpty() else links.union(compare(remaining))
-
-
-def _stray_tiles(banded: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
-    """The tiles of all pairs but those that have a band's most frequent root. The first blocks hold the other sets."""
-    rooted = materialize(banded.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")), "unfinished")
-    components = rooted.groupBy(*BAND, "root").agg(F.count("*").alias("sets"), F.sum("set.size").alias("shingles"))
-    main = F.max(F.struct("sets", "shingles", "root"))
-    bands = components.groupBy(*BAND).agg(
-        main["root"].alias("main"),
-        _blocks_for(main["sets"], main["shingles"], block_sets).alias("main_blocks"),
-        _blocks_for(F.sum("sets") - main["sets"], F.sum("shingles") - main["shingles"], block_sets).alias("strays"),
-    )
-    placed = join_skewed(rooted, materialize(bands.where("strays > 0"), "strays"), BAND)
-    stray, strays = F.col("root") != F.col("main"), F.col("strays")
-    block = F.when(stray, F.pmod("set.digest", strays)).otherwise(strays + F.pmod("set.digest", "main_blocks"))
-    partners = F.when(stray, strays + F.col("main_blocks")).otherwise(strays)
-    return _tiled(placed.withColumn("block", block), F.lit(0), partners - 1)
+    adjacent = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, blocks - 1))
+    roots = crowds.roots_of(compare(crowds.tiled(banded, adjacent)))
+    unfinished = banded.where(blocks > FEW_BLOCKS).drop("block", "blocks")
+    return crowds.connect(unfinished, BAND, roots, compare_unconnected, block_sets)
 
 
 def _compare(sets: DataFrame, texts: DataFrame, similarity: Similarity, tiled: DataFrame) -> DataFrame:
@@ -275,31 +245,17 @@ def _links(screened: DataFrame, sets: DataFrame, texts: DataFrame, similarity: S
     """``set, root, links`` from every tile. Shingles are made again for the sets that need them, not stored for all."""
     wanted = screened.groupBy("set").agg(F.collect_set("family").alias("families")).join(sets, "set")
     wanted = materialize(wanted.select("first.row", "set", "copies", "families"), "wanted")
-    shingled = _shingled(attach(texts, wanted, "inner", weight=1 + F.size("families") / 8), similarity)
+    shingles = shingled(attach(texts, wanted, "inner", weight=1 + F.size("families") / 8), similarity)
     earlier = F.filter("families", lambda family: family < F.col("family"))
-    placed = screened.join(shingled, "set").withColumn("earlier", earlier).drop("families")
+    placed = screened.join(shingles, "set").withColumn("earlier", earlier).drop("families")
     name = screened.schema["set"].dataType.simpleString()
     return _by_tile(placed, lambda tile: tiles.link(tile, similarity), f"set {name}, root {name}, links bigint")
 
 
-def _shingled(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per ``set``, with its sorted ``shingles`` in place of the document."""
-    distinct = spread(texts, "set").dropDuplicates(["set"])
-    return distinct.withColumn("shingles", per_text(similarity.shingles, "array<bigint>")).drop("doc_id", "text")
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """``set, root`` for every linked set but the one that names its component."""
-    edges = links.where(F.col("set") != F.col("root"))
-    edges = edges.select(F.greatest("set", "root").alias("high"), F.least("set", "root").alias("low"))
-    return component_roots(edges).withColumnRenamed("node", "set")
-
-
-def _groups(links: DataFrame, sets: DataFrame) -> DataFrame:
+def _groups(links: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
     """``set, n_links, first`` for the sets that have copies or links, with the first row of the whole component."""
     counted = sets.join(links.groupBy("set").agg(F.sum("links").alias("links")), "set", "left")
     counted = counted.withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1).where("n_links > 0")
-    rooted = counted.join(_roots(links), "set", "left")
-    rooted = materialize(rooted.select("set", "n_links", "first", F.coalesce("root", "set").alias("root")), "rooted")
+    rooted = materialize(crowds.with_roots(counted.select("set", "n_links", "first"), roots), "rooted")
     firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
     return join_skewed(rooted.drop("first"), firsts, ["root"]).drop("root")

@@ -20,6 +20,11 @@ def row_key(content: Sequence[str] = ("text",)) -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(*content).alias("content")).alias("row")
 
 
+def earliest_row() -> Column:
+    """Aggregate: ``first``, whose field ``row`` is the one with the smallest id. Rows without an id come last."""
+    return F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row")).alias("first")
+
+
 def working_name() -> str:
     """A column name that no input has."""
     return f"working_{uuid.uuid4().hex}"
@@ -58,3 +63,11 @@ def attach(
     doc = working_name()
     joined = salted_join(keyed.select(key, F.struct("*").alias(doc)), lookup, [key], how, ROWS_PER_SALT, salt_by=())
     return joined.select(f"{doc}.*", *(name for name in added if name in joined.columns)).drop(key)
+
+
+def keep_firsts(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is marked ``is_first`` in ``groups``, and of a repeated one just one."""
+    fates = groups.groupBy("row", "is_first").count()
+    affected = materialize(fates.where(~F.col("is_first") | (F.col("count") > 1)), "duplicates")
+    repeated = attach(docs, affected.where("is_first").select("row"), "semi")
+    return attach(docs, affected.select("row"), "anti").union(repeated.dropDuplicates(["doc_id", "text"]))

@@ -1,4 +1,4 @@
-"""The work of the Jaccard join inside one task: shingle sets, their bitmaps, and the comparisons within a tile.
+"""The work of the Jaccard join inside one task: the bitmaps of shingle sets, and the comparisons within a tile.
 
 A tile is a bounded table with the columns ``set`` (``size, digest``), ``bitmap``, ``home`` and ``side``. Two of its
 sets are compared if at least one is at home in the tile's size band, and unless they lie on the same side of a tile
@@ -6,53 +6,14 @@ that has two. If the tile has a column ``clique``, sets with the same value ther
 """
 
 from collections import defaultdict
-from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import Column
 
-from voltfare.llm.per_text import MIXER, run_starts, spans
-
-ONLY_SIDE = 0
-Values = TypeVar("Values", np.ndarray, Column)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if the intersection of their shingle sets is at least ``min_percent`` percent of the union."""
-
-    shingle_words: int = 5
-    min_percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
-            raise ValueError("shingle_words must be positive, and min_percent between 1 and 100")
-
-    def shingles(self, text: bytes) -> np.ndarray:
-        """A text's distinct shingles as sorted 64-bit hashes. A text shorter than one shingle is its own."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-        hashes = words
-        for offset in range(1, min(self.shingle_words, len(words))):
-            hashes = hashes[:-1] * MIXER + words[offset:]
-        hashes = np.sort(hashes.view(np.int64))
-        return hashes[run_starts(hashes)]
-
-    def prefix_length(self, size: int) -> int:
-        """One more than the shingles that a set can have and its partner lack."""
-        return size * (100 - self.min_percent) // 100 + 1
-
-    def holds(self, both_sizes: Values, differing: Values) -> Values:
-        """Whether two sets link, given the sum of their sizes and how many shingles only one of them has."""
-        return (100 - self.min_percent) * both_sizes >= (100 + self.min_percent) * differing
-
-
-def digest(shingles: np.ndarray) -> int:
-    """A signed 64-bit hash which, together with the size, names a set."""
-    return xxhash.xxh3_64_intdigest(shingles) - 2**63
+from voltfare.llm.crowds import ONLY_SIDE, local_roots
+from voltfare.llm.per_text import run_starts, spans
+from voltfare.llm.shingles import Similarity, digest
 
 
 def parity_bitmap(shingles: np.ndarray) -> bytes:
@@ -95,7 +56,8 @@ def link(tile: pa.Table, similarity: Similarity) -> pa.Table:
 
     linked = pairs | pairs.T
     links = linked @ tile["copies"].to_numpy()
-    return pa.table({"set": tile["set"], "root": tile["set"].take(_roots(linked)), "links": links}).filter(links > 0)
+    roots = tile["set"].take(local_roots(linked))
+    return pa.table({"set": tile["set"], "root": roots, "links": links}).filter(links > 0)
 
 
 def promising_pairs(tile: pa.Table, similarity: Similarity) -> np.ndarray:
@@ -142,14 +104,3 @@ def _keep_exact(pairs: np.ndarray, sets: list[np.ndarray], similarity: Similarit
         found = mine.take(np.searchsorted(mine, probes), mode="clip") == probes if len(mine) else []
         shared = np.bincount(np.repeat(np.arange(len(others)), lengths[others])[found], minlength=len(others))
         pairs[one, others] = similarity.holds(sizes[one] + sizes[others], len(mine) + lengths[others] - 2 * shared)
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected to."""
-    roots, unseen = np.arange(len(linked)), linked.any(axis=1)
-    while unseen.any():
-        reached = [root := unseen.argmax()]
-        while len(reached):
-            roots[reached], unseen[reached] = root, False
-            reached = np.flatnonzero(linked[reached].any(axis=0) & unseen)
-    return roots

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from voltfare.llm import (
     boilerplate,
     decontamination,
+    forest,
     jaccard,
     language,
     mixing,
     quality,
+    search,
     sharding,
     surrogates,
     toxicity,
 )
 from voltfare.llm.rows import attach
+from voltfare.llm.shingles import Similarity
 
 SURROGATE_KEY_SETTING = "spark.voltfare.surrogates.secret"
 # Public, and so only good for trials. Real data needs a key of its own in the setting above.
@@ -101,12 +104,24 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
+def minhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at 0.8 on four-word shingles, and whether it is the one to keep."""
+    groups = forest.near_copy_groups(read_corpus_table(spark, folder), Similarity(shingle_words=4))
+    kept = F.col("row.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("row.doc_id", "n_shingles", "component_id", kept)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best, which shows reworded leaks too."""
+    return search.search(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "benchmark"))
+
+
 def _in_fold(number: int, of: int) -> Column:
     """Whether a checksum of the id puts a row into this fold. A row without an id is in every fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of == number, F.lit(True))
 
 
-# What two of the queries return, in plain DuckDB SQL.
+# What three of the queries return, in plain DuckDB SQL.
 BOILERPLATE_FREE_TEXTS_SQL = r"""
 WITH lines AS (
     SELECT doc_id, source, line, number, trim(line, e' \t\r\f' || chr(11)) AS bare
@@ -141,3 +156,25 @@ SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_i
     coalesce(max(containment), 0) AS containment, first(item_id ORDER BY containment DESC, item_id) AS item_id
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
 """
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
+), counts AS (
+    SELECT doc_id, item_id, translate(term, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS term,
+        count(*) AS tf
+    FROM texts, unnest(regexp_extract_all(text, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS split(term)
+    GROUP BY ALL
+), postings AS (
+    SELECT doc_id, term, tf, sum(tf) OVER (PARTITION BY doc_id) AS length, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT doc_id) OVER () AS n_docs, sum(tf) OVER () AS n_terms
+    FROM counts WHERE item_id IS NULL
+), scores AS (
+    SELECT item_id, postings.doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * postings.tf // (1000 * postings.tf + 8 * (10 + 90 * length * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM postings JOIN counts USING (term) WHERE item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

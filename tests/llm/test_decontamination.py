@@ -1,20 +1,27 @@
 """Benchmark decontamination, against comparing every item with every document."""
 
-import re
 from collections import Counter
+from functools import cache
 
 import pytest
+import regex
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import by_sql, documents, edited, odd_rows, prose, records, tally
 from tests.networks import frame
-from voltfare.llm import queries
+from voltfare.llm import decontamination, queries
 from voltfare.llm.decontamination import Containment, decontaminate, find_leaks
+from voltfare.llm.names import script_name
 
 ITEM_COLUMNS = "item_id bigint, text string"
 STOCK = "Which of the following is true of"
 ITEMS = [(n, f"{STOCK} {prose(n, words)}") for n, words in enumerate([2, 5, 8, 12, 13, 20, 28, 29, 60, 140, 300])]
 ITEMS += [(20, prose(20, 5)), (21, "word"), (22, None), (23, ""), (24, ITEMS[4][1]), ITEMS[5], (None, prose(25, 30))]
+# Made up for the test: items of one to four words, and questions in scripts without spaces.
+SHORT = ["Photosynthesis", "Define entropy.", "What is 7?", "Who wrote Moby Dick?"]
+SHORT += ["下列哪一项是水的化学式，请选出正确答案？", "日本の首都はどこですか", "ใครเขียน"]
+ITEMS += list(enumerate(SHORT, start=30))
 ROWS = [
     (100 * n + edits, f"{prose(n + 100, 900 * (edits % 2))} {edited(text, edits, edits).upper()}!", "en", "web")
     for n, (_, text) in enumerate(ITEMS)
@@ -22,16 +29,27 @@ ROWS = [
     if text and len(text.split()) > edits
 ]
 ROWS += [*odd_rows(), ROWS[0], (None, ITEMS[3][1], None, None), (-7, ITEMS[2][1].replace(" ", ",\n"), "en", "web")]
+ROWS += [(9_000 + n, f"{prose(n, 400)} 前文{text}后文 {prose(n, 400)}", "en", "web") for n, text in enumerate(SHORT)]
+ROWS += [(9_100, "Dick? Who wrote Moby", "en", "web"), (9_101, "define entropy", "en", "web")]
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(*(words[offset:] for offset in range(5))))
+@cache
+def words_of(text):
+    unspaced = ("CJK", "HIRAGANA", "THAI")
+    spaced = (f" {sign} " if script_name(sign) in unspaced else sign for sign in (text or "").lower())
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(spaced))
+
+
+@cache
+def shingles(text, width):
+    words = words_of(text)
+    return set(zip(*(words[offset:] for offset in range(width))))
 
 
 def leaks_in(text, percent=80):
-    have, wanted = shingles(text), {item_id: shingles(item) for item_id, item in ITEMS}
-    counts = {key: (len(have & own), len(own)) for key, own in wanted.items()}
+    widths = {item_id: max((n for n in range(6) if shingles(item, n)), default=0) for item_id, item in ITEMS}
+    wanted = {item_id: shingles(item, widths[item_id]) for item_id, item in ITEMS}
+    counts = {key: (len(shingles(text, widths[key]) & own), len(own)) for key, own in wanted.items()}
     return {key: found / size for key, (found, size) in counts.items() if 100 * found >= percent * size > 0}
 
 
@@ -41,6 +59,24 @@ def test_every_contained_item_is_found(spark, without_broadcasts, percent):
     expected = Counter((row[0], *leak) for row in set(ROWS) for leak in leaks_in(row[1], percent).items())
     assert Counter(map(tuple, leaks.select("row.doc_id", "item_id", "containment").collect())) == expected
     assert any(containment < 0.85 for _, _, containment in expected)
+    planted = leaks.where("row.doc_id - 9000 = item_id - 30").orderBy("item_id").collect()
+    assert [leak.item_words for leak in planted] == [1, 2, 3, 4, 18, 11, 8]
+
+
+def test_a_page_that_holds_a_whole_benchmark_is_verified_by_many_tasks(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    shared_shingles, per_task = decontamination._shared_shingles, []
+
+    def watched(*given):
+        shared = shared_shingles(*given)
+        per_task.extend(row[1] for row in shared.groupBy(F.spark_partition_id()).count().collect())
+        return shared
+
+    monkeypatch.setattr(decontamination, "_shared_shingles", watched)
+    items = [(n, prose(n, 30)) for n in range(2_000)]
+    page = documents(spark, [(1, " ".join(text for _, text in items), "en", "web")])
+    assert find_leaks(page, frame(spark, ITEM_COLUMNS, items)).where("containment = 1").count() == len(items)
+    assert sum(per_task) == 26 * len(items) and max(per_task) < sum(per_task) / 6
 
 
 def test_exactly_the_clean_documents_stay(spark):

@@ -5,10 +5,11 @@ similarity cannot see that: a leaked question is a thousandth of a long page. So
 
 1. Items are partitioned by size, in powers of two. An item's signature is its bottom-k MinHash, and each partition
    takes its k from its largest size: more than an item of that size may lack. No contained item can slip through.
-2. A partition has a highest signature hash and a shortest document that can hold its items. A document's sketch is
-   its hashes up to the highest of the partitions it can hold, and is joined to the signatures.
-3. An item that lacks no more of its signature than it may lack in all is a candidate, and only candidates have their
-   whole shingle sets intersected.
+   Items shorter than a shingle have a partition for each length, whose shingles are just that *width*.
+2. A partition has a highest signature hash and a shortest document that can hold its items. A document's sketch is,
+   for each width, its hashes up to the highest of the partitions it can hold, and is joined to the signatures.
+3. An item that lacks no more of its signature than it may lack in all is a candidate. Only candidates have all their
+   shingles looked up, in a join by document and shingle, which shares even a page full of items among many tasks.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voltfare.llm import text
 from voltfare.llm.rows import attach, row_key
-from voltfare.operators.joins import join_skewed, look_up_skewed, use_all_cores
+from voltfare.operators.joins import fits_broadcast, join_skewed, look_up_skewed, use_all_cores
 from voltfare.sources.scratch import materialize, temporary_tables
 
 # A signature is longer than the least that misses nothing, so that one chance shingle makes no candidate.
@@ -44,50 +45,51 @@ class Containment:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """``row, item_id, containment`` for every benchmark item (``item_id, text``) that a document contains.
+    """``row, item_id, containment, item_words`` for every benchmark item (``item_id, text``) that a document contains.
 
-    Words are runs of letters and digits, whatever their case. An item with fewer words than one shingle is too short
-    to tell from chance and matches nothing, like a null one. A repeated document or item is reported once.
+    Words are runs of letters and digits, whatever their case, or single characters in scripts without spaces. An item
+    shorter than a shingle must occur whole. That may be chance, so ``item_words`` gives its length. An item without
+    words matches nothing, like a null one. A repeated document or item is reported once.
     """
     with temporary_tables(docs.sparkSession) as keep:
-        listed = _shingle_sets(items, F.col("item_id"), rule).withColumn("item", F.xxhash64(F.sort_array("shingles")))
-        listed = materialize(listed, "items")
-        item_sets = listed.select("item", F.col("shingles").alias("wanted")).dropDuplicates(["item"])
+        listed = materialize(_item_sets(items, rule), "items")
+        item_sets = listed.select("item", "width", "wanted").dropDuplicates(["item"])
         signatures = materialize(_signatures(item_sets, rule), "signatures")
-        candidates = materialize(_candidates(docs, signatures, rule), "candidates")
+        partitions = signatures.groupBy("width", "min_words").agg(F.max("hash").alias("ceiling")).collect()
+        texts = docs.select("doc_id", "text")
+        candidates = materialize(_candidates(texts, signatures, partitions), "candidates")
 
-        suspects = attach(docs.select("doc_id", "text"), candidates.select("row").distinct(), "semi")
-        suspects = _shingle_sets(suspects, row_key(), rule)
-        pairs = join_skewed(candidates, item_sets, ["item"], weight=1 + F.size("wanted") / 8).join(suspects, "row")
-        size, found = F.size("wanted"), F.size(F.array_intersect("shingles", "wanted"))
-        leaks = pairs.where(size - found <= rule.may_lack(size)).select("row", "item", (found / size).alias("share"))
-        named = join_skewed(leaks, listed.select("item", "item_id").distinct(), ["item"])
-        return keep(named.groupBy("row", "item_id").agg(F.max("share").alias("containment")), "leaks")
+        counted = _shared_shingles(texts, candidates, item_sets, partitions).groupBy("row", "item", "size").count()
+        size, found = F.col("size"), F.col("count")
+        leaks = counted.where(size - found <= rule.may_lack(size)).withColumn("containment", found / size)
+        named = join_skewed(leaks, listed.select("item", "item_id", "item_words").distinct(), ["item"])
+        best = named.groupBy("row", "item_id").agg(F.max(F.struct("containment", "item_words")).alias("best"))
+        return keep(best.select("row", "item_id", "best.*"), "leaks")
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The documents that contain no benchmark item, unchanged. Null and empty texts contain none."""
+    """The documents that contain no benchmark item, however short, unchanged. Null and empty texts contain none."""
     return attach(docs, find_leaks(docs, items, rule).select("row").distinct(), "anti")
 
 
-def _starts(rule: Containment) -> Column:
-    """The positions in ``words`` at which a shingle starts; null if there are too few words."""
-    return F.when(F.size("words") >= rule.shingle_words, F.sequence(F.lit(0), F.size("words") - rule.shingle_words))
+def _shingle_at(start: Column, width: int) -> Column:
+    """The hash of so many ``words`` from a position on, or of all that are left."""
+    return F.xxhash64(*(F.get("words", start + offset) for offset in range(width)))
 
 
-def _shingle_at(start: Column, rule: Containment) -> Column:
-    return F.xxhash64(*(F.col("words")[start + offset] for offset in range(rule.shingle_words)))
-
-
-def _shingle_sets(texts: DataFrame, key: Column, rule: Containment) -> DataFrame:
-    worded = texts.select(key, text.plain_words(F.col("text")).alias("words"))
-    shingles = F.array_distinct(F.transform(_starts(rule), lambda start: _shingle_at(start, rule)))
-    return worded.withColumn("shingles", shingles).drop("words")
+def _item_sets(items: DataFrame, rule: Containment) -> DataFrame:
+    """Each item's ``wanted`` shingles and their ``width``. Items with the same ones share the name ``item``."""
+    worded = items.select("item_id", text.plain_words(F.col("text")).alias("words")).where(F.size("words") > 0)
+    width = F.least(F.size("words"), F.lit(rule.shingle_words))
+    starts = F.sequence(F.lit(0), F.size("words") - width)
+    wanted = F.array_distinct(F.transform(starts, lambda start: _shingle_at(start, rule.shingle_words)))
+    sets = worded.select("item_id", F.size("words").alias("item_words"), width.alias("width"), wanted.alias("wanted"))
+    return sets.withColumn("item", F.xxhash64(F.sort_array("wanted")))
 
 
 def _signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
-    """One row per hash of each item's signature, with the ``needed`` hits and its partition's ``min_words``."""
-    hashes = item_sets.select("item", F.size("wanted").alias("size"), F.explode("wanted").alias("hash"))
+    """One row per hash of each item's signature, with the ``needed`` hits and its partition's ``width, min_words``."""
+    hashes = item_sets.select("item", "width", F.size("wanted").alias("size"), F.explode("wanted").alias("hash"))
     stock = hashes.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS)
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.col("count").asc_nulls_first(), "hash"))
     ranked = join_skewed(hashes, stock, ["hash"], "left").withColumn("rank", rank)
@@ -97,25 +99,49 @@ def _signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
     return ranked.where(F.col("rank") <= length).select(
         "hash",
         "item",
+        "width",
         (length - rule.may_lack(F.col("size"))).alias("needed"),
-        (smallest - rule.may_lack(smallest) + rule.shingle_words - 1).alias("min_words"),
+        (smallest - rule.may_lack(smallest) + F.col("width") - 1).alias("min_words"),
     )
 
 
-def _candidates(docs: DataFrame, signatures: DataFrame, rule: Containment) -> DataFrame:
+def _document_shingles(texts: DataFrame, partitions: list[Row]) -> DataFrame:
+    """``row, n_words, start, hash, ceiling`` for every shingle of every width that some partition has.
+
+    The ``ceiling`` is the highest signature hash of that width, or null if the document is too short for all of them.
+    """
+    widths, n_words, start = sorted({part.width for part in partitions}) or [1], F.col("n_words"), F.col("start")
+
+    def ceiling(width: int) -> Column:
+        fitting = (F.when(n_words >= part.min_words, part.ceiling) for part in partitions if part.width == width)
+        return F.array_max(F.array(*fitting).cast("array<bigint>")).alias(f"ceiling_{width}")
+
+    def shingle(width: int) -> list[Column]:
+        whole = F.when(start + width <= n_words, _shingle_at(start, width))
+        return [whole.alias("hash"), F.col(f"ceiling_{width}").alias("ceiling")]
+
+    worded = texts.select(row_key(), text.plain_words(F.col("text")).alias("words"))
+    starts = F.when(n_words >= widths[0], F.sequence(F.lit(0), n_words - widths[0]))
+    measured = worded.withColumn("n_words", F.size("words")).select("*", *map(ceiling, widths))
+    # A second generator would take the usual case of one width out of the generated code's inner loop.
+    each = [F.inline(F.array(*(F.struct(*shingle(width)) for width in widths)))] if widths[1:] else shingle(widths[0])
+    return measured.withColumn("start", F.explode(starts)).select("row", "n_words", "start", *each)
+
+
+def _candidates(texts: DataFrame, signatures: DataFrame, partitions: list[Row]) -> DataFrame:
     """``row, item`` where a document has enough of an item's signature."""
-    partitions = signatures.groupBy("min_words").agg(F.max("hash").alias("ceiling")).collect()
-    worded = use_all_cores(docs.select("doc_id", "text")).select(row_key(), text.plain_words(F.col("text")))
-    worded = worded.toDF("row", "words").withColumn("n_words", F.size("words"))
-    shingles = worded.select("*", _ceiling(partitions).alias("ceiling"), F.explode(_starts(rule)).alias("start"))
-    sketches = shingles.withColumn("hash", _shingle_at(F.col("start"), rule)).where(F.col("hash") <= F.col("ceiling"))
-    hits = look_up_skewed(sketches.select("row", "n_words", "hash"), signatures, ["hash"], "inner")
+    sketches = _document_shingles(use_all_cores(texts), partitions).where(F.col("hash") <= F.col("ceiling"))
+    hits = look_up_skewed(sketches.drop("ceiling"), signatures, ["hash"], "inner")
     hits = hits.where(F.col("n_words") >= F.col("min_words"))
     counted = hits.groupBy("row", "item", "needed").agg(F.count_distinct("hash").alias("hits"))
     return counted.where(F.col("hits") >= F.col("needed")).select("row", "item")
 
 
-def _ceiling(partitions: list[Row]) -> Column:
-    """The highest hash that matters to a document of ``n_words``; null if it is too short for every partition."""
-    fitting = [F.when(F.col("n_words") >= part.min_words, F.lit(part.ceiling)) for part in partitions]
-    return F.array_max(F.array(*fitting).cast("array<bigint>"))
+def _shared_shingles(texts: DataFrame, candidates: DataFrame, item_sets: DataFrame, partitions: list[Row]) -> DataFrame:
+    """``row, item, size`` once for every shingle that a document has of a candidate item."""
+    held = _document_shingles(attach(texts, candidates.select("row").distinct(), "semi"), partitions)
+    if fits_broadcast(any_item := item_sets.select(F.explode("wanted").alias("hash"))):
+        held = held.join(F.broadcast(any_item), "hash", "semi")
+    wanted = join_skewed(candidates, item_sets, ["item"], weight=1 + F.size("wanted") / 8)
+    wanted = wanted.select("row", "item", F.size("wanted").alias("size"), F.explode("wanted").alias("hash"))
+    return wanted.join(held.select("row", "hash").distinct().hint("merge"), ["row", "hash"], "semi")

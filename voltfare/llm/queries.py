@@ -1,5 +1,7 @@
 """Ready-made corpus queries: each applies one operator, with production settings, to the tables in a folder."""
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from voltfare.llm import (
 )
 from voltfare.llm.rows import attach
 from voltfare.llm.shingles import Similarity
+from voltfare.llm.text import UNSPACED
 
 SURROGATE_KEY_SETTING = "spark.voltfare.surrogates.secret"
 # Public, and so only good for trials. Real data needs a key of its own in the setting above.
@@ -40,24 +43,27 @@ def boilerplate_free_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of its personal data, and their number and kinds."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY).encode()
-    rewritten = surrogates.replace_personal_data(read_corpus_table(spark, folder), key)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        warnings.warn(f"anyone can test guesses against these surrogates; set {SURROGATE_KEY_SETTING}", stacklevel=2)
+    rewritten = surrogates.replace_personal_data(read_corpus_table(spark, folder), key.encode())
     kinds = F.array_join(F.array_sort(F.array_distinct("surrogates.kind")), ",")
     count = F.size("surrogates").cast("long")
     return rewritten.select("doc_id", "text", count.alias("n_entities"), kinds.alias("kinds"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, whether it contains benchmark items, how many, and the most fully contained one."""
+    """For every document, whether it contains benchmark items, how many, and the best match with its length."""
     docs = read_corpus_table(spark, folder).select("doc_id", "text")
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, folder, "benchmark"))
+    closeness = F.struct(-F.col("containment"), "item_id")
     per_document = leaks.groupBy("row").agg(
         F.count("*").alias("n_items"),
         F.max("containment").alias("containment"),
-        F.min_by("item_id", F.struct(-F.col("containment"), "item_id")).alias("item_id"),
+        *(F.min_by(name, closeness).alias(name) for name in ("item_id", "item_words")),
     )
     checked = attach(docs, per_document).fillna(0, ["n_items", "containment"])
-    return checked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment", "item_id")
+    return checked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *per_document.columns[1:])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +83,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.8 on five-word shingles."""
-    groups = jaccard.similarity_groups(read_corpus_table(spark, folder))
-    return groups.select("row.doc_id", "n_shingles", "component_id", "n_links")
+    groups = jaccard.similarity_groups(read_corpus_table(spark, folder), count_links=False)
+    return groups.select("row.doc_id", "n_shingles", "component_id")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,24 +142,33 @@ WITH lines AS (
 SELECT doc_id, cleaned.text, coalesce(n_removed_lines, 0) AS n_removed_lines
 FROM documents LEFT JOIN cleaned USING (doc_id)
 """
-BENCHMARK_LEAKS_SQL = r"""
+BENCHMARK_LEAKS_SQL = rf"""
 WITH texts AS (
     SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id, text FROM benchmark
-), words AS (
-    SELECT doc_id, item_id, word, place
-    FROM texts, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) WITH ORDINALITY AS split(word, place)
+), worded AS (
+    SELECT doc_id, item_id,
+        regexp_extract_all(regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pM\pN]+') AS words
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE item_id IS NOT NULL AND len(words) > 0
+), placed AS (
+    SELECT doc_id, item_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), runs AS (
+    SELECT doc_id, item_id, (count(*) OVER (PARTITION BY doc_id, item_id))::INTEGER AS item_words,
+        list(word) OVER (PARTITION BY doc_id, item_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
+    FROM placed
 ), shingles AS (
-    SELECT DISTINCT doc_id, item_id, word || ' ' || lead(word, 1) OVER run || ' ' || lead(word, 2) OVER run
-        || ' ' || lead(word, 3) OVER run || ' ' || lead(word, 4) OVER run AS shingle
-    FROM words WINDOW run AS (PARTITION BY doc_id, item_id ORDER BY place) QUALIFY shingle IS NOT NULL
+    SELECT DISTINCT doc_id, item_id, item_words, array_to_string(run[:width], ' ') AS shingle
+    FROM runs, widths WHERE width <= len(run) AND (item_id IS NULL OR width = least(item_words, 5))
 ), wanted AS (
-    SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS size FROM shingles WHERE item_id IS NOT NULL
 ), leaks AS (
-    SELECT doc_id, wanted.item_id, count(*) / size AS containment
-    FROM shingles JOIN wanted USING (shingle) GROUP BY doc_id, wanted.item_id, size HAVING 100 * count(*) >= 80 * size
+    SELECT shingles.doc_id, wanted.item_id, wanted.item_words, count(*) / size AS containment
+    FROM shingles JOIN wanted USING (shingle) GROUP BY 1, 2, 3, size HAVING 100 * count(*) >= 80 * size
 )
 SELECT doc_id, count(containment) > 0 AS contaminated, count(containment) AS n_items,
-    coalesce(max(containment), 0) AS containment, first(item_id ORDER BY containment DESC, item_id) AS item_id
+    coalesce(max(containment), 0) AS containment, first(item_id ORDER BY containment DESC, item_id) AS item_id,
+    first(item_words ORDER BY containment DESC, item_id) AS item_words
 FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id
 """
 BENCHMARK_SEARCH_SQL = r"""

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Han.
+UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{FF66}-\x{FF9F}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
 
 
 def word_count(text: Column) -> Column:
@@ -18,5 +23,10 @@ def lines(text: Column) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The runs of letters and digits in lower case, so that punctuation, spacing and case do not matter."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[a-z0-9\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits in lower case, so that punctuation, spacing and case do not matter.
+
+    In a script without spaces, every character is a word.
+    """
+    sign = r"\p{L}\p{M}\p{N}"
+    word = rf"[a-z0-9[{sign}&&[^{UNSPACED}]]]+|[\P{{ASCII}}&&[{sign}]]"
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(word), 0)

@@ -1,7 +1,9 @@
 """Mixing sources: targets against resharing by hand, and the guarantees of systematic sampling."""
 
 import math
+import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, records, tally
 from tests.networks import frame
-from voltfare.llm.mixing import Mix, mix_sources, plan_mix, repeating_weights
+from voltfare.llm import queries
+from voltfare.llm.mixing import LONG_PER_SOURCE, Mix, mix_sources, plan_mix, repeating_weights
 
 WEIGHTS = "source string, weight double"
 
@@ -25,13 +28,32 @@ def reshared(sizes, weights):
         capped |= above
 
 
+def assert_drawn_in_sequence(docs):
+    """Walk along one source, and work out each document's expectation and copies from what is still owed."""
+    position, owed, left = Decimal(docs[0].offset) / 10**9, docs[0].target, docs[0].source_size
+    rate = owed / left
+    for doc in sorted((doc for doc in docs if doc.size), key=lambda doc: (-doc.size, doc.lot)):
+        left -= doc.size
+        is_long, expected = doc.size * LONG_PER_SOURCE > doc.source_size, min(max(rate, 0), 3)
+        if is_long:
+            misses = [max(taken - owed, owed - taken - 3 * left, 0) for taken in range(0, 4 * doc.size, doc.size)]
+            best = [copies for copies, miss in enumerate(misses) if miss == min(misses)]
+            expected = min(max(expected, best[0]), best[-1])
+        assert float(doc.expected) == pytest.approx(expected, abs=1e-9)
+        assert doc.copies == math.floor(position + doc.expected) - math.floor(position)
+        position, owed = position + doc.expected, owed - doc.copies * doc.size
+        rate = owed / left if is_long and left else rate
+
+
 def test_sources_reach_their_capped_targets_however_the_rows_are_partitioned(spark, set_conf, without_broadcasts):
     draw, names = Random(1), ["hot"] * 12 + ["Zeta", "alpha", "é", "\U0001f600", "～"]
     rows = [(n, prose(n, draw.randint(1, 300)), "en", draw.choice(names)) for n in range(900)] + list(set(odd_rows()))
     docs = documents(spark, rows)
 
     def planned(given):
-        return plan_mix(given, repeating_weights(given, (5, 2, 1))).select("row.doc_id", "*").drop("row").collect()
+        seed, plan = F.lit(Mix().seed), plan_mix(given, repeating_weights(given, (5, 2, 1)))
+        draws = {"lot": F.xxhash64(seed, "row"), "offset": F.pmod(F.xxhash64(seed, "source"), 10**9)}
+        return plan.withColumns(draws).select("row.doc_id", "*").drop("row").collect()
 
     plan = planned(docs)
     assert Counter((row.doc_id, row.size) for row in plan) == Counter(
@@ -45,10 +67,10 @@ def test_sources_reach_their_capped_targets_however_the_rows_are_partitioned(spa
     targets = reshared(sizes, {name: (5, 2, 1)[place % 3] for place, name in enumerate(order)})
     assert 1 < sum(targets[name] == 3 * sizes[name] for name in sizes) < len(sizes)
     for name, own in by_source.items():
-        rate = targets[name] / sizes[name]
         assert all((row.source_size, row.target) == (sizes[name], pytest.approx(targets[name])) for row in own)
-        assert {row.copies for row in own if row.size} <= {math.floor(rate), math.ceil(rate)}
-        assert abs(sum(row.copies - rate for row in own if row.size)) < 1
+        assert_drawn_in_sequence(own)
+        assert abs(sum(row.copies - row.expected for row in own)) < 1
+        assert sum(row.size * row.copies for row in own) == pytest.approx(targets[name], rel=0.01) or len(own) < 9
         assert abs(sum(row.size * row.copies for row in own) - targets[name]) <= max(row.size for row in own)
 
     set_conf("spark.sql.shuffle.partitions", "7")
@@ -80,3 +102,11 @@ def test_a_source_that_is_mostly_one_repeated_row_still_reaches_its_target(spark
 def test_nothing_to_mix(spark, rows):
     docs = documents(spark, rows)
     assert records(mix_sources(docs, repeating_weights(docs, (5, 2, 1)))) == []
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01"])
+def test_query_brings_even_small_sources_near_their_targets(spark, tables):
+    mixed = queries.source_mix(spark, os.path.join(os.environ["TEST_DATA_DIR"], tables)).toPandas()
+    sources = mixed.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert ((sources["taken"] / sources["target"] - 1).abs() <= 0.05).all()
+    assert sources["target"].sum() == pytest.approx(mixed["size"].sum()) and (mixed["taken"] <= 3 * mixed["size"]).all()

@@ -2,17 +2,21 @@
 
 Every document of a source is expected to appear ``target / size`` times. Those expectations are summed along the
 source, one random offset is added, and a document is emitted once for each integer that its stretch of the sum
-crosses. A document thus appears its expected number of times rounded up or down, never more or less. The sum runs
-from the longest document to the shortest, so a source misses its target by at most the words of its longest one.
+crosses. A document thus appears its expected number of times rounded up or down, never more or less.
+
+The sum runs from the longest document to the shortest, so rounding costs a source at most the words of its longest
+one. Where that is much, the expectations are rescaled along the way: after each *long* document, those that follow
+expect just the words that are still owed.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.config import SEED
+from voltfare.functions.numeric import clip
 from voltfare.llm import text
 from voltfare.llm.rows import attach, numbered, row_key, working_name
 from voltfare.operators.joins import join_skewed
@@ -20,7 +24,9 @@ from voltfare.operators.ranking import with_running_total
 from voltfare.sources.scratch import materialize, temporary_tables
 
 # Expected copies are summed in fixed point, so the draw does not depend on how the rows are partitioned.
-FIXED_POINT = "decimal(15,9)"
+FIXED_POINT, UNITS = "decimal(15,9)", 10**9
+# A document is long if fewer than so many like it make up its source. That bounds their number.
+LONG_PER_SOURCE = 512
 CONTENT = ("text", "source")
 
 
@@ -45,7 +51,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """``row, source, size, source_size, target, copies`` for every row, with sizes and targets in words.
+    """``row, source, size, source_size, target, expected, copies`` for every row, with sizes and targets in words.
 
     ``weights`` has the columns ``source`` and ``weight``. Null is a source like any other. Nothing is taken from a
     source without a positive weight, nor is a document without words. Equal sizes are ordered by a seeded hash.
@@ -55,18 +61,22 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
         sized = docs.select(row_key(CONTENT), F.struct("source").alias("origin"), text.word_count(F.col("text")))
         sized = sized.toDF("row", "origin", "size").withColumn("serial", F.monotonically_increasing_id())
         sized = materialize(sized, "sizes")
-        targets = source_targets(sized, weights, mix)
-        rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-        rated = join_skewed(sized, targets, ["origin"], weight=1 + F.length(F.col("origin").cast("string")) / 64)
-        rated = rated.withColumn("expected", rate.cast(FIXED_POINT))
+        targets = source_targets(sized, weights, mix).withColumn("random_offset", _offset(mix))
+        weight = 1 + F.length(F.col("origin").cast("string")) / 64
+        order = [-F.col("size"), F.xxhash64(F.lit(mix.seed), "row"), F.col("row"), F.col("serial")]
+        targeted = join_skewed(sized, targets, ["origin"], weight=weight)
+        heads = materialize(_rescaled_along_long_documents(targeted, order, mix), "long-documents")
+
+        sources = targets.join(heads.select("origin", "rate"), "origin", "left")
+        rated = join_skewed(sized, sources, ["origin"], weight=weight)
+        rated = rated.join(heads.select(F.inline("long")), "serial", "left")
+        rate = F.when(F.col("size") > 0, F.coalesce("rate", F.col("target") / F.col("source_size"))).otherwise(0)
+        rated = rated.withColumn("expected", F.coalesce(F.col("units") / UNITS, rate).cast(FIXED_POINT))
 
-        order = [F.desc("size"), F.xxhash64(F.lit(mix.seed), "row"), "row", "serial"]
-        summed = with_running_total(rated, F.col("expected"), order, ["origin"])
-        offset = (F.pmod(F.xxhash64(F.lit(mix.seed), "origin"), 10**9) / 10**9).cast(FIXED_POINT)
-        start = F.col("before") + offset
-        copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int")
-        plan = summed.select("row", "origin.source", "size", "source_size", "target", copies.alias("copies"))
-        return keep(plan, "mix")
+        summed = with_running_total(rated.drop("units", "rate"), F.col("expected"), order, ["origin"])
+        start = F.col("before") + (F.col("random_offset") / UNITS).cast(FIXED_POINT)
+        copies = (F.floor(start + F.col("expected")) - F.floor(start)).cast("int").alias("copies")
+        return keep(summed.select("row", "origin.source", "size", "source_size", "target", "expected", copies), "mix")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
@@ -105,3 +115,44 @@ def source_targets(sized: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         if raised <= level * (1 + 1e-12):
             return sources.select("origin", "source_size", F.least(level * F.col("weight"), cap).alias("target"))
         level = raised
+
+
+def _offset(mix: Mix) -> Column:
+    """Where a source's sum starts, in fixed-point units."""
+    return F.pmod(F.xxhash64(F.lit(mix.seed), "origin"), UNITS)
+
+
+def _rescaled_along_long_documents(targeted: DataFrame, order: list[Column], mix: Mix) -> DataFrame:
+    """For each source with ``long`` documents, the copies they expect, in units, and the ``rate`` of all its others.
+
+    A long document expects its part of the words that are owed. But it never expects so much that rounding up would
+    pass the target, nor so little that the shorter ones could not make up for rounding down. If one of the two must
+    happen, it takes the nearer.
+    """
+
+    def draw(so_far: Column, doc: Column) -> Column:
+        size, owed, rest = doc["size"], so_far["owed"], so_far["words"] - doc["size"]
+        nearest = F.floor((owed - mix.max_repeats * rest / 2) / size + 0.5)
+        fewest = F.least(F.ceil((owed - mix.max_repeats * rest) / size), nearest)
+        expected = clip(owed / so_far["words"], fewest, F.greatest(F.floor(owed / size), nearest))
+        units = F.rint(clip(expected, 0, mix.max_repeats) * UNITS).cast("long")
+        reached = so_far["position"] + units
+        return F.struct(
+            (reached % UNITS).alias("position"),
+            (owed - size * F.floor(reached / UNITS)).alias("owed"),
+            rest.alias("words"),
+            F.concat(so_far["units"], F.array(units)).alias("units"),
+        )
+
+    long = targeted.where(F.col("size") * LONG_PER_SOURCE > F.col("source_size"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.struct(*order), "serial", "size"))).alias("docs")
+    start = F.struct(
+        F.col("random_offset").alias("position"),
+        F.col("target").alias("owed"),
+        F.col("source_size").alias("words"),
+        F.array().cast("array<bigint>").alias("units"),
+    )
+    heads = long.groupBy("origin", "source_size", "target", "random_offset").agg(in_order)
+    drawn = heads.select("origin", "docs.serial", F.inline(F.array(F.aggregate("docs", start, draw))))
+    rate = clip(F.try_divide("owed", "words"), 0, mix.max_repeats)
+    return drawn.select("origin", F.arrays_zip("serial", "units").alias("long"), rate.alias("rate"))

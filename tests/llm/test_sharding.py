@@ -1,9 +1,12 @@
 """Balanced sharding: even sizes, gapless slots and few cut links."""
 
+import zlib
 from collections import Counter
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -12,9 +15,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import by_sql, documents, odd_rows, prose, records, tally
 from tests.networks import frame
 from voltfare.llm import queries
-from voltfare.llm.sharding import Sharding, admitted_steps, assign_shards, links_between_equals
+from voltfare.llm.balance import Balance, Group, admitted_steps, moved_bytes, water_level
+from voltfare.llm.sharding import Sharding, assign_shards, links_between_equals
 
 RESULTS = ("size", "shard", "slot")
+LINKS = "doc_id bigint, other_id bigint"
+PER_SHARD = arrays(np.int64, 3, elements=st.integers(0, 20))
 
 
 def loads(placed):
@@ -25,25 +31,57 @@ def loads(placed):
     return np.array([sum(row["size"] for row in placed if row["shard"] == shard) for shard in sorted(rows)])
 
 
-def test_full_shards_exchange_documents_to_cut_fewer_links(spark, without_broadcasts):
+def test_full_shards_exchange_documents_to_cut_fewer_links(spark):
+    """A ring joins the communities into one component, so the documents start scattered and have to move."""
     draw = Random(1)
     rows = [(n, prose(n, draw.randint(5, 15)), "en", "web") for n in range(800)]
     links = [(n, n // 10 * 10 + draw.randrange(10)) for n in range(800) for _ in range(4)]
-    given_links = frame(spark, "doc_id bigint, other_id bigint", [*links, (1, None), (None, None), (5, 99_999)])
-    placed = records(assign_shards(documents(spark, rows), given_links, Sharding(shards=4, max_passes=3)), *RESULTS)
+    links += [(n, (n + 10) % 800) for n in range(0, 800, 10)]
+    given_links = frame(spark, LINKS, [*links, (1, None), (None, None), (5, 99_999)])
+    placed = records(assign_shards(documents(spark, rows), given_links, Sharding(shards=4)), *RESULTS)
 
     sizes, shard = loads(placed), {row["doc_id"]: row["shard"] for row in placed}
-    assert len(placed) == 800 and len(sizes) == 4 and sizes.max() <= 1.02 * sizes.mean()
+    assert len(placed) == 800 and len(sizes) == 4 and np.abs(sizes / sizes.mean() - 1).max() <= 0.02
     assert sum(shard[one] != shard[other] for one, other in links) < 0.2 * len(links)
 
 
+@pytest.mark.parametrize(("texts", "copies"), [(160, 40), (3_000, 2)])
+def test_a_corpus_of_nothing_but_copies_keeps_both_groups_and_balance(spark, texts, copies):
+    rows = [(n, prose(n % texts, 8 + n % texts % 23), "en", "web") for n in range(texts * copies)]
+    docs = documents(spark, rows)
+    placed = records(assign_shards(docs, links_between_equals(docs, F.col("text"))), *RESULTS)
+    sizes = loads(placed)
+    assert len(sizes) == 16 and np.abs(sizes / sizes.mean() - 1).max() <= 0.02
+    assert len(tally(placed, "text", "shard")) <= 1.02 * texts
+
+
+def test_a_small_graph_is_cut_as_well_as_by_trying_every_assignment(spark):
+    links = [*combinations(range(7), 2), *combinations(range(7, 14), 2), (0, 7), (1, 8)]
+    docs, loose = documents(spark, [(n, "same", "en", "web") for n in range(14)]), Sharding(shards=2, slack=0.3)
+    shard = dict(assign_shards(docs, frame(spark, LINKS, links), loose).select("doc_id", "shard").collect())
+
+    def cuts(labels):
+        return sum(labels[one] != labels[other] for one, other in links)
+
+    allowed = [labels for labels in product((0, 1), repeat=14) if abs(sum(labels) / 7 - 1) <= loose.slack]
+    assert tuple(shard[n] for n in range(14)) in allowed and cuts(shard) == min(map(cuts, allowed))
+
+
+@pytest.mark.parametrize(("groups", "whole"), [(160, 160), (159, 156), (161, 160), (5, 0)])
+def test_equal_groups_are_taken_apart_only_as_far_as_the_balance_needs(groups, whole):
+    balance = Balance(share=100 * groups / 16, slack=0.02)
+    packing = balance.pack([Group(100, root) for root in range(groups)], np.zeros(16), 100 * groups)
+    sizes = np.maximum(packing.loads, water_level(packing.loads, 100 * groups))
+    assert len(packing.groups) == whole and np.abs(sizes / balance.share - 1).max() <= 0.02
+
+
 def test_a_group_too_large_for_a_shard_is_cut_and_odd_rows_are_placed(spark):
     rows = [(n, prose(0 if n < 300 else n // 2, 600), "en", "web") for n in range(900)] + odd_rows()
     docs = documents(spark, rows)
     placed = records(assign_shards(docs, links_between_equals(docs, F.col("text")), Sharding(shards=6)), *RESULTS)
     sizes = loads(placed)
     assert tally(placed, "doc_id", "text") == Counter(row[:2] for row in rows)
-    assert len(sizes) == 6 and sizes.max() <= 1.02 * sizes.mean()
+    assert len(sizes) == 6 and np.abs(sizes / sizes.mean() - 1).max() <= 0.02
     assert max(Counter(row["shard"] for row in placed if row["text"] == rows[0][1]).values()) > 50
 
 
@@ -51,18 +89,19 @@ def test_an_id_with_a_third_of_the_rows_is_spread_and_a_smaller_one_stays_togeth
     rows = [(n, prose(n, 10), "en", "web") for n in range(2, 1_200)]
     rows += [(0, prose(0, 10), "en", "web")] * 1_000 + [(None, prose(1, 10), None, None)] * 800
     rows += [(1, prose(-n, 10), "en", "web") for n in range(20)]
-    no_links = frame(spark, "doc_id bigint, other_id bigint", [])
+    no_links = frame(spark, LINKS, [])
     placed = records(assign_shards(documents(spark, rows), no_links, Sharding(shards=6)), *RESULTS)
     sizes = loads(placed)
     assert tally(placed, "doc_id", "text") == Counter(row[:2] for row in rows)
-    assert len(sizes) == 6 and sizes.max() <= 1.02 * sizes.mean()
+    assert len(sizes) == 6 and np.abs(sizes / sizes.mean() - 1).max() <= 0.02
     assert len({row["shard"] for row in placed if row["doc_id"] == 1}) == 1
 
 
-@given(arrays(np.int64, (3, 3, 4), elements=st.integers(0, 9)), arrays(np.int64, 3, elements=st.integers(0, 20)))
-def test_quotas_never_overfill_a_shard(demand, room):
-    moved = np.array([demand[to, :, :steps].sum(axis=1) for to, steps in enumerate(admitted_steps(demand, room))])
-    assert (moved.sum(axis=1) - moved.sum(axis=0) <= room).all()
+@given(arrays(np.int64, (3, 3, 4), elements=st.integers(0, 9)), PER_SHARD, PER_SHARD)
+def test_quotas_neither_overfill_nor_drain_a_shard(demand, room, spare):
+    moved = moved_bytes(demand, *admitted_steps(demand, room, spare))
+    growth = moved.sum(axis=1) - moved.sum(axis=0)
+    assert (growth <= room).all() and (-growth <= spare).all()
 
 
 def test_no_documents(spark):
@@ -76,3 +115,5 @@ def test_query_brings_equal_texts_together_in_even_shards(spark, sample_folder):
     sizes = loads(placed)
     assert len(placed) == len(texts) and len(sizes) == 16 and np.ptp(sizes) <= 0.02 * sizes.mean()
     assert len(tally(placed, "text", "shard")) == len(tally(placed, "text")) < len(placed)
+    assert all(row["text_crc32"] == zlib.crc32(row["text"].encode()) for row in placed)
+    assert set(tally(placed, "law", "grown_shard")) == {("bytes", None)}

@@ -1,10 +1,12 @@
 """Operators that prepare a text corpus for training language models.
 
-All of them take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and share these rules:
+Apart from the repair of conversations, they take a DataFrame of documents with an integer ``doc_id`` and a ``text``,
+and share these rules:
 
 - Texts are processed whole, however long. A null text counts as an empty one.
 - Other columns pass through untouched. An input column that has the name of a result column is replaced by it.
 - Ids may be null or repeated. Rows are told apart by id and text together, and rows equal in both get equal results.
+  Only mixing and sharding treat each repeat by itself, as they must to reach their totals.
 - An empty table gives an empty result with the usual columns.
 """
 

@@ -1,12 +1,14 @@
 """Even shards that keep linked documents together, by balanced label propagation (Ugander and Backstrom, 2013).
 
-Linked documents start evenly spread. In each pass, a join tells every document which shard most of its neighbours
-are in, and it applies to move there. Each shard admits applicants, the most gainful first, up to a quota: its free
-capacity plus what leaves it in the same pass. Documents without links cut nothing wherever they are, so they are
-placed last, and level the shards.
+Connected groups start evenly spread, and whole wherever the balance allows. In each pass, a join tells every document
+which shard most of its neighbours are in, and it applies to move there. Applicants are served, the most gainful first,
+as far as the quotas go: no shard may grow too large, nor be left smaller than can be made good. The passes go on for as
+long as they cut fewer links. Documents without links cut nothing wherever they are, so they are placed last, and level
+the shards.
 """
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import SEED
+from voltfare.llm.balance import Balance, Group, water_level
 from voltfare.llm.rows import numbered, working_name
+from voltfare.operators.components import component_roots
 from voltfare.operators.joins import broadcast_if_small, join_skewed
 from voltfare.operators.ranking import with_running_total
 from voltfare.sources.scratch import discard, materialize, temporary_tables
@@ -23,7 +27,7 @@ MAX_SHARDS = 1_024
 GAIN_CLASSES = 8
 # Quotas are set from a table of the applicants' bytes, which has about so many cells however many apply.
 QUOTA_CELLS = 2**18
-# A document is bulky if fewer than so many like it make up one shard's share. That bounds their number.
+# A document or group is bulky if fewer than so many like it make up one shard's share. That bounds their number.
 BULKY_PER_SHARD = 100
 # So many rows with one id move as one. More are split into linked pieces, so that no id overfills a task or a shard.
 REPEATS_TOGETHER = 8
@@ -31,11 +35,10 @@ REPEATS_TOGETHER = 8
 
 @dataclass(frozen=True)
 class Sharding:
-    """No move takes a shard more than ``slack`` above the mean size."""
+    """No move takes a shard further than ``slack`` above or below the mean size."""
 
     shards: int = 16
     slack: float = 0.02
-    max_passes: int = 20
     seed: int = SEED
 
     def __post_init__(self) -> None:
@@ -82,22 +85,6 @@ def assign_shards(docs: DataFrame, links: DataFrame, sharding: Sharding = Shardi
     return sized.drop("shard", "slot").join(places, node).withColumn("slot", F.col("slot") + repeat).drop(node)
 
 
-def admitted_steps(demand: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How far down its queue each shard may admit, given ``demand[to, from, step]`` in bytes and its free ``room``.
-
-    All are admitted at first, and shards that would overflow cut their queue until none does. That finds the largest
-    feasible quotas, exchanges between full shards included.
-    """
-    flows = np.pad(demand.cumsum(axis=2), ((0, 0), (0, 0), (1, 0)))
-    arrivals, steps = flows.sum(axis=1), np.full(len(room), demand.shape[2])
-    while True:
-        departures = flows[np.arange(len(room)), :, steps].sum(axis=0)
-        fitting = (arrivals <= (room + departures)[:, None]).sum(axis=1) - 1
-        if (fitting >= steps).all():
-            return steps
-        steps = np.minimum(steps, fitting)
-
-
 def _nodes(sized: DataFrame, node: str) -> DataFrame:
     """``node, size, rows`` for each set of rows that move as one."""
     together = sized.select(F.col(node).alias("node"), "size").groupBy("node")
@@ -117,43 +104,46 @@ def _place(nodes: DataFrame, links: DataFrame, sharding: Sharding) -> DataFrame:
     both_ways = (F.struct(one.alias("node"), other.alias("neighbor")) for one, other in (ends, ends[::-1]))
     edges = links.select(F.inline(F.array(*both_ways))).where(F.col("node") != F.col("neighbor"))
     edges = materialize(edges.distinct(), "edges")
-    linked = edges.select("node", F.lit(True).alias("linked")).distinct()
-    nodes = materialize(nodes.join(linked, "node", "left").fillna(False), "nodes")
+    roots = component_roots(edges.where(F.col("node") > F.col("neighbor")).toDF("high", "low"))
+    roots = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    rooted = {"linked": F.col("root").isNotNull(), "root": F.coalesce("root", "node")}
+    nodes = materialize(nodes.join(roots, "node", "left").withColumns(rooted), "nodes")
 
     sums = nodes.agg(F.sum("size"), F.sum(F.when(~F.col("linked"), F.col("size")))).first()
     share, loose_share = ((size or 0) / sharding.shards for size in sums)
     # An unlinked document that might not fit into the room left at the end takes its place from the start.
     early = F.col("linked") | (F.col("size") > max(loose_share / 2, sharding.slack * share))
-    labels = materialize(_fill(nodes.where(early), np.zeros(sharding.shards), sharding), "labels")
-    labels = _propagate(labels, edges, (1 + sharding.slack) * share, sharding)
-    return materialize(labels.unionByName(_fill(nodes.where(~early), _loads(labels, sharding), sharding)), "placed")
+    balance = Balance(share, sharding.slack, to_come=_bytes(nodes.where(~early)))
+    labels = materialize(_fill(nodes.where(early), np.zeros(sharding.shards), balance, sharding.seed), "labels")
+    labels = _propagate(labels, edges, balance, sharding)
+    late = _fill(nodes.where(~early), _loads(labels, sharding), Balance(share, sharding.slack), sharding.seed)
+    return materialize(labels.unionByName(late).select("node", "rows", "shard"), "placed")
 
 
-def _propagate(labels: DataFrame, edges: DataFrame, capacity: float, sharding: Sharding) -> DataFrame:
+def _propagate(labels: DataFrame, edges: DataFrame, balance: Balance, sharding: Sharding) -> DataFrame:
     """Move nodes until that no longer lowers the number of cut edges, and return the best labels seen."""
     best, fewest_cuts = labels, np.inf
-    for number in range(sharding.max_passes + 1):
+    for number in count():
         draw = F.lit(f"{sharding.seed}:{number}")
         wishes = materialize(_wishes(labels, edges, draw), "wishes")
         cuts, restless = wishes.agg(F.sum("cuts"), F.count_if(F.col("gain") > 0)).first()
         if (cuts or 0) >= fewest_cuts:
-            break
+            return best
         if best is not labels:
             discard(best)
         best, fewest_cuts = labels, cuts
-        if not restless or number == sharding.max_passes:
-            break
+        if not restless:
+            return best
 
         applicants = materialize(_applicants(wishes.where("gain > 0"), edges, draw, sharding), "applicants")
         cells = applicants.groupBy("wanted", "shard", "step").agg(F.sum("size").alias("size")).toArrow()
         demand = np.zeros((sharding.shards, sharding.shards, GAIN_CLASSES * sharding.lots), np.int64)
         demand[cells["wanted"], cells["shard"], cells["step"]] = cells["size"]
-        steps = admitted_steps(demand, np.maximum(capacity - _loads(labels, sharding), 0))
-        moves = applicants.where(F.col("step") < F.lit(steps.tolist())[F.col("wanted")]).select("node", "wanted")
-        moved = labels.join(moves, "node", "left").withColumn("shard", F.coalesce("wanted", "shard"))
-        labels = materialize(moved.drop("wanted"), "labels")
+        arriving, leaving = (F.lit(steps.tolist()) for steps in balance.quotas(demand, _loads(labels, sharding)))
+        moves = applicants.where(F.col("step") < F.least(arriving[F.col("wanted")], leaving[F.col("shard")]))
+        moved = labels.join(moves.select("node", "wanted"), "node", "left")
+        labels = materialize(moved.withColumn("shard", F.coalesce("wanted", "shard")).drop("wanted"), "labels")
         discard(wishes, applicants)
-    return best
 
 
 def _wishes(labels: DataFrame, edges: DataFrame, draw: Column) -> DataFrame:
@@ -190,24 +180,33 @@ def _loads(labels: DataFrame, sharding: Sharding) -> np.ndarray:
     return np.bincount(sums["shard"], sums["size"], sharding.shards).astype(float)
 
 
-def _fill(nodes: DataFrame, loads: np.ndarray, sharding: Sharding) -> DataFrame:
+def _bytes(nodes: DataFrame) -> int:
+    return nodes.agg(F.sum("size")).first()[0] or 0
+
+
+def _fill(nodes: DataFrame, loads: np.ndarray, balance: Balance, seed: int) -> DataFrame:
     """Add a ``shard`` to the nodes so that, on top of ``loads``, the shards become as even as they can.
 
-    Bulky nodes go one by one to the lightest shard. The rest are lined up at random, and the line is cut into
-    stretches as long as what each shard lacks.
+    Bulky groups and nodes are packed one by one. The rest are lined up at random, group by group, and the line is cut
+    into stretches as long as what each shard lacks.
     """
-    total, loads = nodes.agg(F.sum("size")).first()[0] or 0, loads.copy()
-    is_bulky = F.col("size") > total / sharding.shards / BULKY_PER_SHARD
-    bulky = nodes.where(is_bulky).toArrow().sort_by([("size", "descending"), ("node", "ascending")])
-    shards = []
-    for size in bulky["size"].to_pylist():
-        shards.append(loads.argmin())
-        loads[shards[-1]] += size
-        total -= size
-
-    level = ((total + np.sort(loads).cumsum()) / np.arange(1, sharding.shards + 1)).min()
-    ends = np.maximum(level - loads, 0).cumsum()
-    line = with_running_total(nodes.where(~is_bulky), F.col("size"), [F.xxhash64(F.lit(sharding.seed), "node"), "node"])
+    total = _bytes(nodes)
+    is_bulky = F.col("size") > total / len(loads) / BULKY_PER_SHARD
+    bulky_nodes = F.collect_list(F.when(is_bulky, F.struct("size", "node"))).alias("bulky")
+    groups = nodes.groupBy("root").agg(F.sum("size").alias("size"), bulky_nodes).where(is_bulky).collect()
+    packing = balance.pack([Group(group.size, group.root, tuple(group.bulky)) for group in groups], loads, total)
+
+    def shards_by(key: str, shards: dict[int, int]) -> DataFrame:
+        table = pa.table({key: pa.array(shards, pa.int64()), f"{key}_shard": pa.array(shards.values(), pa.int32())})
+        return F.broadcast(nodes.sparkSession.createDataFrame(table))
+
+    packed = nodes.join(shards_by("root", packing.groups), "root", "left")
+    packed = packed.join(shards_by("node", packing.nodes), "node", "left")
+    packed = packed.select(*nodes.columns, F.coalesce("root_shard", "node_shard").alias("shard"))
+
+    level = water_level(packing.loads, total + loads.sum())
+    ends = np.maximum(level - packing.loads, 0).cumsum()[:-1]
+    order = [F.xxhash64(F.lit(seed), "root"), F.xxhash64(F.lit(seed), "node"), "node"]
+    line = with_running_total(packed.where(F.col("shard").isNull()), F.col("size"), order)
     passed = F.filter(F.lit(ends.tolist()), lambda end: end <= F.col("before") + F.col("size") / 2)
-    placed = nodes.sparkSession.createDataFrame(bulky.append_column("shard", pa.array(shards, pa.int32())))
-    return line.withColumn("shard", F.size(passed)).drop("before").unionByName(placed)
+    return line.withColumn("shard", F.size(passed)).drop("before").union(packed.where(F.col("shard").isNotNull()))

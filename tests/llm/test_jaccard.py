@@ -65,6 +65,13 @@ def test_grouping_near_copies_takes_work_in_proportion_to_their_number(spark, pl
     assert placed[1_200] < 5 * placed[300]
 
 
+def test_a_thinly_spread_footer_forms_no_family_however_the_rows_are_partitioned(spark):
+    docs = documents(spark, [(n, f"{prose(n + 1, 150)} {prose(0, 60)}", "en", "web") for n in range(120)])
+    listed = [jaccard._common_shingles(docs.repartition(tasks), Similarity()) for tasks in (1, 60)]
+    assert np.array_equal(*listed)
+    assert set(Similarity().shingles(prose(0, 60).encode())) <= set(listed[0][0])
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = tangled_rows()
     kept = records(jaccard.drop_near_duplicates(documents(spark, rows)))
@@ -85,5 +92,5 @@ def test_no_documents(spark):
 def test_query_equals_all_pairs(spark, sample_folder):
     rows = [(row["doc_id"], row["text"]) for row in by_sql("FROM documents", sample_folder).to_pylist()]
     found = queries.near_duplicate_groups(spark, sample_folder)
-    found = found.select("doc_id", "n_shingles", "n_links", "component_id").collect()
-    assert Counter(map(tuple, found)) == Counter(all_pairs(rows))
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert Counter(map(tuple, found.collect())) == Counter((*row[:2], row[3]) for row in all_pairs(rows))

@@ -16,7 +16,7 @@ tiles of adjacent blocks already connect most of their sets, and ``crowds`` comp
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from voltfare.llm import crowds, tiles
 from voltfare.llm.crowds import BLOCK_SETS, blocks_for
-from voltfare.llm.per_text import per_text, run_starts
+from voltfare.llm.per_text import MIXER, per_text
 from voltfare.llm.rows import attach, earliest_row, keep_firsts, row_key
 from voltfare.llm.shingles import Similarity, digest, shingled
 from voltfare.operators.joins import join_skewed, spread, use_all_cores
@@ -38,8 +38,8 @@ FEW_BLOCKS = 2
 CENTRE_VOTERS = 64
 # Every task holds the list of common shingles. Its length affects the work, never the result.
 MAX_COMMON_SHINGLES = 500_000
-TALLY_SHINGLES = 2_000_000
-MIN_TALLY = 3
+# Every set votes for one in so many of its shingles. A shingle of 200 sets goes unnoticed once in 60 million times.
+SHINGLES_PER_VOTE = 10
 BAND = ("family", "band")
 TILE = (*BAND, *crowds.TILE_ENDS)
 
@@ -90,10 +90,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that recur most in the corpus, in ascending order, and how often they were seen to."""
-    tallied = texts.select(F.col("text").cast("binary"))
-    tallied = tallied.mapInArrow(partial(_recurring, similarity), "shingle bigint, count bigint")
-    counts = materialize(tallied.groupBy("shingle").agg(F.sum("count").alias("count")), "recurring")
+    """The shingles that recur most in the corpus, in ascending order, and the votes that each got.
+
+    A set's content decides what it votes for, and votes are counted over the whole corpus. So a passage is noticed
+    however thinly it is spread over the tasks. Copies vote alike, and alone make nothing common.
+    """
+
+    def vote(text: bytes) -> tuple[int, np.ndarray]:
+        shingles = similarity.shingles(text)
+        voter = digest(shingles)
+        return voter >> 32, shingles[(shingles ^ voter).view(np.uint64) * MIXER < 2**64 // SHINGLES_PER_VOTE]
+
+    ballots = texts.select(per_text(vote, "voter int, shingles array<bigint>").alias("ballot"))
+    votes = ballots.select("ballot.voter", F.explode_outer("ballot.shingles").alias("shingle")).groupBy("shingle")
+    counts = votes.agg(F.count("shingle").alias("count"), (F.min("voter") != F.max("voter")).alias("shared"))
+    counts = materialize(counts.where("shared AND count > 0").drop("shared"), "recurring")
     level = F.length(F.bin("count")).alias("level")
     lowest, listed = 0, 0
     for number, shingles in sorted(counts.groupBy(level).count().collect(), reverse=True):
@@ -104,26 +115,6 @@ def _common_shingles(texts: DataFrame, similarity: Similarity) -> tuple[np.ndarr
     return common["shingle"].to_numpy(), common["count"].to_numpy()
 
 
-def _recurring(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the shingles that several different sets have, within each stretch of a task's documents."""
-    sets, held = {}, 0
-
-    def tally() -> pa.RecordBatch:
-        every = np.sort(np.concatenate(list(sets.values())))
-        starts = run_starts(every)
-        counts = np.diff(starts, append=len(every))
-        return pa.record_batch({"shingle": every[starts], "count": counts}).filter(counts >= MIN_TALLY)
-
-    for text in (text for batch in batches for text in batch["text"]):
-        shingles = similarity.shingles(text.as_py() or b"")
-        sets[digest(shingles)] = shingles
-        if (held := held + len(shingles) + 32) >= TALLY_SHINGLES:
-            yield tally()
-            sets, held = {}, 0
-    if sets:
-        yield tally()
-
-
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``row, set, bitmap``, and the set's prefix: its ``rare`` shingles in order, then its ``common`` ones."""
     listed, counts = _common_shingles(texts, similarity)

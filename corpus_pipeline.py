@@ -24,12 +24,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null and empty texts contain none."""
+    """Drop the documents that contain a benchmark item, with all their repeats. Null and empty texts contain none."""
     return decontamination.decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times and with their own id, so sources weigh 5, 2, 1 in turn."""
+    """Leave out or repeat documents, up to three times and with their own id, so sources weigh 5, 2, 1 in turn.
+
+    Null is a source of its own, and the last. A document without words is left out. Equally long documents are drawn
+    in a seeded order, and each repeat of a row by itself.
+    """
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -37,7 +41,8 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Add ``size``, ``shard`` and ``slot`` to every row, for 16 shards of nearly equal bytes.
 
     A document's repeats stay together, and documents with the same longest line are linked. So a shard that is set
-    aside for validation shares little text with the others.
+    aside for validation shares little text with the others. A null text has the size of an empty one and no links. Ties
+    are broken by seeded hashes, so reruns agree.
     """
     by_length = F.transform(text.lines(F.col("text")), lambda line: F.struct(F.octet_length(line), F.xxhash64(line)))
     return sharding.assign_shards(docs, sharding.links_between_equals(docs, F.array_max(by_length)))

@@ -16,6 +16,7 @@ from voltfare.plans.incremental import ZoneHourTable
 from voltfare.plans.ingest import ingest_folders
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
+from voltfare.plans.session_log import load_session_log
 from voltfare.plans.validation import validate_readings
 from voltfare.queries.catalog import all_queries
 from voltfare.session import start_session
@@ -61,6 +62,11 @@ def ingest(spark: SparkSession, folders: str, output: str) -> DataFrame:
     return ingest_folders(read_folder_lines(spark, folders), output)
 
 
+def load_sessions(spark: SparkSession, sessions: str, output: str) -> DataFrame:
+    """Load the session log's CSV files into a typed table, and quarantine the records without a start or an end."""
+    return load_session_log(spark, sessions, output).manifest.drop("log")
+
+
 def validate(spark: SparkSession, inputs: str, output: str) -> DataFrame:
     """Count the flawed readings of each feed and quarantine the undated ones."""
     return validate_readings(FeedNetwork(spark, inputs), output)
@@ -111,7 +117,7 @@ def query(spark: SparkSession, name: str, inputs: str, output: str) -> DataFrame
 
 COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     *(run, baseline, districts, report),
-    *(ingest, validate, upsert),
+    *(ingest, load_sessions, validate, upsert),
     *(train, price, recalibrate),
     *(stream, serve, query),
 )
@@ -122,7 +128,7 @@ OPTIONS = {
     "inputs": ("--inputs", {"required": True, "help": "folder with the Parquet input tables"}),
     "zone_hours": ("--zone-hours", {"help": "output folder of 'upsert', to use instead of the reading feeds"}),
     "folders": ("--folders", {"required": True, "help": "a district's CSV folder, or a folder of such folders"}),
-    "sessions": ("--sessions", {"required": True, "help": "the session log as CSV"}),
+    "sessions": ("--sessions", {"required": True, "help": "the session log: a CSV file, or a folder of them"}),
     "results": ("--results", {"required": True, "help": "output folder of a finished run"}),
     "model": ("--model", {"required": True, "help": "folder of the saved model"}),
     "output": ("--output", {"required": True, "help": "folder to write to"}),
@@ -138,7 +144,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="voltfare", description="Forecasts and tariffs for charging networks.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        subcommand = subcommands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        word = command.__name__.replace("_", "-")
+        subcommand = subcommands.add_parser(word, help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         for name in list(inspect.signature(command).parameters)[1:]:
             flag, details = OPTIONS[name]

@@ -16,6 +16,22 @@ ADDITIVE_FIGURES = ("sessions", "energy_kwh", "duration_hours")
 HOURLY_FIGURES = (*ADDITIVE_FIGURES, "unique_stations")
 PROFILE_COLUMNS = tuple(f"profile_{name}" for name in HOURLY_FIGURES)
 SLOT = ("dayofweek", "hour")
+STATUSES = OK, BAD_CONNECTION, BAD_DISCONNECT = "ok", "bad_connection", "bad_disconnect"
+_SPAN = ("connection_time", "disconnect_time")
+_PARSED = (*_SPAN, "done_charging_time", "kwh_delivered")
+
+
+def parsed_sessions(log: DataFrame) -> DataFrame:
+    """Every row with its times as UTC and its energy as a number. ``status`` names a missing start, or else end."""
+    start, end = map(F.col, _SPAN)
+    typed = log.select(
+        *(name for name in log.columns if name not in _PARSED),
+        parsed_once(**{name: parse_utc_time(F.col(name)) for name in _SPAN}),
+        parse_utc_time(F.col("done_charging_time")).alias("done_charging_time"),
+        or_zero(parse_number(F.col("kwh_delivered"))).alias("kwh_delivered"),
+    )
+    status = F.when(start.isNull(), BAD_CONNECTION).when(end.isNull(), BAD_DISCONNECT).otherwise(OK)
+    return typed.withColumn("status", status)
 
 
 def clean_sessions(log: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:
@@ -24,16 +40,9 @@ def clean_sessions(log: DataFrame, rules: FeatureRules = FeatureRules()) -> Data
     Unreadable energy counts as 0. The connection length is bounded, so that a reversed or forgotten session
     cannot dominate its hour. Repeated rows stay.
     """
-    span = {name: parse_utc_time(F.col(name)) for name in ("connection_time", "disconnect_time")}
-    typed = log.select(
-        "session_id",
-        "station_code",
-        parsed_once(**span),
-        parse_utc_time(F.col("done_charging_time")).alias("done_charging_time"),
-        or_zero(parse_number(F.col("kwh_delivered"))).alias("kwh_delivered"),
-    )
-    length = clip(hours_between(*map(F.col, span)), 0, rules.max_session_hours)
-    return typed.dropna(subset=list(span)).withColumn("connection_duration_hours", length)
+    usable = parsed_sessions(log.select("session_id", "station_code", *_PARSED)).dropna(subset=_SPAN).drop("status")
+    length = clip(hours_between(*map(F.col, _SPAN)), 0, rules.max_session_hours)
+    return usable.withColumn("connection_duration_hours", length)
 
 
 def station_hours(sessions: DataFrame, rules: FeatureRules = FeatureRules()) -> DataFrame:

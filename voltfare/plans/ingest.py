@@ -6,19 +6,17 @@ tables at once, even in a table where it now has none, and a load that was stopp
 """
 
 from functools import partial, reduce
-from itertools import count, takewhile
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltfare.errors import InputError
 from voltfare.functions.parsing import parse_number
 from voltfare.operators import exports
 from voltfare.operators.exports import ALL_FILES, FILE, FOLDER, ExportFolders
 from voltfare.operators.resample import TIME_PARTS
 from voltfare.session import run_together
-from voltfare.sources import files
+from voltfare.sources.loads import Loads
 from voltfare.sources.scratch import temporary_tables
 
 OK, BAD_HEADER, MISSING = "ok", "bad_header", "missing"
@@ -37,12 +35,7 @@ def ingest_folders(lines: DataFrame, warehouse: str) -> DataFrame:
     cells as null. The others go to ``quarantine`` whole. ``line_issues`` lists ragged lines and bad cells.
     """
     spark = lines.sparkSession
-    load_id = max(_finished_loads(spark, warehouse), default=0) + 1
-
-    def write(name: str, table: DataFrame) -> DataFrame:
-        table.write.mode("overwrite").parquet(_load_path(warehouse, name, load_id))
-        return spark.read.schema(table.schema).parquet(_load_path(warehouse, name, load_id))
-
+    write = Loads(spark, warehouse).begin()
     with temporary_tables(spark):
         folders = ExportFolders(lines)
         usable = folders.where_header(_is_usable())
@@ -61,16 +54,9 @@ def ingest_folders(lines: DataFrame, warehouse: str) -> DataFrame:
 
 def read_loaded(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The current rows of a loaded table, or of the ``manifest``."""
-    loads = _finished_loads(spark, warehouse)
-    if not loads:
-        raise InputError(f"nothing has been loaded into {warehouse}")
-
-    def read(table: str) -> DataFrame:
-        paths = (_load_path(warehouse, table, load_id) for load_id in loads)
-        return spark.read.option("basePath", f"{warehouse}/{table}").parquet(*paths)
-
-    current = read("manifest").groupBy(*FOLDER).agg(F.max("load_id").alias("load_id"))
-    return read(name).join(current, [*FOLDER, "load_id"], "semi").drop("load_id")
+    loads = Loads(spark, warehouse)
+    current = loads.read("manifest").groupBy(*FOLDER).agg(F.max("load_id").alias("load_id"))
+    return loads.read(name).join(current, [*FOLDER, "load_id"], "semi").drop("load_id")
 
 
 def file_statuses(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -82,17 +68,6 @@ def file_statuses(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return expected.join(found, list(FILE), "left").fillna({"status": MISSING, "header_columns": 0})
 
 
-def _load_path(warehouse: str, table: str, load_id: int) -> str:
-    return f"{warehouse}/{table}/load_id={load_id}"
-
-
-def _finished_loads(spark: SparkSession, warehouse: str) -> list[int]:
-    def is_finished(load_id: int) -> bool:
-        return files.exists(spark, f"{_load_path(warehouse, 'manifest', load_id)}/_SUCCESS")
-
-    return list(takewhile(is_finished, count(1)))
-
-
 def _is_usable() -> Column:
     """Whether a header has the columns that its kind of file needs."""
     name = F.col("file_name")

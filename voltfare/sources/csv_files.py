@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from voltfare.errors import InputError
 from voltfare.functions.parsing import parse_integer
 from voltfare.sources import files
+from voltfare.sources.quoted_csv import read_quoted_csv
 from voltfare.sources.scratch import materialize
 
 # The headers of a session export, with the names of the columns they become.
@@ -17,6 +18,9 @@ SESSION_HEADERS = {
     "doneChargingTime": "done_charging_time",
     "kWhDelivered": "kwh_delivered",
 }
+NOTE_HEADER = {"note": "driver_note"}
+# The scheme and host at the start of a file's full path.
+FILE_SYSTEM = r"^\w[\w+.-]*:(?://[^/]*)?"
 
 
 def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +30,7 @@ def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
     and else a hash of it; two folders with one id are an error. Large files are read in splits: lines are numbered
     within their split, and moved up by the number of lines in the splits before.
     """
-    folders = F.split(F.regexp_replace("_metadata.file_path", r"^\w[\w+.-]*:(?://[^/]*)?/|/[^/]*$", ""), "/")
+    folders = F.split(F.regexp_replace("_metadata.file_path", f"{FILE_SYSTEM}/|/[^/]*$", ""), "/")
     first = F.least(F.lit(files.depth(spark, root) + 1), F.size(folders))
     folder = F.array_join(F.slice(folders, first, F.size(folders)), "/")
     lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
@@ -51,9 +55,5 @@ def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_session_log(spark: SparkSession, path: str) -> DataFrame:
-    """The session log from CSV, all as text. Quoted cells may hold commas and line breaks."""
-    log = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    log = log.withColumnsRenamed(SESSION_HEADERS)
-    if absent := [header for header, name in SESSION_HEADERS.items() if name not in log.columns]:
-        raise InputError(f"the session log at {path} lacks {', '.join(absent)}")
-    return log.select(*SESSION_HEADERS.values())
+    """The session log from CSV, all as text and without the notes. Many tasks share each large file."""
+    return read_quoted_csv(spark, path, SESSION_HEADERS).records.select(*SESSION_HEADERS.values())

@@ -2,17 +2,21 @@
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import regex
 
-from voltfare.llm.names import GIVEN_NAMES, SCRIPTS, TITLES, UNKNOWN
+from voltfare.llm.people import CAPITALIZED, Mention, find_names
 
-GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 # Spaces and dashes in these kinds are layout, and no part of the entity.
 LAID_OUT = ("phone", "card", "ssn", "iban")
 # A number with and without its country code is one entity, known by its last so many digits.
 PHONE_DIGITS = 10
+# The beginnings by which well-known services mark their access keys.
+KEY_PREFIX = r"AKIA|gh[pos]_|sk-|xox[bp]-"
+# The words for a street that follow its name in English, end it in German, and precede it in French.
+STREET_AFTER = "Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd|Court|Place|Square|Terrace|Way"
+STREET_ENDING = "straße|strasse|gasse|platz|allee"
+STREET_BEFORE = "(?:rue|avenue|boulevard|chemin)(?: de la| des?| du)?"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4})"
@@ -24,46 +28,28 @@ _PATTERNS = {
     "ipv6": rf"(?<![\w:])(?=[a-f:]*\d)(?:{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}::{_HEXTETS}{{0,4}})(?![\w:])",
     "card": r"(?<![\w+])(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
     "ssn": r"\b\d{3}-\d\d-\d{4}(?!\d)",
-    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
-    r"|\+\d(?:[ .()-]{0,2}\d){7,14}(?!\.?\d))",
+    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}(?!\d)"
+    r"|(?<!\d )\d{3} \d{3} \d{4}(?! ?\d)|\+\d(?:[ .()-]{0,2}\d){7,14}(?!\.?\d))",
 }
 _STRUCTURED = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()), re.IGNORECASE)
 _ASSIGNED_SECRET = re.compile(
     r"""(?:api[_-]?key|secret|token|passw(?:or)?d)\w{0,16}["']? ?[=:] ?"""
-    r"""(?:["']([^\s"']{8,})["']|(?=\S*\d)([\w+/=-]{8,}))""",
+    r"""(?:["']([^\s"']{8,})["']|(?P<bare>[\w+/=-]{8,}))""",
     re.IGNORECASE,
 )
 _HAS_STRUCTURE = re.compile(r"[\d@=:_]")
-
-_CAPITALIZED = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,30}(?:-\p{Lu}\p{L}{1,30})?\b"
-_PERSON = regex.compile(
-    r"\b(?=\p{Lu})(?:(?P<title>(?i:\L<titles>))\.? |(?=(?i:\L<known>) \p{Lu}))"
-    rf"(?:(?P<given>{_CAPITALIZED}) (?:\p{{Lu}}\. )?){{0,2}}(?P<family>{_CAPITALIZED})",
-    titles=TITLES,
-    known=GIVEN_NAMES,
-)
-_HAN_PERSON = regex.compile(
-    r"(?P<family>\L<families>)(?P<given>\p{Han}{1,2})??(?=(?P<title>先生|女士|小姐))",
-    families=SCRIPTS["CJK"].family.split(),
+_ADDRESS = regex.compile(
+    rf"\b\d{{1,5}}[A-Za-z]? (?:{CAPITALIZED} ){{1,3}}(?:{STREET_AFTER})\b"
+    rf"|\b\d{{1,5}},? {STREET_BEFORE}(?: {CAPITALIZED}){{1,3}}"
+    rf"|\b\p{{Lu}}\p{{Ll}}{{2,30}}(?:{STREET_ENDING}) \d{{1,4}}[a-z]?\b"
 )
-_HAN_TITLE = re.compile("先生|女士|小姐")
-_CAPITALIZED_PAIR = regex.compile(r"(\p{Lu}\p{L}+)(?=\.? \p{Lu})")
-
-
-class Mention(NamedTuple):
-    """Where an entity stands, in code points, and its ``value``: the same for every way of writing it."""
-
-    start: int
-    end: int
-    kind: str
-    value: str
-    gender: int = UNKNOWN
+_TIMESTAMP = re.compile(r"(?:19|20)\d\d(?:0[1-9]|1[0-2])[0-3]\d[0-2]\d[0-5]\d[0-5]\d(?:\d{3})?")
 
 
 def find_mentions(text: str) -> list[Mention]:
     """The mentions in order. Of overlapping ones, that which starts first counts, and then the longest."""
     mentions, end = [], 0
-    for mention in sorted([*_identifiers(text), *_names(text)], key=lambda mention: (mention.start, -mention.end)):
+    for mention in sorted([*_identifiers(text), *find_names(text)], key=lambda found: (found.start, -found.end)):
         if mention.start >= end:
             mentions.append(mention)
             end = mention.end
@@ -74,37 +60,15 @@ def _identifiers(text: str) -> Iterator[Mention]:
     if not _HAS_STRUCTURE.search(text):
         return
     for match in _ASSIGNED_SECRET.finditer(text):
-        if any(map(str.isalnum, match[match.lastindex])):
+        if any(map(str.isdecimal if match["bare"] else str.isalnum, match[match.lastindex])):
             yield Mention(*match.span(match.lastindex), "secret", match[match.lastindex])
     for match in _STRUCTURED.finditer(text):
         kind = match.lastgroup
+        if kind == "card" and _TIMESTAMP.fullmatch(match[0]):
+            continue
         value = match[0] if kind == "secret" else match[0].lower()
         if kind in LAID_OUT:
             value = "".join(str(int(sign)) if sign.isdecimal() else sign for sign in value if sign.isalnum())
         yield Mention(*match.span(), kind, value[-PHONE_DIGITS:] if kind == "phone" else value)
-
-
-def _names(text: str) -> Iterator[Mention]:
-    """Every use of a name that the text somewhere gives after a title, or in full with a known given name."""
-    leads = {word.lower() for word in _CAPITALIZED_PAIR.findall(text)}
-    people = list(_PERSON.finditer(text)) if any(word in TITLES or word in GIVEN_NAMES for word in leads) else []
-    parts = {}
-    for person in people:
-        given, family = [name.lower() for name in person.captures("given")], person["family"].lower()
-        if person["title"] or (given and family not in given):
-            gender = TITLES.get((person["title"] or "").lower()) or GIVEN_NAMES.get(next(iter(given), ""), UNKNOWN)
-            parts |= {name: (GIVEN_NAME, gender) for name in given}
-            parts.setdefault(family, (GIVEN_NAME if family in GIVEN_NAMES and not given else FAMILY_NAME, gender))
-    for word in regex.finditer(rf"\b{_CAPITALIZED}", text) if parts else ():
-        if (name := word[0].lower()) in parts:
-            yield Mention(*word.span(), parts[name][0], name, parts[name][1])
-
-    # Han names have no capitals or spaces to go by. A title after one gives it away, and then its full form does.
-    full_names = {}
-    for person in _HAN_PERSON.finditer(text) if _HAN_TITLE.search(text) else ():
-        yield Mention(*person.span("family"), FAMILY_NAME, person["family"])
-        if person["given"]:
-            full_names[person[0]] = TITLES[person["title"]]
-    for use in re.finditer("|".join(sorted(full_names, reverse=True)), text) if full_names else ():
-        yield Mention(use.start(), use.start() + 1, FAMILY_NAME, use[0][0])
-        yield Mention(use.start() + 1, use.end(), GIVEN_NAME, use[0][1:], full_names[use[0]])
+    for match in _ADDRESS.finditer(text):
+        yield Mention(*match.span(), "address", match[0].lower())

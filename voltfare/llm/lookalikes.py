@@ -1,24 +1,30 @@
 """Making up a value that looks like a given one, and writing it the way the original was written."""
 
 import hmac
+import re
 import string
 import unicodedata
 from random import Random
 
-from voltfare.llm.entities import FAMILY_NAME, GIVEN_NAME, LAID_OUT
-from voltfare.llm.names import FEMALE, GIVEN_NAMES, MALE, SCRIPTS, Script, script_name
+from voltfare.llm.entities import KEY_PREFIX, LAID_OUT, STREET_AFTER, STREET_BEFORE, STREET_ENDING
+from voltfare.llm.names import FEMALE, GIVEN_NAME, GIVEN_NAMES, MALE, NAME_KINDS, SCRIPTS, Script, declined, script_name
 
 # So many attempts draw a name from the lists; later ones invent it.
 LISTED_ATTEMPTS = 2
 # After so many collisions a value's format counts as used up, and its surrogate grows by a character or syllable.
 ATTEMPTS_PER_LENGTH = 8
 _VOWELS, _CONSONANTS = "aeiou", "bcdfghjklmnpqrstvwxyz"
+# The parts of a value that show its format and nothing personal.
+_KEPT = {
+    "secret": re.compile(rf"^({KEY_PREFIX})(?=.*[^\W_])"),
+    "address": re.compile(rf"( (?:{STREET_AFTER.lower()})$|(?:{STREET_ENDING}) | {STREET_BEFORE} )"),
+}
 
 
 def propose(key: bytes, kind: str, value: str, gender: int, attempt: int) -> str:
     """A surrogate of the same kind, gender, script and format. Without the key it says nothing else about the value."""
     draw, extra = _keyed(key, kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
-    if kind in (GIVEN_NAME, FAMILY_NAME) and (script := SCRIPTS.get(script_name(value[0]))):
+    if kind in NAME_KINDS and (script := SCRIPTS.get(script_name(value[0]))):
         return _name(script, kind, value, gender, attempt, draw)
     if kind == "email":
         mailbox, _, host = value.partition("@")
@@ -37,11 +43,15 @@ def propose(key: bytes, kind: str, value: str, gender: int, attempt: int) -> str
         return f"{value[:2]}{98 - int(number) % 97:02d}{account}"
     if kind in ("phone", "ssn"):
         return ("0" if value[0] == "0" else draw.choice("2345678")) + _scramble(value[1:] + "0" * extra, draw)
-    return _scramble(value + ("0" if kind == "secret" else value[-1]) * extra, draw)
+    if kind in _KEPT:
+        pieces = _KEPT[kind].split(value)
+        pieces[0 if kind == "address" else -1] += "0" * extra
+        return "".join(piece if place % 2 else _scramble(piece, draw) for place, piece in enumerate(pieces))
+    return _scramble(value + value[-1] * extra, draw)
 
 
 def written_like(original: str, kind: str, value: str, surrogate: str) -> str:
-    """The surrogate in the layout, digits and case of one mention of ``value``."""
+    """The surrogate in the layout, digits, declension and case of one mention of ``value``."""
     if kind == "secret":
         return surrogate
     if kind in LAID_OUT:
@@ -51,9 +61,12 @@ def written_like(original: str, kind: str, value: str, surrogate: str) -> str:
             old = signs[place]
             signs[place] = chr(ord(old) - int(old) + int(sign)) if old.isdecimal() else sign.upper()
         return "".join(signs) + surrogate[len(places) :]
+    if kind in NAME_KINDS:
+        cases = zip(declined(value, kind), declined(surrogate, kind))
+        surrogate = next((new for old, new in cases if old == original.lower()), surrogate)
     if original.isupper():
         return surrogate.upper()
-    if kind in (GIVEN_NAME, FAMILY_NAME):
+    if kind in NAME_KINDS:
         return surrogate.title()
     return "".join(new.upper() if old.isupper() else new for old, new in zip(original.ljust(len(surrogate)), surrogate))
 

@@ -1,9 +1,10 @@
-"""Personal names by script: those that are recognised, and the parts from which new ones are made."""
+"""Personal names by script: the common ones, how names are declined, and the parts from which new ones are made."""
 
 import unicodedata
 from dataclasses import dataclass
 
 FEMALE, UNKNOWN, MALE = 1, 0, -1
+NAME_KINDS = GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,68 @@ GIVEN_NAMES = {
     for gender, names in ((FEMALE, script.female), (MALE, script.male))
     for name in names.split()
 }
+FAMILY_NAMES = {name for script in SCRIPTS.values() for name in script.family.split()}
+
+# Words that are capitalized only for their place in a sentence or heading.
+FUNCTION_WORDS = set(
+    """about after all also an and are as at because before but by dear for from he hello her hi his how however if in
+    is it its later meanwhile my no not of on or our please she since so thanks that the their then there these they
+    this to today was we what when where which while who why with yes yesterday you your
+    das der die ein eine für im mit und von zu
+    au dans de des du et la le les pour un une
+    con del el en las los por""".split()
+)
+# Words that make a run of capitalized words the name of an institution, place, product, document or date.
+THING_WORDS = set(
+    """academy agency airlines association bank church club college commission committee commons company corp
+    corporation council department foundation gmbh group hospital inc institute library llc ltd ministry museum office
+    party press school society systems team technologies union university
+    airport avenue bay bridge city county east island islands kingdom lake mount new north ocean republic river road
+    saint san south square states station street united valley west
+    act agreement award conditions edition journal licence license magazine news notice policy prize reserved review
+    service services software terms times version
+    monday tuesday wednesday thursday friday saturday sunday
+    january february september october november december""".split()
+)
+
+# The endings of a name in each case, from the nominative: in Russian, in Greek, and the Latin script's genitive.
+# A name follows the first row of its script that its ending fits.
+GIVEN_DECLENSIONS = {
+    "CYRILLIC": (
+        ("ия", "ии", "ии", "ию", "ией", "ии"),
+        ("я", "и", "е", "ю", "ей", "е"),
+        ("га", "ги", "ге", "гу", "гой", "ге"),
+        ("ка", "ки", "ке", "ку", "кой", "ке"),
+        ("а", "ы", "е", "у", "ой", "е"),
+        ("ий", "ия", "ию", "ия", "ием", "ии"),
+        ("й", "я", "ю", "я", "ем", "е"),
+        ("ь", "я", "ю", "я", "ем", "е"),
+        ("", "а", "у", "а", "ом", "е"),
+    ),
+    "GREEK": (("ος", "ου", "ο"), ("ς", "", ""), ("", "ς", "")),
+    "LATIN": (("", "s"),),
+}
+# A Russian family name adds these endings for a man's cases, then for a woman's and for the family's.
+FAMILY_DECLENSIONS = {**GIVEN_DECLENSIONS, "CYRILLIC": (("", "а", "у", "а", "ым", "е", "ой", "ы", "ых"),)}
+
+
+def declined(name: str, kind: str) -> list[str]:
+    """The name in each grammatical case, from the nominative."""
+    endings = next((endings for endings in _declensions(name, kind) if name.endswith(endings[0])), ("",))
+    return [name.removesuffix(endings[0]) + ending for ending in endings]
+
+
+def base_forms(word: str, kind: str) -> list[str]:
+    """The other names of which the word could be a declined form, from the shortest."""
+    bases = {word.removesuffix(ending) + endings[0] for endings in _declensions(word, kind) for ending in endings[1:]}
+    fitting = (base for base in bases - {word} if len(base) > 2 and word in declined(base, kind))
+    return sorted(fitting, key=lambda base: (len(base), base))
 
 
 def script_name(character: str) -> str:
     """The first word of a character's Unicode name, which for a letter names its script."""
     return unicodedata.name(character, "").partition(" ")[0]
+
+
+def _declensions(name: str, kind: str) -> tuple[tuple[str, ...], ...]:
+    return (FAMILY_DECLENSIONS if kind == FAMILY_NAME else GIVEN_DECLENSIONS).get(script_name(name[0]), ())

@@ -7,26 +7,35 @@ each entity is replaced by a made-up one of the same kind, gender, script and fo
 - different entities get different surrogates, and
 - no surrogate is an entity that really occurs.
 
-The kinds are given and family names, e-mail and IP addresses, phone, card, social security and bank account numbers,
-and secrets such as access tokens.
+The kinds are given and family names, street, e-mail and IP addresses, phone, card, social security and bank account
+numbers, and secrets such as access tokens. Names need not be on a list: see ``people``.
 """
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from voltfare.llm.entities import find_mentions
 from voltfare.llm.lookalikes import propose, written_like
+from voltfare.llm.names import FAMILY_NAME, GIVEN_NAME, NAME_KINDS
 from voltfare.llm.per_text import decoded, per_text
 from voltfare.llm.rows import attach, row_key, working_name
-from voltfare.operators.joins import join_skewed, use_all_cores
+from voltfare.operators.joins import fits_broadcast, join_skewed, use_all_cores
 from voltfare.sources.scratch import materialize, temporary_tables
 
 MAX_ATTEMPTS = 200
+# A word is ordinary if the corpus has it in lower case at least once for so many documents that seem to name it.
+NAMED_PER_LOWER_CASE = 4
 ENTITY = ["kind", "value"]
-_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, gender: int>>"
-_SPANS = "array<struct<kind: string, start: int, end: int>>"
+# A word in running text, and not part of an address, a path or an identifier.
+_LOWER_CASE_WORD = r"(?<!\S)\p{Ll}++(?=[,.;:!?)]*+(?!\S))"
+_MENTIONS = "array<struct<start: int, end: int, kind: string, value: string, gender: int, doubts: array<string>>>"
+_REWRITTEN = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
@@ -40,19 +49,18 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("the key must not be empty")
     with temporary_tables(docs.sparkSession) as keep:
         found = per_text(lambda text: find_mentions(decoded(text)), _MENTIONS)
-        mentions = use_all_cores(docs.select("doc_id", "text")).select(row_key(), F.inline_outer(found))
-        mentions = materialize(mentions.where(F.col("kind").isNotNull()).distinct(), "mentions")
+        texts = use_all_cores(docs.select("doc_id", "text"))
+        mentions = texts.select(row_key(), F.inline_outer(found)).where(F.col("kind").isNotNull())
+        mentions = materialize(_upheld(materialize(mentions.distinct(), "possible-mentions"), texts), "mentions")
         entities = mentions.groupBy(*ENTITY).agg(F.signum(F.sum("gender")).cast("int").alias("gender"))
         replaced = join_skewed(mentions, choose_surrogates(entities, key), ENTITY, weight=1 + F.length("value") / 32)
         edit, edits = F.struct("start", "end", *ENTITY, "surrogate"), working_name()
         per_row = keep(replaced.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias(edits)), "edits")
 
     marked = attach(docs, per_row, weight=1 + F.length(F.col(edits).cast("string")) / 32)
-    rewrite = F.udf(_rewritten, f"text string, spans {_SPANS}", useArrow=True)
-    affected = F.when(F.col(edits).isNotNull(), F.col("text").cast("binary"))
     outcome = F.col(edits)
     results = {"text": F.coalesce(outcome["text"], "text"), "surrogates": F.coalesce(outcome["spans"], F.array())}
-    return marked.withColumn(edits, rewrite(affected, edits)).withColumns(results).drop(edits)
+    return marked.withColumn(edits, _with_edits(F.col(edits))).withColumns(results).drop(edits)
 
 
 def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -75,11 +83,47 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"the corpus leaves no {waiting.first().kind} value free to serve as a surrogate")
 
 
-def _rewritten(text: bytes | None, edits: list[Row] | None) -> tuple[str, list[tuple]] | None:
-    if not edits:
-        return None
+def _upheld(mentions: DataFrame, texts: DataFrame) -> DataFrame:
+    """The mentions that stand, with each name as the kind that it mostly is, so that it has one surrogate."""
+    doubts = mentions.select("row", "start", F.explode("doubts").alias("word"))
+    refuted = join_skewed(doubts, _ordinary_words(doubts, texts), ["word"], "semi")
+    backed = mentions.where(F.col("doubts").isNotNull()).join(refuted, ["row", "start"], "anti")
+    standing = mentions.drop("doubts").join(backed.select("row", "value").distinct(), ["row", "value"], "semi")
+    standing, is_name = materialize(standing, "standing"), F.col("kind").isin(*NAME_KINDS)
+    usual = F.when(2 * F.count_if(F.col("kind") == GIVEN_NAME) > F.count("*"), GIVEN_NAME).otherwise(FAMILY_NAME)
+    kinds = standing.where(is_name).groupBy("value").agg(usual.alias("kind"))
+    return standing.where(~is_name).unionByName(join_skewed(standing.where(is_name).drop("kind"), kinds, ["value"]))
+
+
+def _ordinary_words(doubts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the doubted words that the corpus too often writes in lower case for them to be names."""
+    doubted = materialize(doubts.groupBy("word").agg(F.count_distinct("row").alias("named")), "doubted")
+    if doubted.isEmpty():
+        return doubted
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(_LOWER_CASE_WORD), 0)).alias("word"))
+    if fits_broadcast(doubted):
+        words = words.join(F.broadcast(doubted), "word", "semi")
+    counted = words.groupBy("word").count().join(doubted, "word")
+    return materialize(counted.where(NAMED_PER_LOWER_CASE * F.col("count") >= F.col("named")), "ordinary-words")
+
+
+def _with_edits(edits: Column) -> Column:
+    """The ``text`` after these edits, and their ``spans``; null for a row without any, whose text stays in the JVM."""
+    result_type = to_arrow_type(DataType.fromDDL(_REWRITTEN))
+
+    @F.arrow_udf(_REWRITTEN)
+    def rewrite(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        affected = lists.is_valid()
+        rewritten = map(_rewritten, texts.filter(affected).to_pylist(), lists.drop_null().to_pylist())
+        places = pc.subtract(pc.cumulative_sum(affected.cast(pa.int64())), 1)
+        return pa.array(list(rewritten), result_type).take(pc.if_else(affected, places, None))
+
+    return rewrite(F.when(edits.isNotNull(), F.col("text").cast("binary")), edits)
+
+
+def _rewritten(text: bytes, edits: list[dict]) -> tuple[str, list[tuple]]:
     old, pieces, spans, copied, length = decoded(text), [], [], 0, 0
-    for start, end, kind, value, surrogate in edits:
+    for start, end, kind, value, surrogate in map(dict.values, edits):
         new = written_like(old[start:end], kind, value, surrogate)
         pieces += [old[copied:start], new]
         length += start - copied + len(new)

@@ -1,6 +1,7 @@
 """Language identification, against the textbook computation on strings and by held-out accuracy."""
 
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -53,6 +54,7 @@ def test_nothing_to_learn_from_or_to_identify(spark):
 
 def test_held_out_accuracy(spark, sample_folder):
     guesses = queries.document_languages(spark, sample_folder).toArrow()
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in guesses.to_pylist())
     held_out = guesses.join(by_sql("SELECT doc_id, lang FROM documents", sample_folder), "doc_id").to_pandas()
     held_out = held_out[held_out["held_out"]]
     assert len(held_out) > 150 and (held_out["lang"] == held_out["lang_pred"]).mean() > 0.95

@@ -47,6 +47,8 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark, without_broadcasts)
         ("apple/main.py", "print(1)", None, None),
         (None, "Released under the MIT License.", "MIT", "stated"),
         (None, None, None, None),
+        ("apple/denied.py", "# This is not licensed under the MIT License.", None, None),
+        ("apple/moved.py", "No longer released under the GPL-2.0; released under the MIT License.", "MIT", "stated"),
         *((f"app/{name}.py", header(name), name, "stated") for name in WORDINGS),
         *((f"app/{name}.txt", f"{prose(3, 99)}\n{line}", name, "stated") for line, name in notices.items()),
     ]

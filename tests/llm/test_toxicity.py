@@ -1,5 +1,10 @@
-"""The toxicity classifier, by held-out accuracy. The insults are made up for the test."""
+"""The toxicity classifier, against plain counting and by held-out accuracy. The insults are made up for the test."""
 
+import math
+import zlib
+from collections import Counter
+
+import numpy as np
 import pytest
 
 from tests.llm.corpora import by_sql, documents, odd_rows, prose, records
@@ -25,6 +30,34 @@ def test_insults_are_learned_and_survive_inflection(spark):
     assert records(score_toxicity(documents(spark, []), classifier)) == []
 
 
+def test_ratios_weights_and_scores_equal_a_dense_computation(spark):
+    texts = [f"{prose(n, 6, 'ba de ki')} {'grumble' * (n % 3 == 0)}".strip() for n in range(60)]
+    labels = np.array([(n % 3 == 0) != (n % 11 == 0) for n in range(60)], int)
+    docs = documents(spark, [(n, text, None, None) for n, text in enumerate(texts)])
+    training = Training(features=40, penalty=50, iterations=200)
+    classifier = train_classifier(docs, frame(spark, LABELS, enumerate(labels.tolist())), training=training)
+
+    def buckets(text):
+        grams = (f" {text} "[start : start + size] for size in range(4, 8) for start in range(len(text) + 3 - size))
+        return Counter(gram_buckets(np.array(list(map(ord, gram)), np.uint64))[-1] for gram in grams)
+
+    counted = list(map(buckets, texts))
+    counts = np.array([[own[bucket] for bucket in classifier.buckets] for own in counted])
+    shares = np.bincount(labels, list(map(len, counted))) / sum(map(len, counted))
+    clean, toxic = ((counts[labels == label] > 0).sum(axis=0) / shares[label] + 4 for label in (0, 1))
+    np.testing.assert_allclose(classifier.ratios, np.log(toxic / clean))
+
+    rates = 1000 * counts * classifier.ratios / np.array([[len(text) + 302] for text in texts])
+    features, weights = np.column_stack([rates, np.ones(60)]), np.zeros(41)
+    penalties = np.diag([training.penalty] * 40 + [0])
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-features @ weights))
+        curvature = features.T * (scores * (1 - scores)) @ features + penalties
+        weights -= np.linalg.solve(curvature, features.T @ (scores - labels) + penalties @ weights)
+    scored = dict(score_toxicity(docs, classifier).select("doc_id", "score").collect())
+    assert all(math.isclose(scored[n], score, abs_tol=0.01) for n, score in enumerate(scores))
+
+
 @pytest.mark.parametrize(("labels", "share"), [([], 0.1), ([(-4, 0)], 0.05), ([(-4, 1), (-1, 0)], 1.1 / 3)])
 def test_without_two_classes_every_text_gets_the_prior(spark, labels, share):
     classifier = train_classifier(documents(spark, odd_rows()), frame(spark, LABELS, labels))
@@ -33,6 +66,7 @@ def test_without_two_classes_every_text_gets_the_prior(spark, labels, share):
 
 def test_held_out_accuracy(spark, sample_folder):
     scores = queries.toxicity_scores(spark, sample_folder).toArrow()
+    assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in scores.to_pylist())
     labelled = scores.join(by_sql("FROM labels", sample_folder), "doc_id", join_type="inner").to_pandas()
     held_out = labelled[labelled["held_out"]]
     toxic, clean = (held_out[held_out["toxic"] == label] for label in (1, 0))

@@ -25,6 +25,11 @@ FINDING = ("license", "license_score", "license_path")
 _LEGAL = r"(?i)licen[cs]|copyright|rights\W+reserved|warrant|permission|redistribut|public\W+domain|\bCC[ -]?(?:BY|0)\b"
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 _COPYRIGHT_HOLDER = r"copyright\W+(?:c\W+)?\d{4}.*?(?=all rights|licens|released|\n|$)"
+# A clause that says which licence does not apply.
+_DENIAL = (
+    r"(?:\bnot|n['’]t|\bno longer)\s+(?:licensed|released|distributed|available|covered)\s+(?:under|by)\b"
+    r".*?(?=[.;](?:\s|$)|\bbut\b|\n|$)"
+)
 _TOKEN = r"\p{L}+|\d+(?:\.[1-9])?"
 
 
@@ -130,9 +135,9 @@ def _passages(files: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, owner: str) -> DataFrame:
-    """``owner, term, frequency`` for words and word pairs, dampened, without copyright holders, years and ".0"."""
+    """``owner, term, frequency`` for words and word pairs, dampened, without copyright lines, denials and ".0"."""
     plain = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(plain, rf"{_COPYRIGHT_HOLDER}|(?<=\d)\.0", " ")
+    plain = F.regexp_replace(plain, rf"{_COPYRIGHT_HOLDER}|{_DENIAL}|(?<=\d)\.0", " ")
     worded = texts.select(owner, F.regexp_extract_all(plain, F.lit(_TOKEN), 0).alias("words"))
     pairs = F.transform("words", lambda word, place: F.concat(word, F.lit(" "), F.get("words", place + 1)))
     terms = worded.select(owner, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))

@@ -100,7 +100,7 @@ def train_classifier(
             return SparseVector(len(buckets), *prior.features(text or b""))
 
         vectors = examples.select(vector("text").alias("features"), "label", F.xxhash64("text", "label").alias("place"))
-        # The sample's sparse vectors are a few megabytes. Summed in one fixed order, they give the same fit every time.
+        # The sample has max_examples x features entries at most. Summed in one fixed order, they always give one fit.
         vectors = materialize(vectors, "vectors").coalesce(1).sortWithinPartitions("place")
         penalty = training.penalty / rows
         fitted = LogisticRegression(regParam=penalty, maxIter=training.iterations, standardization=False).fit(vectors)
@@ -108,7 +108,10 @@ def train_classifier(
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add ``score``, from 0 to 1, judging by the text alone. A null or empty text scores like one without features."""
+    """Add ``score``, from 0 to 1, judging by the text alone.
+
+    A null or empty text scores like one without features. Equal texts and repeated rows tie exactly; nothing is ranked.
+    """
     return use_all_cores(docs).withColumn("score", per_text(classifier.probability, "double"))
 
 

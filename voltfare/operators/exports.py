@@ -118,26 +118,15 @@ class ExportFolders:
         return ticks.select(*FOLDER, "tick", wall_clock(*map(F.col, resample.TIME_PARTS)).alias("reading_time"))
 
     def readings(self) -> DataFrame:
-        """One row per cell of the measure files. Times are attached to whole lines, before the cells are unpivoted."""
-        lines = self.data_lines(*MEASURE_FILES).select("*", parsed_once(tick=parse_integer(_cell(TICK_HEADER))))
-        lines = lines.select(*FILE, "line_no", "tick", "grids", "line_text").dropna(subset=["tick"])
-        timed = lines.join(self.times(), [*FOLDER, "tick"], "left")
-        return _zone_cells(timed).select(
-            *FOLDER,
-            F.substring_index("file_name", ".", 1).alias("measure"),
-            "line_no",
-            "grid",
-            "tick",
-            "reading_time",
-            F.col("value").alias("reading"),
-        )
+        """One row per cell of the measure files."""
+        cells = _zone_cells(self._timed_lines()).withColumnsRenamed({"feed": "measure", "value": "reading"})
+        return cells.select(*FOLDER, "measure", "line_no", "grid", "tick", "reading_time", "reading")
 
     def hourly(self) -> DataFrame:
         """The four measures of each folder's zone-hours."""
-        dated = self.readings().dropna(subset=["reading_time"])
-        dated = dated.withColumn("hour_start", start_of_hour(F.col("reading_time")))
-        dated = resample.with_feed_columns(dated.withColumnsRenamed({"measure": "feed", "reading": "value"}))
-        return resample.hourly_measures(dated, scope=FOLDER)
+        dated = self._timed_lines().dropna(subset=["reading_time"])
+        cells = _zone_cells(dated.withColumn("hour_start", start_of_hour(F.col("reading_time"))))
+        return resample.hourly_measures(resample.with_feed_columns(cells), scope=FOLDER)
 
     def matrix_cells(self) -> DataFrame:
         """Every cell of the two matrices as stored, with both the ``position`` and the ``node_id`` of its line."""
@@ -173,6 +162,13 @@ class ExportFolders:
         distance = or_zero(parse_number(F.get("cells", "index")))
         return cells.select(*FOLDER, "node_id", "to_grid", distance.alias("distance_km"))
 
+    def _timed_lines(self) -> DataFrame:
+        """The lines of the measure files with their ``feed`` and time, which are thus not worked out for every cell."""
+        lines = self.data_lines(*MEASURE_FILES).select("*", parsed_once(tick=parse_integer(_cell(TICK_HEADER))))
+        feed = F.substring_index("file_name", ".", 1).alias("feed")
+        lines = lines.select(*FOLDER, feed, "line_no", "tick", "grids", "line_text").dropna(subset=["tick"])
+        return lines.join(self.times(), [*FOLDER, "tick"], "left")
+
     def _numbered_lines(self, *files: str) -> DataFrame:
         """Like ``data_lines``, with each line's ``position`` among the data lines of its file, from 1."""
         numbered = with_position(self._lines.where(F.col("file_name").isin(*files)), FILE, "line_no")

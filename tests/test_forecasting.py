@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead, rows_of
 from tests.networks import FEW_TREES, at, frame
 from voltfare.config import FALLBACK_BOOSTING, Boosting
-from voltfare.errors import InputError
-from voltfare.operators import features, forecast, naive
+from voltfare.errors import InputError, RejectedModelError
+from voltfare.operators import acceptance, features, forecast, naive
 from voltfare.operators.forecast import FEATURE_COLUMNS, Forecaster, boosted_trees, train
 from voltfare.operators.importance import with_donors
-from voltfare.plans import learning
+from voltfare.plans import learning, serving
 from voltfare.plans.network import FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.queries import forecasts
@@ -40,6 +40,7 @@ def result_of(spark, seasonal_folder):
         "backtest": forecasts.rolling_origin_backtest,
         "weekly": forecasts.weekly_model_recalibration,
         "importance": forecasts.forecast_feature_importance,
+        "curve": forecasts.forecast_learning_curve,
     }
     jobs = {key: partial(query, spark, seasonal_folder, FEW_TREES) for key, query in queries.items()}
     with computed_ahead(jobs) as result:
@@ -132,6 +133,35 @@ def test_shuffling_hurts_only_the_features_that_matter(result_of):
     assert groups["ratios"]["utilization_rmse_increase"] > 0.1 > 10 * groups["zone"]["utilization_rmse_increase"]
 
 
+def test_the_learning_curve_leads_from_no_change_to_the_holdout_errors(result_of, seasonal_folder):
+    curve, final = result_of("curve").to_pandas(), result_of("zone").to_pandas()
+    no_change = by_sql("naive_holdout_errors", seasonal_folder).to_pandas().set_index("model").loc["persistence"]
+    for name, start in (("volume_kwh", no_change["rmse"]), ("utilization_rate", no_change["utilization_rmse"])):
+        own = curve[curve["quantity"] == name].set_index("trees").sort_index()
+        assert list(own.index) == [0, 1, 2, 3] and own["train_rmse"].is_monotonic_decreasing
+        end = rms(final[f"predicted_{name}"] - final[f"target_{name}"])
+        assert list(own["test_rmse"][[0, 3]]) == pytest.approx([start, end], rel=1e-3)
+        assert list(own.index[own["is_best"]]) == [own["test_rmse"].idxmin()]
+
+
+def test_a_model_that_misses_a_bar_does_not_replace_the_saved_one(spark, seasonal_folder, tmp_path, monkeypatch):
+    network = FeedNetwork(spark, seasonal_folder)
+    bars = serving.train_and_save(network, str(tmp_path), FEW_TREES, strict=True)
+    assert_same_rows(bars.where("cleared").drop("figure", "cleared"), by_sql("acceptance_bars", seasonal_folder))
+
+    saved = set(tmp_path.rglob("*"))
+    monkeypatch.setattr(learning, "train", lambda rows, regressor: train(rows.limit(0), regressor))
+    with pytest.raises(RejectedModelError, match="utilization_rmse is .* but persistence sets the bar"):
+        serving.train_and_save(network, str(tmp_path), FEW_TREES, strict=True)
+    assert set(tmp_path.rglob("*")) == saved
+
+
+def test_without_rows_no_bar_is_cleared_and_there_is_no_curve(panel_rows):
+    nothing = naive.persistence_forecast(panel_rows.limit(0))
+    assert rows_of(acceptance.holdout_bars(nothing, nothing, nothing), "cleared") == [(False,)] * 2
+    assert train(nothing, boosted_trees()).errors_by_tree(panel_rows) == {}
+
+
 def test_donors_are_a_permutation_of_the_rows(panel_rows):
     paired = with_donors(panel_rows)
     assert_same_rows(paired.select("donor.*"), panel_rows.select(*FEATURE_COLUMNS))

@@ -72,9 +72,9 @@ def validate(spark: SparkSession, inputs: str, output: str) -> DataFrame:
     return validate_readings(FeedNetwork(spark, inputs), output)
 
 
-def train(spark: SparkSession, inputs: str, model: str, settings: Settings) -> None:
-    """Train the forecasters and save them."""
-    serving.train_and_save(FeedNetwork(spark, inputs), model, settings)
+def train(spark: SparkSession, inputs: str, model: str, strict: bool, settings: Settings) -> DataFrame:
+    """Train the forecasters, save them, and show how they compare with the naive forecasts."""
+    return serving.train_and_save(FeedNetwork(spark, inputs), model, settings, strict)
 
 
 def price(
@@ -132,6 +132,7 @@ OPTIONS = {
     "results": ("--results", {"required": True, "help": "output folder of a finished run"}),
     "model": ("--model", {"required": True, "help": "folder of the saved model"}),
     "output": ("--output", {"required": True, "help": "folder to write to"}),
+    "strict": ("--strict", {"action": "store_true", "help": "keep the saved model if the new one misses a bar"}),
     "district": ("--district", {"type": int, "help": "the folder id to report on, after a run for districts"}),
     "through": ("--through", {"required": True, "type": date.fromisoformat, "help": "the last day that is complete"}),
     "every": ("--every", {"help": "how often to look for input, such as '1 minute'; default: catch up and stop"}),

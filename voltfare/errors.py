@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A table, column, metric or saved model that a job needs is absent or has the wrong type."""
+
+
+class RejectedModelError(RuntimeError):
+    """A newly trained forecaster does not beat the naive forecasts by enough to be put to use."""

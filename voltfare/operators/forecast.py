@@ -15,16 +15,16 @@ from typing import Self
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml import PipelineModel, Predictor, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfare.config import Boosting
 from voltfare.errors import InputError
 from voltfare.feeds import MEASURES, ZONE_HOUR
-from voltfare.functions.numeric import clip, finite, or_zero
+from voltfare.functions.numeric import clip, finite
 from voltfare.operators.features import CALENDAR_COLUMNS
 from voltfare.operators.graph import NEIGHBOR_COLUMNS
 from voltfare.operators.naive import QUANTITIES, with_forecasts
@@ -32,7 +32,7 @@ from voltfare.operators.sessions import PROFILE_COLUMNS
 from voltfare.operators.supply import SUPPLY_COLUMNS
 from voltfare.session import run_together
 from voltfare.sources import files
-from voltfare.sources.scratch import ensure_checkpoint_dir
+from voltfare.sources.scratch import cached, ensure_checkpoint_dir
 
 FEATURE_GROUPS = {
     "measures": MEASURES,
@@ -69,6 +69,22 @@ class Forecaster:
         estimates = {name: _starting_point(name) + F.col(f"{name}_change") for name in self.quantities}
         return with_forecasts(scored, estimates).select(*rows.columns, *(f"predicted_{name}" for name in estimates))
 
+    def errors_by_tree(self, rows: DataFrame) -> dict[str, list[float]]:
+        """Each quantity's root mean squared error on labelled rows after 0, 1, 2 ... trees, in one pass per quantity.
+
+        These forecasts are not held within their range, so they may be a little worse than those of ``predict``.
+        """
+        boosted = [model for model in self.models.stages if isinstance(model, GBTRegressionModel)]
+        if not boosted or rows.isEmpty():
+            return {}
+        binning = self.models.stages[: -len(boosted)]
+        with cached(_examples(rows, binning, self.fill_values, self.quantities)) as examples:
+            untrained = examples.agg(*(F.avg(F.col(name) ** 2) for name in self.quantities)).first()
+            return {
+                name: np.sqrt([start, *model.evaluateEachIteration(examples, "squared")]).tolist()
+                for name, start, model in zip(self.quantities, untrained, boosted)
+            }
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the forecaster, replacing an earlier one. It counts as saved only once everything is written."""
         description = spark.range(1, numPartitions=1).select(
@@ -132,10 +148,7 @@ def train(rows: DataFrame, regressor: Predictor, quantities: Sequence[str] = QUA
     # A fixed row order makes the fit repeatable, and the checkpoint spares thousands of jobs the lineage.
     ensure_checkpoint_dir(spark)
     ordered = rows.repartition(_task_count(spark, count), *ZONE_HOUR).sortWithinPartitions(*ZONE_HOUR)
-    changes = ((F.col(f"target_{name}") - _starting_point(name)).alias(name) for name in quantities)
-    # With the binning's metadata, MLlib would take bin numbers for categories without an order.
-    vectors = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(binned)}})
-    examples = PipelineModel(binning).transform(_filled(ordered, fill_values)).select(vectors, *changes).checkpoint()
+    examples = _examples(ordered, binning, fill_values, quantities).checkpoint()
 
     learners = [regressor.copy().setLabelCol(name).setPredictionCol(f"{name}_change") for name in quantities]
     models = run_together(spark, [partial(learner.fit, examples) for learner in learners])
@@ -170,6 +183,16 @@ def _bin_edges(ordered: np.ndarray, bins: int) -> list[float]:
     return edges
 
 
+def _examples(
+    rows: DataFrame, binning: list[Transformer], fill_values: Mapping[str, float], quantities: Sequence[str]
+) -> DataFrame:
+    """The binned ``features`` of each row, and under each quantity's name its change to the next hour."""
+    changes = ((F.col(f"target_{name}") - _starting_point(name)).alias(name) for name in quantities)
+    # With the binning's metadata, MLlib would take bin numbers for categories without an order.
+    vectors = F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(FEATURE_COLUMNS)}})
+    return PipelineModel(binning).transform(_filled(rows, fill_values)).select(vectors, *changes)
+
+
 def _filled(rows: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     numbers = {name: finite(F.col(name).cast("double")) for name in FEATURE_COLUMNS}
     return rows.withColumns({f"filled_{name}": F.coalesce(numbers[name], F.lit(fill_values[name])) for name in numbers})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltfare.config import Boosting, Holdout, Settings
 from voltfare.functions.clock import HOURS_PER_DAY, start_of_week
 from voltfare.functions.numeric import clip
-from voltfare.operators import features, naive
+from voltfare.operators import acceptance, features, naive
 from voltfare.operators.forecast import Forecaster, boosted_trees, train, trainings_at_once
 from voltfare.operators.holdout import held_out_rows, training_rows, with_split
 from voltfare.operators.metrics import forecast_error, mae, prediction_errors, rmse
@@ -30,6 +30,7 @@ _RECALIBRATION_COLUMNS = (
     "week_start date, model_version int, train_rows bigint, scored_rows bigint, "
     "rmse double, utilization_rmse double, persistence_utilization_rmse double"
 )
+_CURVE_COLUMNS = "quantity string, trees int, train_rmse double, test_rmse double, is_best boolean"
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,24 @@ class Learned:
         """The same for the rows that were not trained on."""
         return self._score(held_out_rows(self.rows))
 
+    def bars(self) -> DataFrame:
+        """How the holdout forecasts compare with the bars that the naive forecasts set."""
+        return acceptance.holdout_bars(self.holdout_forecasts(), held_out_rows(self.rows), training_rows(self.rows))
+
+    def curve(self) -> DataFrame:
+        """Both quantities' errors on the training and test rows after every number of trees, from none.
+
+        No trees is the no-change forecast. ``is_best`` marks the fewest trees that give the lowest test error.
+        """
+        spark, parts = self.rows.sparkSession, (training_rows(self.rows), held_out_rows(self.rows))
+        trained, tested = run_together(spark, [partial(self.forecaster.errors_by_tree, rows) for rows in parts])
+        points = [
+            (name, trees, *both, trees == errors.index(min(errors)))
+            for name, errors in tested.items()
+            for trees, both in enumerate(zip(trained[name], errors))
+        ]
+        return spark.createDataFrame(points, _CURVE_COLUMNS)
+
     def _score(self, rows: DataFrame) -> DataFrame:
         """Stored, because sorting and writing would otherwise run every row through the trees several times."""
         forecasts = self.forecaster.predict(rows).select(*self.panel.scope, *naive.FORECAST_COLUMNS, "split")

@@ -48,8 +48,9 @@ def run_tariffs(network: Network, output: str, settings: Settings = Settings())
     scope = network.scope
     with temporary_tables(network.spark):
         learned = learn(network, settings)
-        _publish_features(learned.rows, learned.panel.zones, output, scope)
-        _publish_tariffs(learned.all_forecasts(), output, settings, scope)
+        publish_features = partial(_publish_features, learned.rows, learned.panel.zones, output, scope)
+        forecasts, _ = run_together(network.spark, [learned.all_forecasts, publish_features])
+        _publish_tariffs(forecasts, output, settings, scope)
     return read_results(network.spark, output, scope)
 
 

@@ -52,6 +52,11 @@ def forecast_feature_importance(spark: SparkSession, folder: str, settings: Sett
     return permutation_importance(held_out_rows(learned.rows), learned.forecaster)
 
 
+def forecast_learning_curve(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """The training and holdout errors after every tree, which show whether more trees still help or begin to harm."""
+    return learning.learn(FeedNetwork(spark, folder), settings).curve()
+
+
 def latest_hour_tariffs(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Every zone's tariff for the coming hour, from forecasters that were trained, saved and loaded again."""
     zone_hours = materialize(FeedNetwork(spark, folder).hourly, "zone-hours")

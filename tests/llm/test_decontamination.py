@@ -5,6 +5,7 @@ from functools import cache
 
 import pytest
 import regex
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -79,6 +80,13 @@ def test_a_page_that_holds_a_whole_benchmark_is_verified_by_many_tasks(spark, se
     assert sum(per_task) == 26 * len(items) and max(per_task) < sum(per_task) / 6
 
 
+def test_a_text_is_split_into_words_once_for_its_sketch(spark, sample_folder):
+    partitions = [Row(width=width, min_words=9, ceiling=0) for width in (2, 5)]
+    shingled = decontamination._document_shingles(queries.read_corpus_table(spark, sample_folder), partitions)
+    plan = shingled.where("hash <= ceiling")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_exactly_the_clean_documents_stay(spark):
     kept = records(decontaminate(documents(spark, ROWS), frame(spark, ITEM_COLUMNS, ITEMS)))
     assert tally(kept, "doc_id", "text") == Counter(row[:2] for row in ROWS if not leaks_in(row[1]))

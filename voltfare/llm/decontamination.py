@@ -13,6 +13,7 @@ similarity cannot see that: a leaked question is a thousandth of a long page. So
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from voltfare.sources.scratch import materialize, temporary_tables
 SPARE_HASHES = 3
 # A shingle of more items than this is a stock phrase. Signatures take those last, lest one phrase summon every item.
 STOCK_PHRASE_ITEMS = 8
+LOWEST_HASH = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -108,13 +110,14 @@ def _signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
 def _document_shingles(texts: DataFrame, partitions: list[Row]) -> DataFrame:
     """``row, n_words, start, hash, ceiling`` for every shingle of every width that some partition has.
 
-    The ``ceiling`` is the highest signature hash of that width, or null if the document is too short for all of them.
+    The ``ceiling`` is the highest signature hash among the partitions of that width that the document can hold. It is
+    never null, because Spark would test that first, and split the text into words again to do so.
     """
     widths, n_words, start = sorted({part.width for part in partitions}) or [1], F.col("n_words"), F.col("start")
 
     def ceiling(width: int) -> Column:
         fitting = (F.when(n_words >= part.min_words, part.ceiling) for part in partitions if part.width == width)
-        return F.array_max(F.array(*fitting).cast("array<bigint>")).alias(f"ceiling_{width}")
+        return reduce(F.greatest, fitting, F.lit(LOWEST_HASH)).alias(f"ceiling_{width}")
 
     def shingle(width: int) -> list[Column]:
         whole = F.when(start + width <= n_words, _shingle_at(start, width))

@@ -77,6 +77,14 @@ def test_a_quote_inside_a_plain_cell_opens_nothing(spark, set_conf, tmp_path):
     assert [list(row[1:]) for row in read] == list(csv.reader(io.StringIO(text)))[1:]
 
 
+def test_a_record_that_is_cut_off_inside_a_quote_spoils_only_the_next(spark, tmp_path):
+    sound = [(str(n), "x, y", "two\nlines" if n % 10 == 5 else "z") for n in range(60)]
+    thirds = (csv_text(sound[start : start + 20]) for start in (0, 20, 40))
+    (tmp_path / "log.csv").write_text("a,b,c\n" + 'cut,"of\n'.join(thirds))
+    read = rows_of(read_quoted_csv(spark, str(tmp_path), COLUMNS).records, *COLUMNS)
+    assert set(sound) - set(read) == {sound[20], sound[40]} and len(read) == len(sound)
+
+
 @pytest.mark.parametrize(
     ("texts", "complaint"),
     [

@@ -4,13 +4,17 @@ Spark's own reader gives such a file to a single task, because a line does not s
 depends on whether a quote is open, and so on all the lines before. But a line does show what it *would* leave open,
 had it begun outside quotes and had it begun inside. Those two bits compose like a running count of quotes:
 
-1. The files are read as plain lines, in splits, and every line gets its two bits.
-2. A window composes the bits along each split, and another composes the splits' totals along each file. Neither
-   carries any text.
-3. That tells every line where its record starts. Only the lines of records that span several are brought together.
+1. The files are read as plain lines, in splits. Nearly all are *balanced*, complete records to look at. Their quotes
+   come in pairs, and change nothing.
+2. One window composes the bits of the other lines along each split, and another the splits' totals along each file.
+3. That gives the stretches in which a quote is open. Only their lines are brought together into records.
+
+A quote that is missing or out of place can make a balanced line close a cell. If one is found to, the second step is
+done again with all lines, so such a flaw spoils only the records next to it.
 """
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -21,7 +25,8 @@ from voltfare.errors import InputError
 from voltfare.functions.numeric import or_zero
 from voltfare.functions.parsing import parsed_once
 from voltfare.operators.joins import broadcast_if_small, join_skewed
-from voltfare.sources.scratch import discard, materialize
+from voltfare.session import run_together
+from voltfare.sources.scratch import materialize
 
 STATES = OUTSIDE, INSIDE = 0, 1
 # In a broadcast, a row with the path of a file counts as so many narrow ones.
@@ -31,7 +36,9 @@ PATH_WEIGHT = 8
 _OPENED = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPENED}"|(?!"))[^,]*+'
 _LEAVES_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
+_BALANCED = rf'\A(?:[^"]++|(?<![^,]){_OPENED}"(?=,|\r?\z))*+\z'
 _EMPTY_LINES = ("", "\r")
+_LINE = ["file_id", "line_no"]
 
 
 class CsvContent(NamedTuple):
@@ -49,44 +56,103 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     text. Lines end in LF or CRLF, and empty ones between records mean nothing. A missing path or column, and a quote
     that is never closed, raise an ``InputError``.
     """
-    lines = materialize(_lines(spark, path), "csv-lines")
-    in_split = Window.partitionBy("split").orderBy("serial")
-    earlier = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    states = _composed(lines.select("split", "serial", "state"), in_split)
-    states = materialize(states.withColumn("closed", F.array(*(end.over(earlier) for end in _last_ends()))), "states")
-    splits = materialize(_splits(lines, states), "splits")
-    if unclosed := splits.where("unclosed").first():
-        raise InputError(f"{unclosed.file}: a quote in the record at line {unclosed.ends_at + 1} is never closed")
-    headers = _headers(lines, splits, path, list(columns))
-
-    records = join_skewed(_records(lines, states, splits), headers, ["file"], weight=F.lit(PATH_WEIGHT))
-    discard(states)
-    records = records.where(F.col("line_no") > F.col("header_line_no"))
+    stored = materialize(_scan(spark, path), "csv-lines")
+    sizes = stored.groupBy("split", "file", "start").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("last")
+    splits = materialize(sizes.withColumns({"file_id": F.xxhash64("file"), "shift": shift}), "splits")
+    lines = stored.drop("file").join(broadcast_if_small(splits.select("split", "file_id", "shift")), "split")
+    lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
+
+    steps = [partial(_headers, lines, splits, path, list(columns)), partial(_long_records, lines, splits)]
+    headers, long_records = run_together(spark, steps)
+    single = lines.join(_lines_of(long_records.select(*_LINE, "last_line")), _LINE, "anti")
+    records = single.select(*_LINE, "line").where(~F.col("line").isin(*_EMPTY_LINES))
+    records = records.union(long_records.select(records.columns))
+    records = join_skewed(records, headers, ["file_id"], weight=F.lit(PATH_WEIGHT)).where("line_no > header_line_no")
     records = records.select("file", "line_no", "places", parsed_once(cells=_cells(F.col("line"))))
     values = (_value(F.get("cells", F.col("places")[n])).alias(name) for n, name in enumerate(columns.values()))
     return CsvContent(headers.select("file"), records.select("file", "line_no", *values))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line, numbered by ``serial`` within its split, with the ``state`` after it for either state before it."""
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line``, with a ``serial`` that counts up within its ``split``, which begins at the byte ``start``."""
     try:
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise InputError(f"the CSV input is missing: there is nothing at {path}") from error
-    line, file, start = F.col("value"), F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    after = F.array(*(as_begun.rlike(_LEAVES_OPEN).cast("int") for as_begun in (line, F.concat(F.lit('"'), line))))
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return text.select(
         file.alias("file"),
         start.alias("start"),
         F.xxhash64(file, start).alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.when(line.contains('"'), after).otherwise(F.lit(list(STATES))).alias("state"),
-        line.alias("line"),
+        F.col("value").rlike(_BALANCED).alias("balanced"),
+        F.col("value").alias("line"),
     )
 
 
+def _headers(lines: DataFrame, splits: DataFrame, path: str, wanted: list[str]) -> DataFrame:
+    """``file_id, file, header_line_no``, and the ``places`` of the wanted columns."""
+    leading = lines.where((F.col("start") == 0) & ~F.col("line").isin(*_EMPTY_LINES))
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    # A row number would sort every leading split. Only a file that begins with an empty line needs that.
+    padded = lines.where((F.col("line_no") == 1) & F.col("line").isin(*_EMPTY_LINES) & (F.col("start") == 0))
+    firsts = leading.where("line_no = 1") if padded.isEmpty() else leading.withColumn("rank", rank).where("rank = 1")
+
+    names = F.transform(_cells(F.col("line")), _value)
+    places = F.array(*(or_zero(F.array_position(names, header)).cast("int") - 1 for header in wanted))
+    headers = splits.select("file_id", "file").distinct().join(firsts, "file_id", "left")
+    headers = headers.select("file_id", "file", F.col("line_no").alias("header_line_no"), places.alias("places"))
+    headers = materialize(headers, "headers")
+    worst = headers.orderBy(F.array_min("places"), "file").first()
+    if worst is None:
+        raise InputError(f"the CSV input is missing: there is no text at {path}")
+    if absent := [header for header, place in zip(wanted, worst.places) if place < 0]:
+        raise InputError(f"{worst.file} lacks {', '.join(absent)}")
+    return headers
+
+
+def _long_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """``file_id, line_no, last_line`` of the records that span several lines, with those joined into one ``line``."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    misjudged = F.col("balanced") & (_state_after(INSIDE) == OUTSIDE)
+    for considered in (lines.where(~F.col("balanced")), lines):
+        stretches = materialize(_open_stretches(considered), "stretches")
+        if unclosed := stretches.where(F.col("last_line").isNull()).first():
+            continue
+        parts = materialize(lines.join(_lines_of(stretches), _LINE), "record-parts")
+        if considered is lines or parts.where(misjudged).isEmpty():
+            records = parts.groupBy("file_id", "first_line", "last_line").agg(F.array_join(in_order, "\n"))
+            return materialize(records.toDF(*_LINE, "last_line", "line"), "long-records")
+    file = splits.where(F.col("file_id") == unclosed.file_id).first().file
+    raise InputError(f"{file}: a quote in the record at line {unclosed.line_no} is never closed")
+
+
+def _open_stretches(lines: DataFrame) -> DataFrame:
+    """``file_id, line_no, last_line``: where these lines open a quote that outlasts a line, and where they close it."""
+    in_split, in_file = Window.partitionBy("split").orderBy("line_no"), Window.partitionBy("file_id").orderBy("start")
+    steps = lines.select(*_LINE, "split", "start", F.array(*map(_state_after, STATES)).alias("state"))
+    steps = _composed(steps, in_split).withColumn("before", F.lag("state").over(in_split))
+    steps = materialize(steps, "quote-states")
+    totals = steps.groupBy("file_id", "split", "start").agg(F.max_by("state", "line_no").alias("state"))
+    entry = F.lag(F.col("state")[OUTSIDE], default=OUTSIDE).over(in_file)
+    entries = _composed(totals, in_file).select("split", entry.alias("entry"))
+
+    after, before = F.col("state")[F.col("entry")], F.coalesce(F.col("before")[F.col("entry")], "entry")
+    turns = steps.join(entries, "split").where(after != before).withColumn("opens", after == INSIDE)
+    firsts = turns.groupBy("file_id", "split", "start").agg(F.min("line_no").alias("line_no"))
+    onward = firsts.select("split", F.lead("line_no").over(in_file).alias("onward"))
+    next_turn = F.coalesce(F.lead("line_no").over(in_split), "onward").alias("last_line")
+    return turns.join(onward, "split").select(*_LINE, "opens", next_turn).where("opens").drop("opens")
+
+
+def _state_after(before: int) -> Column:
+    line = F.concat(F.lit('"'), "line") if before == INSIDE else F.col("line")
+    return line.rlike(_LEAVES_OPEN).cast("int")
+
+
 def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     """Turn each row's ``state`` into that after all rows up to it, for either state before the first.
 
@@ -100,63 +166,10 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     return steps.withColumn("flips", flips).withColumn("base", base).withColumn("state", state).drop("flips", "base")
 
 
-def _last_ends() -> list[Column]:
-    """Aggregates: the last line that ends a record, for either state at the start of the split."""
-    return [F.max(F.when(F.col("state")[entry] == OUTSIDE, F.col("serial"))) for entry in STATES]
-
-
-def _splits(lines: DataFrame, states: DataFrame) -> DataFrame:
-    """Per split: its ``entry`` state, the ``shift`` from serials to line numbers, and where records ended before it."""
-    totals = states.groupBy("split").agg(
-        F.count("*").alias("lines"),
-        F.max("serial").alias("last_serial"),
-        F.array(*(F.max_by(F.col("state")[entry], "serial") for entry in STATES)).alias("state"),
-        F.array(*_last_ends()).alias("last_ends"),
-    )
-    in_file = Window.partitionBy("file").orderBy("start")
-    splits = _composed(totals.join(lines.select("split", "file", "start").distinct(), "split"), in_file)
-    left_in = F.col("state")[OUTSIDE]
-    placed = splits.withColumns(
-        {
-            "entry": F.lag(left_in, default=OUTSIDE).over(in_file),
-            "shift": F.sum("lines").over(in_file) - F.col("last_serial"),
-            "unclosed": (left_in == INSIDE) & F.lead("start").over(in_file).isNull(),
-        }
-    )
-    ends_at = or_zero(F.max(F.col("last_ends")[F.col("entry")] + F.col("shift")).over(in_file))
-    placed = placed.withColumn("ends_at", ends_at).withColumn("ended", F.lag("ends_at", default=0).over(in_file))
-    return placed.select("split", "file", "entry", "shift", "ended", "ends_at", "unclosed")
-
-
-def _headers(lines: DataFrame, splits: DataFrame, path: str, wanted: list[str]) -> DataFrame:
-    """``file, header_line_no``, and the ``places`` of the wanted columns."""
-    leading = lines.where((F.col("start") == 0) & ~F.col("line").isin(*_EMPTY_LINES)).groupBy("split")
-    firsts = leading.agg(F.min("serial").alias("serial"), F.min_by("line", "serial").alias("line"))
-    names = F.transform(_cells(F.max("line")), _value)
-    places = F.array(*(or_zero(F.array_position(names, header)).cast("int") - 1 for header in wanted)).alias("places")
-    line_no = F.max(F.col("serial") + F.col("shift")).alias("header_line_no")
-    headers = materialize(splits.join(firsts, "split", "left").groupBy("file").agg(line_no, places), "headers")
-    if headers.isEmpty():
-        raise InputError(f"the CSV input is missing: there is no text at {path}")
-    if flawed := headers.where(F.array_min("places") < 0).first():
-        absent = (header for header, place in zip(wanted, flawed.places) if place < 0)
-        raise InputError(f"{flawed.file} lacks {', '.join(absent)}")
-    return headers
-
-
-def _records(lines: DataFrame, states: DataFrame, splits: DataFrame) -> DataFrame:
-    """``file, line_no, line``, with the lines of each record joined into one."""
-    entry, line_no = F.col("entry"), F.col("serial") + F.col("shift")
-    first_line = (F.coalesce(F.col("closed")[entry] + F.col("shift"), "ended") + 1).alias("line_no")
-    placing = broadcast_if_small(splits.select("split", "entry", "shift", "ended"))
-    parts = states.join(placing, "split").where((F.col("state")[entry] == INSIDE) | (first_line < line_no))
-    parts = materialize(parts.select("serial", first_line, line_no.alias("part_no")), "record-parts")
-    parts = broadcast_if_small(parts)
-
-    whole = lines.join(placing, "split").join(parts, "serial", "anti").select("file", line_no.alias("line_no"), "line")
-    in_order = F.sort_array(F.collect_list(F.struct("part_no", "line")))["line"]
-    joined = lines.join(parts, "serial").groupBy("file", "line_no").agg(F.array_join(in_order, "\n"))
-    return whole.union(joined).where(~F.col("line").isin(*_EMPTY_LINES))
+def _lines_of(stretches: DataFrame) -> DataFrame:
+    """One row for each line of these stretches, with their ``first_line``, ready to be joined."""
+    named = stretches.withColumnRenamed("line_no", "first_line")
+    return broadcast_if_small(named.withColumn("line_no", F.explode(F.sequence("first_line", "last_line"))))
 
 
 def _cells(record: Column) -> Column:

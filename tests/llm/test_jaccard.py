@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.comparing import rows_of
 from tests.llm.corpora import by_sql, documents, edited, prose, records, tally
 from tests.llm.near_copies import all_pairs, tangled_rows
-from voltfare.llm import jaccard, queries, tiles
+from tests.networks import frame
+from voltfare.llm import crowds, jaccard, queries, tiles
 from voltfare.llm.shingles import Similarity
 
 HASHES = st.sets(st.integers(-(2**63), 2**63 - 1), max_size=64)
@@ -65,6 +67,21 @@ def test_grouping_near_copies_takes_work_in_proportion_to_their_number(spark, pl
     assert placed[1_200] < 5 * placed[300]
 
 
+def test_a_loose_crowd_is_connected_in_two_passes(spark, placed):
+    rows = [(n, edited(prose(1, 200), n, 3), "en", "web") for n in range(900)]
+    groups = jaccard.similarity_groups(documents(spark, rows), block_sets=30, count_links=False)
+    assert dict(groups.select("row.doc_id", "component_id").collect()) == {row[0]: row[3] for row in all_pairs(rows)}
+    # Three tiles per set for the adjacent blocks and one pass for the strays, where all pairs of blocks would be thirty.
+    assert placed[len(rows)] < (3 + 2 * crowds.FIRST_BUDGET) * len(rows)
+
+
+def test_large_families_are_folded_only_if_they_mostly_overlap(spark):
+    families = {1: range(20), 2: range(5, 22), 3: range(18, 30), 4: range(3)}
+    rows = [(family, member) for family, members in families.items() for member in members]
+    merged = jaccard._merged(frame(spark, "family bigint, set bigint", rows), block_sets=5)
+    assert rows_of(merged) == sorted({(1 if family == 2 else family, member) for family, member in rows})
+
+
 def test_a_thinly_spread_footer_forms_no_family_however_the_rows_are_partitioned(spark):
     docs = documents(spark, [(n, f"{prose(n + 1, 150)} {prose(0, 60)}", "en", "web") for n in range(120)])
     listed = [jaccard._common_shingles(docs.repartition(tasks), Similarity()) for tasks in (1, 60)]

@@ -63,7 +63,7 @@ def similarity_groups(
         sets = materialize(worded.groupBy("set").agg(copies, earliest_row(), bitmap), "sets")
 
         families = materialize(_families(worded.dropDuplicates(["set"]), similarity), "families")
-        banded = _banded(families, similarity, block_sets)
+        banded = _banded(_merged(families, block_sets), similarity, block_sets)
         if count_links:
             links = _counted_links(banded, sets, texts, similarity, block_sets)
             roots = crowds.roots_of(links)
@@ -154,6 +154,24 @@ def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return followers.select(F.col("leader.digest").alias("family"), both).distinct()
 
 
+def _merged(families: DataFrame, block_sets: int) -> DataFrame:
+    """Fold each large family into that which is the largest of most of its sets.
+
+    A crowd forms several families of nearly the same sets, and would be tiled in each. Folding separates no pair.
+    """
+    large = materialize(families.groupBy("family").count().where(F.col("count") > block_sets), "large-families")
+    if large.count() < 2:
+        return families
+    is_large = F.col("count").isNotNull()
+    sized = materialize(join_skewed(families, large, ["family"], "left"), "sized-families")
+    largest = F.max(F.struct("count", "family")).over(Window.partitionBy("set"))["family"]
+    votes = sized.where(is_large).withColumn("into", largest).groupBy("family", "count", "into")
+    folds = votes.agg(F.count("*").alias("votes")).where("2 * votes > count").select("family", "into")
+    folded = join_skewed(sized.where(is_large), materialize(folds, "folds"), ["family"], "left")
+    folded = folded.select(F.coalesce("into", "family").alias("family"), "set").distinct()
+    return folded.union(sized.where(~is_large).select("family", "set"))
+
+
 def _banded(families: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Each set with its ``block`` among a band's ``blocks``. It is ``home`` in its own band, and a guest one below."""
     size = F.col("set.size").cast("long")

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Only where Python starts the JVM. Boosting makes millions of short-lived objects, and wide rows make long methods.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:-DontCompileHugeMethods",
 }
 MAX_CONCURRENT_JOBS = 12
 

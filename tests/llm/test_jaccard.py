@@ -71,7 +71,7 @@ def test_a_loose_crowd_is_connected_in_two_passes(spark, placed):
     rows = [(n, edited(prose(1, 200), n, 3), "en", "web") for n in range(900)]
     groups = jaccard.similarity_groups(documents(spark, rows), block_sets=30, count_links=False)
     assert dict(groups.select("row.doc_id", "component_id").collect()) == {row[0]: row[3] for row in all_pairs(rows)}
-    # Three tiles per set for the adjacent blocks and one pass for the strays, where all pairs of blocks would be thirty.
+    # Three tiles per set for the adjacent blocks and one pass for the strays. All pairs of blocks would be thirty.
     assert placed[len(rows)] < (3 + 2 * crowds.FIRST_BUDGET) * len(rows)
 
 

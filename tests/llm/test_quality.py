@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import by_sql, documents, odd_rows, prose, records, tally
 from voltfare.llm import queries
-from voltfare.llm.quality import RULES, Measures, apply_rules, keep_passing, plan_cascade
+from voltfare.llm.quality import Measures, apply_rules, keep_passing, plan_cascade
 
 CLEAN = prose(1, 80)
 # Deliberately spoilt texts, made up for the test, under the rule that each breaks.

@@ -154,7 +154,8 @@ def _plan_in_segments(rows: DataFrame, order: list[Column], editor: Editor, segm
     with temporary_tables(rows.sparkSession) as keep:
         segments = keep(_gathered(_in_segments(rows, order, segment_turns), *segment), "segments")
         crossed = segments.select(*segment, "symbols", crossing_costs("symbols").alias("onward"))
-        ahead = _scan(crossed, "conversation", F.desc("segment"), "onward", partial(_look_ahead, editor), "array<double>")
+        look_ahead = partial(_look_ahead, editor)
+        ahead = _scan(crossed, "conversation", F.desc("segment"), "onward", look_ahead, "array<double>")
         left = ahead.repartition(*segment).withColumn("entry", exits("symbols", "onward"))
         entered = _scan(left, "conversation", F.asc("segment"), "entry", _follow, "struct<state: int, turns: bigint>")
         entered = keep(entered.drop("symbols"), "entries")

@@ -138,7 +138,8 @@ def closest_neighbors(placed: DataFrame, forest: Forest) -> DataFrame:
     ends = [F.col("set"), F.col("previous.set")]
     both_ways = F.array(*(F.struct(one.alias("set"), other.alias("other")) for one, other in (ends, ends[::-1])))
     met = adjacent.select(F.inline(both_ways), sum(same.cast("int") for same in shared).alias("prefix"))
-    met = met.repartition("set").groupBy("set", "other").agg(F.max("prefix").alias("prefix"), F.count("*").alias("trees"))
+    met = met.repartition("set").groupBy("set", "other")
+    met = met.agg(F.max("prefix").alias("prefix"), F.count("*").alias("trees"))
 
     closeness = Window.partitionBy("set").orderBy(F.desc("prefix"), F.desc("trees"), F.xxhash64("set", "other"))
     closest = met.withColumn("rank", F.row_number().over(closeness)).where(F.col("rank") <= forest.neighbors)
@@ -167,7 +168,7 @@ def _settled(
 ) -> DataFrame:
     """The roots once the sets that are still apart in a trunk have been compared.
 
-    The same sets tend to share a trunk in many trees. Trunks with the same smallest set are one *family*, to spare that.
+    The same sets tend to share a trunk in many trees, so trunks with the same smallest set count as one *family*.
     """
     rooted = materialize(crowds.with_roots(leaves.select("trunk", "leaves", "set"), roots), "rooted-leaves")
     apart = (F.min(F.xxhash64("root")) != F.max(F.xxhash64("root"))).alias("apart")

@@ -59,6 +59,14 @@ def test_only_a_small_lookup_is_broadcast(spark, set_conf):
     assert not is_broadcast(joins.broadcast_if_small(spark.range(5), weight=F.col("id")))
 
 
+@pytest.mark.parametrize("most_rows", [5, 6])
+def test_a_known_size_decides_the_plan_but_not_the_rows(spark, set_conf, most_rows):
+    set_conf(joins.BROADCAST_SETTING, "5")
+    joined = joins.join_sized(spark.range(3, 9), spark.range(5), ["id"], most_rows)
+    assert is_broadcast(joined) if most_rows == 5 else "salt" in joined._jdf.queryExecution().analyzed().toString()
+    assert sorted(row.id for row in joined.collect()) == [3, 4]
+
+
 def test_a_summary_becomes_exact_constants(spark):
     values = (0.1 + 0.2, 2**63 - 1, at(26), None)
     summary = frame(spark, "a double, b bigint, c timestamp_ntz, d double", [values])

@@ -1,5 +1,7 @@
 """Reading and writing: declared tables, raw CSV files, loaded folders and working storage."""
 
+import threading
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -7,6 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import column_of, rows_of
@@ -145,6 +148,38 @@ def test_a_kept_table_outlasts_its_block_until_it_is_discarded(spark):
     assert not path.exists()
 
 
+def jobs_of(spark, work):
+    """The result of some work, and the number of Spark jobs that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        return work(), len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_rows_are_counted_by_the_job_that_writes_them(spark):
+    numbers = spark.range(10, numPartitions=3).select(F.nullif("id", F.lit(4)).alias("n"))
+    counted, jobs = jobs_of(spark, lambda: scratch.materialize_counting(numbers, "n", F.isnull("n"), F.col("n") > 2))
+    assert (counted.rows, counted.meeting, counted.table.count()) == (10, [1, 6], 10)
+    assert jobs <= 1
+
+
+def test_empty_tables_count_as_zero_however_they_came_about(spark):
+    numbers = spark.range(5)
+    emptied_while_running = numbers.groupBy("id").count().where("count > 1").join(numbers, "id")
+    for empty in (spark.range(0), numbers.where(F.lit(False)), emptied_while_running):
+        assert scratch.materialize_counting(empty, "empty", F.col("id") > 0)[1:] == (0, [0])
+
+
+def test_the_table_is_counted_if_the_report_gets_lost(spark, monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda _: released.wait()))
+    monkeypatch.setattr(scratch, "REPORT_WAIT_SECONDS", 0.1)
+    assert scratch.materialize_counting(spark.range(7), "numbers", F.col("id") < 2)[1:] == (7, [2])
+    released.set()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from voltfare.config import Clustering
 from voltfare.functions.numeric import steady_sum
 from voltfare.operators import kernels
-from voltfare.operators.joins import join_skewed
-from voltfare.sources.scratch import materialize
+from voltfare.operators.joins import join_sized
+from voltfare.sources.scratch import materialize, materialize_counting
 
 POSITION = ("lon", "la")
 # A fit has converged once no centre moves by more than about a millimetre.
@@ -35,17 +35,19 @@ def with_clusters(zones: DataFrame, config: Clustering = Clustering(), scope: Se
     positions = zones.dropna(subset=POSITION).groupBy(*place).agg(F.count("*").alias("weight"))
     positions = materialize(positions.withColumn("network", F.struct(F.lit(0).alias("any"), *scope)), "positions")
 
-    moving, finished = materialize(_starts(positions, config), "centres"), []
+    moving, starts, _ = materialize_counting(_starts(positions, config), "centres")
+    finished, unsettled = [], starts
     for _ in range(config.max_iterations):
-        fits = materialize(_lloyd_pass(positions, moving), "centres")
+        passed = _lloyd_pass(positions, moving, unsettled * config.clusters)
+        fits, _, (unsettled,) = materialize_counting(passed, "centres", ~F.col("settled"))
         finished.append(fits.where("settled"))
         moving = fits.where(~F.col("settled"))
-        if moving.isEmpty():
+        if not unsettled:
             break
 
     fits = reduce(DataFrame.unionByName, finished, moving).groupBy("network")
     best = fits.agg(F.min_by(F.struct("used", "means"), F.struct(-F.size("means"), "cost", "start")).alias("fit"))
-    labelled = join_skewed(positions, best, ["network"], weight=F.size("fit.used"))
+    labelled = join_sized(positions, best, ["network"], starts // config.starts * config.clusters)
     own = F.filter("fit.means", lambda mean: mean["group"] == _nearest(F.col("fit.used"))["group"])[0]
     number = (F.array_position("fit.means", own) - 1).cast("int").alias("spatial_cluster")
     labels = labelled.select(*place, number, *(own[axis].alias(f"center_{axis}") for axis in POSITION))
@@ -71,13 +73,13 @@ def _starts(positions: DataFrame, config: Clustering) -> DataFrame:
     return sample.groupBy("network").applyInArrow(draw, schema)
 
 
-def _lloyd_pass(positions: DataFrame, fits: DataFrame) -> DataFrame:
+def _lloyd_pass(positions: DataFrame, fits: DataFrame, most_centres: int) -> DataFrame:
     """For each fit, the centres ``used``, the ``means`` and ``cost`` of their groups, and the next ``centres``.
 
     A centre that attracted nothing moves to the position that is farthest from its own centre.
     """
     used = fits.select("network", "start", F.col("centres").alias("used"))
-    assigned = join_skewed(positions, used, ["network"], weight=F.size("used"))
+    assigned = join_sized(positions, used, ["network"], most_centres)
     assigned = assigned.select("*", F.inline(F.array(_nearest(F.col("used")))))
     mean = ((steady_sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in POSITION)
     groups = assigned.groupBy("network", "start", "used", "group").agg(

@@ -60,6 +60,13 @@ def join_skewed(
     return salted_join(rows, lookup, keys, how, salt_by=salt_by)
 
 
+def join_sized(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
+    """An inner ``join_skewed`` for a lookup table that is known to weigh ``most_rows`` narrow rows at most."""
+    if most_rows <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return salted_join(rows, lookup, keys)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

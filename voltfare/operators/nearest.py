@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.functions.geo import haversine_km, unit_vector
-from voltfare.operators.joins import fits_broadcast, salted_join
+from voltfare.operators.joins import join_sized
 from voltfare.session import run_together
-from voltfare.sources.scratch import materialize
+from voltfare.sources.scratch import materialize, materialize_counting
 
 AXES = ("x", "y", "z")
 OCTANTS = 8
@@ -42,8 +42,8 @@ def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = (
     place = [*scope, "latitude", "longitude"]
     sites = stations.groupBy(*place).agg(F.min("station_id").alias("station_id"))
     sites = sites.withColumns(unit_vector(F.col("latitude"), F.col("longitude")))
-    stores = [partial(materialize, centres, "zone-centres"), partial(materialize, sites, "sites")]
-    centres, sites = run_together(zones.sparkSession, stores)
+    stores = [partial(materialize, centres, "zone-centres"), partial(materialize_counting, sites, "sites")]
+    centres, (sites, site_count, _) = run_together(zones.sparkSession, stores)
     cells = [_cell(F.lit(level)) for level in _useful_levels(centres, scope)]
 
     every_octant = F.explode(F.sequence(F.lit(0), F.lit(OCTANTS - 1)))
@@ -59,10 +59,7 @@ def nearest_zone(stations: DataFrame, zones: DataFrame, scope: Sequence[str] = (
     closeness = F.row_number().over(Window.partitionBy(*scope, "site_cell").orderBy("distance_km", "grid"))
     finalists = pairs.withColumn("distance_km", distance).withColumn("closeness", closeness)
     nearest = finalists.where(F.col("closeness") == 1).select(*place, "grid", "distance_km")
-    # There is one row per site, so the sites tell whether it may be broadcast.
-    few = fits_broadcast(sites)
-    found = stations.join(F.broadcast(nearest), place) if few else salted_join(stations, nearest, place)
-    return found.select(*stations.columns, "grid", "distance_km")
+    return join_sized(stations, nearest, place, site_count).select(*stations.columns, "grid", "distance_km")
 
 
 def _useful_levels(centres: DataFrame, scope: Sequence[str]) -> list[int]:

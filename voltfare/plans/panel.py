@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltfare.config import Settings
 from voltfare.feeds import DURATION, MEASURES, VOLUME, ZONE_HOUR
@@ -14,7 +15,7 @@ from voltfare.operators.clusters import with_clusters
 from voltfare.operators.supply import SUPPLY_COLUMNS, with_station_supply
 from voltfare.plans.network import Network, open_inputs
 from voltfare.session import run_together
-from voltfare.sources.scratch import materialize
+from voltfare.sources.scratch import materialize, materialize_counting
 
 ZONE_COLUMNS = ("num", "fast_count", "slow_count", "area", "lon", "la", "cbd", "dynamic_pricing")
 
@@ -44,8 +45,9 @@ def complete_measures(
     edges, scope = network.edges, network.scope
     measures = [name for name in MEASURES if name in hourly.columns]
     from_neighbors = cascade_from_neighbors if settings.features.cascade_fill else impute.fill_from_neighbors
-    rows = materialize(impute.fill_in_time(hourly, measures, scope), "hourly")
-    if gappy := impute.measures_with_gaps(rows, measures):
+    filled = impute.fill_in_time(hourly, measures, scope)
+    rows, _, gaps = materialize_counting(filled, "hourly", *map(F.isnull, measures))
+    if gappy := [name for name, nulls in zip(measures, gaps) if nulls]:
         rows = from_neighbors(rows, edges, gappy, scope)
         gappy = impute.measures_with_gaps(rows, gappy)
     if not gappy and not medians_of:

@@ -5,6 +5,7 @@ executor, cuts the lineage, lets each reader prune columns, and tells Spark the
 chooses between a broadcast and a shuffle.
 """
 
+import queue
 import tempfile
 import threading
 import uuid
@@ -12,19 +13,30 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from voltfare.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+REPORT_WAIT_SECONDS = 5
 
 _root_lock = threading.Lock()
 _tables_in_block: ContextVar[list[str] | None] = ContextVar("tables_in_block", default=None)
 _paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+class Counted(NamedTuple):
+    """A stored ``table``, the number of its ``rows``, and the number ``meeting`` each of some conditions."""
+
+    table: DataFrame
+    rows: int
+    meeting: list[int]
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared working folder. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
@@ -50,6 +62,19 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return _store(frame, label, _tables_in_block.get())
 
 
+def materialize_counting(frame: DataFrame, label: str, *conditions: Column) -> Counted:
+    """Like ``materialize``, and count the rows as they are written, which spares the jobs that would read them again.
+
+    Spark accepts the counts of one attempt per writing task, so they are exact after retries too. It reports them by
+    an event, which a busy application may drop; the stored table is then counted after all.
+    """
+    seen = Observation()
+    counts = F.array(F.count("*"), *map(F.count_if, conditions)).alias("counts")
+    table = materialize(frame.observe(seen, counts), label)
+    rows, *meeting = (_report(seen) or table.agg(counts).first())["counts"]
+    return Counted(table, rows, meeting)
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that ``materialize`` returned, as soon as nothing will read them again."""
     for table in tables:
@@ -93,6 +118,16 @@ def _store(frame: DataFrame, label: str, made: list[str] | None) -> DataFrame:
     return table
 
 
+def _report(seen: Observation) -> dict | None:
+    """The observed figures, or None if they do not come in time. ``Observation.get`` alone would wait for ever."""
+    reports = queue.SimpleQueue()
+    threading.Thread(target=lambda: reports.put(seen.get), daemon=True).start()
+    try:
+        return reports.get(timeout=REPORT_WAIT_SECONDS)
+    except queue.Empty:
+        return None
+
+
 def _removed_on_exit(spark: SparkSession, path: str) -> str:
     file_system, folder = files.locate(spark, path)
     file_system.deleteOnExit(folder)

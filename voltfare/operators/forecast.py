@@ -147,7 +147,7 @@ def train(rows: DataFrame, regressor: Predictor, quantities: Sequence[str] = QUA
 
     # A fixed row order makes the fit repeatable, and the checkpoint spares thousands of jobs the lineage.
     ensure_checkpoint_dir(spark)
-    ordered = rows.repartition(_task_count(spark, count), *ZONE_HOUR).sortWithinPartitions(*ZONE_HOUR)
+    ordered = rows.repartition(_task_count(spark, count, len(quantities)), *ZONE_HOUR).sortWithinPartitions(*ZONE_HOUR)
     examples = _examples(ordered, binning, fill_values, quantities).checkpoint()
 
     learners = [regressor.copy().setLabelCol(name).setPredictionCol(f"{name}_change") for name in quantities]
@@ -206,6 +206,7 @@ def _no_change(quantity: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, 0D AS {quantity}_change FROM __THIS__")
 
 
-def _task_count(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+def _task_count(spark: SparkSession, rows: int, models: int) -> int:
+    """The models share the cores, so that a level of their trees takes one wave of tasks where memory allows."""
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism // models)
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Boosting makes millions of short-lived objects, which suit a small young heap. Wide rows make long methods.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:NewRatio=8 -XX:+UseTransparentHugePages -XX:-DontCompileHugeMethods"
 # These save time and working storage. Results are the same in any session.
 RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
@@ -19,15 +21,25 @@ RECOMMENDED_CONF = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Only where Python starts the JVM. Boosting makes millions of short-lived objects, and wide rows make long methods.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:-DontCompileHugeMethods",
+    # Only where Python starts the JVM.
+    "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+}
+SINGLE_MACHINE_CONF = {
+    # Each short task would otherwise clear memory pages that are sized by the whole heap.
+    "spark.buffer.pageSize": "4m",
+    # Every stage broadcasts its code. Where nothing crosses a network, packing and checking blocks is waste.
+    "spark.broadcast.blockSize": "256k",
+    "spark.broadcast.checksum": "false",
+    "spark.broadcast.compress": "false",
+    "spark.shuffle.checksum.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 12
 
 
 def start_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("voltfare").config(map={**RECOMMENDED_CONF, **(conf or {})})
+    local = SINGLE_MACHINE_CONF if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("voltfare").config(map={**RECOMMENDED_CONF, **local, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from random import Random
 from unittest.mock import Mock
@@ -85,6 +86,43 @@ def test_a_record_that_is_cut_off_inside_a_quote_spoils_only_the_next(spark, tmp
     assert set(sound) - set(read) == {sound[20], sound[40]} and len(read) == len(sound)
 
 
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(150, 10_000), (5_000, 7)])
+def test_stray_quotes_give_the_records_of_a_sequential_reader(spark, set_conf, tmp_path, split_bytes, batch_rows):
+    set_conf("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    set_conf("spark.sql.files.maxPartitionNum", "4")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    expected = []
+    for seed in range(3):
+        noise = "".join(Random(seed).choices(['"', ",", "\n", "x", "y" * 400], [200, 200, 200, 100, 1], k=3_000))
+        text = "\n" * 200 * seed + f'a,b,c\n{noise}x"x\n'
+        (tmp_path / f"{seed}.csv").write_text(text)
+        reader, first_line = csv.reader(io.StringIO(text)), 1
+        for record in reader:
+            if record and record != list(COLUMNS):
+                expected.append((f"{seed}.csv", first_line))
+            first_line = reader.line_num + 1
+    records = read_quoted_csv(spark, str(tmp_path), COLUMNS).records
+    assert rows_of(records.select(F.substring_index("file", "/", -1), "line_no")) == expected
+
+
+def test_only_records_of_several_lines_are_shuffled_however_many_they_are(spark, set_conf, tmp_path):
+    set_conf("spark.voltfare.maxBroadcastRows", "100")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    (tmp_path / "log.csv").write_text(csv_text([COLUMNS, *[("1", "two\nlines", "3"), ("1", "2", "3")] * 500]))
+    records = read_quoted_csv(spark, str(tmp_path), COLUMNS).records
+    with redirect_stdout(io.StringIO()) as plan:
+        records.explain()
+    assert plan.getvalue().count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan.getvalue()
+    assert dict(records.groupBy("b").count().collect()) == {"two\nlines": 500, "2": 500}
+
+
+def test_an_unclosed_quote_is_traced_back_across_splits(spark, set_conf, tmp_path):
+    set_conf("spark.sql.files.maxPartitionBytes", "200")
+    (tmp_path / "log.csv").write_text("a,b,c\n" + "1,2,3\n" * 50 + '1,"2\n' + "1,2,3\n" * 150)
+    with pytest.raises(InputError, match="record at line 52 is never closed"):
+        read_quoted_csv(spark, str(tmp_path), COLUMNS)
+
+
 @pytest.mark.parametrize(
     ("texts", "complaint"),
     [

@@ -4,41 +4,43 @@ Spark's own reader gives such a file to a single task, because a line does not s
 depends on whether a quote is open, and so on all the lines before. But a line does show what it *would* leave open,
 had it begun outside quotes and had it begun inside. Those two bits compose like a running count of quotes:
 
-1. The files are read as plain lines, in splits. Nearly all are *balanced*, complete records to look at. Their quotes
-   come in pairs, and change nothing.
-2. One window composes the bits of the other lines along each split, and another the splits' totals along each file.
-3. That gives the stretches in which a quote is open. Only their lines are brought together into records.
+1. The files are read once, as plain lines in splits. A task follows the quotes through its split for both ways in
+   which the split may begin. That is a running sum in NumPy, which sees the bits and none of the text.
+2. A window over one row per split composes their outcomes along each file, and so tells which way holds.
+3. A line that is a record by itself stays where it is. Only the lines of longer records are shuffled together.
 
-A quote that is missing or out of place can make a balanced line close a cell. If one is found to, the second step is
-done again with all lines, so such a flaw spoils only the records next to it.
+The records are those of a reader that goes through each file from its start, also where a quote is out of place.
 """
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltfare.errors import InputError
 from voltfare.functions.numeric import or_zero
 from voltfare.functions.parsing import parsed_once
-from voltfare.operators.joins import broadcast_if_small, join_skewed
-from voltfare.session import run_together
-from voltfare.sources.scratch import materialize
+from voltfare.operators.joins import join_sized
+from voltfare.sources.scratch import materialize, materialize_counting
 
 STATES = OUTSIDE, INSIDE = 0, 1
-# In a broadcast, a row with the path of a file counts as so many narrow ones.
-PATH_WEIGHT = 8
+# In a broadcast, a row with the path of a file, and one that places a split, count as so many narrow ones.
+PATH_WEIGHT, SPLIT_WEIGHT = 8, 2
 
 # A quote opens a cell only at its start, and two in a row stand for one. Nothing here backtracks.
-_OPENED = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPENED}"|(?!"))[^,]*+'
-_LEAVES_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
-_BALANCED = rf'\A(?:[^"]++|(?<![^,]){_OPENED}"(?=,|\r?\z))*+\z'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
+_OPENS = rf'(?:{_CELL},)*+"{_QUOTED}'
+_LEAVES_OPEN = {OUTSIDE: rf"\A{_OPENS}\z", INSIDE: rf'\A{_QUOTED}(?:"[^,]*+,{_OPENS})?+\z'}
 _EMPTY_LINES = ("", "\r")
-_LINE = ["file_id", "line_no"]
+# A line's place in its split, and whether it is the first there with any text. Then, for either state before the
+# split, the state after the line and how many lines further back its record starts.
+_MARKS = "place bigint, leads boolean, state_0 int, back_0 bigint, state_1 int, back_1 bigint"
 
 
 class CsvContent(NamedTuple):
@@ -56,120 +58,127 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Mapping[str, str])
     text. Lines end in LF or CRLF, and empty ones between records mean nothing. A missing path or column, and a quote
     that is never closed, raise an ``InputError``.
     """
-    stored = materialize(_scan(spark, path), "csv-lines")
-    sizes = stored.groupBy("split", "file", "start").agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("start")) - F.col("last")
-    splits = materialize(sizes.withColumns({"file_id": F.xxhash64("file"), "shift": shift}), "splits")
-    lines = stored.drop("file").join(broadcast_if_small(splits.select("split", "file_id", "shift")), "split")
-    lines = lines.withColumn("line_no", F.col("serial") + F.col("shift"))
-
-    steps = [partial(_headers, lines, splits, path, list(columns)), partial(_long_records, lines, splits)]
-    headers, long_records = run_together(spark, steps)
-    single = lines.join(_lines_of(long_records.select(*_LINE, "last_line")), _LINE, "anti")
-    records = single.select(*_LINE, "line").where(~F.col("line").isin(*_EMPTY_LINES))
-    records = records.union(long_records.select(records.columns))
-    records = join_skewed(records, headers, ["file_id"], weight=F.lit(PATH_WEIGHT)).where("line_no > header_line_no")
+    lines = materialize(_scan(spark, path), "csv-lines")
+    placed = _with_headers(_placed_splits(lines), lines, list(columns))
+    flawed = (F.array_min("places") < 0) | F.col("unclosed").isNotNull()
+    splits, count, (flaws,) = materialize_counting(placed, "csv-splits", flawed)
+    if count == 0:
+        raise InputError(f"the CSV input is missing: there is no text at {path}")
+    if flaws:
+        worst = splits.where(flawed).orderBy("file").first()
+        if absent := [header for header, place in zip(columns, worst.places) if place < 0]:
+            raise InputError(f"{worst.file} lacks {', '.join(absent)}")
+        raise InputError(f"{worst.file}: a quote in the record at line {worst.unclosed} is never closed")
+
+    lookup = splits.select("split", "entry", "shift", "carried", "header_line_no", "places")
+    records = _records(join_sized(lines, lookup, ["split"], count * SPLIT_WEIGHT))
     records = records.select("file", "line_no", "places", parsed_once(cells=_cells(F.col("line"))))
     values = (_value(F.get("cells", F.col("places")[n])).alias(name) for n, name in enumerate(columns.values()))
-    return CsvContent(headers.select("file"), records.select("file", "line_no", *values))
+    return CsvContent(splits.select("file").distinct(), records.select("file", "line_no", *values))
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line``, with a ``serial`` that counts up within its ``split``, which begins at the byte ``start``."""
+    """Each ``line`` with its marks, its ``file`` and its ``split``, which begins at the byte ``start``."""
     try:
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise InputError(f"the CSV input is missing: there is nothing at {path}") from error
-    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return text.select(
-        file.alias("file"),
-        start.alias("start"),
-        F.xxhash64(file, start).alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").rlike(_BALANCED).alias("balanced"),
-        F.col("value").alias("line"),
+    file, start, line = F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.col("line")
+    lines = text.select(file, start, F.xxhash64(file, start), "value").toDF("file", "start", "split", "line")
+    after = (F.when(line.contains('"'), line.rlike(_LEAVES_OPEN[way]).cast("int")).otherwise(way) for way in STATES)
+    marks = _marks(F.col("split"), ~line.isin(*_EMPTY_LINES), *after)
+    return lines.withColumn("marks", marks).select(*lines.columns, "marks.*")
+
+
+def _marks(split: Column, has_text: Column, if_outside: Column, if_inside: Column) -> Column:
+    """``_MARKS`` for lines that come straight from a scan, given the state after each for either state before it."""
+
+    def follow(last: dict, filled: np.ndarray, outside: np.ndarray, inside: np.ndarray) -> dict[str, np.ndarray]:
+        rows = np.arange(len(filled))
+        places, flips = last["place"] + 1 + rows, np.cumsum(outside > inside)
+        last_set = np.maximum.accumulate(np.where(outside == inside, rows, -1))
+        marks = {"place": places, "leads": filled & (last["filled"] + np.cumsum(filled) == 1)}
+        for way in STATES:
+            entry, first = last[f"state_{way}"], last["place"] - last[f"back_{way}"]
+            states = (np.where(last_set < 0, entry, (outside - flips)[last_set]) + flips) % 2
+            firsts = np.maximum.accumulate(np.where(np.append(entry, states[:-1]) == OUTSIDE, places, first))
+            marks |= {f"state_{way}": states.astype(np.int32), f"back_{way}": places - firsts}
+        return marks
+
+    @F.arrow_udf(_MARKS)
+    def mark(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        fresh = {"place": 0, "filled": 0, "state_0": OUTSIDE, "back_0": 0, "state_1": INSIDE, "back_1": 0}
+        lasts = {}
+        for batch in batches:
+            splits, *bits = (column.to_numpy(zero_copy_only=False) for column in batch)
+            parts = []
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(splits)]):
+                last = lasts.get(splits[start], fresh)
+                marks = follow(last, *(column[start:end] for column in bits))
+                filled = last["filled"] + marks["leads"].sum()
+                lasts = {splits[start]: {"filled": filled} | {name: values[-1] for name, values in marks.items()}}
+                parts.append(pa.record_batch(marks).to_struct_array())
+            yield pa.concat_arrays(parts)
+
+    # A row's marks depend on the rows before it, so Spark must not move a filter ahead of them.
+    return mark.asNondeterministic()(split, has_text, if_outside, if_inside)
+
+
+def _placed_splits(lines: DataFrame) -> DataFrame:
+    """Each split with the state at its ``entry``, and the number of lines before it as its ``shift``.
+
+    ``carried`` is the first line of the last record before it, and ``unclosed`` that of one which outlasts the file.
+    A split keeps the state, flips it or sets it, so the state is the count of flips since it was last set.
+    """
+    in_file = Window.partitionBy("file").orderBy("start")
+    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    ends = (F.max_by(f"{mark}_{way}", "place").alias(f"{mark}_{way}") for mark in ("state", "back") for way in STATES)
+    outside, inside, flips = F.col("state_0"), F.col("state_1"), F.col("flips")
+    base = F.last(F.when(outside == inside, outside - flips), ignorenulls=True).over(so_far)
+    left_open = F.lead("start").over(in_file).isNull() & (_as_entered("state") == INSIDE)
+    return (
+        lines.groupBy("file", "start", "split")
+        .agg(F.max("place").alias("place"), *ends)
+        .withColumn("shift", or_zero(F.sum("place").over(before)).cast("long"))
+        .withColumn("flips", F.count_if(outside > inside).over(so_far))
+        .withColumn("exit", F.pmod(F.coalesce(base, F.lit(OUTSIDE)) + flips, 2))
+        .withColumn("entry", F.lag("exit", default=OUTSIDE).over(in_file))
+        .withColumn("carried", F.last(_start_in_split(), ignorenulls=True).over(before))
+        .withColumn("unclosed", F.when(left_open, F.coalesce(_start_in_split(), "carried")))
     )
 
 
-def _headers(lines: DataFrame, splits: DataFrame, path: str, wanted: list[str]) -> DataFrame:
-    """``file_id, file, header_line_no``, and the ``places`` of the wanted columns."""
-    leading = lines.where((F.col("start") == 0) & ~F.col("line").isin(*_EMPTY_LINES))
-    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
-    # A row number would sort every leading split. Only a file that begins with an empty line needs that.
-    padded = lines.where((F.col("line_no") == 1) & F.col("line").isin(*_EMPTY_LINES) & (F.col("start") == 0))
-    firsts = leading.where("line_no = 1") if padded.isEmpty() else leading.withColumn("rank", rank).where("rank = 1")
-
-    names = F.transform(_cells(F.col("line")), _value)
+def _with_headers(splits: DataFrame, lines: DataFrame, wanted: list[str]) -> DataFrame:
+    """Add the ``header_line_no`` of each split's file, and the ``places`` of the wanted columns, -1 if absent."""
+    leads = lines.where("leads").select("split", F.col("place").alias("lead"), "line")
+    lead = F.when(F.col("lead").isNotNull(), F.struct((F.col("shift") + F.col("lead")).alias("line_no"), "line"))
+    headed = splits.join(leads, "split", "left").withColumn("header", F.min(lead).over(Window.partitionBy("file")))
+    names = F.transform(_cells(F.col("header.line")), _value)
     places = F.array(*(or_zero(F.array_position(names, header)).cast("int") - 1 for header in wanted))
-    headers = splits.select("file_id", "file").distinct().join(firsts, "file_id", "left")
-    headers = headers.select("file_id", "file", F.col("line_no").alias("header_line_no"), places.alias("places"))
-    headers = materialize(headers, "headers")
-    worst = headers.orderBy(F.array_min("places"), "file").first()
-    if worst is None:
-        raise InputError(f"the CSV input is missing: there is no text at {path}")
-    if absent := [header for header, place in zip(wanted, worst.places) if place < 0]:
-        raise InputError(f"{worst.file} lacks {', '.join(absent)}")
-    return headers
-
-
-def _long_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """``file_id, line_no, last_line`` of the records that span several lines, with those joined into one ``line``."""
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    misjudged = F.col("balanced") & (_state_after(INSIDE) == OUTSIDE)
-    for considered in (lines.where(~F.col("balanced")), lines):
-        stretches = materialize(_open_stretches(considered), "stretches")
-        if unclosed := stretches.where(F.col("last_line").isNull()).first():
-            continue
-        parts = materialize(lines.join(_lines_of(stretches), _LINE), "record-parts")
-        if considered is lines or parts.where(misjudged).isEmpty():
-            records = parts.groupBy("file_id", "first_line", "last_line").agg(F.array_join(in_order, "\n"))
-            return materialize(records.toDF(*_LINE, "last_line", "line"), "long-records")
-    file = splits.where(F.col("file_id") == unclosed.file_id).first().file
-    raise InputError(f"{file}: a quote in the record at line {unclosed.line_no} is never closed")
-
-
-def _open_stretches(lines: DataFrame) -> DataFrame:
-    """``file_id, line_no, last_line``: where these lines open a quote that outlasts a line, and where they close it."""
-    in_split, in_file = Window.partitionBy("split").orderBy("line_no"), Window.partitionBy("file_id").orderBy("start")
-    steps = lines.select(*_LINE, "split", "start", F.array(*map(_state_after, STATES)).alias("state"))
-    steps = _composed(steps, in_split).withColumn("before", F.lag("state").over(in_split))
-    steps = materialize(steps, "quote-states")
-    totals = steps.groupBy("file_id", "split", "start").agg(F.max_by("state", "line_no").alias("state"))
-    entry = F.lag(F.col("state")[OUTSIDE], default=OUTSIDE).over(in_file)
-    entries = _composed(totals, in_file).select("split", entry.alias("entry"))
-
-    after, before = F.col("state")[F.col("entry")], F.coalesce(F.col("before")[F.col("entry")], "entry")
-    turns = steps.join(entries, "split").where(after != before).withColumn("opens", after == INSIDE)
-    firsts = turns.groupBy("file_id", "split", "start").agg(F.min("line_no").alias("line_no"))
-    onward = firsts.select("split", F.lead("line_no").over(in_file).alias("onward"))
-    next_turn = F.coalesce(F.lead("line_no").over(in_split), "onward").alias("last_line")
-    return turns.join(onward, "split").select(*_LINE, "opens", next_turn).where("opens").drop("opens")
-
-
-def _state_after(before: int) -> Column:
-    line = F.concat(F.lit('"'), "line") if before == INSIDE else F.col("line")
-    return line.rlike(_LEAVES_OPEN).cast("int")
-
-
-def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn each row's ``state`` into that after all rows up to it, for either state before the first.
-
-    A row keeps the state, flips it, or sets it whatever it was. So it is the count of flips since it was last set.
-    """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside, inside = F.col("state")[OUTSIDE], F.col("state")[INSIDE]
-    flips = F.count_if(outside > inside).over(so_far)
-    base = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True).over(so_far)
-    state = F.array(*(F.pmod(F.coalesce("base", F.lit(entry)) + F.col("flips"), 2).cast("int") for entry in STATES))
-    return steps.withColumn("flips", flips).withColumn("base", base).withColumn("state", state).drop("flips", "base")
-
-
-def _lines_of(stretches: DataFrame) -> DataFrame:
-    """One row for each line of these stretches, with their ``first_line``, ready to be joined."""
-    named = stretches.withColumnRenamed("line_no", "first_line")
-    return broadcast_if_small(named.withColumn("line_no", F.explode(F.sequence("first_line", "last_line"))))
+    headed = headed.withColumns({"header_line_no": F.col("header.line_no"), "places": places})
+    return headed.drop("header", "line")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """``file, line_no, places, line`` for every record after a header, with the lines of a long one joined."""
+    record = ["file", "line_no", "places"]
+    lines = lines.withColumn("line_no", F.coalesce(_start_in_split(), "carried")).where("line_no > header_line_no")
+    alone = (_as_entered("back") == 0) & (_as_entered("state") == OUTSIDE)
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("shift") + F.col("place"), "line")))["line"]
+    joined = lines.where(~alone).groupBy(*record).agg(F.array_join(in_order, "\n"))
+    return lines.where(alone & ~F.col("line").isin(*_EMPTY_LINES)).select(*record, "line").union(joined)
+
+
+def _as_entered(mark: str) -> Column:
+    return F.when(F.col("entry") == OUTSIDE, F.col(f"{mark}_{OUTSIDE}")).otherwise(F.col(f"{mark}_{INSIDE}"))
+
+
+def _start_in_split() -> Column:
+    """The number of the line that starts a line's record, or null if that lies in an earlier split."""
+    first = F.col("place") - _as_entered("back")
+    return F.when(first > 0, F.col("shift") + first)
 
 
 def _cells(record: Column) -> Column:

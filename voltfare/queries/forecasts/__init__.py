@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.config import FALLBACK_BOOSTING, Boosting, Settings
+from voltfare.config import FALLBACK_BOOSTING, Boosting, Holdout, Settings
 from voltfare.feeds import VOLUME
-from voltfare.operators import metrics, naive, pricing, resample
-from voltfare.operators.holdout import held_out_rows
+from voltfare.operators import intervals, metrics, naive, pricing, resample
+from voltfare.operators.holdout import held_out_rows, training_rows, with_split
 from voltfare.operators.importance import permutation_importance
 from voltfare.plans import learning, serving
 from voltfare.plans.network import FeedNetwork
@@ -35,6 +35,19 @@ def signal_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.signal_accuracy(baseline_tariffs(FeedNetwork(spark, folder)))
 
 
+def forecast_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """For the latest fifth of the no-change forecasts, a 90 % range of utilization and tariff from earlier errors."""
+    tariffs = baseline_tariffs(FeedNetwork(spark, folder)).select(*naive.FORECAST_COLUMNS, "pricing_signal")
+    tariffs = with_split(materialize(tariffs, "tariffs"), Holdout(order="time"))
+    margins = intervals.calibrate(training_rows(tariffs))
+    return intervals.with_ranges(held_out_rows(tariffs), margins).select(*intervals.RANGE_COLUMNS)
+
+
+def forecast_range_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """For each signal, how often those ranges held in the hours that they were not calibrated on."""
+    return intervals.coverage_by_signal(forecast_ranges(spark, folder))
+
+
 def demand_forecast_holdout(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Learned forecasts for the zones that were held out from training."""
     forecasts = learning.learn(FeedNetwork(spark, folder), settings).holdout_forecasts()

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltfare.config import Settings
 from voltfare.feeds import FEEDS
-from voltfare.plans import learning, reporting, runs, serving
+from voltfare.operators import intervals
+from voltfare.plans import learning, reporting, revision, runs, serving
 from voltfare.plans.districts import run_districts
 from voltfare.plans.incremental import ZoneHourTable
 from voltfare.plans.ingest import ingest_folders
@@ -57,6 +58,20 @@ def report(spark: SparkSession, results: str, output: str, district: int | None)
     return reporting.write_reports(spark, results, output, district)["headline"]
 
 
+def reprice(spark: SparkSession, results: str, output: str, district: int | None, settings: Settings) -> DataFrame:
+    """Write a finished run again with another policy or response, without training, and compare the metrics."""
+    before = _finished_run(spark, results, district)
+    return revision.compare_metrics(before, revision.reprice(before, output, settings))
+
+
+def ranges(
+    spark: SparkSession, results: str, output: str, district: int | None, coverage: float, settings: Settings
+) -> DataFrame:
+    """Write the range in which each forecast of a finished run may turn out, and show how firm the signals are."""
+    written = revision.publish_ranges(_finished_run(spark, results, district), output, settings.policy, coverage)
+    return intervals.coverage_by_signal(written)
+
+
 def ingest(spark: SparkSession, folders: str, output: str) -> DataFrame:
     """Check districts' CSV folders and load them into typed tables."""
     return ingest_folders(read_folder_lines(spark, folders), output)
@@ -115,8 +130,12 @@ def query(spark: SparkSession, name: str, inputs: str, output: str) -> DataFrame
     return spark.read.parquet(f"{output}/{name}")
 
 
+def _finished_run(spark: SparkSession, results: str, district: int | None) -> runs.RunResults:
+    return runs.read_any_run(spark, results) if district is None else runs.read_district(spark, results, district)
+
+
 COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
-    *(run, baseline, districts, report),
+    *(run, baseline, districts, report, reprice, ranges),
     *(ingest, load_sessions, validate, upsert),
     *(train, price, recalibrate),
     *(stream, serve, query),
@@ -133,7 +152,8 @@ OPTIONS = {
     "model": ("--model", {"required": True, "help": "folder of the saved model"}),
     "output": ("--output", {"required": True, "help": "folder to write to"}),
     "strict": ("--strict", {"action": "store_true", "help": "keep the saved model if the new one misses a bar"}),
-    "district": ("--district", {"type": int, "help": "the folder id to report on, after a run for districts"}),
+    "district": ("--district", {"type": int, "help": "one folder id, after a run for districts"}),
+    "coverage": ("--coverage", {"type": float, "default": intervals.COVERAGE, "help": "how often a range should hold"}),
     "through": ("--through", {"required": True, "type": date.fromisoformat, "help": "the last day that is complete"}),
     "every": ("--every", {"help": "how often to look for input, such as '1 minute'; default: catch up and stop"}),
     "settings": ("--set", {"action": "append", "default": [], "help": "a TOML assignment: policy.flat_tariff=18.0"}),

@@ -31,12 +31,24 @@ class RunResults:
     what_if: DataFrame
     metrics: DataFrame
 
+    @property
+    def scope(self) -> tuple[str, ...]:
+        """The columns that tell the run's networks apart; none if it has only one."""
+        return tuple(key for key in FOLDER if key in self.metrics.columns)
+
 
 def read_results(spark: SparkSession, folder: str, scope: Sequence[str] = ()) -> RunResults:
     """Open a run's output folder. A missing table is an ``InputError``."""
     return RunResults(**{table.name: table.read(spark, folder, scope) for table in RESULT_TABLES})
 
 
+def read_any_run(spark: SparkSession, folder: str) -> RunResults:
+    """Open a run's output folder, and keep its districts apart if its tables have a subfolder for each."""
+    whole = read_results(spark, folder)
+    found = spark.read.text(f"{folder}/{METRICS.name}").columns
+    return read_results(spark, folder, FOLDER) if set(FOLDER) <= set(found) else whole
+
+
 def read_district(spark: SparkSession, folder: str, folder_id: int) -> RunResults:
     """Open one district's share of a run for districts."""
     tables = vars(read_results(spark, folder, FOLDER))

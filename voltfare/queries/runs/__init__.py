@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltfare.config import Settings
+from voltfare.config import Settings, TariffPolicy
 from voltfare.operators import pricing, scenario
-from voltfare.plans import reporting, runs
+from voltfare.plans import reporting, revision, runs
 from voltfare.plans.learning import learn
 from voltfare.plans.network import FeedNetwork
 from voltfare.sources.results import TARIFFS, WHAT_IF
 from voltfare.sources.scratch import new_folder
 
+EARLIER_SURGES = Settings(policy=TariffPolicy(surge_threshold=0.7))
+
 
 def tariff_run_end_to_end(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The main job: learn, price, project, write the five result tables, and return the nine metrics."""
@@ -40,6 +42,12 @@ def report_tables_run(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.key_figures(reporting.write_reports(spark, result_folder, new_folder(spark, "reports")))
 
 
+def repricing_run(spark: SparkSession, folder: str, settings: Settings = EARLIER_SURGES) -> DataFrame:
+    """Write a baseline run's results, price them again from those files with surges from 70 %, and compare metrics."""
+    before = runs.run_full_baseline(FeedNetwork(spark, folder), new_folder(spark, "results"))
+    return revision.compare_metrics(before, revision.reprice(before, new_folder(spark, "repriced"), settings))
+
+
 def learned_report_run(spark: SparkSession, folder: str, settings: Settings = Settings()) -> DataFrame:
     """Write the main job's results, then all reports from those files, and return their figures and plotted points."""
     result_folder = new_folder(spark, "results")

@@ -1,6 +1,7 @@
 """Nearest zones, station supply, clusters and connected areas."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -126,6 +127,20 @@ def test_networks_of_any_size_are_clustered_separately(spark, monkeypatch):
     assert rows_of(clustered, "net", "town", "spatial_cluster") == [(net, town, town) for net, town, *_ in rows]
 
 
+@pytest.mark.parametrize("most_passes", [4, 300])
+def test_a_slow_fit_stores_two_passes_and_ends_as_if_it_stored_all(spark, monkeypatch, most_passes):
+    monkeypatch.setattr(clusters, "SAMPLED_POSITIONS", 10)
+    monkeypatch.setattr(clusters, "_lloyd_pass", stored_pass := Mock(wraps=clusters._lloyd_pass))
+    rng, config = random.Random(5), Clustering(clusters=4, starts=2, max_iterations=most_passes)
+    zones = zones_at(spark, [(rng.random(), rng.random()) for _ in range(200)] + [(0.5, 0.5)] * 3)
+    carried = rows_of(with_clusters(zones, config))
+    assert stored_pass.call_count == 2
+
+    monkeypatch.setattr(clusters, "MAX_CARRIED_FITS", 0)
+    assert rows_of(with_clusters(zones, config)) == carried
+    assert stored_pass.call_count >= 2 + 4
+
+
 def test_cluster_profile_adds_up_to_the_whole_network(spark, odd_folder):
     profile = queries.cluster_load_profile(spark, odd_folder).toPandas()
     energy = by_sql("hourly_measures", odd_folder).to_pandas().dropna(subset="volume_kwh")

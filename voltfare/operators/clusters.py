@@ -3,26 +3,35 @@
 One algorithm serves any number of networks of any size. Each start takes its first centres from a bounded sample of
 the network's positions. Lloyd's passes then run as joins and aggregations over all positions, for all networks and
 starts at once, until no centre moves. A network's result depends on nothing but its own positions.
+
+A large network needs hundreds of passes. While few fits are still moving, their centres therefore travel with the
+tasks and the positions stay cached on the executors, so that a pass is one short job without a shuffle or a table.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfare.config import Clustering
-from voltfare.functions.numeric import steady_sum
+from voltfare.functions.numeric import from_parts, steady_sum, summand_parts
 from voltfare.operators import kernels
-from voltfare.operators.joins import join_sized
-from voltfare.sources.scratch import materialize, materialize_counting
+from voltfare.operators.joins import join_sized, spread
+from voltfare.sources.scratch import materialize_counting
 
 POSITION = ("lon", "la")
 # A fit has converged once no centre moves by more than about a millimetre.
 TOLERANCE_DEGREES = 1e-8
 # Up to this limit, Spark trims the sample within each task, so a large network is never gathered in one.
 SAMPLED_POSITIONS = 1_000
+POSITIONS_PER_BLOCK = 8_000
+# The centres of so many fits are few enough to send with every task.
+MAX_CARRIED_FITS = 2_000
 
 
 def with_clusters(zones: DataFrame, config: Clustering = Clustering(), scope: Sequence[str] = ()) -> DataFrame:
@@ -33,22 +42,30 @@ def with_clusters(zones: DataFrame, config: Clustering = Clustering(), scope: Se
     """
     place = [*scope, *POSITION]
     positions = zones.dropna(subset=POSITION).groupBy(*place).agg(F.count("*").alias("weight"))
-    positions = materialize(positions.withColumn("network", F.struct(F.lit(0).alias("any"), *scope)), "positions")
+    positions = positions.withColumn("network", F.struct(F.lit(0).alias("any"), *scope))
+    positions, count, _ = materialize_counting(positions, "positions")
+    # The table is too small for Spark to split, but every position meets every centre of every start.
+    tasks = min(math.ceil(count / POSITIONS_PER_BLOCK), zones.sparkSession.sparkContext.defaultParallelism)
+    dealt = positions.repartition(tasks) if tasks > 1 else positions
 
     moving, starts, _ = materialize_counting(_starts(positions, config), "centres")
-    finished, unsettled = [], starts
-    for _ in range(config.max_iterations):
-        passed = _lloyd_pass(positions, moving, unsettled * config.clusters)
+    finished, unsettled, passes_left = [], starts, config.max_iterations
+    while passes_left > 0:
+        passed = _lloyd_pass(dealt, moving, unsettled, config.clusters)
         fits, _, (unsettled,) = materialize_counting(passed, "centres", ~F.col("settled"))
         finished.append(fits.where("settled"))
-        moving = fits.where(~F.col("settled"))
+        moving, passes_left = fits.where(~F.col("settled")), passes_left - 1
         if not unsettled:
             break
+        if unsettled <= MAX_CARRIED_FITS and passes_left > 1:
+            moving, passes = _carried_passes(dealt, moving, passes_left - 1)
+            passes_left -= passes
 
     fits = reduce(DataFrame.unionByName, finished, moving).groupBy("network")
     best = fits.agg(F.min_by(F.struct("used", "means"), F.struct(-F.size("means"), "cost", "start")).alias("fit"))
-    labelled = join_sized(positions, best, ["network"], starts // config.starts * config.clusters)
-    own = F.filter("fit.means", lambda mean: mean["group"] == _nearest(F.col("fit.used"))["group"])[0]
+    labelled = join_sized(dealt, best, ["network"], starts // config.starts * config.clusters)
+    labelled = labelled.select("*", _nearest(F.col("fit.used"), config.clusters))
+    own = F.filter("fit.means", lambda mean: mean["group"] == F.col("group"))[0]
     number = (F.array_position("fit.means", own) - 1).cast("int").alias("spatial_cluster")
     labels = labelled.select(*place, number, *(own[axis].alias(f"center_{axis}") for axis in POSITION))
     return zones.join(labels, place, "left").select(*zones.columns, "spatial_cluster", "center_lon", "center_la")
@@ -70,41 +87,81 @@ def _starts(positions: DataFrame, config: Clustering) -> DataFrame:
     sample = positions.withColumn("rank", rank).where(F.col("rank") <= max(SAMPLED_POSITIONS, k))
     key = positions.schema["network"].dataType.simpleString()
     schema = f"network {key}, start bigint, centres array<struct<lon: double, la: double>>"
-    return sample.groupBy("network").applyInArrow(draw, schema)
+    return spread(sample, "network").groupBy("network").applyInArrow(draw, schema)
 
 
-def _lloyd_pass(positions: DataFrame, fits: DataFrame, most_centres: int) -> DataFrame:
+def _lloyd_pass(positions: DataFrame, fits: DataFrame, fit_count: int, k: int) -> DataFrame:
     """For each fit, the centres ``used``, the ``means`` and ``cost`` of their groups, and the next ``centres``.
 
     A centre that attracted nothing moves to the position that is farthest from its own centre.
     """
     used = fits.select("network", "start", F.col("centres").alias("used"))
-    assigned = join_sized(positions, used, ["network"], most_centres)
-    assigned = assigned.select("*", F.inline(F.array(_nearest(F.col("used")))))
+    assigned = join_sized(positions, used, ["network"], fit_count * k).select("*", _nearest(F.col("used"), k))
     mean = ((steady_sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in POSITION)
-    groups = assigned.groupBy("network", "start", "used", "group").agg(
+    # This aggregation sorts its rows, so they leave the centres behind.
+    groups = assigned.groupBy("start", "group", "network").agg(
         F.struct(*mean, "group").alias("mean"),
         steady_sum(F.col("gap") * F.col("weight")).alias("cost"),
         F.max(F.struct("gap", *POSITION)).alias("farthest"),
     )
-    shift = F.max(_gap(F.col("mean"), F.col("used")[F.col("group")]))
-    passed = groups.groupBy("network", "start", "used").agg(
+    passed = groups.groupBy("network", "start").agg(
         F.sort_array(F.collect_list("mean")).alias("means"),
         steady_sum(F.col("cost")).alias("cost"),
         F.max("farthest").alias("farthest"),
-        ((F.count("*") == F.size("used")) & (shift <= TOLERANCE_DEGREES**2)).alias("settled"),
     )
+    shift = F.array_max(F.transform("means", lambda mean: _gap(mean, F.col("used")[mean["group"]])))
+    settled = (F.size("means") == F.size("used")) & (shift <= TOLERANCE_DEGREES**2)
     vacant = F.array_repeat(_point(F.col("farthest")), F.size("used") - F.size("means"))
-    return passed.withColumn("centres", F.concat(F.transform("means", _point), vacant)).drop("farthest")
-
+    outcome = {"settled": settled, "centres": F.concat(F.transform("means", _point), vacant)}
+    return passed.join(used, ["network", "start"]).withColumns(outcome).drop("farthest")
 
-def _nearest(centres: Column) -> Column:
-    """The squared ``gap`` from the row's position to the nearest centre, and that centre's number as ``group``."""
 
-    def offer(centre: Column, number: Column) -> Column:
-        return F.struct(_gap(F.struct(*POSITION), centre).alias("gap"), number.alias("group"))
+def _carried_passes(positions: DataFrame, fits: DataFrame, most_passes: int) -> tuple[DataFrame, int]:
+    """The fits' ``centres`` after some more passes, to the bit as ``_lloyd_pass`` gives them, and the number of those.
 
-    return F.array_min(F.transform(centres, offer))
+    A fit stops before the pass that settles it, and all stop before one in which a centre attracts nothing. Those
+    passes are left to ``_lloyd_pass``.
+    """
+    fits = fits.select("network", "start", "centres")
+    centres = {(network, start): np.array([complex(*point) for point in own]) for network, start, own in fits.collect()}
+    amounts = (part for axis in POSITION for part in summand_parts(F.col(axis) * F.col("weight")))
+    points = positions.join(F.broadcast(fits), "network", "semi").select("network", *POSITION, "weight", *amounts)
+    to_blocks = partial(kernels.point_blocks, size=POSITIONS_PER_BLOCK)
+    blocks = points.sortWithinPartitions("network").rdd.mapPartitions(to_blocks).cache()
+    moving, passes = dict(centres), 0
+    try:
+        while moving and passes < most_passes:
+            by_network, totals = defaultdict(dict), defaultdict(float)
+            for (network, start), own in moving.items():
+                by_network[network][start] = own
+            for fit, sums in blocks.mapPartitions(partial(kernels.centre_totals, centres=by_network)).collect():
+                totals[fit] += sums
+            if not all(weights.all() for weights, *_ in totals.values()):
+                break
+            means = {fit: _means(*sums) for fit, sums in totals.items()}
+            moved = (fit for fit, own in means.items() if np.abs(own - centres[fit]).max() > TOLERANCE_DEGREES)
+            moving = {fit: np.sort(means[fit]) for fit in moved}
+            centres |= moving
+            passes += 1
+    finally:
+        blocks.unpersist()
+    rows = [(*fit, [(point.real, point.imag) for point in own.tolist()]) for fit, own in centres.items()]
+    return fits.sparkSession.createDataFrame(rows, fits.schema), passes
+
+
+def _means(weights: np.ndarray, *parts: np.ndarray) -> np.ndarray:
+    return from_parts(*parts[:2]) / weights + 1j * (from_parts(*parts[2:]) / weights)
+
+
+def _nearest(centres: Column, most: int) -> Column:
+    """The squared ``gap`` from the row's position to the nearest centre, and that centre's number as ``group``.
+
+    Up to ``most`` centres are spelled out one by one, because Spark does not compile a function over an array.
+    """
+    position = F.struct(*POSITION)
+    gaps = F.array(*(_gap(position, F.get(centres, number)) for number in range(most)))
+    group = (F.array_position(gaps, F.array_min(gaps)) - 1).cast("int")
+    return F.inline(F.array(F.struct(F.array_min(gaps).alias("gap"), group.alias("group"))))
 
 
 def _gap(one: Column, other: Column) -> Column:

@@ -1,7 +1,8 @@
-"""The two sequential steps that run as NumPy inside tasks, each on a bounded share of the rows."""
+"""The steps that run as NumPy inside tasks, each on a bounded share of the rows."""
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,24 @@ def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, steps: int
     return centres
 
 
+def point_blocks(rows: Iterable[Sequence], size: int) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Rows of a network and some numbers as blocks of one network each, with a line for each of the numbers."""
+    for network, own in groupby(rows, lambda row: row[0]):
+        while block := [row[1:] for row in islice(own, size)]:
+            yield network, np.array(block, float).T.copy()
+
+
+def centre_totals(blocks: Iterable[tuple], centres: Mapping[tuple, Mapping[int, np.ndarray]]) -> Iterable[tuple]:
+    """For each network and start, the sums of the amounts of the points that are nearest to each centre."""
+    totals = {}
+    for network, (lon, la, *amounts) in blocks:
+        for start, own in centres.get(network, {}).items():
+            nearest = ((lon - own.real[:, None]) ** 2 + (la - own.imag[:, None]) ** 2).argmin(axis=0)
+            sums = np.array([np.bincount(nearest, amount, len(own)) for amount in amounts])
+            totals[network, start] = totals.get((network, start), 0) + sums
+    return totals.items()
+
+
 def sweep_cells(batches: Iterable[pa.RecordBatch], layer: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Settle the gaps of one sorted partition, a wave at a time; see ``cascade`` for the meaning of the rows."""
     if not (batches := list(batches)):

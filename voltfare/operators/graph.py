@@ -5,12 +5,13 @@ Edges are sparse rows ``node_id -> to_grid``, so the work grows with hours x edg
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltfare.feeds import ZONE_HOUR
 from voltfare.functions.numeric import or_zero, weighted_mean
 from voltfare.operators.joins import fan_out_join
+from voltfare.session import full_width
 
 NEIGHBOR_COLUMNS = ("volume_kwh", "utilization_rate", "occupancy_density", "queue_length_proxy")
 
@@ -41,6 +42,24 @@ def send_along(zone_hours: DataFrame, edges: DataFrame, scope: Sequence[str] = (
     return fan_out_join(senders, edges, [*scope, "node_id"]).withColumnRenamed("to_grid", "grid")
 
 
+def aggregate_along(
+    zone_hours: DataFrame, edges: DataFrame, figures: Sequence[Column], scope: Sequence[str] = (), min_tasks: int = 1
+) -> DataFrame:
+    """For each zone-hour, the aggregates ``figures`` over the rows that ``send_along`` would bring to it.
+
+    A zone's day travels along an edge as one row of arrays, and is unpacked in the task that aggregates it. So the
+    product of hours and edges is never shuffled, and a task holds the totals of its own zone-hours only.
+    """
+    zone, tasks = [*scope, "grid"], max(full_width(zone_hours.sparkSession), min_tasks)
+    carried = [name for name in zone_hours.columns if name not in zone]
+    days = zone_hours.repartition(tasks, *zone).groupBy(*zone, F.col("hour_start").cast("date").alias("day"))
+    days = days.agg(F.sort_array(F.collect_list(F.struct(*carried))).alias("hours"))
+    sent = send_along(days.select(*zone, "day", *(F.col("hours")[name].alias(name) for name in carried)), edges, scope)
+    arrived = sent.repartition(tasks, *zone, "day")
+    received = arrived.select(*arrived.drop(*carried).columns, F.inline(F.arrays_zip(*carried)))
+    return received.groupBy(*scope, *ZONE_HOUR, "day").agg(*figures).drop("day")
+
+
 def with_neighbor_means(
     zone_hours: DataFrame, edges: DataFrame, columns: Sequence[str] = NEIGHBOR_COLUMNS, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,11 +69,11 @@ def with_neighbor_means(
     such neighbours, or if their weights cancel out, the zone keeps its own value.
     """
     keys = [*scope, *ZONE_HOUR]
-    received = send_along(zone_hours.select(*keys, *columns), edges.where(F.col("weight") != 0), scope)
-    means = received.groupBy(*keys).agg(
+    figures = [
         F.count("*").alias("neighbor_count"),
         *(weighted_mean(F.col(name), F.col("weight")).alias(f"neighbor_{name}") for name in columns),
-    )
+    ]
+    means = aggregate_along(zone_hours.select(*keys, *columns), edges.where(F.col("weight") != 0), figures, scope)
     own_if_none = {f"neighbor_{name}": F.coalesce(f"neighbor_{name}", name) for name in columns}
     joined = zone_hours.join(means, keys, "left")
     return joined.withColumns({"neighbor_count": or_zero(F.col("neighbor_count")), **own_if_none})

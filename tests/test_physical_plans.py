@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from voltfare.feeds import VOLUME
-from voltfare.operators import impute, reports, sessions
+from voltfare.operators import fill_errors, graph, impute, reports, sessions
 from voltfare.plans import runs
 from voltfare.plans.incremental import in_loads
 from voltfare.plans.network import FeedNetwork
@@ -63,3 +63,17 @@ def test_tariffs_and_their_sample_are_never_gathered_or_sorted_whole(network):
     sample = reports.forecast_sample(runs.baseline_tariffs(network))
     assert shuffles(sample) == ["hashpartitioning"]
     assert "TakeOrderedAndProject" in plan_of(sample)
+
+
+def test_hours_cross_edges_by_the_day_and_are_not_shuffled_before_their_totals(network):
+    hourly = materialize(network.hourly_of(VOLUME), "hourly")
+    plan = plan_of(graph.with_distance_weighted_load(hourly, network.distances))
+    steps = " ".join(re.findall(r"- (HashAggregate|Generate|Exchange)\b", plan))
+    assert "HashAggregate HashAggregate Generate Exchange" in steps
+
+
+def test_the_fill_backtest_takes_more_tasks_for_more_zone_hours(network, monkeypatch):
+    observed = materialize(network.hourly, "hourly")
+    monkeypatch.setattr(fill_errors, "ZONE_HOURS_PER_TASK", 100)
+    plan = plan_of(fill_errors.leave_one_out_errors(observed, network.edges))
+    assert re.search(rf"hashpartitioning\(grid#\w+, day#\w+, {observed.count() // 100}\)", plan)

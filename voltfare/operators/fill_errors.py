@@ -11,6 +11,7 @@ from voltfare.operators.impute import with_medians
 from voltfare.operators.metrics import mae, rmse
 
 METHODS = ("forward", "neighbor", "median")
+ZONE_HOURS_PER_TASK = 500_000
 
 
 def leave_one_out_errors(observed: DataFrame, edges: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -19,8 +20,9 @@ def leave_one_out_errors(observed: DataFrame, edges: DataFrame, measures: Sequen
     Imputation assumes that a zone's past, and failing that its neighbours, resemble it more than the network's median
     does. This shows whether that holds. ``observed`` is read several times and should be a stored table.
     """
-    offers = graph.send_along(observed, graph.reverse(graph.links(edges)))
-    around = offers.groupBy(*ZONE_HOUR).agg(*(F.avg(name).alias(f"{name}_neighbor") for name in measures))
+    means = [F.avg(name).alias(f"{name}_neighbor") for name in measures]
+    offered, tasks = observed.select(*ZONE_HOUR, *measures), observed.count() // ZONE_HOURS_PER_TASK
+    around = graph.aggregate_along(offered, graph.reverse(graph.links(edges)), means, min_tasks=tasks)
     earlier = Window.partitionBy("grid").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
     estimates = (
         with_medians(observed, measures)

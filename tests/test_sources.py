@@ -13,6 +13,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.comparing import column_of, rows_of
+from tests.jobs import tasks_by_job
 from tests.networks import NAN, arrow_table, district_files, file_lines, frame
 from voltfare.errors import InputError
 from voltfare.plans import ingest
@@ -21,7 +22,7 @@ from voltfare.plans.validation import validate_readings
 from voltfare.session import run_together
 from voltfare.sources import scratch
 from voltfare.sources.csv_files import read_folder_lines, read_session_log
-from voltfare.sources.results import METRICS
+from voltfare.sources.results import LISTING_TASKS_SETTING, METRICS
 from voltfare.sources.schemas import INPUT_SCHEMAS
 from voltfare.sources.tables import read_table
 
@@ -184,3 +185,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(cluster, "anything")
+
+
+def test_the_subfolders_of_a_result_do_not_get_a_task_each(spark, tmp_path):
+    districts = 40 + spark.sparkContext.defaultParallelism
+    rows = spark.range(districts).selectExpr("id AS folder_id", "'g' AS metric_group", "'m' AS metric", "1D AS value")
+    METRICS.write(rows, str(tmp_path), ["folder_id"])
+    with tasks_by_job(spark) as tasks:
+        table = METRICS.read(spark, str(tmp_path), ["folder_id"])
+    assert sum(tasks) <= spark.sparkContext.defaultParallelism
+    assert column_of(table, "folder_id") == list(range(districts))
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None

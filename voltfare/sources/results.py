@@ -1,6 +1,8 @@
 """The five result tables of a run, as folders of CSV files with a header."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from voltfare.session import full_width
 from voltfare.sources import files
 
 _CSV_OPTIONS = {"header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_listing_lock = threading.Lock()
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -24,7 +29,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table that ``write_csv`` wrote. Another header or an unreadable cell is an error, not a null."""
     if not files.exists(spark, path) or files.exists(spark, f"{path}/_temporary"):
         raise InputError(f"the table at {path} is missing or was not written to the end")
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(path)
+    with _one_listing_task_per_core(spark):
+        return spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(path)
+
+
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """By default Spark starts a task for each subfolder of a table, which costs far more than listing it."""
+    with _listing_lock:
+        if spark.conf.get(LISTING_TASKS_SETTING, None) is not None:
+            yield
+            return
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(LISTING_TASKS_SETTING)
 
 
 def publish_csv(rows: DataFrame, path: str) -> DataFrame:

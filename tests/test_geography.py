@@ -18,6 +18,7 @@ from voltfare.operators.nearest import nearest_zone
 from voltfare.operators.supply import SUPPLY_COLUMNS, with_station_supply
 from voltfare.plans.network import FeedNetwork
 from voltfare.queries import zones as queries
+from voltfare.session import full_width
 from voltfare.sources.schemas import INPUT_SCHEMAS
 
 KM_PER_DEGREE = 111.194927
@@ -127,6 +128,14 @@ def test_networks_of_any_size_are_clustered_separately(spark, monkeypatch):
     assert rows_of(clustered, "net", "town", "spatial_cluster") == [(net, town, town) for net, town, *_ in rows]
 
 
+def test_the_starts_of_many_networks_are_not_drawn_in_one_task(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", str(full_width(spark)))
+    positions = spark.range(400).selectExpr("struct(id % 40 AS net) network", "id * 1D lon", "0D la", "1L weight")
+    starts = clusters._starts(positions, Clustering(starts=2))
+    per_task = column_of(starts.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+    assert sum(per_task) == 80 and max(per_task) <= 30
+
+
 @pytest.mark.parametrize("most_passes", [4, 300])
 def test_a_slow_fit_stores_two_passes_and_ends_as_if_it_stored_all(spark, monkeypatch, most_passes):
     monkeypatch.setattr(clusters, "SAMPLED_POSITIONS", 10)

@@ -87,7 +87,9 @@ def _starts(positions: DataFrame, config: Clustering) -> DataFrame:
     sample = positions.withColumn("rank", rank).where(F.col("rank") <= max(SAMPLED_POSITIONS, k))
     key = positions.schema["network"].dataType.simpleString()
     schema = f"network {key}, start bigint, centres array<struct<lon: double, la: double>>"
-    return spread(sample, "network").groupBy("network").applyInArrow(draw, schema)
+    # Spark would drop a second shuffle by the window's own key, and coalesce these few bytes into one task.
+    dealt = spread(sample.withColumn("lot", F.xxhash64("network")), "lot")
+    return dealt.groupBy("lot", "network").applyInArrow(draw, schema)
 
 
 def _lloyd_pass(positions: DataFrame, fits: DataFrame, fit_count: int, k: int) -> DataFrame:

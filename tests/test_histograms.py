@@ -52,3 +52,12 @@ def test_a_row_is_added_once_per_feature_however_many_trees_grow(monkeypatch):
     monkeypatch.setattr(np, "add", add := Mock(wraps=np.add))
     next(histograms.totals([(histograms.bundled(MATRIX, []), RESIDUALS[:1])], [], growing, BINS))
     assert sum(len(call.args[1]) for call in add.at.call_args_list) == FEATURES * ROWS
+
+
+@pytest.mark.parametrize(("count", "depth"), [(1, 1), (20, 6), (9, 8), (9, 9)])
+def test_trees_are_scored_several_at_a_time_and_sum_their_leaves(monkeypatch, count, depth):
+    trees = [random_tree(seed, depth, finished=True) for seed in range(count)]
+    expected = sum(np.take(tree.leaves, walked(tree)) for tree in trees)
+    monkeypatch.setattr(np, "unpackbits", steps := Mock(wraps=np.unpackbits))
+    np.testing.assert_array_equal(histograms.scorer(trees)(MATRIX), expected)
+    assert steps.call_count <= depth * (1 + count // 4)

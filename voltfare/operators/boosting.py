@@ -67,14 +67,13 @@ class BoostedTreesModel(
         return [error for _, error in sorted(parts.groupBy("pos").agg(F.sum("col") / F.sum("rows")).collect())]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        trees, bins = self._trees(), self.getOrDefault("maxBins")
+        score, bins = histograms.scorer(self._trees()), self.getOrDefault("maxBins")
 
         @F.arrow_udf("double")
         def predicted(vectors: pa.Array) -> pa.Array:
             if not len(vectors):
                 return pa.array([], pa.float64())
-            route = histograms.router(histograms.bin_matrix(vectors, bins))
-            return pa.array(sum(np.take(tree.leaves, route(tree)) for tree in trees))
+            return pa.array(score(histograms.bin_matrix(vectors, bins)))
 
         return rows.withColumn(self.getPredictionCol(), predicted(_bin_numbers(rows, self.getFeaturesCol())))
 

@@ -23,6 +23,7 @@ MIN_ROWS_PER_COMBINATION = 8
 # Trees are totalled in smaller sets if more combinations of their nodes are possible, or more do occur, than so many.
 MAX_POSSIBLE_COHORTS = 2**15
 MAX_COHORTS = 1024
+TREES_SCORED_TOGETHER = 8
 
 
 class Tree(NamedTuple):
@@ -105,6 +106,34 @@ def router(lines: Sequence[np.ndarray]) -> Callable[[Tree], np.ndarray]:
     return nodes_reached
 
 
+def scorer(trees: Sequence[Tree]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums the values of finished trees of one depth for each row of a bin matrix.
+
+    It routes like ``router``, but several trees at a time, so that a small batch is not all calls and no work.
+    """
+    listed = [split for tree in trees for level in tree.levels for split in level]
+    splits, numbers = np.unique(listed, axis=0, return_inverse=True)
+    numbers, leaves = numbers.reshape(len(trees), -1), np.array([tree.leaves for tree in trees])
+
+    def score(matrix: np.ndarray) -> np.ndarray:
+        rows = matrix.shape[1]
+        goes_right = np.array([np.packbits(matrix[feature] > last_left) for feature, last_left in splits.tolist()])
+        total = np.zeros(rows)
+        for first in range(0, len(numbers), TREES_SCORED_TOGETHER):
+            some = numbers[first : first + TREES_SCORED_TOGETHER]
+            nodes = np.zeros((len(some), rows), np.min_scalar_type(some.shape[1]))
+            members = np.full((len(some), 1, goes_right.shape[1]), 0xFF, np.uint8)
+            while (count := members.shape[1]) < leaves.shape[1]:
+                right = members & goes_right[some[:, count - 1 : 2 * count - 1]]
+                members = np.stack([members ^ right, right], axis=2).reshape(len(some), 2 * count, -1)
+                nodes += nodes + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
+            for values, reached in zip(leaves[first:], nodes):
+                total += values.take(reached)
+        return total
+
+    return score
+
+
 def residuals_after(route: Callable[[Tree], np.ndarray], residuals: np.ndarray, trees: Sequence[Tree]) -> np.ndarray:
     """What these trees leave of each label's residuals."""
     residuals = residuals.copy()

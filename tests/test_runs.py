@@ -3,6 +3,7 @@
 import csv
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.compute as pc
@@ -20,6 +21,7 @@ from voltfare.plans.network import DistrictNetworks, FeedNetwork
 from voltfare.plans.panel import build_panel
 from voltfare.queries import districts as district_queries
 from voltfare.queries import runs as queries
+from voltfare.sources.results import read_csv
 from voltfare.sources.schemas import INPUT_SCHEMAS
 
 LABELLED_ROWS = 10 * 239 + 1
@@ -96,6 +98,14 @@ def test_a_rerun_replaces_earlier_and_half_written_output(spark, seasonal_folder
     assert sizes == [LABELLED_ROWS, HELD_OUT_ROWS, 9]
 
 
+def test_a_run_lists_the_files_of_each_table_once(spark, seasonal_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("voltfare.sources.results.read_csv", listing := Mock(wraps=read_csv))
+    tables = vars(runs.run_full_baseline(FeedNetwork(spark, seasonal_folder), str(tmp_path)))
+    assert listing.call_count == len(tables)
+    for name, table in tables.items():
+        assert {Path(file).parent.name for file in table.inputFiles()} == {name}
+
+
 def test_a_network_without_rows_still_gets_its_reports(spark, empty_folder):
     figures = queries.report_tables_run(spark, empty_folder)
     sizes = dict(rows_of(figures.groupBy("report").count()))

@@ -61,9 +61,8 @@ def run_tariffs(network: Network, output: str, settings: Settings = Settings())
     with temporary_tables(network.spark):
         learned = learn(network, settings)
         publish_features = partial(_publish_features, learned.rows, learned.panel.zones, output, scope)
-        forecasts, _ = run_together(network.spark, [learned.all_forecasts, publish_features])
-        _publish_tariffs(forecasts, output, settings, scope)
-    return read_results(network.spark, output, scope)
+        forecasts, published = run_together(network.spark, [learned.all_forecasts, publish_features])
+        return RunResults(*published, *_publish_tariffs(forecasts, output, settings, scope))
 
 
 def baseline_tariffs(network: Network, settings: Settings = Settings()) -> DataFrame:
@@ -79,7 +78,8 @@ def run_baseline(network: Network, output: str, settings: Settings = Settings())
     """
     with temporary_tables(network.spark):
         rows = _stored_and_split(panel.zone_load(network, settings), settings, network.scope)
-        return _publish_tariffs(naive.persistence_forecast(rows), output, settings, network.scope)
+        *_, figures = _publish_tariffs(naive.persistence_forecast(rows), output, settings, network.scope)
+        return figures
 
 
 def run_full_baseline(network: Network, output: str, settings: Settings = Settings()) -> RunResults:
@@ -93,27 +93,31 @@ def run_full_baseline(network: Network, output: str, settings: Settings = Settin
                 partial(panel.describe_zones, network, settings),
             ],
         )
-        _publish_features(features.with_zone_columns(rows, zones, ["spatial_cluster"], scope), zones, output, scope)
-        _publish_tariffs(naive.persistence_forecast(rows), output, settings, scope)
-    return read_results(network.spark, output, scope)
+        clustered = features.with_zone_columns(rows, zones, ["spatial_cluster"], scope)
+        published = _publish_features(clustered, zones, output, scope)
+        return RunResults(*published, *_publish_tariffs(naive.persistence_forecast(rows), output, settings, scope))
 
 
 def _stored_and_split(zone_hours: DataFrame, settings: Settings, scope: Sequence[str]) -> DataFrame:
     return with_split(materialize(panel.label(zone_hours, scope), "labelled"), settings.holdout, scope)
 
 
-def _publish_features(rows: DataFrame, zones: DataFrame, output: str, scope: Sequence[str]) -> None:
+def _publish_features(rows: DataFrame, zones: DataFrame, output: str, scope: Sequence[str]) -> list[DataFrame]:
+    """Write hourly features and zone indices, and return them as read back."""
     writes = [
         partial(HOURLY_FEATURES.write, rows, output, scope),
         partial(ZONE_INDICES.write, reports.zone_indices(rows, zones, scope), output, scope),
     ]
-    run_together(rows.sparkSession, writes)
+    return run_together(rows.sparkSession, writes)
 
 
-def _publish_tariffs(forecasts: DataFrame, output: str, settings: Settings, scope: Sequence[str]) -> DataFrame:
-    """Write tariffs and what-if rows, then the metrics. Those come from the written rows and so always match them."""
+def _publish_tariffs(forecasts: DataFrame, output: str, settings: Settings, scope: Sequence[str]) -> list[DataFrame]:
+    """Write tariffs and what-if rows, then the metrics, and return all three as read back.
+
+    The metrics come from the written rows and so always match them.
+    """
     tariffs = pricing.price(forecasts, settings.policy)
     what_if = scenario.project(held_out_rows(tariffs), settings.policy, settings.response)
     writes = [partial(TARIFFS.write, tariffs, output, scope), partial(WHAT_IF.write, what_if, output, scope)]
-    _, written = run_together(forecasts.sparkSession, writes)
-    return METRICS.write(metrics.run_metrics(written, settings.policy, scope), output, scope)
+    tariffs, what_if = run_together(forecasts.sparkSession, writes)
+    return [tariffs, what_if, METRICS.write(metrics.run_metrics(what_if, settings.policy, scope), output, scope)]

@@ -224,6 +224,12 @@ def test_training_does_not_depend_on_the_number_of_partitions(spark, monkeypatch
     assert_same_rows(forecasts_with(2), forecasts_with(4))
 
 
+def test_large_trainings_run_side_by_side_while_their_blocks_fit_into_memory(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert forecast.trainings_at_once(spark.range(cores * 1_500_000)) == 3
+    assert forecast.trainings_at_once(spark.range(cores * 20_000_000)) == 1
+
+
 def test_any_regressor_will_do_and_no_feature_is_required(panel_rows):
     forecaster = train(features.labelled(panel_rows), LinearRegression(regParam=0.01))
     blank = panel_rows.limit(1).withColumns({name: F.lit(None).cast("double") for name in FEATURE_COLUMNS})

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead, rows_of
+from tests.jobs import tasks_by_job
 from tests.networks import FEW_TREES, at, frame
 from voltfare.config import FALLBACK_BOOSTING, Boosting
 from voltfare.errors import InputError, RejectedModelError
@@ -259,3 +260,16 @@ def test_a_tree_removes_the_learning_rate_times_the_residual(spark, config, rate
     stumps = boosted_trees(replace(config, trees=2, depth=1, min_leaf_rows=1)).fit(examples)
     predictions = column_of(stumps.transform(examples), "prediction", "label")
     assert predictions == pytest.approx([1 - rate, 1 + rate, 11 - rate, 11 + rate])
+
+
+def test_the_curves_of_both_quantities_take_one_pass(spark, panel_rows):
+    rows = features.labelled(panel_rows)
+    forecaster = train(rows, boosted_trees(ONE_TREE))
+    with tasks_by_job(spark) as jobs:
+        curves = forecaster.errors_by_tree(rows)
+    # One job looks for any row, and the pass has one on each side of its shuffle.
+    assert len(jobs) <= 3
+    scored = forecaster.predict(rows).toPandas()
+    for name in naive.QUANTITIES:
+        errors = [rms(scored[column] - scored[f"target_{name}"]) for column in (name, f"predicted_{name}")]
+        assert curves[name] == pytest.approx(errors, rel=1e-3)

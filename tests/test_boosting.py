@@ -69,3 +69,15 @@ def test_rows_that_are_too_few_to_split_get_their_mean(examples):
 def test_a_missing_label_is_an_error(examples):
     with pytest.raises(ValueError, match="finite labels"):
         boosted_trees(CONFIG).fit(examples.withColumn("label", F.when(F.col("id") > 0, F.col("label"))))
+
+
+def test_only_the_first_jobs_carry_the_plan_that_made_the_rows(examples, monkeypatch):
+    histograms, carried = boosting._histograms, []
+
+    def spy(blocks, *arguments):
+        carried.append(b"FileScanRDD" in blocks.toDebugString())
+        return histograms(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", spy)
+    boosted_trees(CONFIG).fit(examples)
+    assert 0 < sum(carried) <= boosting.JOBS_PER_REFRESH + 1 < len(carried)

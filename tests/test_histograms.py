@@ -1,5 +1,6 @@
 """The work of a boosting task, against walking each row down each tree. Rows and trees are made up for the tests."""
 
+import pickle
 from unittest.mock import Mock
 
 import numpy as np
@@ -61,3 +62,12 @@ def test_trees_are_scored_several_at_a_time_and_sum_their_leaves(monkeypatch, co
     monkeypatch.setattr(np, "unpackbits", steps := Mock(wraps=np.unpackbits))
     np.testing.assert_array_equal(histograms.scorer(trees)(MATRIX), expected)
     assert steps.call_count <= depth * (1 + count // 4)
+
+
+def test_totals_travel_in_few_bytes_and_their_counts_widen_when_merged():
+    (part,) = histograms.totals([(histograms.bundled(MATRIX, []), RESIDUALS[:1])], [], [random_tree(3, 8)], 64)
+    whole = histograms.summed([part])
+    assert len(pickle.dumps(part)) < 12 * np.count_nonzero(whole) + whole.size / 8 + 1000
+    for _ in range(30):
+        part = histograms.merged(part, part)
+    np.testing.assert_array_equal(histograms.summed([part]), 2**30 * whole)

@@ -1,6 +1,7 @@
 """The work of a boosting task, against walking each row down each tree. Rows and trees are made up for the tests."""
 
 import pickle
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -71,3 +72,16 @@ def test_totals_travel_in_few_bytes_and_their_counts_widen_when_merged():
     for _ in range(30):
         part = histograms.merged(part, part)
     np.testing.assert_array_equal(histograms.summed([part]), 2**30 * whole)
+
+
+def test_routing_holds_the_rows_of_one_path_and_not_of_a_whole_level():
+    tree, matrix = random_tree(5, 8), np.tile(MATRIX, 50)
+    route = histograms.router(matrix)
+    tracemalloc.start()
+    try:
+        nodes = route(tree)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(nodes, np.tile(walked(tree), 50))
+    assert peak < 10 * len(nodes)

@@ -1,10 +1,11 @@
 """How much Spark was asked to do."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -21,3 +22,9 @@ def tasks_by_job(spark: SparkSession) -> Iterator[list[int]]:
     for job in tracker.getJobIdsForGroup(group):
         stages = map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
         tasks.append(sum(stage.numTasks for stage in stages if stage))
+
+
+def shuffled_columns(table: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the table's plan carries."""
+    plan = table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]

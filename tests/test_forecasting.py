@@ -6,6 +6,7 @@ The network's daily cycle is simple, so a few trees learn it.
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.compute as pc
@@ -15,11 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, by_sql, column_of, computed_ahead, rows_of
-from tests.jobs import tasks_by_job
+from tests.jobs import shuffled_columns, tasks_by_job
 from tests.networks import FEW_TREES, at, frame
 from voltfare.config import FALLBACK_BOOSTING, Boosting
 from voltfare.errors import InputError, RejectedModelError
-from voltfare.operators import acceptance, features, forecast, naive
+from voltfare.operators import acceptance, boosting, features, forecast, naive
 from voltfare.operators.forecast import FEATURE_COLUMNS, Forecaster, boosted_trees, train
 from voltfare.operators.importance import with_donors
 from voltfare.plans import learning, serving
@@ -273,3 +274,9 @@ def test_the_curves_of_both_quantities_take_one_pass(spark, panel_rows):
     for name in naive.QUANTITIES:
         errors = [rms(scored[column] - scored[f"target_{name}"]) for column in (name, f"predicted_{name}")]
         assert curves[name] == pytest.approx(errors, rel=1e-3)
+
+
+def test_training_rows_are_binned_before_they_are_shuffled(panel_rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_as_arrays", reading := Mock(wraps=boosting._as_arrays))
+    train(features.labelled(panel_rows), boosted_trees(ONE_TREE))
+    assert shuffled_columns(reading.call_args.args[0]) == [{"zone", "features", *naive.QUANTITIES}]

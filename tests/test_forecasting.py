@@ -280,3 +280,15 @@ def test_training_rows_are_binned_before_they_are_shuffled(panel_rows, monkeypat
     monkeypatch.setattr(boosting, "_as_arrays", reading := Mock(wraps=boosting._as_arrays))
     train(features.labelled(panel_rows), boosted_trees(ONE_TREE))
     assert shuffled_columns(reading.call_args.args[0]) == [{"zone", "features", *naive.QUANTITIES}]
+
+
+def test_candidates_with_the_same_bins_share_their_preparation(panel_rows, monkeypatch):
+    rows = features.labelled(panel_rows).withColumn("split", F.when(F.col("grid") % 5 > 0, "train").otherwise("test"))
+    candidates = {"deep": ONE_TREE, "flat": replace(ONE_TREE, depth=2), "coarse": replace(ONE_TREE, depth=2, bins=4)}
+    monkeypatch.setattr(forecast, "_sketch", sketch := Mock(wraps=forecast._sketch))
+    errors = dict(rows_of(learning.compare_forecasters(rows, candidates), "model", "rmse"))
+    assert sketch.call_count == 2
+    for name, config in candidates.items():
+        alone = train(rows.where("split = 'train'"), boosted_trees(config))
+        scored = alone.predict(rows.where("split = 'test'")).toPandas()
+        assert errors[name] == pytest.approx(rms(scored["predicted_volume_kwh"] - scored["target_volume_kwh"]))

@@ -6,6 +6,7 @@ The network's daily cycle is simple, so a few trees learn it.
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import numpy as np
@@ -292,3 +293,18 @@ def test_candidates_with_the_same_bins_share_their_preparation(panel_rows, monke
         alone = train(rows.where("split = 'train'"), boosted_trees(config))
         scored = alone.predict(rows.where("split = 'test'")).toPandas()
         assert errors[name] == pytest.approx(rms(scored["predicted_volume_kwh"] - scored["target_volume_kwh"]))
+
+
+def test_the_fill_values_of_a_saved_model_are_found_while_it_trains(spark, seasonal_folder, tmp_path, monkeypatch):
+    both_started = Barrier(2, timeout=120)
+
+    def meeting(step, *arguments):
+        both_started.wait()
+        return step(*arguments)
+
+    monkeypatch.setattr(learning, "train", partial(meeting, train))
+    monkeypatch.setattr(serving, "exact_medians", partial(meeting, serving.exact_medians))
+    serving.train_and_save(FeedNetwork(spark, seasonal_folder), str(tmp_path), FEW_TREES)
+    expected = np.median(by_sql("imputed_measures", seasonal_folder)["volume_kwh"])
+    saved = serving.TariffModel.load(spark, str(tmp_path))
+    assert column_of(saved.medians, "volume_kwh_median") == pytest.approx([expected])

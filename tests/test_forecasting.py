@@ -3,6 +3,7 @@
 The network's daily cycle is simple, so a few trees learn it.
 """
 
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -308,3 +309,9 @@ def test_the_fill_values_of_a_saved_model_are_found_while_it_trains(spark, seaso
     expected = np.median(by_sql("imputed_measures", seasonal_folder)["volume_kwh"])
     saved = serving.TariffModel.load(spark, str(tmp_path))
     assert column_of(saved.medians, "volume_kwh_median") == pytest.approx([expected])
+
+
+def test_scoring_plans_no_filled_column_that_nothing_reads(panel_rows):
+    scored = train(features.labelled(panel_rows), boosted_trees(ONE_TREE)).predict(panel_rows)
+    plan = scored._jdf.queryExecution().analyzed().toJSON()
+    assert set(re.findall(r"filled_(\w+)", plan)) == set(naive.QUANTITIES)

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparing import column_of, rows_of
 from tests.networks import at, frame
 from voltfare.config import Holdout
+from voltfare.operators import medians
 from voltfare.operators.holdout import held_out_rows, with_split
 from voltfare.operators.medians import exact_medians
 from voltfare.operators.ranking import with_position, with_running_total
@@ -91,3 +93,11 @@ def test_running_totals_continue_across_ranges(spark, set_conf):
     summed = with_running_total(frame(spark, "key string, n int, amount int", rows), F.col("amount"), ["n"], ["key"])
     expected = [sum(amount for other, _, amount in rows[:n] if other == key) for key, n, _ in rows]
     assert column_of(summed, "before", "n") == expected
+
+
+def test_only_columns_with_many_values_are_bracketed(spark, monkeypatch):
+    values = [(n % 7, n**0.5, None) for n in range(4000)]
+    rows = frame(spark, "piles int, energy double, unknown double", values)
+    monkeypatch.setattr(medians, "_sketch", sketch := Mock(wraps=medians._sketch))
+    assert rows_of(exact_medians(rows, rows.columns, max_distinct=500)) == [tuple(map(median_of, zip(*values)))]
+    assert [call.args for call in sketch.call_args_list] == [("energy",)]

@@ -3,7 +3,8 @@
 Spark's ``median`` is exact, but keeps every distinct value of a group in the memory of one task. Clipping a column to
 a bracket around its middle values leaves the median as it is, and leaves few distinct values. So a long column is first
 bracketed with a quantile sketch, whose error has a guaranteed bound, and ``median`` sees only the clipped values.
-A pass makes the bracket seventy times narrower: one suffices for 70 million rows, four for 10^13.
+A pass makes the bracket seventy times narrower: one suffices for 70 million rows, four for 10^13. A column that has few
+distinct values to begin with, such as a count or a price, needs no bracket.
 """
 
 import math
@@ -22,6 +23,9 @@ SLICES = 500
 SPARE_SLICES = 2
 # A new bracket spans at most this many slices: the middle ones, the spare ones and the sketch's error.
 BRACKET_SLICES = 2 * SPARE_SLICES + 3
+# Distinct values are counted with this relative error, and must seem so many times fewer than allowed to count as few.
+DISTINCT_ERROR = 0.1
+DISTINCT_MARGIN = 10
 
 
 def exact_medians(
@@ -33,16 +37,22 @@ def exact_medians(
     """
     values = rows.select(*scope, *(F.col(name).cast("double") for name in columns))
     undecided = values.count()
+    varied = _with_many_values(values, columns, max_distinct) if undecided > max_distinct else []
     # Each task leaves a sketch to be merged in the end, so their number must not grow with the data.
     values = values.coalesce(full_width(rows.sparkSession)).withColumns(
-        {f"{name}_{end}": F.lit(limit) for name in columns for end, limit in (("low", -math.inf), ("high", math.inf))}
+        {f"{name}_{end}": F.lit(limit) for name in varied for end, limit in (("low", -math.inf), ("high", math.inf))}
     )
-    while undecided > max_distinct:
-        brackets = _narrower_brackets(values, columns, scope)
+    while varied and undecided > max_distinct:
+        brackets = _narrower_brackets(values, varied, scope)
         values = attach_summary(values.select(*scope, *columns), brackets, scope)
         undecided = undecided * BRACKET_SLICES / SLICES
-    clipped = {name: clip(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high")) for name in columns}
-    return values.groupBy(*scope).agg(*(F.median(value).alias(f"{name}_median") for name, value in clipped.items()))
+    clipped = {name: clip(F.col(name), F.col(f"{name}_low"), F.col(f"{name}_high")) for name in varied}
+    return values.groupBy(*scope).agg(*(F.median(clipped.get(name, name)).alias(f"{name}_median") for name in columns))
+
+
+def _with_many_values(values: DataFrame, columns: Sequence[str], max_distinct: int) -> list[str]:
+    estimates = values.agg(*(F.approx_count_distinct(name, DISTINCT_ERROR) for name in columns)).first()
+    return [name for name, distinct in zip(columns, estimates) if DISTINCT_MARGIN * distinct > max_distinct]
 
 
 def _narrower_brackets(values: DataFrame, columns: Sequence[str], scope: Sequence[str]) -> DataFrame:

@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
+from tests.jobs import shuffled_columns
 from voltfare.feeds import VOLUME
 from voltfare.operators import fill_errors, graph, impute, reports, sessions
 from voltfare.plans import runs
 from voltfare.plans.incremental import in_loads
 from voltfare.plans.network import FeedNetwork
+from voltfare.queries import features
 from voltfare.sources.scratch import materialize
 
 
@@ -77,3 +79,10 @@ def test_the_fill_backtest_takes_more_tasks_for_more_zone_hours(network, monkeyp
     monkeypatch.setattr(fill_errors, "ZONE_HOURS_PER_TASK", 100)
     plan = plan_of(fill_errors.leave_one_out_errors(observed, network.edges))
     assert re.search(rf"hashpartitioning\(grid#\w+, day#\w+, {observed.count() // 100}\)", plan)
+
+
+def test_the_panel_shuffles_no_column_that_it_can_work_out_afterwards(spark, seasonal_folder):
+    carried = shuffled_columns(features.feature_panel(spark, seasonal_folder))
+    assert not any("revenue" in name for columns in carried for name in columns)
+    (with_neighbors,) = (columns for columns in carried if {"busy_piles", "neighbor_volume_kwh"} <= columns)
+    assert not {"occupancy_density", "queue_length_proxy"} & with_neighbors

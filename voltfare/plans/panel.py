@@ -71,8 +71,7 @@ def zone_load(
 
 def zone_activity(network: Network, settings: Settings = Settings()) -> DataFrame:
     """Zone-hours with all four measures, utilization, queueing and revenue."""
-    queued = features.with_queueing(zone_load(network, settings, MEASURES), settings.features)
-    return features.with_revenue(queued, settings.policy)
+    return _with_queueing_and_revenue(zone_load(network, settings, MEASURES), settings)
 
 
 def label(zone_hours: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -105,7 +104,8 @@ def with_context(
 def build_panel(network: Network, settings: Settings = Settings()) -> Panel:
     """Prepare readings, zones and sessions side by side, and combine them.
 
-    The wide zone and calendar columns are attached last, so that the shuffles before carry narrow rows.
+    The wide zone and calendar columns are attached last, so that the shuffles before carry narrow rows. Queueing and
+    revenue are worked out again after those, which costs less than carrying them.
     """
     open_inputs(network, "hourly", "edges", "stations", "session_log")
     scope = network.scope
@@ -118,5 +118,10 @@ def build_panel(network: Network, settings: Settings = Settings()) -> Panel:
         ],
     )
     rows = features.with_targets(graph.with_neighbor_means(activity, network.edges, scope=scope), scope)
+    rows = _with_queueing_and_revenue(rows, settings)
     week = sessions.complete_week(profile, activity, scope)
     return Panel(with_context(rows, zones, week, settings, scope), activity, zones, week, scope)
+
+
+def _with_queueing_and_revenue(zone_hours: DataFrame, settings: Settings) -> DataFrame:
+    return features.with_revenue(features.with_queueing(zone_hours, settings.features), settings.policy)

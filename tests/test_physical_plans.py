@@ -2,6 +2,8 @@
 
 import re
 from datetime import date
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +14,7 @@ from voltfare.plans import runs
 from voltfare.plans.incremental import in_loads
 from voltfare.plans.network import FeedNetwork
 from voltfare.queries import features
+from voltfare.sources import results
 from voltfare.sources.scratch import materialize
 
 
@@ -86,3 +89,14 @@ def test_the_panel_shuffles_no_column_that_it_can_work_out_afterwards(spark, sea
     assert not any("revenue" in name for columns in carried for name in columns)
     (with_neighbors,) = (columns for columns in carried if {"busy_piles", "neighbor_volume_kwh"} <= columns)
     assert not {"occupancy_density", "queue_length_proxy"} & with_neighbors
+
+
+def test_the_export_is_labelled_and_ordered_in_one_shuffle(spark, seasonal_folder, monkeypatch, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(results, "write_csv", write := Mock(wraps=results.write_csv))
+    exported = features.hourly_feature_export(spark, seasonal_folder)
+    rows, folder, _ = write.call_args.args
+    assert sum("hour_start" in columns for columns in shuffled_columns(rows)) == 1
+    parts = [part.read_text().splitlines()[1:] for part in sorted(Path(folder).glob("part-*"))]
+    keys = [(int(grid), hour) for lines in parts for grid, hour, *_ in (line.split(",") for line in lines)]
+    assert len(parts) > 1 and len(keys) == exported.count() and keys == sorted(keys)

@@ -11,6 +11,7 @@ from voltfare.operators.clusters import with_clusters
 from voltfare.operators.features import CALENDAR_COLUMNS, TARGET_COLUMNS
 from voltfare.operators.forecast import FEATURE_COLUMNS
 from voltfare.operators.holdout import with_split
+from voltfare.operators.joins import fits_broadcast
 from voltfare.plans import panel
 from voltfare.plans.network import FeedNetwork
 from voltfare.session import run_together
@@ -69,6 +70,9 @@ def hourly_feature_export(spark: SparkSession, folder: str) -> DataFrame:
     activity, zones = run_together(
         spark, [partial(panel.zone_activity, network), partial(with_clusters, network.zones)]
     )
+    if fits_broadcast(network.zones):
+        # Labelled in ranges of zones, the rows are in the order of the files already, and a broadcast leaves them so.
+        activity, zones = activity.repartitionByRange("grid"), zones.hint("broadcast")
     rows = features.with_zone_columns(panel.label(activity), zones, ["spatial_cluster"])
     return HOURLY_FEATURES.write(rows, new_folder(spark, "results"))
 

@@ -36,7 +36,10 @@ def reprice(run: RunResults, output: str, settings: Settings) -> RunResults:
         TARIFFS: pricing.price(run.tariffs, policy),
         WHAT_IF: scenario.project(pricing.price(run.what_if, policy), policy, settings.response),
     }
-    *_, what_if = run_together(spark, [partial(table.write, rows, output, scope) for table, rows in tables.items()])
+    # The two long tables cover every zone, so the short one can say where to cut them.
+    zones = dict.fromkeys((HOURLY_FEATURES, TARIFFS), run.zone_indices)
+    writes = [partial(table.write, rows, output, scope, zones.get(table)) for table, rows in tables.items()]
+    *_, what_if = run_together(spark, writes)
     METRICS.write(metrics.run_metrics(what_if, policy, scope), output, scope)
     return read_results(spark, output, scope)
 

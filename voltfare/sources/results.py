@@ -1,10 +1,12 @@
 """The five result tables of a run, as folders of CSV files with a header."""
 
+import math
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -68,12 +70,20 @@ class ResultTable:
         """The table's columns of ``rows``."""
         return rows.select(*scope, *StructType.fromDDL(self.columns).names)
 
-    def write(self, rows: DataFrame, folder: str, scope: Sequence[str] = ()) -> DataFrame:
-        """Replace the table, and return it as read back from the files."""
+    def write(
+        self, rows: DataFrame, folder: str, scope: Sequence[str] = (), zones: DataFrame | None = None
+    ) -> DataFrame:
+        """Replace the table, and return it as read back from the files.
+
+        Sorting reads the rows twice, first to find each file's range. For a single network, a table of its ``zones``
+        spares that pass. It decides only where the files are cut.
+        """
         rows, order = self.select(rows, scope), [*scope, *self.order]
         if scope:
             # Sized by bytes, thousands of small files would all be left to one task.
             rows = rows.repartitionByRange(full_width(rows.sparkSession), *order).sortWithinPartitions(*order)
+        elif zones is not None and order[:1] == ["grid"]:
+            rows = _in_ranges_of(zones, rows).sortWithinPartitions(*order)
         elif order:
             rows = rows.orderBy(*order)
         write_csv(rows, f"{folder}/{self.name}", scope)
@@ -85,6 +95,14 @@ class ResultTable:
         return self.select(read_csv(spark, f"{folder}/{self.name}", schema), scope)
 
 
+def _in_ranges_of(zones: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows in ascending ranges with equal numbers of zones, as many as the rows have files."""
+    count = max(len(rows.inputFiles()), 2)
+    cuts = sorted(set(zones.approxQuantile("grid", [cut / count for cut in range(1, count)], 0.1 / count))) or [0.0]
+    ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="grid", outputCol="range").transform(rows)
+    return ranged.repartitionById(len(cuts) + 1, ranged["range"].cast("int")).drop("range")
+
+
 _TARIFF_COLUMNS = (
     "grid bigint, hour_start timestamp_ntz, target_volume_kwh double, target_utilization_rate double, "
     "predicted_volume_kwh double, predicted_utilization_rate double, congestion_probability double, "

@@ -9,7 +9,7 @@ import pytest
 
 from tests.jobs import shuffled_columns
 from voltfare.feeds import VOLUME
-from voltfare.operators import fill_errors, graph, impute, reports, sessions
+from voltfare.operators import fill_errors, graph, impute, joins, reports, sessions
 from voltfare.plans import runs
 from voltfare.plans.incremental import in_loads
 from voltfare.plans.network import FeedNetwork
@@ -58,6 +58,10 @@ def test_both_directions_of_the_time_fill_share_a_shuffle_and_a_sort(network):
     assert plan_of(filled).count("Sort [") == 1
 
 
+def test_both_directions_of_the_time_fill_share_a_pass(network):
+    assert plan_of(impute.fill_in_time(network.hourly)).count("Window [") == 1
+
+
 def test_only_edges_into_zones_with_gaps_carry_rows(network):
     offers = impute.neighbor_offers(materialize(network.hourly, "hourly"), network.edges, ["busy_piles"])
     last_join, *earlier_joins = re.findall(r"Join .*?(Inner|LeftSemi)", plan_of(offers))
@@ -100,3 +104,31 @@ def test_the_export_is_labelled_and_ordered_in_one_shuffle(spark, seasonal_folde
     parts = [part.read_text().splitlines()[1:] for part in sorted(Path(folder).glob("part-*"))]
     keys = [(int(grid), hour) for lines in parts for grid, hour, *_ in (line.split(",") for line in lines)]
     assert len(parts) > 1 and len(keys) == exported.count() and keys == sorted(keys)
+
+
+def test_a_baseline_run_shuffles_none_of_its_results(spark, seasonal_folder, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    carried, write_csv = {}, results.write_csv
+
+    def watched(rows, path, partition_by):
+        carried[Path(path).name] = set().union(*shuffled_columns(rows))
+        write_csv(rows, path, partition_by)
+
+    monkeypatch.setattr(results, "write_csv", watched)
+    runs.run_full_baseline(FeedNetwork(spark, seasonal_folder), str(tmp_path))
+    for table in ("hourly_features", "zone_indices", "tariffs", "what_if"):
+        assert not [name for name in carried[table] if "revenue" in name]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_baseline_run_writes_in_order_and_leaves_no_cache(spark, seasonal_folder, tmp_path, set_conf, broadcast_rows):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf(joins.BROADCAST_SETTING, str(broadcast_rows))
+    caches = set(spark.sparkContext._jsc.getPersistentRDDs())
+    run = runs.run_full_baseline(FeedNetwork(spark, seasonal_folder), str(tmp_path))
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
+    for table in ("hourly_features", "tariffs", "what_if"):
+        parts = [part.read_text().splitlines()[1:] for part in sorted((tmp_path / table).glob("part-*"))]
+        keys = [(int(grid), hour) for lines in parts for grid, hour, *_ in (line.split(",") for line in lines)]
+        assert len(parts) > 1 and len(keys) == getattr(run, table).count() and keys == sorted(set(keys))

@@ -1,13 +1,17 @@
-"""Repricing parses each long table of a run once, and still writes it in order."""
+"""Repricing and reporting parse the long tables of a run sparingly, and still give the same rows."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
+from tests.networks import frame
 from voltfare.config import Settings
-from voltfare.plans import revision, runs
+from voltfare.operators import reports
+from voltfare.plans import reporting, revision, runs
 from voltfare.plans.network import FeedNetwork
+from voltfare.sources.results import publish_csv, read_csv
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +41,33 @@ def test_repricing_reads_each_row_once(run, tmp_path):
         parts = [part.read_text().splitlines()[1:] for part in sorted((tmp_path / table).glob("part-*"))]
         keys = [(int(grid), hour) for lines in parts for grid, hour, *_ in (line.split(",") for line in lines)]
         assert keys and keys == sorted(keys)
+
+
+def test_reports_share_their_passes_over_the_long_tables(spark, run, tmp_path, monkeypatch):
+    watched, read = counted(run)
+    monkeypatch.setattr(reporting, "read_results", lambda *_: watched)
+    written = reporting.write_reports(spark, str(tmp_path / "results"), str(tmp_path / "reports"))
+    assert read.value == run.hourly_features.count() + 2 * run.tariffs.count()
+    for name in ("load_heatmap", "hour_of_day_profile"):
+        assert_same_rows(written[name], getattr(reports, name)(run.hourly_features))
+    for name in ("signal_mix", "tariff_histogram", "forecast_sample"):
+        assert_same_rows(written[name], getattr(reports, name)(run.tariffs))
+
+
+def test_means_from_hour_totals_weigh_each_known_value_the_same(spark):
+    monday, next_monday = datetime(2024, 2, 26, 8), datetime(2024, 3, 4, 8)
+    columns = "hour_start timestamp_ntz, volume_kwh double, utilization_rate double, queue_length_proxy double"
+    rows = [(monday, 1.0, None, None), (monday, 2.0, 0.25, None), (monday, None, None, None)]
+    totals = reports.hour_totals(frame(spark, columns, [*rows, (next_monday, 9.0, 0.75, None)]))
+    assert rows_of(reports.hour_of_day_profile(totals)) == [(8, 4.0, 0.5, None)]
+    assert rows_of(reports.load_heatmap(totals).where("dayofweek = 0"), "h08", "h09") == [(4.0, 0.0)]
+
+
+def test_times_come_back_as_written_and_an_impossible_one_is_an_error(spark, tmp_path):
+    times = [(1, datetime(1582, 10, 10)), (2, datetime(2024, 3, 10, 2)), (3, datetime(9999, 12, 31, 23)), (4, None)]
+    table = spark.createDataFrame(times, "grid bigint, hour_start timestamp_ntz")
+    assert sorted(map(tuple, publish_csv(table, str(tmp_path / "sound")).collect())) == times
+    # This damaged line is made up for the test.
+    (tmp_path / "damaged.csv").write_text("grid,hour_start\n1,2024-02-30 08:00:00\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        read_csv(spark, str(tmp_path / "damaged.csv"), table.schema).collect()
